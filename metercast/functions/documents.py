@@ -23,6 +23,11 @@ def text_lines(text: Column) -> Column:
     return F.array_remove(F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
+def first_line(text: Column) -> Column:
+    """The first of `text_lines`, or '', found without splitting the rest."""
+    return F.regexp_extract(text, rf"^{BYTE_ORDER_MARK}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1)
+
+
 def tidy_name(name: Column) -> Column:
     """A column name with outer spaces trimmed and double spaces made single."""
     return F.replace(F.trim(name), F.lit("  "), F.lit(" "))

@@ -14,8 +14,8 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 ISO_DATE_TEXT = r"^ *(?!0000)\d{4}-\d\d-\d\d *\z"
-ISO_TIME_TEXT = r"^ *(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d)? *\z"
-DAY_FIRST_TIME_TEXT = r"^ *\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d(:\d\d)? *\z"
+ISO_TIME_TEXT = r"^ *+(?!0000)\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d(?::\d\d)?+ *+\z"
+DAY_FIRST_TIME_TEXT = r"^ *+\d\d/\d\d/(?!0000)\d\d\d\d \d\d:\d\d(?::\d\d)?+ *+\z"
 FULL_TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 # Weekday names from Monday on.
@@ -37,8 +37,10 @@ def day_span(day: date) -> tuple[datetime, datetime]:
 
 def parse_time(text: Column) -> Column:
     """A real time written `yyyy-MM-dd HH:mm`, with `T`, or `dd/MM/yyyy HH:mm`, seconds optional; else null."""
-    reordered = F.regexp_replace(text, r"^ *(\d\d)/(\d\d)/(\d{4})", "$3-$2-$1")
-    iso = F.when(text.rlike(ISO_TIME_TEXT), text).when(text.rlike(DAY_FIRST_TIME_TEXT), reordered)
+    start, dash = F.ltrim(text), F.lit("-")
+    reordered = F.concat(start.substr(7, 4), dash, start.substr(4, 2), dash, start.substr(1, 2), start.substr(11, 9))
+    day_first = F.when(text.rlike(DAY_FIRST_TIME_TEXT), reordered)
+    iso = F.when(text.contains("/"), day_first).when(text.rlike(ISO_TIME_TEXT), text)
     return iso.try_cast("timestamp_ntz")
 
 

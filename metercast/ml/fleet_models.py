@@ -43,7 +43,7 @@ def band(value: Column, width: float) -> Column:
     return F.rint(value / width) * width
 
 
-def random_forest(max_depth: int = 7, n_trees: int = N_TREES) -> RandomForestRegressor:
+def random_forest(max_depth: int = 6, n_trees: int = N_TREES) -> RandomForestRegressor:
     return RandomForestRegressor(
         numTrees=n_trees, maxDepth=max_depth, maxBins=96, featureSubsetStrategy="all", weightCol="weight", seed=SEED
     )
@@ -63,6 +63,12 @@ def fit_pipeline(examples: DataFrame, features: Sequence[str], estimator: Estima
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), estimator]).fit(examples)
 
 
+def with_model_output(rows: DataFrame, pipeline: PipelineModel, features: Sequence[str]) -> DataFrame:
+    """Add the model's `prediction`. The trees are walked once per distinct input and not once per row."""
+    outputs = pipeline.transform(rows.select(*features).distinct()).select(*features, "prediction")
+    return join_lookup(rows, outputs, features)
+
+
 def ratio_examples(rows: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
     """One example per distinct `keys`: the mean of `valeur / scale`, weighted by the number of rows."""
     label = F.avg(F.col("valeur") / F.col("scale"))
@@ -127,7 +133,7 @@ class FleetModel:
         filesystem.create_json(table.sparkSession, f"{folder}/model.json", summary)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        ratios = self.pipeline.transform(self.statistics.with_features(rows))
+        ratios = with_model_output(self.statistics.with_features(rows), self.pipeline, LOAD_FEATURES)
         return ratios.select(*rows.columns, (F.col("prediction") * F.col("scale")).alias("prediction"))
 
 

@@ -13,7 +13,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metercast.ml.fleet_models import N_TREES, arrange_examples, band, fit_pipeline
+from metercast.ml.fleet_models import N_TREES, arrange_examples, band, fit_pipeline, with_model_output
 from metercast.ml.meter_models import hour_cell
 from metercast.ml.split import SEED
 from metercast.operators.frames import complete_rows
@@ -40,7 +40,7 @@ class LevelClassifier:
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, training: DataFrame, max_depth: int = 8) -> LevelClassifier:
+    def fit(cls, training: DataFrame, max_depth: int = 6) -> LevelClassifier:
         meters = written(_levels_and_habits(training))
         rank = F.array_position("levels", F.col("valeur")) - 1
         counted = _with_features(training, meters).groupBy(*LEVEL_FEATURES, rank.cast("double").alias("label"))
@@ -64,7 +64,7 @@ class LevelClassifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_level`, always one of the meter's own; null for a meter that was not seen."""
-        ranked = self.pipeline.transform(_with_features(rows, self.meters))
+        ranked = with_model_output(_with_features(rows, self.meters), self.pipeline, LEVEL_FEATURES)
         level = F.get("levels", F.least(F.col("prediction").cast("int"), F.col("n_levels") - 1))
         return ranked.select(*rows.columns, level.alias("predicted_level"))
 

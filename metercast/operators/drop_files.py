@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metercast.functions.documents import text_lines, tidy_name
+from metercast.functions.documents import first_line, text_lines, tidy_name
 from metercast.functions.times import parse_full_time, parse_time, slot_start
 from metercast.functions.values import is_true, parse_number
-from metercast.operators.frames import computed_once, latest_per_key
+from metercast.operators.frames import computed_once, latest_per_key, on_all_cores
 from metercast.schemas import DESCRIPTIVE_HEADER, REQUIRED_HEADER, STORE_KEY
 
 FILE_KEY = ("file_id", "entity_id")
@@ -103,9 +103,9 @@ def ingestion_summary(status: DataFrame) -> DataFrame:
 
 def absent_columns(files: DataFrame, expected: Sequence[str] = REQUIRED_HEADER) -> DataFrame:
     """The files whose header lacks expected names, with those names."""
-    absent = F.array_except(F.lit(list(expected)), F.coalesce("header", F.array()))
-    lacking = _split_into_lines(files, F.lit(";")).select(*FILE_KEY, "file_name", absent.alias("absent_columns"))
-    return lacking.where(F.array_size("absent_columns") > 0)
+    header = F.split(F.coalesce(first_line(F.col("file_text")), F.lit("")), ";")
+    checked = computed_once(files, absent_columns=F.array_except(F.lit(list(expected)), header))
+    return checked.where(F.array_size("absent_columns") > 0).select(*FILE_KEY, "file_name", "absent_columns")
 
 
 def file_shapes(files: DataFrame) -> DataFrame:
@@ -149,7 +149,8 @@ def cleaned_columns(files: DataFrame, unwanted: Sequence[str] = DESCRIPTIVE_HEAD
 
 def _split_into_lines(files: DataFrame, separator: Column) -> DataFrame:
     """The files with the fields of their `header` (null without one) and their data `lines`."""
-    lined = computed_once(files, lines=text_lines(F.col("file_text")), field_separator=separator).drop("file_text")
+    spread = on_all_cores(files, "file_id")
+    lined = computed_once(spread, lines=text_lines(F.col("file_text")), field_separator=separator).drop("file_text")
     return lined.withColumns(
         {
             "header": F.split(F.get("lines", 0), F.col("field_separator")),

@@ -2,11 +2,17 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, TimestampNTZType
 
 from metercast.functions.values import all_of, finite, named, quoted
 from metercast.schemas import CORE_COLUMNS
+from metercast.session import estimated_bytes
+
+FIXED_WIDTH_TYPES = (NumericType, BooleanType, TimestampNTZType)
+# Below this many bytes per core, a table's files may not split into enough pieces to keep all cores busy.
+SMALL_INPUT_BYTES_PER_CORE = 32 * 1024**2
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -14,6 +20,13 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>))").limit(0)
 
 
+def on_all_cores(documents: DataFrame, key: str) -> DataFrame:
+    """Spread a small table of well-compressed texts, which cost far more to parse than to move."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(documents) < cores * SMALL_INPUT_BYTES_PER_CORE
+    return documents.repartition(cores, key) if is_small else documents
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, for costly expressions that are filtered on afterwards.
 
@@ -27,11 +40,15 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: str, **extra: Column) -> DataFrame:
     """The row of each key that is greatest in `order`, with any `extra` aggregates over all its rows.
 
-    Rows that tie must be copies. As an aggregation this shrinks a hot key before the shuffle.
+    Rows that tie must be copies. Fixed-width values go through a hash aggregation; texts and arrays are
+    faster in a top-one window. Either way Spark keeps one row per key and task before the shuffle.
     """
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    latest = {name: F.max_by(name, rank) for name in rows.columns if name not in keys}
-    return rows.groupBy(*keys).agg(*named({**latest, **extra}))
+    values = {field.name: field.dataType for field in rows.schema if field.name not in keys}
+    if extra or (len(order) == 1 and all(isinstance(kind, FIXED_WIDTH_TYPES) for kind in values.values())):
+        rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
+        return rows.groupBy(*keys).agg(*(F.max_by(name, rank).alias(name) for name in values), *named(extra))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).select(*keys, *values)
 
 
 def missing_as_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -10,19 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metercast.functions.values import all_of
-from metercast.session import shuffle_width
+from metercast.session import fits_broadcast, shuffle_width
 from metercast.sources.scratch import written
 
 # At most this many keys count as hot, which bounds the rows that salting copies.
 MAX_HOT_KEYS = 1000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark knows for the rows is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
 ) -> DataFrame:

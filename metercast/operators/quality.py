@@ -3,10 +3,10 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metercast.functions.values import all_of
+from metercast.functions.values import all_of, named
 from metercast.operators.columns import feature_types, require_columns
 from metercast.operators.frames import complete_rows, is_complete, missing_as_null
 from metercast.schemas import CORE_COLUMNS, METER, NUMERIC_COLUMNS
@@ -69,23 +69,31 @@ def check_template(rows: DataFrame, columns: Sequence[str] = CORE_COLUMNS) -> li
 
 
 def validate_features(
-    rows: DataFrame, by: Sequence[str] = METER, columns: Sequence[str] = CORE_COLUMNS, target: str = "valeur"
+    rows: DataFrame,
+    by: Sequence[str] = METER,
+    columns: Sequence[str] = CORE_COLUMNS,
+    target: str = "valeur",
+    **extra: Column,
 ) -> DataFrame:
-    """Per group and template column: an error above 5% missing or for any missing target, a warning below."""
+    """Per group and template column: an error above 5% missing or for any missing target, a warning below.
+
+    `extra` aggregates of the group are computed in the same pass.
+    """
     check_template(rows, columns)
 
-    def finding(name: str):
+    def finding(name: str) -> Column:
         n_missing = F.count_if(F.col(name).isNull())
         missing_pct = F.try_divide(100.0 * n_missing, F.count("*"))
         is_error = n_missing > 0 if name == target else missing_pct > MAX_MISSING_PCT
         severity = F.when(is_error, "error").when(n_missing > 0, "warning").otherwise("ok")
         return F.struct(n_missing.alias("n_missing"), missing_pct.alias("missing_pct"), severity.alias("severity"))
 
-    wide = missing_as_null(rows, columns).groupBy(*by).agg(*(finding(name).alias(name) for name in columns))
+    findings = {name: finding(name) for name in columns}
+    wide = missing_as_null(rows, columns).groupBy(*by).agg(*named(findings), *named(extra))
     return (
         wide.withColumn("is_valid", all_of(F.col(name)["severity"] != "error" for name in columns))
-        .unpivot([*by, "is_valid"], list(columns), "column_name", "finding")
-        .select(*by, "column_name", "finding.*", "is_valid")
+        .unpivot([*by, "is_valid", *extra], list(columns), "column_name", "finding")
+        .select(*by, "column_name", "finding.*", "is_valid", *extra)
     )
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from metercast.domains import CONSUMPTION, SOLAR, domain_setting
 from metercast.functions.statistics import PSI_BINS, array_total, bin_number, stability_index
-from metercast.functions.values import named, quoted
-from metercast.operators.frames import missing_as_null, per_column
+from metercast.functions.values import finite, named, quoted
+from metercast.operators.frames import missing_as_null
 from metercast.operators.joins import join_summary
 from metercast.operators.sides import side_by_side
 
@@ -33,16 +33,16 @@ def bin_ranges(rows: DataFrame, by: Sequence[str], features: Sequence[str]) -> D
 
 def histograms(ranged: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """The bin `counts` of each key and `feature` that has values. The rows carry their `bin_ranges`."""
-
-    def bin_of(name: str) -> Column:
-        value = quoted(name)
-        return F.when(value.isNotNull(), bin_number(value, quoted(f"{name}_low"), quoted(f"{name}_width")))
-
-    def counts(number: Column) -> dict[str, Column]:
-        return {"counts": F.array(*(F.count_if(number == index) for index in range(PSI_BINS)))}
-
-    bins = missing_as_null(ranged, features).select(*keys, *(bin_of(name).alias(name) for name in features))
-    return per_column(bins, keys, features, counts, "feature").where(F.array_max("counts") > 0)
+    cells = (
+        column
+        for index, name in enumerate(features)
+        for column in (F.lit(index), finite(quoted(name).cast("double")), F.col(f"{name}_low"), F.col(f"{name}_width"))
+    )
+    values = ranged.select(*keys, F.stack(F.lit(len(features)), *cells).alias("index", "value", "low", "width"))
+    number = bin_number(F.col("value"), F.col("low"), F.col("width")).alias("bin")
+    bins = values.where(F.col("value").isNotNull()).groupBy(*keys, "index", number).count()
+    counts = F.array(*(F.expr(f"sum(if(bin = {index}, count, 0))") for index in range(PSI_BINS)))
+    return bins.groupBy(*keys, F.lit(list(features))[F.col("index")].alias("feature")).agg(counts.alias("counts"))
 
 
 def psi_of_histograms(counted: DataFrame, by: Sequence[str], threshold: float = PSI_THRESHOLD) -> DataFrame:

@@ -55,8 +55,9 @@ def keyed_changes(writes: DataFrame, *kinds: str) -> DataFrame:
 
 def actuals_by_id(writes: DataFrame) -> DataFrame:
     """The last actual value written for each `prediction_id`."""
-    latest = latest_per_key(accepted_writes(writes, "actual_by_id"), ["prediction_id"], "write_id")
-    return latest.select("prediction_id", F.col("new_value").alias("actual_value"))
+    own = accepted_writes(writes, "actual_by_id")
+    values = own.select("prediction_id", "write_id", F.col("new_value").alias("actual_value"))
+    return latest_per_key(values, ["prediction_id"], "write_id").drop("write_id")
 
 
 def incoming(name: str) -> Column:

@@ -9,7 +9,7 @@ from metercast.domains import WeatherRule
 from metercast.functions.documents import parse_json
 from metercast.functions.times import hour_start, parse_date, parse_time
 from metercast.functions.values import all_of, is_true, outside, parse_number, total_of
-from metercast.operators.frames import computed_once, latest_per_key, missing_as_null
+from metercast.operators.frames import computed_once, latest_per_key, missing_as_null, on_all_cores
 from metercast.operators.ordering import cadence
 from metercast.schemas import HUMIDITY_RANGE, SKY_FEATURES, TEMPERATURE_RANGE, WEATHER_FEATURES
 
@@ -50,7 +50,8 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
         f"{grain}: struct<{', '.join(f'{name}: array<string>' for name in names)}>"
         for grain, names in PAYLOAD_ARRAYS.items()
     )
-    bodies = computed_once(payloads, body=parse_json(F.col("body_json"), f"struct<{members}>"))
+    body = parse_json(F.col("body_json"), f"struct<{members}>")
+    bodies = computed_once(on_all_cores(payloads, "payload_id"), body=body)
     hourly, daily = F.col("body.hourly"), F.col("body.daily")
     is_only_daily = daily.isNotNull() & F.get_json_object("body_json", "$.hourly").isNull()
     grained = computed_once(bodies, grain=F.when(hourly.isNotNull(), "hourly").when(is_only_daily, "daily"))

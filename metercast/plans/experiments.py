@@ -54,7 +54,7 @@ def train_linear_models(workspace: Workspace, history: DataFrame, min_rows: int
 
 
 def train_forest(
-    workspace: Workspace, history: DataFrame, meters: DataFrame, domain: Domain = CONSUMPTION, max_depth: int = 7
+    workspace: Workspace, history: DataFrame, meters: DataFrame, domain: Domain = CONSUMPTION, max_depth: int = 6
 ) -> DataFrame:
     """Train one random forest for the domain, and return all its rows scored by the model as loaded back."""
     rows = with_random_split(of_domain(complete_rows(history), meters, domain))

@@ -22,7 +22,7 @@ from metercast.plans.enrichment import calendar_of
 from metercast.session import concurrently
 from metercast.sources.files import write_parquet
 from metercast.sources.scratch import checkpointed
-from metercast.sources.snapshots import date_span
+from metercast.sources.snapshots import date_span, first_and_last_date
 from metercast.sources.tables import Tables
 from metercast.sources.workspace import Workspace
 
@@ -75,12 +75,10 @@ def _validated_span(workspace: Workspace, rows: DataFrame, domain: Domain) -> tu
 
     Weather columns that have no default may be missing freely: training drops those rows later.
     """
-    findings, span = concurrently(
-        workspace.spark, validate_features(rows, [], domain.training_columns).collect, lambda: date_span(rows)
-    )
+    findings = validate_features(rows, [], domain.training_columns, span=first_and_last_date()).collect()
     optional = {name for name, default in domain.weather.defaults.items() if default is None}
     errors = {row.column_name: row.missing_pct for row in findings if row.severity == "error"}
     if errors.keys() - optional:
         raise ValidationError(f"Too many missing values, in percent: {errors}")
     workspace.log_run(f"{domain.name}_preparation", missing_pct={row.column_name: row.missing_pct for row in findings})
-    return span
+    return findings[0].span

@@ -7,7 +7,7 @@ data, retiring deletes none, and a stop at any point leaves the latest snapshot
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metercast.operators.frames import no_rows
@@ -32,10 +32,14 @@ class Snapshot:
         return "_to_" in self.name and self.name.endswith("_train.parquet")
 
 
+def first_and_last_date() -> Column:
+    """The aggregate that a snapshot is named after; null without rows."""
+    first, last = F.to_date(F.min("horodate")), F.to_date(F.max("horodate"))
+    return F.when(first.isNotNull(), F.struct(first, last))
+
+
 def date_span(rows: DataFrame) -> tuple[date, date] | None:
-    """The first and last date of the rows; None without any."""
-    first, last = rows.agg(F.to_date(F.min("horodate")), F.to_date(F.max("horodate"))).first()
-    return None if first is None else (first, last)
+    return rows.agg(first_and_last_date()).first()[0]
 
 
 class SnapshotCatalog:
