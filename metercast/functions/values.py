@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 NUMBER_TEXT = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 # The usual form, too short to overflow, so it needs no second look after the cast.
-PLAIN_NUMBER_TEXT = r"^\d{1,15}+\.?\d*\z"
+PLAIN_NUMBER_TEXT = r"^\d{1,15}+(?:\.\d*+)?+\z"
 
 
 def finite(value: Column) -> Column:

@@ -37,7 +37,7 @@ def stream_store_writes(spark: SparkSession, data_dir: str, now: datetime = NOW)
     """The store rows that the stream of forecasts and actual values wrote to, and whether it made them."""
     tables = Tables(spark, data_dir)
     workspace = trial_workspace(tables)
-    is_new = F.col("prediction_id") > workspace.store.last_id(workspace.store.version())
+    is_new = F.col("prediction_id") > workspace.store.last_id(workspace.store.version(1))
     store_streams.stream_store_writes(workspace, tables.stream("store_writes"), now=now).awaitTermination()
     rows = workspace.store.read_with("prediction_write_id bigint, actual_write_id bigint")
     touched = rows.where(F.coalesce("prediction_write_id", "actual_write_id").isNotNull())

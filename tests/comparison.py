@@ -1,15 +1,31 @@
-"""Comparing Spark results with each other and with DuckDB."""
+"""Building small tables, and comparing Spark results with each other and with DuckDB."""
 
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from metercast.schemas import TABLE_SCHEMAS
 
 
+def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """A small table. It travels by Arrow, which is much faster to start than Python workers."""
+    declared = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(declared)
+    records = [dict(zip(arrow_schema.names, row, strict=False)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), declared)
+
+
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The columns, or all, as plain tuples in ascending order."""
+    chosen = rows.select(*columns) if columns else rows
+    return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
