@@ -76,12 +76,8 @@ def array_total(counts: Column) -> Column:
 def stability_index(reference: Column, current: Column) -> Column:
     """The Population Stability Index of two non-empty histograms, given as arrays of counts."""
 
-    def share(count: Column, counts: Column) -> Column:
-        return F.when(count > 0, count / array_total(counts)).otherwise(EMPTY_BIN_SHARE)
-
-    terms = F.zip_with(
-        F.transform(reference, lambda count: share(count, reference)),
-        F.transform(current, lambda count: share(count, current)),
-        lambda before, after: (after - before) * F.ln(after / before),
-    )
+    def shares(counts: Column) -> Column:
+        return F.transform(counts, lambda count: F.when(count > 0, count / array_total(counts)).otherwise(EMPTY_BIN_SHARE))
+
+    terms = F.zip_with(shares(reference), shares(current), lambda before, after: (after - before) * F.ln(after / before))
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

@@ -9,6 +9,8 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from metercast.functions.values import constants
+
 SLOT = timedelta(minutes=30)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -27,7 +29,7 @@ DAY_NAMES = {
 
 def wall_clock(moment: datetime | date) -> Column:
     """A literal time; a date means its midnight."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def day_span(day: date) -> tuple[datetime, datetime]:
@@ -94,7 +96,7 @@ def whole_days_between(start: Column, end: Column) -> Column:
 
 
 def day_name(moment: Column, language: str = "en") -> Column:
-    return F.get(F.lit(DAY_NAMES[language]), F.weekday(moment))
+    return F.get(constants(DAY_NAMES[language]), F.weekday(moment))
 
 
 def is_weekend(moment: Column) -> Column:

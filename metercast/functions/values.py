@@ -60,6 +60,21 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def constants(values: Iterable[str | int | float]) -> Column:
+    """A literal array, built in one call to the JVM where `lit` needs several for each element."""
+
+    def literal(value: str | int | float) -> str:
+        if isinstance(value, str):
+            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"{value}D" if isinstance(value, float) else str(value)
+
+    return F.expr(f"array({', '.join(map(literal, values))})")
+
+
+def backquoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def quoted(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(backquoted(name))

@@ -87,7 +87,7 @@ class MeterStatistics:
         mean_size = F.avg(F.abs("valeur"))
         scales = training.groupBy("entity_id").agg(F.when(mean_size > 0, mean_size).otherwise(1.0).alias("scale"))
         filled = training.withColumns({name: F.coalesce(finite(F.col(name)), F.lit(0)) for name in family.features})
-        habits = compile_models(fit_hourly_models(filled, family), "entity_id").drop("term_counts", "n_terms")
+        habits = compile_models(fit_hourly_models(filled, family), "entity_id")
         table = written(habits.join(scales, "entity_id"))
         return cls(table, table.agg(F.avg("scale")).first()[0] or 1.0)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from metercast.functions.documents import parse_json
 from metercast.functions.holidays import holiday_date
 from metercast.functions.times import DAY, SLOT, day_name, period_number, period_start, wall_clock
-from metercast.functions.values import is_true
+from metercast.functions.values import constants, is_true
 from metercast.operators.frames import latest_per_key
 
 SCHOOL_ZONES = ("A", "B", "C")
@@ -111,7 +111,7 @@ def calendar_days(school_days: DataFrame, holiday_payloads: DataFrame) -> DataFr
     holidays = (
         public_holidays(holiday_payloads)
         .select(F.col("holiday_date").alias("cal_date"), "is_ferie")
-        .withColumn("school_zone", F.explode(F.lit([*SCHOOL_ZONES, NO_ZONE])))
+        .withColumn("school_zone", F.explode(constants([*SCHOOL_ZONES, NO_ZONE])))
     )
     days = vacations.unionByName(holidays, allowMissingColumns=True).groupBy("school_zone", "cal_date")
     return days.agg(*(F.max(name).alias(name) for name in ("period_end", "period_name", "is_ferie")))
@@ -149,7 +149,7 @@ def calendar_grid(
         raise ValueError(f"Unknown school zones {unknown}; choose from {SCHOOL_ZONES}")
     n_slots = (last - first) // SLOT + (DAY // SLOT if include_last_day else 1)
     grid = calendar.sparkSession.range(max(n_slots, 0)).select(
-        F.explode(F.lit([zone.upper() for zone in zones])).alias("school_zone"),
+        F.explode(constants(zone.upper() for zone in zones)).alias("school_zone"),
         period_start(period_number(wall_clock(first), SLOT) + F.col("id"), SLOT).alias("horodate"),
     )
     return with_calendar(grid, calendar, F.col("horodate"), language)

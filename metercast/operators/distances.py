@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.functions.values import finite, quoted
+from metercast.operators.frames import name_at_index, stacked
 from metercast.operators.ordering import with_running_totals
+from metercast.operators.sides import side_counts
 
 # Keeps the scaled Wasserstein distance finite when the reference is constant.
 MIN_REFERENCE_STD = 0.001
@@ -18,12 +20,6 @@ MIN_REFERENCE_STD = 0.001
 KS_CRITICAL_VALUE = 1.358
 
 
-def side_counts(sides: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How many `reference` and `current` rows each key has."""
-    is_current = F.col("is_current")
-    return sides.groupBy(*keys).agg(F.count_if(~is_current).alias("reference"), F.count_if(is_current).alias("current"))
-
-
 def distribution_distances(counts: DataFrame, by: Sequence[str], order: Sequence[str] = ("value",)) -> DataFrame:
     """Kolmogorov-Smirnov, Wasserstein-1 and Jensen-Shannon distances from `side_counts` per `value`.
 
@@ -73,23 +69,20 @@ def dataset_drift(
     Numeric columns use the Wasserstein distance in reference standard deviations, categorical ones the
     Jensen-Shannon distance.
     """
-    no_value, no_label = F.lit(None).cast("double").alias("value"), F.lit(None).cast("string").alias("label")
-    cells = sides.select(
-        *by,
-        "is_current",
-        *(F.struct(finite(quoted(name).cast("double")).alias("value"), no_label).alias(name) for name in numeric),
-        *(F.struct(no_value, quoted(name).cast("string").alias("label")).alias(name) for name in categorical),
-    ).unpivot([*by, "is_current"], None, "column_name", "cell")
-    keys = [*by, "column_name"]
-    counts = side_counts(cells.select(*keys, "is_current", "cell.*"), [*keys, "value", "label"])
+    no_value, no_label = F.lit(None).cast("double"), F.lit(None).cast("string")
+    numbers = [{"value": finite(quoted(name).cast("double")), "label": no_label} for name in numeric]
+    labels = [{"value": no_value, "label": quoted(name).cast("string")} for name in categorical]
+    keys = [*by, "index"]
+    counts = side_counts(stacked(sides, [*by, "is_current"], numbers + labels), [*keys, "value", "label"])
     filled = counts.where(F.col("value").isNotNull() | F.col("label").isNotNull())
 
-    is_numeric = F.col("column_name").isin(list(numeric))
+    is_numeric = F.col("index") < len(numeric)
     scaled = F.col("wasserstein") / F.greatest("reference_std", F.lit(MIN_REFERENCE_STD))
     return (
         distribution_distances(filled, keys, ["value", "label"])
         .select(
-            *keys,
+            *by,
+            name_at_index([*numeric, *categorical]).alias("column_name"),
             F.when(is_numeric, F.col("ks")).alias("ks"),
             F.when(is_numeric, scaled).otherwise(F.col("jensen_shannon")).alias("distance"),
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from metercast.functions.documents import first_line, text_lines, tidy_name
 from metercast.functions.times import parse_full_time, parse_time, slot_start
 from metercast.functions.values import is_true, parse_number
-from metercast.operators.frames import computed_once, latest_per_key, on_all_cores
+from metercast.operators.frames import computed_once, latest_per_key, parsed_once
 from metercast.schemas import DESCRIPTIVE_HEADER, REQUIRED_HEADER, STORE_KEY
 
 FILE_KEY = ("file_id", "entity_id")
@@ -149,8 +149,7 @@ def cleaned_columns(files: DataFrame, unwanted: Sequence[str] = DESCRIPTIVE_HEAD
 
 def _split_into_lines(files: DataFrame, separator: Column) -> DataFrame:
     """The files with the fields of their `header` (null without one) and their data `lines`."""
-    spread = on_all_cores(files, "file_id")
-    lined = computed_once(spread, lines=text_lines(F.col("file_text")), field_separator=separator).drop("file_text")
+    lined = parsed_once(files, lines=text_lines(F.col("file_text")), field_separator=separator).drop("file_text")
     return lined.withColumns(
         {
             "header": F.split(F.get("lines", 0), F.col("field_separator")),

@@ -127,7 +127,8 @@ def forecast_frame(
     by_hour = F.map_from_entries(F.collect_list(F.struct(period_number(time, HOUR), F.struct(*rule.defaults))))
     outlook = weather.where(in_horizon).groupBy("location_id").agg(by_hour.alias("_outlook"))
 
-    spread = sites.repartition(shuffle_width(sites.sparkSession), "entity_id")
+    # Partitions sized for one row per meter would be far too few for the rows that they turn into.
+    spread = sites.repartition(shuffle_width(sites.sparkSession))
     minutes = F.floor((F.col("prediction_index") - 1) * MINUTES_PER_DAY / samples_per_day)
     grid = (
         join_lookup(spread, outlook, ["location_id"], "left")

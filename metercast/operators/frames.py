@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, TimestampNTZType
 
-from metercast.functions.values import all_of, finite, named, quoted
+from metercast.functions.values import backquoted, constants, finite, named, quoted
 from metercast.schemas import CORE_COLUMNS
 from metercast.session import estimated_bytes
 
 FIXED_WIDTH_TYPES = (NumericType, BooleanType, TimestampNTZType)
-# Below this many bytes per core, a table's files may not split into enough pieces to keep all cores busy.
-SMALL_INPUT_BYTES_PER_CORE = 32 * 1024**2
+SMALL_INPUT_BYTES_PER_CORE = 2 * 1024**2
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -20,13 +19,6 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>))").limit(0)
 
 
-def on_all_cores(documents: DataFrame, key: str) -> DataFrame:
-    """Spread a small table of well-compressed texts, which cost far more to parse than to move."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(documents) < cores * SMALL_INPUT_BYTES_PER_CORE
-    return documents.repartition(cores, key) if is_small else documents
-
-
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, for costly expressions that are filtered on afterwards.
 
@@ -37,6 +29,18 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.stack(F.lit(1), *columns.values()).alias(*columns))
 
 
+def parsed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """`computed_once` for parsing, which costs far more than moving the texts.
+
+    Texts compress so well that a table may be too small for Spark to split over all cores. Such a
+    table is spread first; a large one is left where it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if not rows.isStreaming and estimated_bytes(rows) < cores * SMALL_INPUT_BYTES_PER_CORE:
+        rows = rows.repartition(cores)
+    return computed_once(rows, **columns)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: str, **extra: Column) -> DataFrame:
     """The row of each key that is greatest in `order`, with any `extra` aggregates over all its rows.
 
@@ -59,10 +63,10 @@ def missing_as_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def is_complete(rows: DataFrame, columns: Sequence[str] = CORE_COLUMNS) -> Column:
     """Whether none of the columns is missing, in comparisons that a Parquet scan can evaluate."""
-    floats, infinity = _floating_columns(rows), float("inf")
-    filled = all_of(quoted(name).isNotNull() for name in columns)
-    numbers = [quoted(name) for name in columns if name in floats]
-    return filled & all_of((number > -infinity) & (number < infinity) for number in numbers)
+    floats = _floating_columns(rows)
+    is_finite = "{0} > double('-inf') AND {0} < double('inf')"
+    filled = [f"{backquoted(name)} IS NOT NULL" for name in columns]
+    return F.expr(" AND ".join(filled + [is_finite.format(backquoted(name)) for name in columns if name in floats]))
 
 
 def complete_rows(rows: DataFrame, columns: Sequence[str] = CORE_COLUMNS) -> DataFrame:
@@ -82,6 +86,16 @@ def per_column(
     return long.select(*by, label, "_measures.*")
 
 
+def stacked(rows: DataFrame, keys: Sequence[str], cells: Sequence[Mapping[str, Column]]) -> DataFrame:
+    """One row per input row and cell, with the cell's `index`, which is much cheaper to group by than a name."""
+    values = (value for index, cell in enumerate(cells) for value in (F.lit(index), *cell.values()))
+    return rows.select(*keys, F.stack(F.lit(len(cells)), *values).alias("index", *cells[0]))
+
+
+def name_at_index(names: Sequence[str]) -> Column:
+    return constants(names)[F.col("index")]
+
+
 def as_metric_rows(rows: DataFrame, keys: Sequence[str], metrics: Mapping[str, Column]) -> DataFrame:
     """Flatten results to `metric_name` and `metric_value`; flags become 0 or 1."""
     wide = rows.select(*keys, *(value.cast("double").alias(name) for name, value in metrics.items()))

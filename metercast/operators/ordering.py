@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.functions.times import seconds_between
+from metercast.functions.values import constants
 from metercast.operators.joins import join_on
 from metercast.sources.scratch import checkpointed
 
@@ -25,7 +26,7 @@ def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str)
     sliced = checkpointed(in_order.withColumns({"_slice": F.spark_partition_id(), name: position}))
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    first_number = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[F.col("_slice")]
+    first_number = constants(starts)[F.col("_slice")]
     return sliced.withColumn(name, first_number + F.col(name)).drop("_slice")
 
 
@@ -74,29 +75,33 @@ def _carries(sliced: DataFrame, by: Sequence[str], value: str, weights: Sequence
     ).where(F.col("_n_slices") > 1)
 
 
-def time_steps(rows: DataFrame, by: Sequence[str], time: str) -> DataFrame:
-    """For each of a group's distinct times, `step_seconds` to the next; null for the last.
+def step_counts(rows: DataFrame, by: Sequence[str], time: str) -> DataFrame:
+    """How often (`n_steps`) and from when (`first_at`) a group's distinct times are `step_seconds` apart.
 
-    Steps inside a day come from a window over that day alone. Steps across midnight come from a window
-    over the group's days, which has one row per day however many times there are.
+    The last time has a null step. Steps are taken and counted within each day. Only those counts, at
+    most some 400 a day, meet in a window over the group, which adds the steps across midnight.
     """
-    times = rows.select(*by, time, F.to_date(time).alias("_day"))
-    following = F.lead(time).over(Window.partitionBy(*by, "_day").orderBy(time))
-    inside = times.select(*by, time, following.alias("_next")).where(F.col("_next").isNotNull())
-    days = times.groupBy(*by, "_day").agg(F.min(time).alias("_first"), F.max(time).alias(time))
-    across = days.select(*by, time, F.lead("_first").over(Window.partitionBy(*by).orderBy("_day")).alias("_next"))
-    step = seconds_between(F.col(time), F.col("_next"))
-    return inside.unionByName(across).select(*by, time, step.alias("step_seconds"))
+    day, first_at = F.to_date(time).alias("_day"), F.col("first_at")
+    next_that_day = F.lead(time).over(Window.partitionBy(*by, "_day").orderBy(time))
+    next_day_start = F.lead(first_at).over(Window.partitionBy(*by).orderBy(first_at))
+    return (
+        rows.select(*by, day, time)
+        .withColumn("step_seconds", seconds_between(F.col(time), next_that_day))
+        .groupBy(*by, "_day", "step_seconds")
+        .agg(F.count("*").alias("n_steps"), F.min(time).alias("first_at"))
+        .withColumn("step_seconds", F.coalesce("step_seconds", seconds_between(first_at, next_day_start)))
+        .groupBy(*by, "step_seconds")
+        .agg(F.sum("n_steps").alias("n_steps"), F.min(first_at).alias("first_at"))
+    )
 
 
 def cadence(rows: DataFrame, by: Sequence[str], time: str) -> DataFrame:
     """Per group of distinct times: the most frequent step (the smallest on ties) and the longer ones."""
-    step, count = F.col("step_seconds"), F.col("count")
-    # Distinct steps add up to at most the group's time span, so there are few: under 8,000 in a year.
-    steps = time_steps(rows, by, time).groupBy(*by, step).count()
+    step, count = F.col("step_seconds"), F.col("n_steps")
     modal = F.min_by(step, F.when(step.isNotNull(), F.struct(-count, step))).over(Window.partitionBy(*by))
     return (
-        steps.withColumn("modal", modal)
+        step_counts(rows, by, time)
+        .withColumn("modal", modal)
         .groupBy(*by)
         .agg(
             F.sum(count).alias("n_times"),

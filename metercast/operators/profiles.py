@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metercast.functions.statistics import sample_std, steady_mean
 from metercast.functions.values import finite, is_true, quoted
-from metercast.operators.frames import missing_as_null, per_column
+from metercast.operators.frames import missing_as_null, name_at_index, per_column, stacked
 from metercast.operators.joins import join_on
 from metercast.operators.ordering import with_running_totals
 from metercast.operators.sides import side_by_side
@@ -18,13 +18,6 @@ MIN_INFORMATIVE_STD = 1e-6
 MAX_INFORMATIVE_MISSING_PCT = 50
 
 
-def column_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The non-missing values of numeric columns, as rows of `column_name` and `value`."""
-    wide = rows.select(*keys, *(finite(quoted(name).cast("double")).alias(name) for name in columns))
-    long = wide.unpivot(list(keys), [quoted(name) for name in columns], "column_name", "value")
-    return long.where(F.col("value").isNotNull())
-
-
 def exact_quantiles(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
     """Linearly interpolated quantiles of `value`.
 
@@ -59,10 +52,10 @@ def describe(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> Data
             "max_value": F.max(value),
         }
 
-    keys = [*by, "column_name"]
     moments = per_column(missing_as_null(rows, columns), by, columns, measures)
-    quartiles = exact_quantiles(column_values(rows, by, columns), keys)
-    described = join_on(moments, quartiles, keys, "left", match_nulls=True)
+    values = stacked(rows, by, [{"value": finite(quoted(name).cast("double"))} for name in columns]).dropna(subset="value")
+    quartiles = exact_quantiles(values, [*by, "index"]).withColumn("column_name", name_at_index(columns))
+    described = join_on(moments, quartiles, [*by, "column_name"], "left", match_nulls=True)
     return described.select(*moments.drop("max_value").columns, *QUARTILES, "max_value")
 
 

@@ -9,19 +9,17 @@ from pyspark.sql import functions as F
 
 from metercast.functions.times import parse_time, slot_start
 from metercast.functions.values import outside, parse_number
-from metercast.operators.frames import computed_once, latest_per_key
-from metercast.operators.joins import join_lookup
+from metercast.operators.frames import latest_per_key, parsed_once
 from metercast.operators.ordering import cadence
 from metercast.schemas import METER, POWER_RANGE, STORE_KEY
-from metercast.sources.scratch import checkpointed
 
 READING_COLUMNS = ("reading_id", "entity_id", "horodate", "valeur")
 
 
 def parse_readings(raw: DataFrame, *carried: str) -> DataFrame:
     """The rows that name a meter, with time and value parsed or null, and the `carried` columns."""
-    rows = raw.where(F.col("entity_id").isNotNull()).select(*READING_COLUMNS, *carried)
-    return computed_once(rows, horodate=parse_time(F.col("horodate")), valeur=parse_number(F.col("valeur")))
+    rows = parsed_once(raw, horodate=parse_time(F.col("horodate")), valeur=parse_number(F.col("valeur")))
+    return rows.where(F.col("entity_id").isNotNull()).select(*READING_COLUMNS, *carried)
 
 
 def valid_readings(raw: DataFrame, *carried: str) -> DataFrame:
@@ -45,15 +43,13 @@ def match_forecasts(raw: DataFrame, store: DataFrame, floor_range: bool = False)
     Forecasts before the meter's first reading are not eligible, so a first reading at 00:10 misses the
     00:00 slot. `floor_range` lets that slot in.
     """
-    readings = checkpointed(valid_readings(raw).distinct())
-    earliest = slot_start(F.min("horodate")) if floor_range else F.min("horodate")
-    eligible = (
-        join_lookup(readings, readings.groupBy("entity_id").agg(earliest.alias("earliest")), METER)
-        .withColumn("target_timestamp", slot_start(F.col("horodate")))
-        .where(F.col("target_timestamp") >= F.col("earliest"))
-    )
     forecasts = store.select("prediction_id", *STORE_KEY, "prediction")
-    matched = eligible.join(forecasts, list(STORE_KEY))
+    slot = slot_start(F.col("horodate")).alias("target_timestamp")
+    if not floor_range:
+        firsts = valid_readings(raw).groupBy("entity_id").agg(F.min("horodate").alias("horodate"))
+        missed = firsts.select("*", slot).where(F.col("target_timestamp") < F.col("horodate"))
+        forecasts = forecasts.join(missed, list(STORE_KEY), "anti")
+    matched = valid_readings(raw).select("reading_id", "entity_id", slot, "valeur").distinct().join(forecasts, list(STORE_KEY))
     return matched.select("reading_id", "prediction_id", *STORE_KEY, "prediction", "valeur")
 
 
@@ -86,4 +82,4 @@ def reading_quality(
 
 def reading_cadence(raw: DataFrame) -> DataFrame:
     """Each meter's real reporting step, whatever it declares, and its longer steps."""
-    return cadence(checkpointed(valid_readings(raw).select("entity_id", "horodate").distinct()), METER, "horodate")
+    return cadence(valid_readings(raw).select("entity_id", "horodate").distinct(), METER, "horodate")

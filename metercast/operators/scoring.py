@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metercast.functions.times import is_weekend
-from metercast.functions.values import clip_positive, finite, total_of
+from metercast.functions.values import clip_positive, finite, quoted
 from metercast.operators.columns import require_columns, with_standard_names
 from metercast.operators.frames import latest_per_key
 from metercast.operators.joins import join_lookup
@@ -18,6 +18,8 @@ from metercast.schemas import FIVE_FEATURES, METER, SKY_FEATURES
 PROD = "prod"
 # What a weight can refer to. `jour` is the day of month of the row's time.
 SCORED_FEATURES = (*FIVE_FEATURES, *SKY_FEATURES, "jour")
+LEVEL_COLUMNS = ("hour_levels", "weekend_levels")
+SCORE_COLUMNS = ("model_version", "prediction", "clipped_prediction", "n_features_lacking")
 
 
 def versions_by_alias(versions: DataFrame, alias: str = PROD) -> DataFrame:
@@ -34,66 +36,65 @@ def logged(metric: str) -> Column:
 
 
 def compile_models(models: DataFrame, *carried: str | Column) -> DataFrame:
-    """Models ready for scoring: their weights summed and counted in the order of `SCORED_FEATURES`."""
+    """Models ready for scoring: their weights summed up as `slopes`, in the order of `SCORED_FEATURES`."""
+    slopes = _per_feature("if(abs(term.weight) < double('inf'), term.weight, 0D)", zero="0D").alias("slopes")
+    return models.select(*carried, *(name for name in LEVEL_COLUMNS if name in models.columns), slopes)
 
-    def terms_for(feature: Column) -> Column:
-        return F.coalesce(F.filter("weights", lambda term: term["feature"] == feature), F.array())
 
-    def add_weight(total: Column, term: Column) -> Column:
-        return total + F.coalesce(finite(term["weight"]), F.lit(0.0))
-
-    features = F.lit(list(SCORED_FEATURES))
-    return models.select(
-        *carried,
-        *(name for name in ("hour_levels", "weekend_levels") if name in models.columns),
-        F.transform(features, lambda name: F.aggregate(terms_for(name), F.lit(0.0), add_weight)).alias("slopes"),
-        F.transform(features, lambda name: F.array_size(terms_for(name))).alias("term_counts"),
-        F.coalesce(F.array_size("weights"), F.lit(0)).alias("n_terms"),
-    )
-
-
-def models_by_alias(versions: DataFrame, alias: str = PROD) -> DataFrame:
+def models_by_alias(versions: DataFrame, alias: str = PROD, *carried: Column) -> DataFrame:
     """Each meter's compiled model of this alias, with its `model_version` and `run_id`."""
     model_version = F.col("version_no").cast("string").alias("model_version")
-    return compile_models(versions_by_alias(versions, alias), "entity_id", model_version, "run_id")
+    return compile_models(versions_by_alias(versions, alias), "entity_id", model_version, "run_id", *carried)
 
 
 def slope(feature: str) -> Column:
-    return F.col("slopes")[SCORED_FEATURES.index(feature)]
+    return F.expr(f"slopes[{SCORED_FEATURES.index(feature)}]")
 
 
 def with_prediction(rows: DataFrame) -> DataFrame:
     """Add the unclipped `prediction` to rows that carry a model beside `horodate` and their features."""
     time, levels = F.col("horodate"), F.col("hour_levels")
     if "weekend_levels" in rows.columns:
-        levels = F.coalesce(F.when(is_weekend(time), F.col("weekend_levels")), levels)
-    terms = [finite(F.get(levels, F.hour(time)))]
-    terms += [slope(name) * value for name, value in _feature_values(rows).items()]
-    return rows.withColumn("prediction", total_of(F.coalesce(term, F.lit(0.0)) for term in terms))
+        weekend_levels = F.col("weekend_levels")
+        levels = F.when(weekend_levels.isNotNull() & is_weekend(time), weekend_levels).otherwise(levels)
+    level = F.coalesce(finite(F.get(levels, F.hour(time))), F.lit(0.0))
+    terms = (f"if(abs({value}) < double('inf'), slopes[{index}] * {value}, 0D)" for index, value in _inputs(rows).items())
+    return rows.withColumn("prediction", level + F.expr(" + ".join(terms)))
 
 
-def score_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Score the rows that have a time and whose meter has a model, with the features that both share."""
-    rows = with_standard_names(rows)
+def score_rows(rows: DataFrame, versions: DataFrame, alias: str = PROD) -> DataFrame:
+    """Score the rows that have a time and whose meter has a model, with the features that both share.
+
+    `n_features_lacking` counts the model's weights that found no value in the row.
+    """
+    rows = with_standard_names(rows).drop(*SCORE_COLUMNS)
     require_columns(rows.columns, ["entity_id", "horodate"])
-    needed = models.drop("run_id")
-    own = rows.drop("model_version", "prediction", "clipped_prediction", "n_features_lacking")
-    scored = with_prediction(join_lookup(own.where(F.col("horodate").isNotNull()), needed, METER))
-    n_used = total_of(
-        F.when(value.isNotNull(), F.col("term_counts")[SCORED_FEATURES.index(name)]).otherwise(0)
-        for name, value in _feature_values(own).items()
-    )
-    results = {"clipped_prediction": clip_positive(F.col("prediction")), "n_features_lacking": F.col("n_terms") - n_used}
-    return scored.withColumns(results).drop(*needed.drop("entity_id", "model_version").columns)
+    counts = _per_feature("1", zero="0").alias("term_counts"), F.expr("coalesce(array_size(weights), 0) AS n_terms")
+    models = models_by_alias(versions, alias, *counts).drop("run_id")
+    scored = with_prediction(join_lookup(rows.where("horodate IS NOT NULL"), models, METER))
+    used = (f"if(abs({value}) < double('inf'), term_counts[{index}], 0)" for index, value in _inputs(rows).items())
+    return scored.withColumns(
+        {
+            "clipped_prediction": clip_positive(F.col("prediction")),
+            "n_features_lacking": F.expr(" - ".join(["n_terms", *used])),
+        }
+    ).select(*map(quoted, rows.columns), *SCORE_COLUMNS)
 
 
 def lacking_features(rows: DataFrame, versions: DataFrame) -> DataFrame:
     """The features that versions have weights for but the table has no column for, with the versions' number."""
-    offered = list(_feature_values(with_standard_names(rows)))
+    offered = [SCORED_FEATURES[index] for index in _inputs(with_standard_names(rows))]
     expected = versions.select(F.explode(F.array_distinct("weights.feature")).alias("feature"))
     return expected.where(~F.col("feature").isin(offered)).groupBy("feature").agg(F.count("*").alias("n_models"))
 
 
-def _feature_values(rows: DataFrame) -> dict[str, Column]:
-    values = {name: finite(F.col(name).try_cast("double")) for name in SCORED_FEATURES if name in rows.columns}
-    return {**values, "jour": F.dayofmonth("horodate")}
+def _inputs(rows: DataFrame) -> dict[int, str]:
+    """The SQL of each feature that the rows offer, by its position in `SCORED_FEATURES`."""
+    offered = {name: f"try_cast({name} AS double)" for name in rows.columns} | {"jour": "dayofmonth(horodate)"}
+    return {index: offered[name] for index, name in enumerate(SCORED_FEATURES) if name in offered}
+
+
+def _per_feature(amount: str, zero: str) -> Column:
+    """For each scored feature, the total `amount` of the weights (`term`) that name it."""
+    total = f"aggregate(weights, {zero}, (total, term) -> total + if(term.feature = name, {amount}, {zero}))"
+    return F.expr(f"transform(array{SCORED_FEATURES}, name -> coalesce({total}, {zero}))")

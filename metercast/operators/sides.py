@@ -23,16 +23,18 @@ def stack_sides(reference: DataFrame, current: DataFrame) -> DataFrame:
     return marked.union(current.select(*columns, F.lit(True).alias("is_current")))
 
 
+def side_counts(sides: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How many `reference` and `current` rows each key has."""
+    return sides.groupBy(*keys).agg(F.expr("count_if(NOT is_current) AS reference"), F.expr("count_if(is_current) AS current"))
+
+
 def side_by_side(summaries: DataFrame, keys: Sequence[str], need_both: bool = True) -> DataFrame:
     """Turn one row per key and side into one row per key, with `ref_` and `cur_` columns."""
     measures = [name for name in summaries.columns if name not in (*keys, "is_current")]
-    sides = {"ref": ~F.col("is_current"), "cur": F.col("is_current")}
-    paired = summaries.groupBy(*keys).agg(
-        F.count("is_current").alias("_n_sides"),
-        *(
-            F.first(F.when(is_side, F.col(name)), ignorenulls=True).alias(f"{prefix}_{name}")
-            for prefix, is_side in sides.items()
-            for name in measures
-        ),
+    picks = (
+        f"first(if({is_side}, {name}, NULL), true) AS {prefix}_{name}"
+        for prefix, is_side in (("ref", "NOT is_current"), ("cur", "is_current"))
+        for name in measures
     )
+    paired = summaries.groupBy(*keys).agg(F.count("is_current").alias("_n_sides"), *map(F.expr, picks))
     return (paired.where(F.col("_n_sides") == 2) if need_both else paired).drop("_n_sides")

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metercast.functions.values import finite
+from metercast.functions.values import constants, finite
 from metercast.operators.frames import per_column
 from metercast.operators.quality import CLASS_LIMIT
 
@@ -54,7 +54,7 @@ def approximate_ks(sides: DataFrame, features: Sequence[str]) -> DataFrame:
     Each side is replaced by equally heavy quantile points. The sketch and the spacing of the points
     each move its distribution function by at most 0.001.
     """
-    shares = F.expr(f"array({', '.join(f'{(point + 0.5) / SKETCH_POINTS}D' for point in range(SKETCH_POINTS))})")
+    shares = constants((point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS))
 
     def sketch(value: Column) -> dict[str, Column]:
         value = finite(value.cast("double"))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from metercast.domains import CONSUMPTION, SOLAR, domain_setting
 from metercast.functions.statistics import PSI_BINS, array_total, bin_number, stability_index
 from metercast.functions.values import finite, named, quoted
-from metercast.operators.frames import missing_as_null
+from metercast.operators.frames import missing_as_null, name_at_index, stacked
 from metercast.operators.joins import join_summary
-from metercast.operators.sides import side_by_side
+from metercast.operators.sides import side_counts
 
 PSI_THRESHOLD = 0.1
 
@@ -33,37 +33,30 @@ def bin_ranges(rows: DataFrame, by: Sequence[str], features: Sequence[str]) -> D
 
 def histograms(ranged: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """The bin `counts` of each key and `feature` that has values. The rows carry their `bin_ranges`."""
-    cells = (
-        column
-        for index, name in enumerate(features)
-        for column in (F.lit(index), finite(quoted(name).cast("double")), F.col(f"{name}_low"), F.col(f"{name}_width"))
-    )
-    values = ranged.select(*keys, F.stack(F.lit(len(features)), *cells).alias("index", "value", "low", "width"))
-    number = bin_number(F.col("value"), F.col("low"), F.col("width")).alias("bin")
-    bins = values.where(F.col("value").isNotNull()).groupBy(*keys, "index", number).count()
-    counts = F.array(*(F.expr(f"sum(if(bin = {index}, count, 0))") for index in range(PSI_BINS)))
-    return bins.groupBy(*keys, F.lit(list(features))[F.col("index")].alias("feature")).agg(counts.alias("counts"))
-
-
-def psi_of_histograms(counted: DataFrame, by: Sequence[str], threshold: float = PSI_THRESHOLD) -> DataFrame:
-    """Compare the histograms of the two sides, for the features that have both."""
-    reference, current = F.col("ref_counts"), F.col("cur_counts")
-    compared = side_by_side(counted, [*by, "feature"]).select(
-        *by,
-        "feature",
-        array_total(reference).alias("n_reference"),
-        array_total(current).alias("n_current"),
-        stability_index(reference, current).alias("psi"),
+    bins = _binned(ranged, keys, features).groupBy(*keys, "index", "bin").count()
+    return bins.groupBy(*keys, name_at_index(features).alias("feature")).agg(_histogram("count").alias("counts"))
+
+
+def psi_in_ranges(
+    ranged: DataFrame, by: Sequence[str], features: Sequence[str], threshold: float = PSI_THRESHOLD
+) -> DataFrame:
+    """The PSI of each group and feature that has values on both sides. The rows carry their `bin_ranges`."""
+    bins = side_counts(_binned(ranged, [*by, "is_current"], features), [*by, "index", "bin"])
+    # A group has ten rows per feature by now. Bringing them together serves later steps per group as well.
+    per_feature = (bins.repartition(*by) if by else bins).groupBy(*by, name_at_index(features).alias("feature"))
+    counted = per_feature.agg(
+        F.sum("reference").alias("n_reference"),
+        F.sum("current").alias("n_current"),
+        stability_index(_histogram("reference"), _histogram("current")).alias("psi"),
     )
-    return compared.withColumn("drift_detected", F.col("psi") > threshold)
+    return counted.where("n_reference > 0 AND n_current > 0").withColumn("drift_detected", F.col("psi") > threshold)
 
 
 def feature_psi(
     sides: DataFrame, by: Sequence[str], features: Sequence[str], threshold: float = PSI_THRESHOLD
 ) -> DataFrame:
     """The PSI of each group and feature, in bins over the range of both sides together."""
-    ranged = join_summary(sides, bin_ranges(sides, by, features), by)
-    return psi_of_histograms(histograms(ranged, [*by, "is_current"], features), by, threshold)
+    return psi_in_ranges(join_summary(sides, bin_ranges(sides, by, features), by), by, features, threshold)
 
 
 def drift_verdict(psi: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -103,3 +96,16 @@ def psi_over_time(sides: DataFrame, time: str, features: Sequence[str], threshol
             "day_mean_psi": F.avg("psi").over(Window.partitionBy("report_date")),
         }
     )
+
+
+def _binned(ranged: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    cells = [
+        {"value": finite(quoted(name).cast("double")), "low": quoted(f"{name}_low"), "width": quoted(f"{name}_width")}
+        for name in features
+    ]
+    values = stacked(ranged, keys, cells).where("value IS NOT NULL")
+    return values.withColumn("bin", bin_number(F.col("value"), F.col("low"), F.col("width")))
+
+
+def _histogram(count: str) -> Column:
+    return F.expr(f"array({', '.join(f'sum(if(bin = {index}, {count}, 0))' for index in range(PSI_BINS))})")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from metercast.functions.statistics import sample_std, steady_mean
 from metercast.functions.times import DAY, SLOT, day_span, wall_clock
 from metercast.functions.values import finite
-from metercast.operators.ordering import time_steps, with_row_numbers, with_running_totals
+from metercast.operators.ordering import step_counts, with_row_numbers, with_running_totals
 from metercast.schemas import METER, STORE_KEY
 
 TimeRange = tuple[datetime, datetime]
@@ -97,9 +97,5 @@ def prediction_summary(store: DataFrame, by: tuple[str, ...] = METER) -> DataFra
 
 def irregular_steps(store: DataFrame) -> DataFrame:
     """Each meter's steps between forecasts that are not half an hour: how often, and from when first."""
-    steps = time_steps(store.where(F.col("prediction").isNotNull()), METER, "target_timestamp")
-    return (
-        steps.where(F.col("step_seconds") != SLOT.seconds)
-        .groupBy("entity_id", "step_seconds")
-        .agg(F.count("*").alias("n_steps"), F.min("target_timestamp").alias("first_at"))
-    )
+    steps = step_counts(store.where(F.col("prediction").isNotNull()), METER, "target_timestamp")
+    return steps.where(F.col("step_seconds") != SLOT.seconds)

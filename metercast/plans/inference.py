@@ -103,7 +103,7 @@ def score_table(workspace: Workspace, rows: DataFrame, alias: str = PROD) -> Dat
     versions, folder = workspace.registry.read(), workspace.new_folder("exports", "scored")
     scored, _ = concurrently(
         workspace.spark,
-        lambda: write_parquet(score_rows(rows, models_by_alias(versions, alias)), folder),
+        lambda: write_parquet(score_rows(rows, versions, alias), folder),
         lambda: workspace.report("lacking_features", lacking_features(rows, versions_by_alias(versions, alias))),
     )
     return scored

@@ -16,7 +16,7 @@ from metercast.operators.joins import join_lookup
 from metercast.operators.model_drift import CONCEPT_DRIFT_THRESHOLD, forecast_measures, has_changed
 from metercast.operators.scoring import models_by_alias, with_prediction
 from metercast.operators.sides import side_by_side, stack_sides
-from metercast.operators.stability import PSI_THRESHOLD, bin_layout, histograms, psi_of_histograms
+from metercast.operators.stability import PSI_THRESHOLD, bin_layout, psi_in_ranges
 from metercast.schemas import CORE_COLUMNS, FIVE_FEATURES, METER, SKY_FEATURES
 from metercast.session import concurrently
 from metercast.sources.scratch import checkpointed, written
@@ -71,11 +71,10 @@ def monitor_sides(
     """
     require_columns(sides.columns, ["entity_id", "horodate", "valeur"])
     registry = workspace.registry.version()
-    models = models_by_alias(registry.read())
-    verdicts = checkpointed(_drift_verdicts(sides, models, limits))
+    verdicts = written(_drift_verdicts(sides, models_by_alias(registry.read()), limits))
     if registry.includes("monitoring", run_key):
-        return verdicts.drop("columns")
-    tested = verdicts.where(F.col("overall_drift").isNotNull())
+        return verdicts.drop("run_id", "columns")
+    tested = verdicts.dropna(subset=["run_id", "overall_drift"])
     alerts = verdicts.where("overall_drift").select(
         F.lit(now.date()).alias("alert_date"),
         *("entity_id", "mean_psi", "data_drift", "concept_drift"),
@@ -84,11 +83,11 @@ def monitor_sides(
     flags = {f"{flag}_detected": F.col(flag) for flag in DRIFT_FLAGS}
     concurrently(
         workspace.spark,
-        lambda: workspace.registry.log_metrics(tested.join(models, "entity_id"), flags, monitoring=run_key),
+        lambda: workspace.registry.log_metrics(tested, flags, monitoring=run_key),
         lambda: _try_report(workspace, "drift_columns", verdicts.select("entity_id", F.inline("columns"))),
         lambda: _try_report(workspace, "drift_alerts", alerts),
     )
-    return verdicts.drop("columns")
+    return verdicts.drop("run_id", "columns")
 
 
 def monitor_accuracy(workspace: Workspace, store: DataFrame, meters: DataFrame) -> DataFrame:
@@ -108,12 +107,12 @@ def _drift_verdicts(sides: DataFrame, models: DataFrame, limits: DriftLimits) ->
     """Two passes over the rows: one for ranges and forecast measures together, one for the histograms."""
     core = available_columns(CORE_COLUMNS, sides)
     features = [name for name in FIVE_FEATURES if name in core]
-    scored = with_prediction(join_lookup(sides, models.drop("run_id", "term_counts", "n_terms"), METER, "left"))
+    scored = with_prediction(join_lookup(sides, models, METER, "left"))
     stand_in = F.col("valeur") * STAND_IN_FORECAST
     forecast = F.when(F.col("model_version").isNull(), stand_in).otherwise(F.col("prediction"))
     # Incomplete rows form a third side, which only keeps their meter in the result.
     per_side = scored.withColumn("prediction", forecast).groupBy(
-        "entity_id", F.when(is_complete(sides, core), F.col("is_current")).alias("is_current")
+        "entity_id", "run_id", F.when(is_complete(sides, core), F.col("is_current")).alias("is_current")
     )
     extremes = {f"{name}_{end.__name__}": end(name) for name in features for end in (F.min, F.max)}
     measured = per_side.agg(*named(forecast_measures(F.col("valeur"), F.col("prediction"))), *named(extremes))
@@ -124,8 +123,9 @@ def _drift_verdicts(sides: DataFrame, models: DataFrame, limits: DriftLimits) ->
         low, high = F.least(f"ref_{name}_min", f"cur_{name}_min"), F.greatest(f"ref_{name}_max", f"cur_{name}_max")
         layouts |= bin_layout(name, low, high)
     summary = written(
-        side_by_side(measured, METER, need_both=False).select(
+        side_by_side(measured, ["entity_id", "run_id"], need_both=False).select(
             "entity_id",
+            "run_id",
             F.coalesce("ref_n", F.lit(0)).alias("n_reference"),
             F.coalesce("cur_n", F.lit(0)).alias("n_current"),
             F.when(is_tested, has_changed(["mean", "std", "mae", "r2"], limits.relative_change)).alias("concept_drift"),
@@ -134,9 +134,8 @@ def _drift_verdicts(sides: DataFrame, models: DataFrame, limits: DriftLimits) ->
     )
 
     ranges = summary.where(F.col("concept_drift").isNotNull()).select("entity_id", *layouts)
-    counted = histograms(join_lookup(complete_rows(sides, core), ranges, METER), [*METER, "is_current"], features)
-    per_meter = psi_of_histograms(counted, METER, limits.psi).groupBy("entity_id")
-    data_drift = per_meter.agg(
+    psi = psi_in_ranges(join_lookup(complete_rows(sides, core), ranges, METER), METER, features, limits.psi)
+    data_drift = psi.groupBy("entity_id").agg(
         F.avg("psi").alias("mean_psi"),
         F.bool_or("drift_detected").alias("data_drift"),
         F.collect_list(F.struct("feature", "psi", "drift_detected")).alias("columns"),
@@ -144,6 +143,7 @@ def _drift_verdicts(sides: DataFrame, models: DataFrame, limits: DriftLimits) ->
     return summary.join(data_drift, "entity_id", "left").select(
         *("entity_id", "n_reference", "n_current", "mean_psi", "data_drift", "concept_drift"),
         (F.col("data_drift") | F.col("concept_drift")).alias("overall_drift"),
+        "run_id",
         "columns",
     )
 

@@ -85,7 +85,7 @@ def train_serve_skew(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 def train_monitoring_metrics(spark: SparkSession, data_dir: str, cutoff: datetime = HISTORY_CUTOFF) -> DataFrame:
     """Per meter: its production model's errors before and after the cutoff, as flat metrics in the run log."""
     tables = Tables(spark, data_dir)
-    scored = score_rows(complete_rows(_history_sides(tables, cutoff)), models_by_alias(tables["model_versions"]))
+    scored = score_rows(complete_rows(_history_sides(tables, cutoff)), tables["model_versions"])
     return Workspace(spark).report("run_metrics", model_drift.train_test_metrics(scored, METER))
 
 

@@ -35,8 +35,9 @@ def target_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_report(spark: SparkSession, data_dir: str, cutoff: datetime = HISTORY_CUTOFF) -> DataFrame:
     """A description with exact quartiles of each numeric column, in the reference and the current data."""
     sides = split_at(Tables(spark, data_dir)["train_history"], "horodate", cutoff)
-    labelled = sides.withColumn("side", F.when(F.col("is_current"), "current").otherwise("reference"))
-    return Workspace(spark).report("validation_report", profiles.describe(labelled, ["side"], NUMERIC_COLUMNS))
+    side = F.when(F.col("is_current"), "current").otherwise("reference").alias("side")
+    described = profiles.describe(sides, ["is_current"], NUMERIC_COLUMNS).select(side, "*").drop("is_current")
+    return Workspace(spark).report("validation_report", described)
 
 
 def column_profile(spark: SparkSession, data_dir: str, cutoff: datetime = HISTORY_CUTOFF) -> DataFrame:

@@ -31,6 +31,7 @@ class VersionedTable:
         self.path = path
         self.schema = schema
         self.day_column = day_column
+        self.day_sql = f"coalesce(date({day_column or 'NULL'}), DATE '{UNDATED}')"
         self.commits = CommitLog(spark, f"{path}/_commits")
 
     def version(self, number: int | None = None) -> TableVersion:
@@ -57,8 +58,7 @@ class VersionedTable:
         return version.replace_days(version.read(days).join(rows, list(keys), "anti").unionByName(rows), days)
 
     def day(self) -> Column:
-        undated = F.lit(UNDATED).cast("date")
-        return F.coalesce(F.to_date(self.day_column), undated) if self.day_column else undated
+        return F.expr(self.day_sql)
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days that these rows fall on: a list bounded by the calendar."""
@@ -138,7 +138,8 @@ class TableVersion:
         return following
 
     def _is_on(self, days: Collection[str]) -> Column:
-        return self.table.day().isin([F.lit(day).cast("date") for day in sorted(days)]) if days else F.lit(False)
+        listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+        return F.expr(f"{self.table.day_sql} IN ({listed})" if days else "false")
 
     def _scan(self, paths: list[str]) -> DataFrame:
         spark = self.table.spark
