@@ -11,6 +11,7 @@ from metercast.domains import CONSUMPTION, domain_named
 from metercast.ml.meter_models import DEFAULT_FAMILY, FAMILIES
 from metercast.operators import purge_filters
 from metercast.operators.calendar import SCHOOL_ZONES
+from metercast.operators.drift_verdicts import DEFAULT_LIMITS, DriftLimits
 from metercast.operators.drop_files import csv_files
 from metercast.operators.scoring import PROD
 from metercast.plans import enrichment, inference, ingestion, monitoring, preparation, store_maintenance, training
@@ -105,7 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
     own = add(monitor)
     own.add_argument("reference")
     own.add_argument("current")
-    for name, default in vars(monitoring.DEFAULT_LIMITS).items():
+    for name, default in vars(DEFAULT_LIMITS).items():
         own.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default)
 
     own = add(purge)
@@ -198,7 +199,7 @@ def monitor(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
     """Test every meter for drift between two Parquet tables."""
     wanted = ["entity_id", *CORE_COLUMNS, *SKY_FEATURES]
     sides = (read_columns(tables.spark, path, wanted) for path in (args.reference, args.current))
-    limits = monitoring.DriftLimits(args.psi, args.relative_change, args.min_current_rows)
+    limits = DriftLimits(args.psi, args.relative_change, args.min_current_rows)
     return monitoring.monitor_drift(workspace, *sides, args.now, limits)
 
 

@@ -4,7 +4,6 @@ Each row draws a ticket, a seeded hash of its identity, so a split depends neith
 the partitioning of the input.
 """
 
-from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from metercast.functions.values import parse_number
 from metercast.operators.frames import complete_rows
-from metercast.operators.joins import join_summary
+from metercast.operators.joins import join_lookup
 from metercast.operators.quality import ValidationError
 from metercast.schemas import CORE_COLUMNS, METER
 
@@ -29,36 +28,37 @@ def with_random_split(
     return rows.withColumn("split_name", name.otherwise("train"))
 
 
-def with_exact_split(
-    rows: DataFrame, by: Sequence[str] = METER, test_share: float = TEST_SHARE, seed: int = SEED
-) -> DataFrame:
-    """Add `split_name`: 'test' for exactly the ceil(n * test_share) lowest tickets of each group's n.
+def split_cutoffs(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """Per meter, the last of the ceil(n * test_share) lowest tickets among its n rows.
 
-    No group is sorted. Tickets are counted in rings that halve in width towards the place where the last
+    No meter is sorted. Tickets are counted in rings that halve in width towards the place where the last
     test ticket is expected. The ring that really holds it has some sqrt(n) tickets, and only those are ranked.
     """
     if not 0 < test_share < 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {test_share}")
-    offset = _as_share(F.col("_ticket")) - test_share
+    offset = _as_share(F.col("ticket")) - test_share
     # The constant exceeds any negative exponent of a double, so that rings are ordered like their tickets.
     ring = F.coalesce(F.signum(offset) * (F.floor(F.log2(F.abs(offset))) + 1100), F.lit(0)).cast("int")
-    drawn = rows.withColumn("_ticket", _ticket(rows, seed))
-    tickets = drawn.select(*by, "_ticket", ring.alias("_ring"))
-
-    group, size = Window.partitionBy(*by), F.col("count")
-    n_test = F.ceil(F.sum(size).over(group) * F.lit(Decimal(str(test_share)))).cast("bigint")
-    wanted = n_test - (F.sum(size).over(group.orderBy("_ring")) - size)
-    rings = tickets.groupBy(*by, "_ring").count().withColumn("_wanted", wanted)
-    last_ring = rings.where(F.col("_wanted").between(1, size)).select(*by, F.col("_ring").alias("_last"), "_wanted")
-    cutoffs = (
-        join_summary(tickets, last_ring, by)
-        .where(F.col("_ring") == F.col("_last"))
-        .withColumn("_place", F.row_number().over(group.orderBy("_ticket")))
-        .where(F.col("_place") == F.col("_wanted"))
-        .select(*by, F.col("_ticket").alias("_cutoff"))
+    tickets = rows.select("entity_id", _ticket(rows, seed).alias("ticket")).withColumn("ring", ring)
+
+    meter, size = Window.partitionBy("entity_id"), F.col("count")
+    n_test = F.ceil(F.sum(size).over(meter) * F.lit(Decimal(str(test_share)))).cast("bigint")
+    wanted = n_test - (F.sum(size).over(meter.orderBy("ring")) - size)
+    rings = tickets.groupBy("entity_id", "ring").count().withColumn("wanted", wanted)
+    last_rings = rings.where(F.col("wanted").between(1, size)).selectExpr("entity_id", "ring AS last_ring", "wanted")
+    return (
+        join_lookup(tickets, last_rings, METER)
+        .where("ring = last_ring")
+        .withColumn("place", F.row_number().over(meter.orderBy("ticket")))
+        .where("place = wanted")
+        .selectExpr("entity_id", "ticket AS _cutoff")
     )
-    name = F.when(F.col("_ticket") <= F.col("_cutoff"), "test").otherwise("train")
-    return join_summary(drawn, cutoffs, by).withColumn("split_name", name).drop("_ticket", "_cutoff")
+
+
+def with_exact_split(rows: DataFrame, cutoffs: DataFrame, seed: int = SEED) -> DataFrame:
+    """The rows of the meters in `cutoffs`, with their `split_name`."""
+    name = F.when(_ticket(rows, seed) <= F.col("_cutoff"), "test").otherwise("train")
+    return join_lookup(rows, cutoffs, METER).withColumn("split_name", name).drop("_cutoff")
 
 
 def split_complete_rows(
@@ -70,7 +70,7 @@ def split_complete_rows(
     usable = complete_rows(rows, [target, *(name for name in CORE_COLUMNS if name in rows.columns)])
     if usable.isEmpty():
         raise ValidationError("No complete row is left to split")
-    return with_exact_split(usable, METER, test_share, seed)
+    return with_exact_split(usable, split_cutoffs(usable, test_share, seed), seed)
 
 
 def rows_of_split(rows: DataFrame, name: str) -> DataFrame:

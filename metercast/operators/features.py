@@ -24,7 +24,7 @@ from metercast.functions.times import (
 from metercast.functions.values import named
 from metercast.operators.calendar import calendar_zone, with_calendar
 from metercast.operators.frames import complete_rows, latest_per_key
-from metercast.operators.joins import join_lookup
+from metercast.operators.joins import join_balanced, join_for_reuse, join_lookup
 from metercast.operators.readings import valid_readings
 from metercast.operators.weather import with_weather
 from metercast.schemas import CALENDAR_COLUMNS, METER
@@ -49,8 +49,8 @@ def with_domain(rows: DataFrame, meters: DataFrame) -> DataFrame:
 
 
 def of_domain(rows: DataFrame, meters: DataFrame, domain: Domain) -> DataFrame:
-    """The rows of the domain's meters."""
-    return join_lookup(rows, meter_sites(meters, domain).select("entity_id"), METER, "semi").select(*rows.columns)
+    """The rows of the domain's meters, ready for several passes."""
+    return join_for_reuse(rows, meter_sites(meters, domain).select("entity_id"), METER, "semi").select(*rows.columns)
 
 
 def training_features(values: DataFrame, weather: DataFrame, calendar: DataFrame, domain: Domain) -> DataFrame:
@@ -151,7 +151,7 @@ def attach_actuals(rows: DataFrame, store: DataFrame, start: datetime, end: date
     time = F.col("target_timestamp")
     confirmed = complete_rows(store, ["actual_value"]).where(time.between(wall_clock(start), wall_clock(end)))
     actuals = confirmed.select("entity_id", time.alias("horodate"), "actual_value")
-    return rows.join(actuals, ["entity_id", "horodate"], "left").select(*rows.columns, "actual_value")
+    return join_balanced(rows, actuals, ["entity_id", "horodate"], "left").select(*rows.columns, "actual_value")
 
 
 def preparation_range(meters: DataFrame, history: DataFrame, store: DataFrame, now: datetime) -> DataFrame:

@@ -25,12 +25,23 @@ def join_lookup(
     A lookup of checked size is broadcast. The size of an aggregate is only known once it is computed,
     so a lookup that seems too large is written and measured again. If it really is, the join is salted.
     """
-    if not fits_broadcast(lookup):
-        lookup = written(lookup)
-    if fits_broadcast(lookup):
-        return join_on(facts, F.broadcast(lookup), keys, how, match_nulls)
-    facts, lookup = _salted(facts, lookup, keys)
-    return join_on(facts, lookup, [*keys, "_salt"], how, match_nulls).drop("_salt")
+    return join_balanced(facts, lookup if fits_broadcast(lookup) else written(lookup), keys, how, match_nulls)
+
+
+def join_balanced(
+    facts: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
+) -> DataFrame:
+    """`join_lookup` with a table that is read straight from files, so that its size is known already."""
+    if fits_broadcast(stored):
+        return join_on(facts, F.broadcast(stored), keys, how, match_nulls)
+    facts, stored = _salted(facts, stored, keys)
+    return join_on(facts, stored, [*keys, "_salt"], how, match_nulls).drop("_salt")
+
+
+def join_for_reuse(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`join_lookup` for rows that are read many times. If the join needs a shuffle, it is done only once."""
+    joined = join_lookup(facts, lookup, keys, how)
+    return joined if fits_broadcast(lookup) else written(joined)
 
 
 def join_summary(facts: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:

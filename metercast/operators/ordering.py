@@ -15,15 +15,18 @@ from metercast.functions.values import constants
 from metercast.operators.joins import join_on
 from metercast.sources.scratch import checkpointed
 
-# `monotonically_increasing_id` keeps a row's position within its partition in the lower 33 bits.
-POSITION_MASK = 2**33 - 1
+# `monotonically_increasing_id` keeps a row's position within its partition in this many lower bits.
+POSITION_BITS = 33
+
+
+def position_in_partition() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(2**POSITION_BITS - 1)
 
 
 def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in an order that has no ties."""
-    position = F.monotonically_increasing_id().bitwiseAND(POSITION_MASK)
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = checkpointed(in_order.withColumns({"_slice": F.spark_partition_id(), name: position}))
+    sliced = checkpointed(in_order.withColumns({"_slice": F.spark_partition_id(), name: position_in_partition()}))
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     first_number = constants(starts)[F.col("_slice")]

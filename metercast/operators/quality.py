@@ -29,10 +29,12 @@ def quality_check(
     columns: Sequence[str] = CORE_COLUMNS,
     missing_limit: float = 0.1,
     duplicate_limit: float = 0.05,
+    **extra: Column,
 ) -> DataFrame:
     """Per group: the shares of missing cells and of repeated rows, which must stay strictly below the limits.
 
-    Rows are compared by value and not by hash, and any missing value equals any other.
+    Rows are compared by value and not by hash, and any missing value equals any other. `extra`
+    aggregates are computed over the group's distinct rows.
     """
     copies, n_rows = F.col("count"), F.sum("count")
     distinct = missing_as_null(rows.select(*by, *columns), columns).groupBy(*by, *columns).count()
@@ -42,6 +44,7 @@ def quality_check(
         F.sum(F.when(is_complete(distinct, columns), copies).otherwise(0)).alias("n_complete"),
         (F.sum(copies * missing_cells) / (n_rows * len(columns))).alias("missing_ratio"),
         ((n_rows - F.count("*")) / n_rows).alias("duplicate_ratio"),
+        *named(extra),
     )
     missing_ok, duplicates_ok = F.col("missing_ratio") < missing_limit, F.col("duplicate_ratio") < duplicate_limit
     return ratios.withColumns(

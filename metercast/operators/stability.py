@@ -11,24 +11,25 @@ from pyspark.sql import functions as F
 
 from metercast.domains import CONSUMPTION, SOLAR, domain_setting
 from metercast.functions.statistics import PSI_BINS, array_total, bin_number, stability_index
-from metercast.functions.values import finite, named, quoted
-from metercast.operators.frames import missing_as_null, name_at_index, stacked
-from metercast.operators.joins import join_summary
+from metercast.functions.values import backquoted, named, quoted
+from metercast.operators.features import with_domain
+from metercast.operators.frames import complete_rows, missing_as_null, name_at_index, stacked
+from metercast.operators.joins import join_lookup, join_summary
 from metercast.operators.sides import side_counts
+from metercast.schemas import METER
 
 PSI_THRESHOLD = 0.1
+RANGE_ENDS = {"low": F.min, "high": F.max}
 
 
-def bin_layout(feature: str, low: Column, high: Column) -> dict[str, Column]:
-    """The two columns that fix a feature's bins."""
-    low, high = low.cast("double"), high.cast("double")
-    return {f"{feature}_low": low, f"{feature}_width": (high - low) / PSI_BINS}
+def range_measures(features: Sequence[str]) -> dict[str, Column]:
+    """The aggregates that fix each feature's bins."""
+    return {f"{name}_{end}": extreme(quoted(name)) for name in features for end, extreme in RANGE_ENDS.items()}
 
 
 def bin_ranges(rows: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Per group, bins over the range of each feature's non-missing values."""
-    layouts = [named(bin_layout(name, F.min(quoted(name)), F.max(quoted(name)))) for name in features]
-    return missing_as_null(rows, features).groupBy(*by).agg(*(column for layout in layouts for column in layout))
+    """Per group, the range of each feature's non-missing values."""
+    return missing_as_null(rows, features).groupBy(*by).agg(*named(range_measures(features)))
 
 
 def histograms(ranged: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
@@ -70,10 +71,16 @@ def drift_verdict(psi: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def domain_drift(sides: DataFrame, threshold: float = PSI_THRESHOLD) -> DataFrame:
-    """One verdict per `energy_domain`, over the features that its settings name."""
+def domain_drift(sides: DataFrame, meters: DataFrame, threshold: float = PSI_THRESHOLD) -> DataFrame:
+    """One verdict per `energy_domain`, over the features that its settings name.
+
+    Ranges are taken per meter and then pooled, so the rows meet the register only once.
+    """
     features = list(dict.fromkeys(CONSUMPTION.numeric_features + SOLAR.numeric_features))
-    psi = feature_psi(sides, ["energy_domain"], features, threshold)
+    pooled = {f"{name}_{end}": extreme(f"{name}_{end}") for name in features for end, extreme in RANGE_ENDS.items()}
+    ranges = bin_ranges(sides, METER, features).join(meters, "entity_id").groupBy("energy_domain").agg(*named(pooled))
+    ranged = join_lookup(with_domain(sides, meters), ranges, ["energy_domain"])
+    psi = psi_in_ranges(ranged, ["energy_domain"], features, threshold)
     is_configured = F.array_contains(domain_setting("numeric_features"), F.col("feature"))
     return drift_verdict(psi.where(is_configured), ["energy_domain"])
 
@@ -99,11 +106,11 @@ def psi_over_time(sides: DataFrame, time: str, features: Sequence[str], threshol
 
 
 def _binned(ranged: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    cells = [
-        {"value": finite(quoted(name).cast("double")), "low": quoted(f"{name}_low"), "width": quoted(f"{name}_width")}
-        for name in features
-    ]
-    values = stacked(ranged, keys, cells).where("value IS NOT NULL")
+    def cell(name: str) -> dict[str, Column]:
+        value, low, high = (f"double({backquoted(name + suffix)})" for suffix in ("", "_low", "_high"))
+        return {"value": F.expr(value), "low": F.expr(low), "width": F.expr(f"({high} - {low}) / {PSI_BINS}")}
+
+    values = complete_rows(stacked(ranged, keys, [cell(name) for name in features]), ["value"])
     return values.withColumn("bin", bin_number(F.col("value"), F.col("low"), F.col("width")))
 
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from metercast.domains import CONSUMPTION
 from metercast.operators.drop_files import csv_files
-from metercast.operators.features import meter_sites, of_domain
+from metercast.operators.features import meter_sites
 from metercast.operators.frames import complete_rows
-from metercast.operators.joins import join_lookup
+from metercast.operators.joins import join_for_reuse
 from metercast.operators.retraining import retrain_decisions
 from metercast.plans.inference import forecast_and_store
 from metercast.plans.ingestion import ingest_daily_actuals
@@ -96,9 +96,8 @@ class DailyCycle:
         reference, snapshot = self._snapshot("start", "reference"), self._snapshot("preparation", "snapshot")
         drift = self.meters.withColumn("drift_detected", F.lit(False))
         if reference is not None and snapshot is not None:
-            own_reference = of_domain(reference, self.tables["meters"], CONSUMPTION)
             current = snapshot.where(F.col("origin") == "new")
-            verdicts = monitor_drift(self.workspace, own_reference, current, self.now, run_key=self.key)
+            verdicts = monitor_drift(self.workspace, reference, current, self.now, run_key=self.key)
             drift = verdicts.select("entity_id", F.col("overall_drift").alias("drift_detected"))
         versions = self.workspace.registry.version(self._record("start")["registry"]).read()
         return {"report": self._report("retrain_decisions", retrain_decisions(self.meters, versions, drift, self.now))}
@@ -107,7 +106,7 @@ class DailyCycle:
         snapshot = self._snapshot("preparation", "snapshot")
         if snapshot is not None and not self.workspace.registry.version().includes("training", self.key):
             due = self._read_report("monitoring").where("retrain").select("entity_id")
-            rows = join_lookup(snapshot, due, METER, "semi")
+            rows = join_for_reuse(snapshot, due, METER, "semi")
             train_and_register(self.workspace, rows, self.now, domain_name=CONSUMPTION.name, run_key=self.key)
         return {}
 

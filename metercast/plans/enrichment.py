@@ -19,7 +19,7 @@ from metercast.operators.weather import (
     weather_value_checks,
 )
 from metercast.session import concurrently
-from metercast.sources.files import export_csv, fingerprint, write_parquet
+from metercast.sources.files import clustered, export_csv, fingerprint, write_parquet
 from metercast.sources.scratch import checkpointed
 from metercast.sources.tables import Tables
 from metercast.sources.workspace import Workspace
@@ -51,7 +51,7 @@ def ingest_weather(workspace: Workspace, payloads: DataFrame) -> DataFrame:
     unsound = decoded.where(~F.col("is_sound")).select("payload_id", *SERIES_KEY)
     entries, _ = concurrently(
         spark,
-        lambda: write_parquet(payload_entries(decoded), f"{folder}/weather.parquet", ["location_id", "horodate"]),
+        lambda: write_parquet(clustered(payload_entries(decoded), "location_id"), f"{folder}/weather.parquet"),
         lambda: workspace.report("unsound_weather_payloads", unsound),
     )
     as_parquet, as_csv, _ = concurrently(
@@ -77,7 +77,7 @@ def publish_readings_by_location(workspace: Workspace, tables: Tables) -> DataFr
     rows = readings_with_weather(tables["meter_readings"], sites, weather)
     published, _ = concurrently(
         workspace.spark,
-        lambda: write_parquet(rows, workspace.new_folder("exports", "located_readings"), ["location_id", "horodate"]),
+        lambda: write_parquet(clustered(rows, "location_id"), workspace.new_folder("exports", "located_readings")),
         lambda: workspace.report("skipped_locations", located.where(~F.col("is_valid").eqNullSafe(True))),
     )
     return published

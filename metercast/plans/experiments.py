@@ -17,8 +17,9 @@ from metercast.ml.preprocessing import Preprocessor
 from metercast.ml.selection import Candidate, best_of, try_candidates
 from metercast.ml.split import SEED, rows_of_split, with_random_split
 from metercast.operators.accuracy import classification_metrics, regression_metrics
-from metercast.operators.features import of_domain, with_domain
+from metercast.operators.features import of_domain
 from metercast.operators.frames import complete_rows
+from metercast.operators.joins import join_for_reuse
 from metercast.schemas import CORE_COLUMNS, METER, SKY_FEATURES
 from metercast.sources.files import write_parquet
 from metercast.sources.scratch import checkpointed
@@ -95,7 +96,8 @@ def train_level_classifier(workspace: Workspace, history: DataFrame) -> DataFram
 
 def select_models(workspace: Workspace, history: DataFrame, meters: DataFrame) -> DataFrame:
     """Try every family and setting per domain, save each domain's best, and return each family's best."""
-    candidates = try_candidates(with_domain(complete_rows(history), meters))
+    domains = meters.select("entity_id", "energy_domain")
+    candidates = try_candidates(join_for_reuse(complete_rows(history), domains, METER))
     chosen = {candidate.energy_domain: candidate for candidate in best_of(candidates, "energy_domain")}
     folders = {name: workspace.new_folder("models", f"{name}_selected") for name in chosen}
     for name, candidate in chosen.items():

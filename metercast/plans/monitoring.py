@@ -1,46 +1,27 @@
 """Jobs that watch data and models and raise alerts."""
 
 import logging
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metercast.domains import domain_setting
-from metercast.functions.values import named
 from metercast.operators.accuracy import alert_levels
-from metercast.operators.columns import available_columns, require_columns, with_standard_names
-from metercast.operators.frames import complete_rows, is_complete
-from metercast.operators.joins import join_lookup
-from metercast.operators.model_drift import CONCEPT_DRIFT_THRESHOLD, forecast_measures, has_changed
-from metercast.operators.scoring import models_by_alias, with_prediction
-from metercast.operators.sides import side_by_side, stack_sides
-from metercast.operators.stability import PSI_THRESHOLD, bin_layout, psi_in_ranges
-from metercast.schemas import CORE_COLUMNS, FIVE_FEATURES, METER, SKY_FEATURES
+from metercast.operators.columns import with_standard_names
+from metercast.operators.drift_verdicts import DEFAULT_LIMITS, DriftLimits, drift_verdicts
+from metercast.operators.scoring import models_by_alias
+from metercast.operators.sides import stack_sides
+from metercast.schemas import SKY_FEATURES
 from metercast.session import concurrently
 from metercast.sources.scratch import checkpointed, written
 from metercast.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-# A meter without a model is compared as if it forecast this share of each actual value.
-STAND_IN_FORECAST = 0.95
 DRIFT_FLAGS = ("data_drift", "concept_drift", "overall_drift")
 
 
-@dataclass(frozen=True)
-class DriftLimits:
-    """Drift is a PSI or a relative change above these; a meter with fewer current rows is not tested."""
-
-    psi: float = PSI_THRESHOLD
-    relative_change: float = CONCEPT_DRIFT_THRESHOLD
-    min_current_rows: int = 96
-
-
-DEFAULT_LIMITS = DriftLimits()
-
-
 def monitor_drift(
     workspace: Workspace,
     reference: DataFrame,
@@ -69,9 +50,8 @@ def monitor_sides(
     them. The reports `drift_columns` and `drift_alerts` are written too, but their failure is only logged.
     A run whose `run_key` the registry has seen already writes nothing.
     """
-    require_columns(sides.columns, ["entity_id", "horodate", "valeur"])
     registry = workspace.registry.version()
-    verdicts = written(_drift_verdicts(sides, models_by_alias(registry.read()), limits))
+    verdicts = written(drift_verdicts(sides, models_by_alias(registry.read()), limits))
     if registry.includes("monitoring", run_key):
         return verdicts.drop("run_id", "columns")
     tested = verdicts.dropna(subset=["run_id", "overall_drift"])
@@ -103,51 +83,6 @@ def monitor_accuracy(workspace: Workspace, store: DataFrame, meters: DataFrame)
     return levels
 
 
-def _drift_verdicts(sides: DataFrame, models: DataFrame, limits: DriftLimits) -> DataFrame:
-    """Two passes over the rows: one for ranges and forecast measures together, one for the histograms."""
-    core = available_columns(CORE_COLUMNS, sides)
-    features = [name for name in FIVE_FEATURES if name in core]
-    scored = with_prediction(join_lookup(sides, models, METER, "left"))
-    stand_in = F.col("valeur") * STAND_IN_FORECAST
-    forecast = F.when(F.col("model_version").isNull(), stand_in).otherwise(F.col("prediction"))
-    # Incomplete rows form a third side, which only keeps their meter in the result.
-    per_side = scored.withColumn("prediction", forecast).groupBy(
-        "entity_id", "run_id", F.when(is_complete(sides, core), F.col("is_current")).alias("is_current")
-    )
-    extremes = {f"{name}_{end.__name__}": end(name) for name in features for end in (F.min, F.max)}
-    measured = per_side.agg(*named(forecast_measures(F.col("valeur"), F.col("prediction"))), *named(extremes))
-
-    is_tested = (F.col("ref_n") > 0) & (F.col("cur_n") >= limits.min_current_rows)
-    layouts = {}
-    for name in features:
-        low, high = F.least(f"ref_{name}_min", f"cur_{name}_min"), F.greatest(f"ref_{name}_max", f"cur_{name}_max")
-        layouts |= bin_layout(name, low, high)
-    summary = written(
-        side_by_side(measured, ["entity_id", "run_id"], need_both=False).select(
-            "entity_id",
-            "run_id",
-            F.coalesce("ref_n", F.lit(0)).alias("n_reference"),
-            F.coalesce("cur_n", F.lit(0)).alias("n_current"),
-            F.when(is_tested, has_changed(["mean", "std", "mae", "r2"], limits.relative_change)).alias("concept_drift"),
-            *named(layouts),
-        )
-    )
-
-    ranges = summary.where(F.col("concept_drift").isNotNull()).select("entity_id", *layouts)
-    psi = psi_in_ranges(join_lookup(complete_rows(sides, core), ranges, METER), METER, features, limits.psi)
-    data_drift = psi.groupBy("entity_id").agg(
-        F.avg("psi").alias("mean_psi"),
-        F.bool_or("drift_detected").alias("data_drift"),
-        F.collect_list(F.struct("feature", "psi", "drift_detected")).alias("columns"),
-    )
-    return summary.join(data_drift, "entity_id", "left").select(
-        *("entity_id", "n_reference", "n_current", "mean_psi", "data_drift", "concept_drift"),
-        (F.col("data_drift") | F.col("concept_drift")).alias("overall_drift"),
-        "run_id",
-        "columns",
-    )
-
-
 def _try_report(workspace: Workspace, name: str, rows: DataFrame) -> None:
     try:
         workspace.report(name, rows)

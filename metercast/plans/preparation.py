@@ -20,7 +20,7 @@ from metercast.operators.quality import ValidationError, validate_features
 from metercast.operators.weather import current_weather
 from metercast.plans.enrichment import calendar_of
 from metercast.session import concurrently
-from metercast.sources.files import write_parquet
+from metercast.sources.files import clustered, write_parquet
 from metercast.sources.scratch import checkpointed
 from metercast.sources.snapshots import date_span, first_and_last_date
 from metercast.sources.tables import Tables
@@ -33,7 +33,7 @@ def prepare_first_snapshot(workspace: Workspace, tables: Tables, domain: Domain
     weather = current_weather(tables["weather_hours"])
     rows = checkpointed(training_features(values, weather, calendar_of(tables), domain))
     catalog = workspace.snapshots(domain.name)
-    snapshot = catalog.publish(rows, _validated_span(workspace, rows, domain))
+    snapshot = catalog.publish(clustered(rows, "entity_id"), _validated_span(workspace, rows, domain))
     return catalog.read(snapshot) if snapshot else rows
 
 
@@ -67,7 +67,7 @@ def prepare_incremental_snapshot(
         in_span = weather.where(F.to_date("horodate").between(*new_span))
         used = join_lookup(in_span, sites.select("location_id").distinct(), ["location_id"], "semi")
         write_parquet(used, workspace.new_folder("exports", "training_weather"))
-    return catalog.read(catalog.publish(merged, (min(ends), max(ends)), run_key=run_key))
+    return catalog.read(catalog.publish(clustered(merged, "entity_id"), (min(ends), max(ends)), run_key=run_key))
 
 
 def _validated_span(workspace: Workspace, rows: DataFrame, domain: Domain) -> tuple[date, date] | None:

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 
 from metercast.functions.times import wall_clock
 from metercast.ml.meter_models import DEFAULT_FAMILY, FAMILIES, fit_hourly_models
-from metercast.ml.split import SEED, TEST_SHARE, rows_of_split, with_exact_split
+from metercast.ml.split import SEED, TEST_SHARE, rows_of_split, split_cutoffs, with_exact_split
 from metercast.operators.columns import require_columns, with_standard_names
-from metercast.operators.frames import complete_rows
+from metercast.operators.frames import complete_rows, is_complete
 from metercast.operators.joins import join_lookup
 from metercast.operators.model_drift import ERROR_METRICS, compare_train_and_test, monitoring_metrics
 from metercast.operators.promotion import promotion_decisions
 from metercast.operators.quality import quality_check
 from metercast.operators.scoring import PROD, compile_models, logged, with_prediction
 from metercast.schemas import CORE_COLUMNS, METER
+from metercast.session import concurrently
 from metercast.sources.registry import metric_entries
 from metercast.sources.scratch import checkpointed, written
-from metercast.sources.snapshots import TRAINED, Snapshot, date_span
+from metercast.sources.snapshots import TRAINED, Snapshot, first_and_last_date
 from metercast.sources.workspace import Workspace
 
 # One row to learn from and one to test on.
@@ -45,12 +46,19 @@ def train_and_register(
     rows = with_standard_names(snapshot)
     require_columns(rows.columns, ["entity_id", *CORE_COLUMNS])
     status = F.when(~F.col("is_valid"), "invalid").when(F.col("n_complete") < MIN_COMPLETE_ROWS, "no_data")
-    checks = quality_check(rows).withColumn("status", status.otherwise("trained"))
-    quality = workspace.report("training_data_quality", checks).select("entity_id", "status")
+    time = F.when(is_complete(rows), F.col("horodate"))
+    checks = quality_check(rows, first_at=F.min(time), last_at=F.max(time))
+    usable = complete_rows(rows)
+    quality, cutoffs = concurrently(
+        workspace.spark,
+        lambda: workspace.report("training_data_quality", checks.withColumn("status", status.otherwise("trained"))),
+        lambda: written(split_cutoffs(usable)),
+    )
 
     catalog, registry = workspace.snapshots(domain_name), workspace.registry.version()
-    usable = join_lookup(complete_rows(rows), quality.where(F.col("status") == "trained"), METER, "semi")
-    split, span = with_exact_split(usable), date_span(usable)
+    fit_meters = quality.where(F.col("status") == "trained")
+    split = with_exact_split(usable, cutoffs.join(fit_meters, "entity_id", "semi"))
+    span = fit_meters.agg(first_and_last_date("first_at", "last_at")).first()[0]
     used = catalog.write(split, span) if span else None
     tested = _fit_and_test(catalog.read(used) if used else split, family)
     trained = written(_against_production(tested, registry.read()))

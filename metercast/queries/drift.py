@@ -37,7 +37,7 @@ def feature_psi(spark: SparkSession, data_dir: str, cutoff: datetime = HISTORY_C
 def data_drift(spark: SparkSession, data_dir: str, cutoff: datetime = HISTORY_CUTOFF) -> DataFrame:
     """Per energy domain, all its meters pooled: how many of its features drift and by how much."""
     tables = Tables(spark, data_dir)
-    return stability.domain_drift(with_domain(_history_sides(tables, cutoff), tables["meters"]))
+    return stability.domain_drift(_history_sides(tables, cutoff), tables["meters"])
 
 
 def psi_over_time(spark: SparkSession, data_dir: str, cutoff: datetime = HISTORY_CUTOFF) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from metercast.functions.values import quoted, total_of
+from metercast.functions.values import named, quoted, total_of
 from metercast.operators.columns import available_columns, require_columns, with_standard_names
 from metercast.operators.frames import missing_as_null
-from metercast.operators.ordering import with_row_numbers
+from metercast.operators.joins import join_lookup
+from metercast.operators.ordering import POSITION_BITS, position_in_partition, with_row_numbers
 from metercast.schemas import EXPORT_HEADER, REQUIRED_HEADER
 from metercast.sources import filesystem
 
@@ -34,13 +35,15 @@ def read_meter_exports(spark: SparkSession, path: str, entity_id: str | None = N
         name: quoted(title) if title in header else F.lit(entity_id if name == "entity_id" else None).cast("string")
         for title, name in EXPORT_HEADER.items()
     }
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    rows = lines.select(
-        *(field.alias(name) for name, field in fields.items()),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        place.alias("place"),
+    split = {name: F.col(f"_metadata.{name}") for name in ("file_modification_time", "file_path", "file_block_start")}
+    rows = lines.select(*named(fields), *named(split), position_in_partition().alias("position"))
+    # Only the pieces that Spark cuts the files into are sorted. Within one, lines are read in order.
+    splits = with_row_numbers(lines.select(*named(split)).distinct(), list(split), "split_no")
+    return join_lookup(rows, splits, list(split)).select(
+        (F.shiftleft("split_no", POSITION_BITS) + F.col("position")).alias("reading_id"),
+        *fields,
+        F.col("file_modification_time").cast("timestamp_ntz").alias("received_at"),
     )
-    return with_row_numbers(rows, ["received_at", "place"], "reading_id").select("reading_id", *fields, "received_at")
 
 
 def load_table(spark: SparkSession, path: str) -> DataFrame | None:
@@ -81,14 +84,18 @@ def export_csv(rows: DataFrame, path: str, separator: str = ",") -> DataFrame:
     return rows.sparkSession.read.options(**options).schema(rows.schema).csv(path)
 
 
-def write_parquet(rows: DataFrame, path: str, cluster_by: Sequence[str] = ()) -> DataFrame:
-    """Write Parquet to a new folder, and return it read back.
+def clustered(rows: DataFrame, key: str, time: str = "horodate") -> DataFrame:
+    """Lay rows out for writing: each key's week together, sorted, and split further if it is heavy.
 
-    With `cluster_by`, rows are gathered by the first column (a heavy value is split) and sorted by all.
-    Readers then skip row groups by their statistics, without a folder for each of millions of values.
+    Readers then skip row groups by key and time without a folder for each of millions of keys, and
+    their aggregations per key shrink before the shuffle.
     """
-    if cluster_by:
-        rows = rows.hint("rebalance", cluster_by[0]).sortWithinPartitions(*cluster_by)
+    weekly = rows.withColumn("_week", F.trunc(F.to_date(time), "week"))
+    return weekly.hint("rebalance", key, "_week").drop("_week").sortWithinPartitions(key, time)
+
+
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Write Parquet to a new folder, and return it read back."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

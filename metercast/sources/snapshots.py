@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from metercast.operators.frames import no_rows
 from metercast.sources import filesystem
 from metercast.sources.commits import CommitLog
-from metercast.sources.files import write_parquet
 
 PREPARED = "prepared"
 TRAINED = "trained"
@@ -32,9 +31,9 @@ class Snapshot:
         return "_to_" in self.name and self.name.endswith("_train.parquet")
 
 
-def first_and_last_date() -> Column:
+def first_and_last_date(start: str = "horodate", end: str = "horodate") -> Column:
     """The aggregate that a snapshot is named after; null without rows."""
-    first, last = F.to_date(F.min("horodate")), F.to_date(F.max("horodate"))
+    first, last = F.to_date(F.min(start)), F.to_date(F.max(end))
     return F.when(first.isNotNull(), F.struct(first, last))
 
 
@@ -103,10 +102,10 @@ class SnapshotCatalog:
             self._commit(number, state, archive, {**areas.get(archive, {}), **areas[area]})
 
     def write(self, rows: DataFrame, span: tuple[date, date]) -> Snapshot:
-        """Write a snapshot that no area lists yet, clustered by meter so that readers aggregate before shuffling."""
+        """Write a snapshot that no area lists yet."""
         name = f"{span[0]}_to_{span[1]}_train.parquet"
         snapshot = Snapshot(name, f"{self.path}/{filesystem.unique_name()}/{name}")
-        write_parquet(rows, snapshot.path, ["entity_id", "horodate"])
+        rows.write.parquet(snapshot.path)
         return snapshot
 
     def activate(self, snapshot: Snapshot, area: str, run_key: str | None = None) -> None:
