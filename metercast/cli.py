@@ -28,14 +28,15 @@ from metercast.streaming import monitor_streams, request_streams, store_streams
 Arguments = argparse.Namespace
 Job = Callable[[Workspace, Tables, Arguments], DataFrame | None]
 
-# Each stream that reads one table, and that table.
+# Each stream, the table that it reads as a stream, and the tables that it looks things up in.
 STREAMS = {
     "actuals": (store_streams.stream_actuals, "meter_readings"),
     "store-writes": (store_streams.stream_store_writes, "store_writes"),
     "metrics": (monitor_streams.stream_metrics, "prediction_store"),
+    "day-verdicts": (monitor_streams.stream_day_verdicts, "prediction_store", "meters"),
     "outages": (monitor_streams.stream_outages, "meter_readings"),
     "scores": (request_streams.stream_scores, "scoring_requests"),
-    "request-drift": (request_streams.stream_request_drift, "scoring_requests"),
+    "request-drift": (request_streams.stream_request_drift, "scoring_requests", "train_history"),
 }
 
 
@@ -227,9 +228,9 @@ def purge(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
 
 def stream(workspace: Workspace, tables: Tables, args: Arguments) -> None:
     """Run a stream over an input table, from where it last stopped."""
-    start, table = STREAMS[args.name]
-    further = [tables["train_history"]] if args.name == "request-drift" else []
-    start(workspace, tables.stream(table), *further, every=args.every).awaitTermination()
+    start, streamed, *looked_up = STREAMS[args.name]
+    lookups = (tables[name] for name in looked_up)
+    start(workspace, tables.stream(streamed), *lookups, every=args.every).awaitTermination()
 
 
 def query(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:

@@ -77,7 +77,8 @@ def stability_index(reference: Column, current: Column) -> Column:
     """The Population Stability Index of two non-empty histograms, given as arrays of counts."""
 
     def shares(counts: Column) -> Column:
-        return F.transform(counts, lambda count: F.when(count > 0, count / array_total(counts)).otherwise(EMPTY_BIN_SHARE))
+        total = array_total(counts)
+        return F.transform(counts, lambda count: F.when(count > 0, count / total).otherwise(EMPTY_BIN_SHARE))
 
-    terms = F.zip_with(shares(reference), shares(current), lambda before, after: (after - before) * F.ln(after / before))
+    terms = F.zip_with(shares(reference), shares(current), lambda old, new: (new - old) * F.ln(new / old))
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

@@ -53,7 +53,7 @@ def distribution_drift(sides: DataFrame, by: Sequence[str], value: Column) -> Da
     distances = distribution_distances(side_counts(sides.withColumn("value", value), [*by, "value"]), by)
     n, m = F.col("n_reference").cast("double"), F.col("n_current").cast("double")
     is_significant = F.col("ks") > KS_CRITICAL_VALUE * F.sqrt((n + m) / (n * m))
-    return distances.select(*by, "n_reference", "n_current", "ks", "wasserstein", is_significant.alias("drift_detected"))
+    return distances.drop("jensen_shannon", "reference_std").withColumn("drift_detected", is_significant)
 
 
 def dataset_drift(

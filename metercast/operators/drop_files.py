@@ -38,7 +38,7 @@ def drop_readings(files: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("earliest", F.array_min(valid_times))
         .select(*FILE_KEY, "earliest", F.posexplode_outer("readings").alias("position", "reading"))
-        .select("file_id", (F.col("position") + 1).cast("bigint").alias("line_no"), "entity_id", "reading.*", "earliest")
+        .selectExpr("file_id", "position + 1L AS line_no", "entity_id", "reading.*", "earliest")
         .where(F.col("horodate").isNotNull() & F.col("valeur").isNotNull())
     )
 

@@ -79,7 +79,7 @@ def values_from_store(store: DataFrame, sites: DataFrame, history: DataFrame | N
         up_to_date = history.where(F.col("horodate") >= shifted(midnight, -SLOT)).select("entity_id").distinct()
         sites = sites.join(up_to_date, "entity_id", "anti")
     actuals = complete_rows(store, ["actual_value"]).where(F.col("target_timestamp") < midnight)
-    values = actuals.select("entity_id", *named({"horodate": F.col("target_timestamp"), "valeur": F.col("actual_value")}))
+    values = actuals.selectExpr("entity_id", "target_timestamp AS horodate", "actual_value AS valeur")
     return join_lookup(values, sites, METER)
 
 

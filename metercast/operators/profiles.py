@@ -53,7 +53,8 @@ def describe(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> Data
         }
 
     moments = per_column(missing_as_null(rows, columns), by, columns, measures)
-    values = stacked(rows, by, [{"value": finite(quoted(name).cast("double"))} for name in columns]).dropna(subset="value")
+    cells = [{"value": finite(quoted(name).cast("double"))} for name in columns]
+    values = stacked(rows, by, cells).dropna(subset="value")
     quartiles = exact_quantiles(values, [*by, "index"]).withColumn("column_name", name_at_index(columns))
     described = join_on(moments, quartiles, [*by, "column_name"], "left", match_nulls=True)
     return described.select(*moments.drop("max_value").columns, *QUARTILES, "max_value")

@@ -60,8 +60,8 @@ def _with_champions(stretches: DataFrame, position_bits: int, block_bits: int) -
 
     all_but_last = F.slice("members.upsets", 1, F.array_size("members") - 1)
     champions = F.aggregate(all_but_last, F.array("champion"), hand_on).alias("champion")
-    members = F.arrays_zip(F.col("members.position").alias("position"), F.col("members.upsets").alias("upsets"), champions)
-    return blocks.select("entity_id", F.inline(members))
+    members = (F.col("members")[name].alias(name) for name in ("position", "upsets"))
+    return blocks.select("entity_id", F.inline(F.arrays_zip(*members, champions)))
 
 
 def _champion_after(champion: Column, upsets: Column) -> Column:

@@ -25,6 +25,9 @@ class PurgeFilter:
         listed = self.selector.select("prediction_id", F.lit(True).alias(flag)).distinct()
         return store.join(listed, "prediction_id", "left").withColumn(flag, F.col(flag).isNotNull())
 
+    def matching(self, store: DataFrame) -> DataFrame:
+        return self.mark(store, "_is_match").where("_is_match").select(*store.columns)
+
 
 def by_date_range(between: TimeRange) -> PurgeFilter:
     """Both ends are instants: an end at midnight takes only the first slot of its day."""

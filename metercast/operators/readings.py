@@ -49,7 +49,8 @@ def match_forecasts(raw: DataFrame, store: DataFrame, floor_range: bool = False)
         firsts = valid_readings(raw).groupBy("entity_id").agg(F.min("horodate").alias("horodate"))
         missed = firsts.select("*", slot).where(F.col("target_timestamp") < F.col("horodate"))
         forecasts = forecasts.join(missed, list(STORE_KEY), "anti")
-    matched = valid_readings(raw).select("reading_id", "entity_id", slot, "valeur").distinct().join(forecasts, list(STORE_KEY))
+    readings = valid_readings(raw).select("reading_id", "entity_id", slot, "valeur").distinct()
+    matched = readings.join(forecasts, list(STORE_KEY))
     return matched.select("reading_id", "prediction_id", *STORE_KEY, "prediction", "valeur")
 
 

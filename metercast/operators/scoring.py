@@ -37,7 +37,7 @@ def logged(metric: str) -> Column:
 
 def compile_models(models: DataFrame, *carried: str | Column) -> DataFrame:
     """Models ready for scoring: their weights summed up as `slopes`, in the order of `SCORED_FEATURES`."""
-    slopes = _per_feature("if(abs(term.weight) < double('inf'), term.weight, 0D)", zero="0D").alias("slopes")
+    slopes = _per_feature(_unless_missing("term.weight", "term.weight"), zero="0D").alias("slopes")
     return models.select(*carried, *(name for name in LEVEL_COLUMNS if name in models.columns), slopes)
 
 
@@ -58,7 +58,7 @@ def with_prediction(rows: DataFrame) -> DataFrame:
         weekend_levels = F.col("weekend_levels")
         levels = F.when(weekend_levels.isNotNull() & is_weekend(time), weekend_levels).otherwise(levels)
     level = F.coalesce(finite(F.get(levels, F.hour(time))), F.lit(0.0))
-    terms = (f"if(abs({value}) < double('inf'), slopes[{index}] * {value}, 0D)" for index, value in _inputs(rows).items())
+    terms = (_unless_missing(value, f"slopes[{index}] * {value}") for index, value in _inputs(rows).items())
     return rows.withColumn("prediction", level + F.expr(" + ".join(terms)))
 
 
@@ -72,7 +72,7 @@ def score_rows(rows: DataFrame, versions: DataFrame, alias: str = PROD) -> DataF
     counts = _per_feature("1", zero="0").alias("term_counts"), F.expr("coalesce(array_size(weights), 0) AS n_terms")
     models = models_by_alias(versions, alias, *counts).drop("run_id")
     scored = with_prediction(join_lookup(rows.where("horodate IS NOT NULL"), models, METER))
-    used = (f"if(abs({value}) < double('inf'), term_counts[{index}], 0)" for index, value in _inputs(rows).items())
+    used = (_unless_missing(value, f"term_counts[{index}]") for index, value in _inputs(rows).items())
     return scored.withColumns(
         {
             "clipped_prediction": clip_positive(F.col("prediction")),
@@ -94,6 +94,10 @@ def _inputs(rows: DataFrame) -> dict[int, str]:
     return {index: offered[name] for index, name in enumerate(SCORED_FEATURES) if name in offered}
 
 
+def _unless_missing(value: str, amount: str) -> str:
+    return f"if(abs({value}) < double('inf'), {amount}, 0)"
+
+
 def _per_feature(amount: str, zero: str) -> Column:
     """For each scored feature, the total `amount` of the weights (`term`) that name it."""
     total = f"aggregate(weights, {zero}, (total, term) -> total + if(term.feature = name, {amount}, {zero}))"

@@ -41,8 +41,8 @@ def create_sorted_view(store: DataFrame, name: str = "predictions_latest_first")
 def recent_predictions(store: DataFrame, limit: int = 100) -> DataFrame:
     """The latest rows over all meters. Each task keeps only its own best, and only the winners are ranked."""
     row = F.struct("target_timestamp", "prediction_id", *store.drop("target_timestamp", "prediction_id").columns)
-    winners = store.orderBy(*latest_first()).limit(limit).agg(F.sort_array(F.collect_list(row), asc=False).alias("rows"))
-    ranked = winners.select(F.posexplode("rows").alias("position", "row"))
+    winners = store.orderBy(*latest_first()).limit(limit).agg(F.collect_list(row).alias("rows"))
+    ranked = winners.select(F.posexplode(F.sort_array("rows", asc=False)).alias("position", "row"))
     return ranked.select("row.*", (F.col("position") + 1).alias("recency_rank"))
 
 

@@ -28,6 +28,7 @@ from metercast.plans.training import train_and_register
 from metercast.schemas import METER
 from metercast.session import concurrently
 from metercast.sources.commits import CommitLog
+from metercast.sources.scratch import short_lived_tables
 from metercast.sources.snapshots import Snapshot
 from metercast.sources.tables import Tables
 from metercast.sources.workspace import Workspace
@@ -136,7 +137,8 @@ class DailyCycle:
             return
         for attempt in range(1, ATTEMPTS + 1):
             try:
-                record = {"status": "done", **work()}
+                with short_lived_tables(self.workspace.spark):
+                    record = {"status": "done", **work()}
             except Exception as error:
                 logger.exception("Stage %s failed in attempt %d of %d", stage, attempt, ATTEMPTS)
                 record = {"status": "failed", "error": str(error)}

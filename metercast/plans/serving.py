@@ -29,7 +29,8 @@ def unseen_requests(requests: DataFrame, seen: TableVersion) -> DataFrame:
 def score_requests(workspace: Workspace, requests: DataFrame) -> TableVersion:
     """Answer the requests that the log does not have yet with the production models, and return the log."""
     log = request_log(workspace).version()
-    return log.append(answer_requests(unseen_requests(requests, log), models_by_alias(workspace.registry.read())))
+    answers = answer_requests(unseen_requests(requests, log), models_by_alias(workspace.registry.read()))
+    return log.append(answers).compacted()
 
 
 def screen_requests(workspace: Workspace, requests: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """SQL definitions of the queries on forecast accuracy."""
 
-from metercast.queries.shared_sql import PAIRS, WEATHER, r2, statement
+from metercast.queries.shared_sql import ALERT_LEVEL, PAIRS, WEATHER, r2, statement
 
 REGRESSION_METRICS = statement(
     PAIRS,
@@ -16,7 +16,8 @@ CLASSIFICATION_METRICS = statement(
         SELECT entity_id, least(greatest(floor(actual_value / 500), 0), 9) AS actual,
                least(greatest(floor(prediction / 500), 0), 9) AS predicted, unnest(range(10)) AS class FROM pairs)""",
     """classes AS (
-        SELECT entity_id, count(*) FILTER (actual = class) AS n, count(*) FILTER (actual = class AND predicted = class) AS hits,
+        SELECT entity_id, count(*) FILTER (actual = class) AS n,
+               count(*) FILTER (actual = class AND predicted = class) AS hits,
                coalesce(hits / nullif(count(*) FILTER (predicted = class), 0), 0) AS precision, hits / n AS recall,
                coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1
         FROM classed GROUP BY entity_id, class HAVING n > 0)""",
@@ -51,9 +52,7 @@ ALERT_LEVELS = statement(
     PAIRS,
     "days AS (SELECT DISTINCT entity_id, target_timestamp::DATE AS report_date FROM pairs)",
     f"""SELECT entity_id, report_date, energy_domain, count(*) AS n_pairs, {r2("actual_value", "prediction")} AS r2,
-           CASE WHEN r2 < CASE energy_domain WHEN 'solar_production' THEN 0.88 ELSE 0.85 END THEN 'critical'
-                WHEN r2 < CASE energy_domain WHEN 'solar_production' THEN 0.90 ELSE 0.88 END THEN 'warning'
-                ELSE 'ok' END AS alert_level
+           {ALERT_LEVEL} AS alert_level
     FROM days JOIN meters USING (entity_id) JOIN pairs USING (entity_id)
     WHERE target_timestamp::DATE BETWEEN report_date - 6 AND report_date GROUP BY 1, 2, 3""",
 )

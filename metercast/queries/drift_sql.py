@@ -116,7 +116,8 @@ DATASET_DRIFT_REPORT = statement(
                sqrt(greatest(sum(CASE WHEN p > 0 THEN p * ln(2 * p / (p + q)) ELSE 0 END
                                + CASE WHEN q > 0 THEN q * ln(2 * q / (p + q)) ELSE 0 END) / 2, 0))
         FROM shares GROUP BY 1, 2)""",
-    """SELECT *, distance >= 0.1 AS column_drift, avg((distance >= 0.1)::INT) OVER (PARTITION BY entity_id) AS drift_share,
+    """SELECT *, distance >= 0.1 AS column_drift,
+           avg((distance >= 0.1)::INT) OVER (PARTITION BY entity_id) AS drift_share,
            drift_share >= 0.5 AS dataset_drift
     FROM distances""",
 )
@@ -134,7 +135,8 @@ PREDICTION_DRIFT = statement(
 CONCEPT_DRIFT = statement(
     PAIRS,
     f"""measures AS (
-        SELECT entity_id, {IS_CURRENT_STORE} AS is_current, {side_measures("actual_value")} FROM pairs GROUP BY 1, 2)""",
+        SELECT entity_id, {IS_CURRENT_STORE} AS is_current, {side_measures("actual_value")}
+        FROM pairs GROUP BY 1, 2)""",
     f"""SELECT entity_id,
            (SELECT count(*) FROM prediction_store s WHERE s.entity_id = r.entity_id) - r.n - c.n AS n_skipped,
            r.mae AS ref_mae, c.mae AS cur_mae, r.r2 AS ref_r2, c.r2 AS cur_r2, {change("mae")} AS mae_drift,
@@ -155,7 +157,9 @@ RESIDUAL_DRIFT = statement(
 
 
 def _weather_lookup(time: str, defaults: tuple[int, ...]) -> str:
-    values = ", ".join(f"coalesce({name}, {default}) AS {name}" for name, default in zip(FIVE[:3], defaults, strict=True))
+    values = ", ".join(
+        f"coalesce({name}, {default}) AS {name}" for name, default in zip(FIVE[:3], defaults, strict=True)
+    )
     return f"""SELECT *, CASE WHEN version_no IS NOT NULL THEN {score(FIVE[:3])} END AS prediction
         FROM (SELECT prediction_id, entity_id, target_timestamp AS horodate, {values}
               FROM prediction_store JOIN meters m USING (entity_id)

@@ -34,7 +34,8 @@ VALIDATE_WEATHER = statement(
     """modal AS (
         SELECT location_id, step AS modal_step_seconds
         FROM (SELECT location_id,
-                     date_sub('second', horodate, lead(horodate) OVER (PARTITION BY location_id ORDER BY horodate)) AS step
+                     date_sub('second', horodate,
+                            lead(horodate) OVER (PARTITION BY location_id ORDER BY horodate)) AS step
               FROM weather)
         WHERE step IS NOT NULL GROUP BY 1, 2
         QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY count(*) DESC, step) = 1)""",

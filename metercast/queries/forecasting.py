@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metercast.functions.times import next_half_hour, wall_clock
 from metercast.operators.features import forecast_frame, meter_sites
+from metercast.operators.scoring import SCORE_COLUMNS
 from metercast.operators.weather import current_forecast
 from metercast.plans import inference, serving
 from metercast.plans.enrichment import calendar_of
@@ -48,7 +49,7 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table scored by each meter's production model, with the number of inputs each row lacked."""
     tables = Tables(spark, data_dir)
     scored = inference.score_table(trial_workspace(tables), tables["train_history"])
-    return scored.select("row_id", "entity_id", "model_version", "prediction", "clipped_prediction", "n_features_lacking")
+    return scored.select("row_id", "entity_id", *SCORE_COLUMNS)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:

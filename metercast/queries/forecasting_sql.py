@@ -75,7 +75,8 @@ VALIDATE_REQUESTS = statement(
     """SELECT request_id, item_no, CASE
         WHEN horodate IS NULL THEN 'bad_time'
         WHEN NOT is_valid THEN 'bad_field'
-        WHEN temperature_2m_mean NOT BETWEEN -30 AND 50 OR relative_humidity_mean NOT BETWEEN 0 AND 100 THEN 'out_of_range'
+        WHEN temperature_2m_mean NOT BETWEEN -30 AND 50 OR relative_humidity_mean NOT BETWEEN 0 AND 100
+               THEN 'out_of_range'
         ELSE 'ok' END AS verdict
     FROM request_items
     UNION ALL SELECT request_id, 0, 'bad_body' FROM requests WHERE NOT is_array""",

@@ -111,7 +111,8 @@ DAILY_CYCLE = statement(
         WHERE {IS_COMPLETE})""",
     drift_verdicts("compared"),
     f"""SELECT entity_id,
-           (SELECT count(*) FROM ingested_store s WHERE s.entity_id = m.entity_id AND isfinite(actual_value)) AS n_actuals,
+           (SELECT count(*) FROM ingested_store s WHERE s.entity_id = m.entity_id
+                  AND isfinite(actual_value)) AS n_actuals,
            (SELECT count(*) FROM snapshot s WHERE s.entity_id = m.entity_id) AS n_snapshot,
            coalesce(overall_drift, false) AS drift_detected,
            drift_detected OR entity_id NOT IN (

@@ -43,7 +43,8 @@ def publish_snapshots(spark: SparkSession, data_dir: str, cutoff: datetime = HIS
     meters, time = tables["meters"], F.col("horodate")
 
     def publish_twice(name: str) -> DataFrame:
-        catalog, rows = workspace.snapshots(name), features.of_domain(tables["train_history"], meters, domain_named(name))
+        catalog = workspace.snapshots(name)
+        rows = features.of_domain(tables["train_history"], meters, domain_named(name))
         catalog.publish(rows.where(time < wall_clock(cutoff)))
         catalog.publish(rows.where(time.isNotNull()))
         return catalog.inventory().select(F.lit(name).alias("energy_domain"), "*")

@@ -80,7 +80,8 @@ LATEST_SNAPSHOT = statement(
 
 PREPARATION_RANGE = statement(
     f"""ranges AS (
-        SELECT entity_id, max(horodate) AS last_horodate, coalesce(last_horodate + INTERVAL 30 MINUTE, {NOW}) AS start_at,
+        SELECT entity_id, max(horodate) AS last_horodate,
+               coalesce(last_horodate + INTERVAL 30 MINUTE, {NOW}) AS start_at,
                TIMESTAMP '2024-05-06 23:59:59.999999' AS end_at
         FROM meters LEFT JOIN train_history USING (entity_id) GROUP BY entity_id)""",
     """SELECT *, start_at <= end_at AS has_work,

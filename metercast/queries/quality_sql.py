@@ -26,7 +26,8 @@ VALIDATE_FEATURES = statement(
         SELECT entity_id, column_name, n_missing, 100 * n_missing / n_rows AS missing_pct,
                CASE WHEN missing_pct > 5 OR column_name = 'valeur' AND n_missing > 0 THEN 'error'
                     WHEN n_missing > 0 THEN 'warning' ELSE 'ok' END AS severity
-        FROM (SELECT entity_id, n_rows, unnest({list(_CORE)}) AS column_name, unnest(missing) AS n_missing FROM counts))""",
+        FROM (SELECT entity_id, n_rows, unnest({list(_CORE)}) AS column_name, unnest(missing) AS n_missing
+               FROM counts))""",
     "SELECT *, bool_and(severity <> 'error') OVER (PARTITION BY entity_id) AS meter_valid FROM findings",
 )
 
@@ -54,6 +55,7 @@ COLUMN_PROFILE = statement(
         FROM ({long_form("sides", "entity_id, is_current", NUMERIC)}) GROUP BY 1, 2, 3)""",
     """SELECT entity_id, feature AS column_name, r.mean AS ref_mean, r.std AS ref_std, r.missing_pct AS ref_missing_pct,
            c.mean AS cur_mean, c.std AS cur_std, c.missing_pct AS cur_missing_pct,
-           coalesce((r.std > 1e-6 OR c.std > 1e-6) AND r.missing_pct < 50 AND c.missing_pct < 50, false) AS is_informative
+           coalesce((r.std > 1e-6 OR c.std > 1e-6) AND r.missing_pct < 50
+                  AND c.missing_pct < 50, false) AS is_informative
     FROM profiles r JOIN profiles c USING (entity_id, feature) WHERE c.is_current AND NOT r.is_current""",
 )

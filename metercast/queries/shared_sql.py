@@ -85,6 +85,8 @@ def long_form(source: str, keys: str, columns: tuple[str, ...]) -> str:
     )
 
 
+ALERT_LEVEL = """CASE WHEN r2 < CASE energy_domain WHEN 'solar_production' THEN 0.88 ELSE 0.85 END THEN 'critical'
+    WHEN r2 < CASE energy_domain WHEN 'solar_production' THEN 0.90 ELSE 0.88 END THEN 'warning' ELSE 'ok' END"""
 BIN = " + ".join(f"(x >= low + {edge} * ((high - low) / 10))::INT" for edge in range(1, 10))
 HISTOGRAM = f"[{', '.join(f'count(*) FILTER (bin = {number})' for number in range(10))}] AS counts, count(*) AS n"
 PSI = """list_sum(list_transform(
@@ -171,13 +173,15 @@ INGESTED_STORE = (
         SELECT entity_id, target_timestamp, NULL, NULL, valeur, 'inserted' FROM drop_readings
         WHERE target_timestamp::DATE = DATE '2024-05-06' AND entity_id NOT IN (
             SELECT entity_id FROM prediction_store WHERE target_timestamp::DATE = DATE '2024-05-06')
-        QUALIFY row_number() OVER (PARTITION BY entity_id, target_timestamp ORDER BY file_id DESC, line_no DESC) = 1)""",
+        QUALIFY row_number() OVER (PARTITION BY entity_id, target_timestamp
+               ORDER BY file_id DESC, line_no DESC) = 1)""",
 )
 
 WEATHER = (
     f"""weather AS (
         SELECT location_id, horodate, {", ".join(f"{finite(name)} AS {name}" for name in NUMERIC[1:6])}
-        FROM weather_hours QUALIFY row_number() OVER (PARTITION BY location_id, horodate ORDER BY weather_id DESC) = 1)""",
+        FROM weather_hours QUALIFY row_number() OVER (PARTITION BY location_id, horodate
+               ORDER BY weather_id DESC) = 1)""",
 )
 
 
@@ -202,7 +206,8 @@ def _all_readable(values: str) -> str:
 PAYLOAD_ENTRIES = (
     f"payload_members AS ({members('weather_payloads', 'payload_id', 'body_json')})",
     """payload_grains AS (
-        SELECT payload_id, name AS grain, content::VARCHAR AS body FROM payload_members WHERE name IN ('hourly', 'daily')
+        SELECT payload_id, name AS grain, content::VARCHAR AS body FROM payload_members
+        WHERE name IN ('hourly', 'daily')
         QUALIFY row_number() OVER (PARTITION BY payload_id ORDER BY name DESC) = 1)""",
     f"""payload_arrays AS (
         SELECT payload_id, grain, {_payload_array("time", "time")} AS time_texts,
@@ -278,8 +283,8 @@ HOLIDAYS = (
 CALENDAR = (*PERIODS, *HOLIDAYS)
 
 PAIRS = ("pairs AS (SELECT * FROM prediction_store WHERE isfinite(prediction) AND isfinite(actual_value))",)
-IS_COMPLETE = " AND ".join(
-    ["horodate IS NOT NULL", "jour_de_la_semaine IS NOT NULL", *(f"isfinite({name}::DOUBLE)" for name in ("valeur", *FIVE))]
+IS_COMPLETE = "horodate IS NOT NULL AND jour_de_la_semaine IS NOT NULL" + "".join(
+    f" AND isfinite({name}::DOUBLE)" for name in ("valeur", *FIVE)
 )
 COMPLETE = (f"complete AS (SELECT *, {IS_CURRENT_HISTORY} AS is_current FROM train_history WHERE {IS_COMPLETE})",)
 SIDES = (f"sides AS (SELECT *, {IS_CURRENT_HISTORY} AS is_current FROM train_history WHERE horodate IS NOT NULL)",)
@@ -304,12 +309,14 @@ REQUEST_ITEMS = (
         FROM (SELECT DISTINCT * FROM scoring_requests))""",
     """raw_items AS (
         SELECT request_id, item.key::INT + 1 AS item_no, item.value::VARCHAR AS body
-        FROM (SELECT request_id, CASE WHEN is_array THEN body_json END AS items FROM requests), json_each(items) item)""",
+        FROM (SELECT request_id, CASE WHEN is_array THEN body_json END AS items FROM requests),
+               json_each(items) item)""",
     f"""request_items AS (
         SELECT *, {" AND ".join(f"{name} IS NOT NULL" for name in ("horodate", "day_label", *FIVE))} AS is_valid
         FROM (SELECT request_id, item_no, {time_text(_item_text("Horodate"))} AS horodate,
                      {_item_text("jour_de_la_semaine")} AS day_label, {", ".join(map(_item_number, FIVE))}
-              FROM raw_items LEFT JOIN ({members("raw_items", "request_id, item_no", "body")}) USING (request_id, item_no)
+              FROM raw_items LEFT JOIN ({members("raw_items", "request_id, item_no", "body")})
+                     USING (request_id, item_no)
               GROUP BY 1, 2))""",
 )
 ANSWERS = (

@@ -55,6 +55,16 @@ def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_views.prediction_summary(Tables(spark, data_dir)["prediction_store"])
 
 
+def prediction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same figures for the whole store in one row, as a health check after any job that writes to it."""
+    return store_views.prediction_summary(Tables(spark, data_dir)["prediction_store"], by=())
+
+
+def outlier_predictions(spark: SparkSession, data_dir: str, bounds: tuple[float, float] = POWER_RANGE) -> DataFrame:
+    """The rows whose forecast is implausible, to be looked at before `purge_predictions` deletes them."""
+    return purge_filters.outliers(*bounds).matching(Tables(spark, data_dir)["prediction_store"])
+
+
 def gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter: the steps between forecasts that are not 30 minutes, which betray missed or stray runs."""
     return store_views.irregular_steps(Tables(spark, data_dir)["prediction_store"])

@@ -37,11 +37,16 @@ PREDICTIONS_MISSING_ACTUALS = """
     FROM prediction_store
     WHERE target_timestamp < TIMESTAMP '2024-05-07' AND actual_value IS NULL AND prediction IS NOT NULL"""
 
-PREDICTION_SUMMARY = f"""
-    SELECT entity_id, count(*) AS n_rows, count(x) AS n_predictions, count({finite("actual_value")}) AS n_actuals,
+_SUMMARY = f"""count(*) AS n_rows, count(x) AS n_predictions, count({finite("actual_value")}) AS n_actuals,
            min(target_timestamp) AS first_target, max(target_timestamp) AS last_target, min(x) AS min_prediction,
            max(x) AS max_prediction, avg(x) AS mean_prediction, stddev_samp(x) AS std_prediction
-    FROM (SELECT *, {finite("prediction")} AS x FROM prediction_store) GROUP BY entity_id"""
+    FROM (SELECT *, {finite("prediction")} AS x FROM prediction_store)"""
+
+PREDICTION_SUMMARY = f"SELECT entity_id, {_SUMMARY} GROUP BY entity_id"
+
+PREDICTION_STATS = f"SELECT {_SUMMARY}"
+
+OUTLIER_PREDICTIONS = f"SELECT * FROM prediction_store WHERE {_IS_OUTLIER}"
 
 GAP_CHECK = """
     SELECT entity_id, step_seconds, count(*) AS n_steps, min(target_timestamp) AS first_at
@@ -70,7 +75,8 @@ REPLAY_STORE_WRITES = statement(
                unnest(['prediction', 'actual']) AS kind, unnest([prediction, actual_value]) AS x, model_version, run_id
         FROM prediction_store
         UNION ALL
-        SELECT entity_id, target_timestamp, write_id, NULL, write_kind, new_value, model_version, run_id FROM store_writes
+        SELECT entity_id, target_timestamp, write_id, NULL, write_kind, new_value, model_version, run_id
+        FROM store_writes
         WHERE entity_id IS NOT NULL AND target_timestamp IS NOT NULL
               AND (write_kind = 'actual' OR write_kind = 'prediction' AND new_value IS NOT NULL)
         UNION ALL
@@ -87,12 +93,14 @@ REPLAY_STORE_WRITES = statement(
 )
 
 PURGE_PREDICTIONS = f"""
-    SELECT entity_id, count(*) AS n_before, count(*) FILTER ({_IS_OUTLIER}) AS n_deleted, n_before - n_deleted AS n_after
+    SELECT entity_id, count(*) AS n_before, count(*) FILTER ({_IS_OUTLIER}) AS n_deleted,
+           n_before - n_deleted AS n_after
     FROM prediction_store GROUP BY entity_id"""
 
 PURGE_DRY_RUN = " UNION ALL ".join(
     f"""SELECT '{name}' AS filter_name, count(*) FILTER (is_match) AS n_matched, count(*) - n_matched AS n_left,
-           min(target_timestamp) FILTER (is_match) AS first_target, max(target_timestamp) FILTER (is_match) AS last_target
+           min(target_timestamp) FILTER (is_match) AS first_target,
+                  max(target_timestamp) FILTER (is_match) AS last_target
     FROM (SELECT target_timestamp, {condition} AS is_match FROM prediction_store)"""
     for name, condition in _PURGE_FILTERS.items()
 )

@@ -52,6 +52,14 @@ def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.select("entity_id", "target_date", "n_pairs", "bias", "mae", "rmse", "r2")
 
 
+def stream_day_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter and day that ended two days before the newest pair: its R² and its one, final alert level."""
+    tables, workspace = Tables(spark, data_dir), Workspace(spark)
+    rows = tables.stream("prediction_store")
+    monitor_streams.stream_day_verdicts(workspace, rows, tables["meters"]).awaitTermination()
+    return monitor_streams.day_verdicts_table(workspace).read()
+
+
 def stream_reading_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's runs of half hours without a reading that are still open when the stream ends."""
     workspace = Workspace(spark)

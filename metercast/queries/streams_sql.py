@@ -1,6 +1,7 @@
 """SQL definitions of what each stream has built once all rows have come."""
 
 from metercast.queries.shared_sql import (
+    ALERT_LEVEL,
     ANSWERS,
     BIN,
     DROP_MATCHES,
@@ -52,6 +53,14 @@ STREAM_METRICS = statement(
     FROM pairs GROUP BY 1, 2""",
 )
 
+STREAM_DAY_VERDICTS = statement(
+    PAIRS,
+    f"""SELECT entity_id, target_timestamp::DATE AS target_date, count(*) AS n_pairs,
+           {r2("actual_value", "prediction")} AS r2, energy_domain, {ALERT_LEVEL} AS alert_level
+    FROM pairs JOIN meters USING (entity_id)
+    WHERE target_date + 3 <= (SELECT max(target_timestamp) FROM pairs) GROUP BY 1, 2, 5""",
+)
+
 STREAM_READING_OUTAGES = statement(
     READINGS,
     """SELECT entity_id, slot_start + INTERVAL 30 MINUTE AS gap_start,
@@ -70,7 +79,8 @@ STREAM_REQUEST_DRIFT = statement(
     "ranges AS (SELECT feature, min(x) AS low, max(x) AS high FROM known GROUP BY 1)",
     f"""counted AS (
         SELECT received_date, feature, {HISTOGRAM}
-        FROM (SELECT *, {BIN} AS bin FROM (FROM known UNION ALL FROM asked) JOIN ranges USING (feature) WHERE x IS NOT NULL)
+        FROM (SELECT *, {BIN} AS bin FROM (FROM known UNION ALL FROM asked) JOIN ranges USING (feature)
+               WHERE x IS NOT NULL)
         GROUP BY 1, 2)""",
     f"""SELECT c.received_date, feature, c.n AS n_values, {PSI} AS psi, psi > 0.1 AS drift_detected
     FROM counted r JOIN counted c USING (feature) WHERE r.received_date IS NULL AND c.received_date IS NOT NULL""",

@@ -12,6 +12,7 @@ from metercast.ml.fleet_models import rank_features
 from metercast.ml.meter_models import DEFAULT_FAMILY
 from metercast.ml.preprocessing import with_label_codes
 from metercast.ml.split import split_complete_rows
+from metercast.operators.columns import clean_columns
 from metercast.operators.features import of_domain
 from metercast.operators.frames import complete_rows
 from metercast.plans import experiments, training
@@ -34,11 +35,18 @@ def preprocess_features(spark: SparkSession, data_dir: str, cutoff: datetime = H
     history = Tables(spark, data_dir)["train_history"]
     earlier = history.where(F.col("horodate") < wall_clock(cutoff))
     fitted = experiments.fit_preprocessor(Workspace(spark), earlier, [*FIVE_FEATURES, "jour_de_la_semaine"])
-    return history.select(
-        "row_id",
-        *(fitted.standardized(feature).alias(name) for feature, name in zip(FIVE_FEATURES, STANDARDIZED_NAMES, strict=True)),
-        F.array(*fitted.one_hot("jour_de_la_semaine").values()).cast("array<int>").alias("day_onehot"),
-    )
+    standardized = dict(zip(STANDARDIZED_NAMES, map(fitted.standardized, FIVE_FEATURES), strict=True))
+    day_onehot = F.array(*fitted.one_hot("jour_de_la_semaine").values()).cast("array<int>")
+    return history.select("row_id", *named(standardized), day_onehot.alias("day_onehot"))
+
+
+def transform_new_data(spark: SparkSession, data_dir: str, cutoff: datetime = HISTORY_CUTOFF) -> DataFrame:
+    """The rows from the cutoff on as model inputs: time expanded, then all scaled as the earlier rows were."""
+    rows = Tables(spark, data_dir)["train_history"].select("row_id", "horodate", *FIVE_FEATURES)
+    is_new = F.col("horodate") >= wall_clock(cutoff)
+    earlier = clean_columns(rows.where(~is_new), ["row_id"], with_date_parts=True)
+    fitted = experiments.fit_preprocessor(Workspace(spark), earlier, earlier.columns)
+    return fitted.transform_raw(rows.where(is_new), keep=["row_id"])
 
 
 def date_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,30 +2,47 @@
 
 from metercast.queries.shared_sql import FIVE, long_form, statement
 
-_NAMES = ("temperature_z", "humidity_z", "precipitation_z", "is_vacances_z", "jour_ferie_z")
+_SHORT_NAMES = ("temperature_z", "humidity_z", "precipitation_z", "is_vacances_z", "jour_ferie_z")
+_INPUTS = (*FIVE, "horodate_month", "horodate_hour", "horodate_weekday", "horodate_is_weekend")
+_DATE_PARTS = """month(horodate)::INT AS horodate_month, hour(horodate)::INT AS horodate_hour,
+    (isodow(horodate) - 1)::INT AS horodate_weekday,
+    coalesce(isodow(horodate) > 5, false)::INT AS horodate_is_weekend"""
+
+
+def _standardized(features: tuple[str, ...], names: tuple[str, ...]) -> tuple[str, ...]:
+    """The table `standardized`: every row's features under these names, scaled by the training rows."""
+    columns = (f"max(z) FILTER (feature = '{own}') AS {name}" for own, name in zip(features, names, strict=True))
+    return (
+        f"marked AS (SELECT *, {_DATE_PARTS}, horodate < TIMESTAMP '2024-04-01' AS is_training FROM train_history)",
+        f"cells AS ({long_form('marked', 'row_id, is_training', features)})",
+        """means AS (
+            SELECT feature, CASE WHEN min(x) = max(x) THEN min(x) ELSE avg(x) END AS mean
+            FROM cells WHERE is_training GROUP BY 1)""",
+        "filled AS (SELECT *, coalesce(x, mean) AS y FROM cells LEFT JOIN means USING (feature))",
+        """scales AS (
+            SELECT feature, coalesce(nullif(stddev_pop(y), 0), 1) AS scale FROM filled WHERE is_training GROUP BY 1)""",
+        f"""standardized AS (
+            SELECT row_id, {", ".join(columns)}
+            FROM (SELECT *, (y - mean) / scale AS z FROM filled LEFT JOIN scales USING (feature)) GROUP BY row_id)""",
+    )
+
+
+TRANSFORM_NEW_DATA = statement(
+    _standardized(_INPUTS, _INPUTS), "SELECT s.* FROM standardized s JOIN marked USING (row_id) WHERE NOT is_training"
+)
 
 PREPROCESS_FEATURES = statement(
-    "marked AS (SELECT *, horodate < TIMESTAMP '2024-04-01' AS is_training FROM train_history)",
-    f"cells AS ({long_form('marked', 'row_id, is_training', FIVE)})",
-    """means AS (
-        SELECT feature, CASE WHEN min(x) = max(x) THEN min(x) ELSE avg(x) END AS mean
-        FROM cells WHERE is_training GROUP BY 1)""",
-    "filled AS (SELECT *, coalesce(x, mean) AS y FROM cells LEFT JOIN means USING (feature))",
-    "scales AS (SELECT feature, coalesce(nullif(stddev_pop(y), 0), 1) AS scale FROM filled WHERE is_training GROUP BY 1)",
-    f"""standardized AS (
-        SELECT row_id, {", ".join(f"max(z) FILTER (feature = '{f}') AS {n}" for f, n in zip(FIVE, _NAMES, strict=True))}
-        FROM (SELECT *, (y - mean) / scale AS z FROM filled LEFT JOIN scales USING (feature)) GROUP BY row_id)""",
+    _standardized(FIVE, _SHORT_NAMES),
     """categories AS (
         SELECT coalesce(list_sort(list(DISTINCT jour_de_la_semaine))[2:], []) AS labels
         FROM marked WHERE is_training AND jour_de_la_semaine IS NOT NULL)""",
-    """SELECT s.*, list_transform(labels, lambda label: (label IS NOT DISTINCT FROM jour_de_la_semaine)::INT) AS day_onehot
+    """SELECT s.*, list_transform(labels,
+           lambda label: (label IS NOT DISTINCT FROM jour_de_la_semaine)::INT) AS day_onehot
     FROM standardized s JOIN (SELECT *, (SELECT labels FROM categories) AS labels FROM train_history) USING (row_id)""",
 )
 
-DATE_FEATURES = """
-    SELECT row_id, month(horodate)::INT AS horodate_month, hour(horodate)::INT AS horodate_hour,
-           (isodow(horodate) - 1)::INT AS horodate_weekday,
-           coalesce(isodow(horodate) > 5, false)::INT AS horodate_is_weekend, day(horodate)::INT AS jour,
+DATE_FEATURES = f"""
+    SELECT row_id, {_DATE_PARTS}, day(horodate)::INT AS jour,
            CASE WHEN jour_de_la_semaine IS NOT NULL
                 THEN dense_rank() OVER (ORDER BY jour_de_la_semaine NULLS LAST) - 1 END::INT AS day_code
     FROM train_history"""

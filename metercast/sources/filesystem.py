@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
@@ -83,6 +85,18 @@ def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str
     return path
 
 
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under `parent`. Only this folder is removed, when the block ends."""
+    path = f"{parent}/block-{unique_name()}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,11 +1,16 @@
 """Intermediate results, kept in the shared folder `spark.checkpoint.dir` so that they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from metercast.sources import filesystem
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder that lasts as long as the application."""
@@ -20,11 +25,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def written(rows: DataFrame) -> DataFrame:
     """The rows, computed once, as a Parquet table: later plans prune its columns and know its true size."""
-    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    path = f"{_block_folder.get() or scratch_folder(rows.sparkSession, 'table')}/{filesystem.unique_name()}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Let the tables `written` within the block end with it, so that a long-running job does not pile them up."""
+    with filesystem.folder_for_block(spark, _checkpoint_root(spark)) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:

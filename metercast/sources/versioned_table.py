@@ -57,6 +57,15 @@ class VersionedTable:
         version, days = self.version(), self.days_of(rows)
         return version.replace_days(version.read(days).join(rows, list(keys), "anti").unionByName(rows), days)
 
+    def obsolete_folders(self, kept_versions: int = 1) -> list[str]:
+        """The day folders that none of the last versions needs, for a retention rule to remove while no job runs."""
+        last = self.commits.last_number()
+        kept = (self.version(number) for number in range(max(last - kept_versions, 0) + 1, last + 1))
+        needed = {path for version in (*kept, self.version(last)) for path in version.paths()}
+        changes = (f"{self.path}/{name}" for name in filesystem.list_names(self.spark, self.path) if name != "_commits")
+        found = (f"{folder}/day={day}" for folder in changes for day in _days_in(self.spark, folder))
+        return [path for path in found if path not in needed]
+
     def day(self) -> Column:
         return F.expr(self.day_sql)
 
@@ -85,18 +94,16 @@ class TableVersion:
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some days (`yyyy-MM-dd`); the folders of other days are not opened."""
-        paths = [
-            f"{self.table.path}/{folder}/day={day}"
-            for day, folders in self.folders.items()
-            if days is None or day in days
-            for folder in folders
-        ]
-        rows = self._scan(paths)
+        rows = self._scan(self.paths(days))
         if self.base is None:
             return rows
         live = ~self._is_on(self.replaced_days) if days is None else self._is_on(set(days) - set(self.replaced_days))
         return rows.unionByName(self._scan([self.base]).where(live))
 
+    def paths(self, days: Collection[str] | None = None) -> list[str]:
+        wanted = self.folders if days is None else days
+        return [f"{self.table.path}/{folder}/day={day}" for day in wanted for folder in self.folders.get(day, [])]
+
     def includes(self, job: str, run_key: str | None) -> bool:
         """Whether the note `job` holds this key, so that a restarted run need not write again."""
         return run_key is not None and self.notes.get(job) == run_key
@@ -110,9 +117,7 @@ class TableVersion:
             order = [name for name in ("day", "entity_id", self.table.day_column) if name in rows.columns]
             rows = rows.hint("rebalance", "day").sortWithinPartitions(*order)
         rows.write.partitionBy("day").parquet(path)
-        names = filesystem.list_names(self.table.spark, path)
-        days = [name.removeprefix("day=") for name in names if name.startswith("day=")]
-        added = {day: [*self.folders.get(day, []), folder] for day in days}
+        added = {day: [*self.folders.get(day, []), folder] for day in _days_in(self.table.spark, path)}
         return replace(self, folders={**self.folders, **added}).commit(**notes)
 
     def replace_days(self, rows: DataFrame, days: Collection[str], **notes) -> TableVersion:
@@ -124,6 +129,11 @@ class TableVersion:
     def replace_all(self, rows: DataFrame, **notes) -> TableVersion:
         return replace(self, base=None, replaced_days=[], folders={}).append(rows, **notes)
 
+    def compacted(self, max_folders: int = 100) -> TableVersion:
+        """Rewrite the days that appends have scattered over more folders than this."""
+        days = [day for day, folders in self.folders.items() if len(folders) > max_folders]
+        return self.replace_days(self.read(days), days) if days else self
+
     def widened(self, schema: StructType) -> TableVersion:
         """This version with the further columns of `schema`, null in the files that lack them."""
         own = StructType.fromDDL(self.schema).names
@@ -146,3 +156,7 @@ class TableVersion:
         if paths:
             return spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
         return no_rows(spark, self.schema)
+
+
+def _days_in(spark: SparkSession, folder: str) -> list[str]:
+    return [name.removeprefix("day=") for name in filesystem.list_names(spark, folder) if name.startswith("day=")]

@@ -1,8 +1,8 @@
 """Running a stream as a series of changes to stored tables.
 
-Readings come days late and none may be dropped, so no watermark could ever clear Spark's state store.
-These streams keep their state in the day-partitioned tables themselves, where a batch reads and
-rewrites only the days that it touches.
+Where data may come any number of days late and none may be dropped, no watermark could ever clear
+Spark's state store. Such streams keep their state in the day-partitioned tables themselves, where a
+batch reads and rewrites only the days that it touches.
 """
 
 from collections.abc import Callable
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from metercast.sources import filesystem
+from metercast.sources.scratch import short_lived_tables
 from metercast.sources.workspace import Workspace
 
 
@@ -26,7 +27,8 @@ def start_stream(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = filesystem.read_json(workspace.spark, f"{progress}/metadata")["id"]
-        apply(batch, f"{stream_id}/{batch_id}")
+        with short_lived_tables(workspace.spark):
+            apply(batch, f"{stream_id}/{batch_id}")
 
     writer = rows.writeStream.foreachBatch(apply_batch).option("checkpointLocation", progress)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

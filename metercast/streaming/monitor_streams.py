@@ -1,14 +1,25 @@
 """Streams that watch forecast accuracy and meter outages."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metercast.operators.accuracy import ERROR_MOMENTS, daily_error_moments, metrics_of_moments, pairs, pooled_moments
+from metercast.functions.statistics import error_metrics
+from metercast.functions.times import wall_clock
+from metercast.operators.accuracy import (
+    ERROR_MOMENTS,
+    alert_level,
+    daily_error_moments,
+    metrics_of_moments,
+    pairs,
+    pooled_moments,
+)
 from metercast.operators.outages import RUN_COLUMNS, covered_runs, gaps_between, merge_runs
 from metercast.operators.readings import valid_readings
 from metercast.schemas import STORE_KEY
-from metercast.sources.scratch import checkpointed
+from metercast.sources.scratch import written
 from metercast.sources.versioned_table import VersionedTable
 from metercast.sources.workspace import Workspace
 from metercast.streaming.batches import start_stream
@@ -16,6 +27,8 @@ from metercast.streaming.batches import start_stream
 DAILY_METRICS_SCHEMA = f"""
     entity_id string, target_date date, bias double, mae double, rmse double, r2 double,
     {", ".join(f"{name} {kind}" for name, kind in ERROR_MOMENTS.items())}"""
+DAY_VERDICTS_SCHEMA = """
+    entity_id string, target_date date, n_pairs bigint, r2 double, energy_domain string, alert_level string"""
 COVERAGE_SCHEMA = "entity_id string, first_slot bigint, last_slot bigint, next_slot bigint"
 
 
@@ -23,6 +36,10 @@ def daily_metrics_table(workspace: Workspace) -> VersionedTable:
     return workspace.table("daily_metrics", DAILY_METRICS_SCHEMA, "target_date")
 
 
+def day_verdicts_table(workspace: Workspace) -> VersionedTable:
+    return workspace.table("day_verdicts", DAY_VERDICTS_SCHEMA, "target_date")
+
+
 def open_gaps(workspace: Workspace) -> DataFrame:
     """The gaps in each meter's readings that no late reading has closed so far."""
     return gaps_between(_coverage_table(workspace).read())
@@ -36,7 +53,7 @@ def stream_metrics(workspace: Workspace, store_rows: DataFrame, every: str | Non
         before = table.version()
         if before.includes("batch", batch_key):
             return
-        added = checkpointed(daily_error_moments(batch))
+        added = written(daily_error_moments(batch))
         days = table.days_of(added)
         pooled = (
             added.unionByName(before.read(days).select(*added.columns))
@@ -50,6 +67,33 @@ def stream_metrics(workspace: Workspace, store_rows: DataFrame, every: str | Non
     return start_stream(workspace, "metrics", needed, apply, every)
 
 
+def stream_day_verdicts(
+    workspace: Workspace, store_rows: DataFrame, meters: DataFrame, every: str | None = None, patience: str = "2 days"
+) -> StreamingQuery:
+    """Give each meter's day one final alert level, once pairs from `patience` after its end have come.
+
+    Unlike the metrics table, which is revised for ever, a verdict is issued once, so that it can page
+    someone. That lets a watermark close the days and clear their state; later pairs no longer count here.
+    """
+    # Watermarks need instants. Counting from the epoch makes one without the session's time zone.
+    instant = F.timestamp_seconds((F.col("target_timestamp") - wall_clock(date(1970, 1, 1))).cast("decimal(20, 6)"))
+    r2 = error_metrics(F.col("actual_value"), F.col("prediction"))["r2"]
+    closed_days = (
+        pairs(store_rows)
+        .withColumn("instant", instant)
+        .withWatermark("instant", patience)
+        .groupBy("entity_id", F.window("instant", "1 day"))
+        .agg(F.to_date(F.min("target_timestamp")).alias("target_date"), F.count("*").alias("n_pairs"), r2.alias("r2"))
+    )
+
+    def apply(batch: DataFrame, _: str) -> None:
+        verdicts = written(batch.drop("window")).join(meters.select("entity_id", "energy_domain"), "entity_id")
+        rated = verdicts.withColumn("alert_level", alert_level(F.col("r2")))
+        day_verdicts_table(workspace).put(rated, ["entity_id", "target_date"])
+
+    return start_stream(workspace, "day_verdicts", closed_days, apply, every)
+
+
 def stream_outages(workspace: Workspace, raw_readings: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `open_gaps` current. The stored state has one row per gap and one more per meter."""
     table = _coverage_table(workspace)

@@ -10,7 +10,7 @@ from metercast.operators.requests import valid_items
 from metercast.operators.stability import PSI_THRESHOLD, bin_ranges, histograms
 from metercast.plans.serving import score_requests, unseen_requests
 from metercast.schemas import WEATHER_FEATURES
-from metercast.sources.scratch import checkpointed
+from metercast.sources.scratch import checkpointed, written
 from metercast.sources.versioned_table import VersionedTable
 from metercast.sources.workspace import Workspace
 from metercast.streaming.batches import start_stream
@@ -40,7 +40,7 @@ def stream_request_drift(
 
     def apply(batch: DataFrame, batch_key: str) -> None:
         seen, before = counted.version(), drift.version()
-        fresh = checkpointed(unseen_requests(batch, seen))
+        fresh = written(unseen_requests(batch, seen))
         # Counts go in before the ids: a batch that comes again still finds its requests unseen, and skips this.
         if not before.includes("batch", batch_key):
             days = counted.days_of(fresh)
@@ -48,7 +48,7 @@ def stream_request_drift(
             added = histograms(join_summary(items, ranges, []), ["received_date"], WEATHER_FEATURES)
             both = added.unionByName(before.read(days).select(*added.columns))
             before.replace_days(_daily_psi(both, reference), days, batch=batch_key)
-        seen.append(fresh.select("request_id", "received_at"))
+        seen.append(fresh.select("request_id", "received_at")).compacted()
 
     return start_stream(workspace, "request_drift", requests, apply, every)
 

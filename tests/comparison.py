@@ -46,7 +46,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    exact = [field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))]
+    exact = [
+        field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))
+    ]
     floating = [field.name for field in table.schema if pa.types.is_floating(field.type)]
     ordered = table.sort_by([(name, "ascending") for name in exact + floating])
     return list(zip(*(column.to_pylist() for column in ordered.columns), strict=True))

@@ -26,7 +26,9 @@ SENDERS = ["hot"] * 4 + ["flat", "flat", "sunny", "nowhere", "windy", "stray"]
 
 BAD_TIMES = [None, "", "soon", "2024-02-30 10:00", "2024-05-01 24:00", "2024-05-01 10:00:60", "2024-5-1 10:00",
              "2024-05-01T10:00+02:00", "01/05/2024T10:00", "2024-05-01 10:00:00.5", "2024-05-01", "\t2024-05-01 10:00"]
-ODD_NUMBERS = [None, "", " 7 ", "+.5", "1e3", "5.", "-0", "-12", "2e4", "12,5", "7d", "NaN", "inf", "1e999", "0x1F", "٣"]
+ODD_NUMBERS = [
+    None, "", " 7 ", "+.5", "1e3", "5.", "-0", "-12", "2e4", "12,5", "7d", "NaN", "inf", "1e999", "0x1F", "٣"
+]
 
 
 def write_odd_tables(folder: Path, seed: int = 7) -> None:
@@ -92,12 +94,16 @@ class OddTables:
                 known = {"Horodate": self._time_text(self._moment(datetime(2024, 5, 5, 20), 24)), "Pas": ""}
                 fields = [known.get(name, self._number_text()) or "" for name in header.split(";")]
                 lines.append(self._mostly(";".join(self._mostly(fields, fields[:1], [*fields, "more"])), "", " ", ";"))
-            text = self._pick(["", "", "\ufeff", "\ufeff\r\n\n"]) + self._pick(["\n", "\r\n"]).join([header, *lines, ""])
+            text = self._pick(
+                ["", "", "\ufeff", "\ufeff\r\n\n"]
+            ) + self._pick(["\n", "\r\n"]).join([header, *lines, ""])
             name = f"file {number}" + self._mostly(".csv", ".CSV", ".txt", ".csv.tmp")
             arrival = datetime(2024, 5, 6) + number * HALF_HOUR
             sender = self._pick([*SENDERS, "newcomer", "newcomer"])
             rows.append((number, sender, name, arrival, self._mostly(text, None, "", "\n", text[:-4], share=0.2)))
-        return _table(rows, file_id="int64", entity_id="string", file_name="string", arrived_at=TIME, file_text="string")
+        return _table(
+            rows, file_id="int64", entity_id="string", file_name="string", arrived_at=TIME, file_text="string"
+        )
 
     def weather_hours(self) -> pa.Table:
         rows = [(4, datetime(2024, 5, 1), 60.0, 101.0, None, None, None)]
@@ -108,7 +114,9 @@ class OddTables:
                 rows.append((location, moment, *(self._number(*pair, share) for pair in bounds)))
         names = ["temperature_2m_mean", "relative_humidity_mean", "precipitation_sum", "solar_radiation", "cloud_cover"]
         numbered = [(number, *row) for number, row in enumerate(rows)]
-        return _table(numbered, weather_id="int64", location_id="int64", horodate=TIME, **dict.fromkeys(names, "double"))
+        return _table(
+            numbered, weather_id="int64", location_id="int64", horodate=TIME, **dict.fromkeys(names, "double")
+        )
 
     def weather_payloads(self) -> pa.Table:
         def arrays(times: list, *names: str) -> dict:
@@ -119,11 +127,19 @@ class OddTables:
         for number in range(60):
             times = [self._time_text(self._moment(datetime(2024, 5, 7), 200), 0) for _ in range(60)]
             hourly = arrays(times, "temperature_2m", "relative_humidity_2m", "precipitation")
-            daily = arrays(["2024-04-01", "2024-04-02"], "temperature_2m_mean", "relative_humidity_2m_mean", "precipitation_sum")
+            daily = arrays(
+                ["2024-04-01", "2024-04-02"], "temperature_2m_mean", "relative_humidity_2m_mean", "precipitation_sum"
+            )
             sound = json.dumps({"other": [1, {"hourly": 2}], "hourly": hourly, "daily": 4})
-            broken = [{**hourly, "precipitation": odd} for odd in (None, 3, [1], {"a": 1}, ["wet"] * 60, [True] * 60, [[1]] * 60)]
+            broken = [
+                {**hourly, "precipitation": odd}
+                for odd in (None, 3, [1], {"a": 1}, ["wet"] * 60, [True] * 60, [[1]] * 60)
+            ]
             bodies = [
-                *(json.dumps({"hourly": odd, "daily": daily}) for odd in (*broken, 5, [], {**hourly, "time": [None] * 60})),
+                *(
+                    json.dumps({"hourly": odd, "daily": daily})
+                    for odd in (*broken, 5, [], {**hourly, "time": [None] * 60})
+                ),
                 *(json.dumps({"daily": odd}) for odd in (daily, {**daily, "time": ["2024-02-30", "2024-04-02"]})),
                 *(None, "", "[]", sound[:-1], sound + " more", f"[{sound}]", sound.replace('"', "'")),
                 '{"hourly": 1, ' + sound[1:],
@@ -136,7 +152,9 @@ class OddTables:
     def school_days(self) -> pa.Table:
         days = [date(2024, 3, 25) + timedelta(days) for days in range(48) if self._chance.random() < 0.85]
         flags = [True, True, False, None]
-        rows = [(day, self._pick(flags), self._pick(flags), True, self._pick([None, "", "Spring", " "])) for day in days]
+        rows = [
+            (day, self._pick(flags), self._pick(flags), True, self._pick([None, "", "Spring", " "])) for day in days
+        ]
         zones = {f"vacances_zone_{zone}": "bool" for zone in "abc"}
         return _table(rows, cal_date="date32", **zones, nom_vacances="string")
 
@@ -167,7 +185,9 @@ class OddTables:
         rows = []
         for number in range(260):
             stored = self._pick(self._stored)
-            kind = self._mostly(self._pick(["prediction", "actual", "actual_by_id"]), "delete", "delete", "other", share=0.2)
+            kind = self._mostly(
+                self._pick(["prediction", "actual", "actual_by_id"]), "delete", "delete", "other", share=0.2
+            )
             moment = self._mostly(stored[1], None, datetime(2030, 1, 1, 0, 0, 1), share=0.15)
             address = self._mostly(stored[0], None, 99999), self._mostly(stored[4], None), moment
             value = self._number(0, 500, 0.3)
@@ -212,9 +232,15 @@ class OddTables:
         for number in range(220):
             body = json.dumps([item() for _ in range(self._pick([1, 2, 4]))])
             repeated = body.replace('{"Horodate"', '{"Horodate": "never", "Horodate"')
-            body = self._mostly(body, None, "", "[]", body[:-1], body + "]", body[1:-1], repeated, f" {body}\n", share=0.3)
-            rows.append((number, self._mostly(self._pick(SENDERS), None), self._moment(datetime(2024, 5, 1), 140), body))
-        return _table(self._with_copies(rows), request_id="int64", entity_id="string", received_at=TIME, body_json="string")
+            body = self._mostly(
+                body, None, "", "[]", body[:-1], body + "]", body[1:-1], repeated, f" {body}\n", share=0.3
+            )
+            rows.append(
+                (number, self._mostly(self._pick(SENDERS), None), self._moment(datetime(2024, 5, 1), 140), body)
+            )
+        return _table(
+            self._with_copies(rows), request_id="int64", entity_id="string", received_at=TIME, body_json="string"
+        )
 
     def model_versions(self) -> pa.Table:
         metrics = ["mae", "rmse", "accuracy", "overall_drift_detected", None]
@@ -222,17 +248,36 @@ class OddTables:
         dated = "x/prepared/2024-01-01_to_2024-02-{}_train.parquet".format
         keys = [dated(10), dated(30), "x/prepared/zz_train.parquet", "x/reference/train.parquet", "x/other.csv", None]
         rows = []
-        for meter, count in {"hot": 150, "flat": 3, "sunny": 6, "windy": 2, "silent": 4, "stray": 1, "newcomer": 2}.items():
+        for meter, count in {
+            "hot": 150, "flat": 3, "sunny": 6, "windy": 2, "silent": 4, "stray": 1, "newcomer": 2
+        }.items():
             for number in self._chance.sample(range(-5, 400), count):
                 logged = [(self._pick(metrics), self._pick([0.0, 1.0, 1.02, 2.0, -3.0, NAN, None])) for _ in range(5)]
                 levels = [self._number(-50, 500) for _ in range(self._mostly(24, 3, 30))]
                 weights = [self._mostly((self._pick(features), self._number(-9, 9, 0.2)), None) for _ in range(6)]
                 trained_at = datetime(2024, 5, 7, 3) - timedelta(hours=self._pick([-1, 47, 48, 167, 168, 1000]))
-                lists = (self._mostly(value, None, []) for value in (logged, levels, weights, self._chance.sample(keys, 1)))
-                rows.append((f"{meter}-{number}", meter, number, trained_at, self._pick(["prod", "prod", "staging", None]), *lists))
+                lists = (
+                    self._mostly(value, None, []) for value in (logged, levels, weights, self._chance.sample(keys, 1))
+                )
+                rows.append(
+                    (
+                        f"{meter}-{number}",
+                        meter,
+                        number,
+                        trained_at,
+                        self._pick(["prod", "prod", "staging", None]),
+                        *lists,
+                    )
+                )
         return _table(
             rows,
-            **{"run_id": "string", "entity_id": "string", "version_no": "int64", "trained_at": TIME, "stage_alias": "string"},
+            **{
+                "run_id": "string",
+                "entity_id": "string",
+                "version_no": "int64",
+                "trained_at": TIME,
+                "stage_alias": "string",
+            },
             run_metrics=pa.list_(pa.struct([("metric_name", "string"), ("metric_value", "double")])),
             hour_levels=pa.list_(pa.float64()),
             weights=pa.list_(pa.struct([("feature", "string"), ("weight", "double")])),

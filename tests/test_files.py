@@ -38,7 +38,9 @@ def forecast(spark, workspace):
 
 def test_exports_keep_leading_zeros_and_line_order(spark, tmp_path):
     path = tmp_path / "export.csv"
-    path.write_text("Valeur;Unité;Identifiant PRM;Horodate\n1;W;007;06/05/2024 10:10\n2;W;007;2024-05-06 10:00\nx;W;007;\n")
+    path.write_text(
+        "Valeur;Unité;Identifiant PRM;Horodate\n1;W;007;06/05/2024 10:10\n2;W;007;2024-05-06 10:00\nx;W;007;\n"
+    )
     latest = latest_per_slot(files.read_meter_exports(spark, str(path)))
     assert values(latest, "entity_id", "slot_start", "valeur", "n_readings") == [("007", SLOT, 2.0, 2)]
 
@@ -50,7 +52,11 @@ def test_an_export_without_a_value_column_lists_what_it_has(spark, tmp_path):
 
 
 def test_the_slot_of_a_late_first_reading_matches_on_request(spark, forecast):
-    raw = frame(spark, "reading_id bigint, entity_id string, horodate string, valeur string", [(1, "meter 1", "2024-05-06 10:10", "1")])
+    raw = frame(
+        spark,
+        "reading_id bigint, entity_id string, horodate string, valeur string",
+        [(1, "meter 1", "2024-05-06 10:10", "1")],
+    )
     assert match_forecasts(raw, forecast.store.read()).isEmpty()
     assert match_forecasts(raw, forecast.store.read(), floor_range=True).count() == 1
 

@@ -61,7 +61,9 @@ def test_easter_in_every_gregorian_year(spark):
 
 
 def test_holiday_texts(spark):
-    days = {"1er mai": (5, 1), "Lundi de Pâques": (4, 1), "Ascension": (5, 9), "Pentecôte": (5, 20), " 15  AOÛT": (8, 15)}
+    days = {
+        "1er mai": (5, 1), "Lundi de Pâques": (4, 1), "Ascension": (5, 9), "Pentecôte": (5, 20), " 15  AOÛT": (8, 15)
+    }
     cases = {text: date(2024, *day) for text, day in days.items()} | dict.fromkeys(["30 février", "noël", "mai"])
     assert_maps(spark, "string", lambda text: holiday_date(text, F.lit(2024)), cases)
 
@@ -79,7 +81,9 @@ def test_lines_skip_the_byte_order_mark_and_empty_lines(spark):
 
 def test_values_on_an_edge_fall_where_numpy_puts_them(spark):
     edges = np.linspace(0.1, 0.8, 11)
-    cases = {float(value): min(int(np.searchsorted(edges, value, "right")) - 1, 9) for value in [*edges, *edges[1:] - 1e-16]}
+    cases = {
+        float(value): min(int(np.searchsorted(edges, value, "right")) - 1, 9) for value in [*edges, *edges[1:] - 1e-16]
+    }
     assert_maps(spark, "double", lambda value: bin_number(value, F.lit(0.1), F.lit((0.8 - 0.1) / 10)), cases)
 
 

@@ -28,7 +28,9 @@ def test_salted_join_equals_a_plain_one(strained_spark, facts, how):
 
 
 def test_salted_join_spreads_the_hot_key_without_a_broadcast(strained_spark, facts):
-    joined = join_lookup(facts, strained_spark.range(97).toDF("key"), ["key"]).withColumn("task", F.spark_partition_id())
+    joined = join_lookup(facts, strained_spark.range(97).toDF("key"), ["key"]).withColumn(
+        "task", F.spark_partition_id()
+    )
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.where("key = 0").select("task").distinct().count() > 1
 
@@ -73,7 +75,9 @@ def test_promotion_replay_equals_a_loop(spark, block_bits):
         return {name: float(chance.randrange(30) + trend) for name, share in pairs if chance.random() < share}
 
     histories = {
-        f"{shares} {slope}": {number: logged(shares, slope * number) for number in sorted(chance.sample(range(250), 120))}
+        f"{shares} {slope}": {
+            number: logged(shares, slope * number) for number in sorted(chance.sample(range(250), 120))
+        }
         for shares in [(0.9, 0.9, 0.1), (0.3, 0.6, 0.6), (0.05, 0.3, 0.9), (0, 0, 0)]
         for slope in (-1, 0, 1)
     }
@@ -87,6 +91,8 @@ def test_promotion_replay_equals_a_loop(spark, block_bits):
             expected.append((meter, number, name, champion, wins, number if wins else champion))
             champion = expected[-1][-1]
 
-    rows = [(meter, number, list(own.items())) for meter, history in histories.items() for number, own in history.items()]
+    rows = [
+        (meter, number, list(own.items())) for meter, history in histories.items() for number, own in history.items()
+    ]
     schema = "entity_id string, version_no bigint, run_metrics array<struct<metric_name: string, metric_value: double>>"
     assert values(replay_promotions(frame(spark, schema, rows), block_bits=block_bits)) == sorted(expected)

@@ -79,7 +79,9 @@ def test_inference_creates_the_store_and_a_second_run_adds_nothing(workspace, ta
     workspace.registry.start_from(tables.path("model_versions"))
     first = inference.forecast_and_store(workspace, tables, NOW, days=1, samples_per_day=7)
     assert "not 30 minutes apart" in caplog.text
-    assert values(first.select("target_timestamp").distinct())[:2] == [(NOW.replace(minute=30),), (datetime(2024, 5, 7, 6, 55),)]
+    assert values(first.select("target_timestamp").distinct())[:2] == [
+        (NOW.replace(minute=30),), (datetime(2024, 5, 7, 6, 55),)
+    ]
     stored = workspace.store.read()
     second = inference.forecast_and_store(workspace, tables, NOW, days=1, samples_per_day=7)
     assert_same_rows(workspace.store.read(), stored)
@@ -107,7 +109,9 @@ def test_backfill_can_write_features_only_and_checks_its_arguments(workspace, ta
 
 def test_scoring_accepts_other_spellings_and_reports_lacking_features(started, tables):
     history = tables["train_history"].drop("relative_humidity_mean")
-    respelled = history.withColumnsRenamed({"horodate": "timestamp", "is_vacances": "is_vacation", "jour_ferie": "jour férié"})
+    respelled = history.withColumnsRenamed(
+        {"horodate": "timestamp", "is_vacances": "is_vacation", "jour_ferie": "jour férié"}
+    )
     assert_same_rows(inference.score_table(started, respelled), inference.score_table(started, history))
     assert ("relative_humidity_mean",) in values(started.read_report("lacking_features"), "feature")
 
@@ -116,10 +120,16 @@ def test_monitoring_logs_flags_and_outlives_a_failed_report(started, tables, mon
     history, report = tables["train_history"], Workspace.report
     meter = versions_by_alias(tables["model_versions"]).join(history, "entity_id", "semi").first().entity_id
     warmer = F.col("temperature_2m_mean") + F.when(F.col("entity_id") == meter, 20).otherwise(0)
-    monkeypatch.setattr(Workspace, "report", lambda self, name, rows: report(self, name, rows if "alerts" in name else None))
-    verdicts = monitoring.monitor_drift(started, history, history.withColumn("temperature_2m_mean", warmer).drop("jour_ferie"), NOW)
+    monkeypatch.setattr(
+        Workspace, "report", lambda self, name, rows: report(self, name, rows if "alerts" in name else None)
+    )
+    verdicts = monitoring.monitor_drift(
+        started, history, history.withColumn("temperature_2m_mean", warmer).drop("jour_ferie"), NOW
+    )
     assert values(verdicts.where("overall_drift"), "entity_id") == [(meter,)]
-    assert values(started.read_report("drift_alerts"), "entity_id", "drifted_features") == [(meter, ["temperature_2m_mean"])]
+    assert values(started.read_report("drift_alerts"), "entity_id", "drifted_features") == [
+        (meter, ["temperature_2m_mean"])
+    ]
     flags = logged_drift(started.registry.read()).join(verdicts.dropna(), "entity_id", "semi")
     assert values(flags.where("drift_detected"), "entity_id") == [(meter,)]
 
@@ -152,13 +162,17 @@ def test_cycle_retries_skips_and_resumes_without_writing_twice(started, tables,
     new_versions = started.registry.read().join(tables["model_versions"], "run_id", "anti")
     assert values(new_versions, "entity_id") == values(summary.where("retrain"), "entity_id")
     store = started.store.read()
-    assert not store.where("file_id IS NOT NULL").isEmpty() and not store.where("target_timestamp > '2024-05-10'").isEmpty()
+    assert not store.where("file_id IS NOT NULL").isEmpty() and not store.where(
+        "target_timestamp > '2024-05-10'"
+    ).isEmpty()
 
 
 def test_command_line_runs_a_job_in_its_workspace(spark, data_dir, workspace, tmp_path):
     common = ["--data", data_dir, "--workspace", workspace.root]
     main([*common, "--output", str(tmp_path / "counts"), "purge", "--outliers", "--max", "500"])
-    assert spark.read.parquet(str(tmp_path / "counts")).agg(F.sum("n_after")).first()[0] == workspace.store.read().count()
+    assert spark.read.parquet(
+        str(tmp_path / "counts")
+    ).agg(F.sum("n_after")).first()[0] == workspace.store.read().count()
     assert workspace.store.read().where("prediction > 500").isEmpty()
     with pytest.raises(SystemExit):
         main([*common, "purge"])

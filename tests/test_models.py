@@ -48,7 +48,9 @@ def odd_history(strained_spark, odd_dir):
 @pytest.mark.parametrize(("share", "per_hundred"), [(0.2, 20), (0.07, 7)])
 def test_split_is_exact_whatever_the_partitions(odd_history, share, per_hundred):
     split = split_complete_rows(odd_history, test_share=share)
-    for _, n_rows, n_test in split.groupBy("entity_id").agg(F.count("*"), F.count_if(split.split_name == "test")).collect():
+    for _, n_rows, n_test in split.groupBy("entity_id").agg(
+        F.count("*"), F.count_if(split.split_name == "test")
+    ).collect():
         assert n_test == math.ceil(n_rows * per_hundred / 100)
     assert split.count() == complete_rows(odd_history).count()
     assert_same_rows(split_complete_rows(odd_history.repartition(7), test_share=share), split)
@@ -70,9 +72,13 @@ def test_split_fails_without_a_complete_row(odd_history):
 
 def test_preprocessor_by_hand(spark, tmp_path):
     schema = "x double, flat int, blank double, day string"
-    Preprocessor.fit(frame(spark, schema, [(1, 3, None, "b"), (2, 3, None, "a"), (4, 3, None, "c")])).save(spark, str(tmp_path))
+    Preprocessor.fit(
+        frame(spark, schema, [(1, 3, None, "b"), (2, 3, None, "a"), (4, 3, None, "c")])
+    ).save(spark, str(tmp_path))
     fitted = Preprocessor.load(spark, str(tmp_path))
-    encoded = fitted.transform_raw(frame(spark, schema, [(None, 5, 1.0, "d"), (4, 3, 1.0, "c")]).toDF(" x", "flat", "blank", "day"))
+    encoded = fitted.transform_raw(
+        frame(spark, schema, [(None, 5, 1.0, "d"), (4, 3, 1.0, "c")]).toDF(" x", "flat", "blank", "day")
+    )
     assert encoded.columns == fitted.feature_names == ["x", "flat", "blank", "day_b", "day_c"]
     assert values(encoded) == [(0.0, 2.0, None, 0, 0), (pytest.approx((4 - 7 / 3) / 1.247219), 0.0, None, 0, 1)]
 
@@ -114,7 +120,9 @@ def test_walk_forward_is_accurate_and_blind_to_the_future(spark, data_dir, table
         assert n_train == ((known.entity_id == meter) & (known.horodate < pd.Timestamp(monday))).sum() >= 96
 
     changed = F.when(F.to_date("horodate") >= "2024-04-01", 1.0).otherwise(F.col("valeur"))
-    early = (own.where("week_start <= '2024-04-01'") for own in (walk_forward(history.withColumn("valeur", changed)), scored))
+    early = (
+        own.where("week_start <= '2024-04-01'") for own in (walk_forward(history.withColumn("valeur", changed)), scored)
+    )
     assert_same_rows(*(own.select("row_id", "prediction") for own in early))
 
 
@@ -144,7 +152,9 @@ def test_level_classifier_copes_with_one_class_and_unseen_meters(odd_history, wo
     assert values(scored.select("entity_id", "predicted_level").distinct()) == [("flat", 0.1)]
     run = workspace.read_run("level_classifier")
     assert run["metrics"]["f1_weighted"] == 1.0
-    unseen = LevelClassifier.load(workspace.spark, run["model"]).predict(complete_rows(odd_history).where("entity_id = 'hot'"))
+    unseen = LevelClassifier.load(workspace.spark, run["model"]).predict(
+        complete_rows(odd_history).where("entity_id = 'hot'")
+    )
     assert values(unseen.select("predicted_level").distinct()) == [(None,)]
 
 
@@ -161,7 +171,9 @@ def test_selection_chooses_on_validation_rows_and_saves_the_winner(spark, tables
     meters = tables["meters"].where(F.col("energy_domain") == best.energy_domain)
     rows = with_random_split(complete_rows(tables["train_history"]).join(meters, "entity_id", "semi"))
     assert r2(held_out(local(model.predict(rows)))) == pytest.approx(best.test_r2)
-    assert np.isfinite(local(model.predict(rows.withColumn("entity_id", F.lit("unseen")))).prediction).sum() == best.n_rows
+    assert np.isfinite(
+        local(model.predict(rows.withColumn("entity_id", F.lit("unseen")))).prediction
+    ).sum() == best.n_rows
 
 
 def test_the_hour_matters_most(spark, data_dir):

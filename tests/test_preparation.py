@@ -39,13 +39,17 @@ def test_incremental_run_keeps_the_reference_and_survives_a_stop(tables, workspa
 
     first = preparation.prepare_incremental_snapshot(workspace, tables, RUN_DATE)
     assert_same_rows(preparation.prepare_incremental_snapshot(workspace, tables, RUN_DATE), first)
-    name = "{}_to_{}_train.parquet".format(*first.agg(F.min(F.to_date("horodate")), F.max(F.to_date("horodate"))).first())
+    name = "{}_to_{}_train.parquet".format(
+        *first.agg(F.min(F.to_date("horodate")), F.max(F.to_date("horodate"))).first()
+    )
     assert names_by_area(catalog) == {"reference": [reference.name], "prepared": [name]}
     assert catalog.latest().path.endswith(f"/{name}")
     assert workspace.latest_folder("exports", "training_weather")
 
     following = preparation.prepare_incremental_snapshot(workspace, tables, RUN_DATE + timedelta(1))
-    assert_same_rows(following.join(first, ["entity_id", "horodate"], "semi").select("entity_id"), first.select("entity_id"))
+    assert_same_rows(
+        following.join(first, ["entity_id", "horodate"], "semi").select("entity_id"), first.select("entity_id")
+    )
     assert names_by_area(catalog)["archived"] == [name]
 
 
@@ -74,7 +78,9 @@ def test_template_check(tables):
 
 def test_quality_by_hand(spark):
     rows = frame(spark, "a double, b string", [(1.0, "x"), (1.0, "x"), (float("nan"), ""), (2.0, "y")])
-    assert values(quality_check(rows, [], ["a", "b"]), "missing_ratio", "duplicate_ratio", "is_valid") == [(0.125, 0.25, False)]
+    assert values(
+        quality_check(rows, [], ["a", "b"]), "missing_ratio", "duplicate_ratio", "is_valid"
+    ) == [(0.125, 0.25, False)]
 
 
 @pytest.mark.parametrize(
@@ -100,7 +106,9 @@ def test_weather_jobs_report_what_they_leave_out(spark, odd_dir, workspace):
 
 def test_a_calendar_range_without_holidays_gives_zeros(tables, workspace):
     grid = enrichment.publish_calendar(workspace, tables, (date(1990, 1, 1), date(1990, 1, 2)), ["c"])
-    assert values(grid.groupBy("school_zone", "is_vacances", "nom_vacances", "jour_ferie").count()) == [("C", 0, "", 0, 49)]
+    assert values(
+        grid.groupBy("school_zone", "is_vacances", "nom_vacances", "jour_ferie").count()
+    ) == [("C", 0, "", 0, 49)]
     assert "1990-01-01_to_1990-01-02_calendar.parquet" in grid.inputFiles()[0]
 
 
@@ -108,7 +116,9 @@ def test_periods_and_holidays_can_be_selected(spark):
     days = [date(2023, 12, 30) + timedelta(offset) for offset in range(5)]
     flags = [(day, bool(flag)) for day, flag in zip(days, [0, 1, 1, 0, 1], strict=True)]
     periods = calendar.school_periods(frame(spark, TABLE_SCHEMAS["school_days"], flags))
-    assert values(periods, "start_date", "end_date", "still_open") == [(days[1], days[3], False), (days[4], days[4], True)]
+    assert values(periods, "start_date", "end_date", "still_open") == [
+        (days[1], days[3], False), (days[4], days[4], True)
+    ]
     assert calendar.select_periods(periods, "a", ["Vacances"], [2023]).count() == 1
 
     payloads = frame(spark, TABLE_SCHEMAS["holiday_payloads"], [(2023, '{"a": "Noël", "b": "?"}'), (2024, "[")])

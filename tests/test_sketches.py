@@ -51,11 +51,15 @@ def test_cardinality_is_close_and_the_problem_type_exact(rows):
         assert kind == ("classification" if truth < 20 else "regression")
 
 
-@pytest.mark.parametrize(("reference", "current"), [("wide", "mostly_zero"), ("nineteen", "twenty"), ("single", "wide")])
+@pytest.mark.parametrize(
+    ("reference", "current"), [("wide", "mostly_zero"), ("nineteen", "twenty"), ("single", "wide")]
+)
 def test_ks_estimate_is_close(rows, reference, current):
     sides = rows.where(rows.name.isin(reference, current)).withColumn("is_current", rows.name == current)
     estimate = pytest.approx(true_ks(GROUPS[reference], GROUPS[current]), abs=0.004)
-    assert values(sketches.approximate_ks(sides, ["x"])) == [("x", len(GROUPS[reference]), len(GROUPS[current]), estimate)]
+    assert values(sketches.approximate_ks(sides, ["x"])) == [
+        ("x", len(GROUPS[reference]), len(GROUPS[current]), estimate)
+    ]
 
 
 def test_ks_skips_a_feature_that_one_side_lacks(spark):

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from metercast.operators import purge_filters, store_views
 from metercast.plans.store_maintenance import purge, replay_writes, sync_database, update_actuals_by_id, upsert_writes
 from metercast.schemas import TABLE_SCHEMAS
+from metercast.session import concurrently
+from metercast.sources import filesystem
 from metercast.sources.commits import CommitLog, ConcurrentChangeError
 from metercast.sources.database import StoreDatabase
+from metercast.sources.scratch import short_lived_tables, written
 from metercast.sources.tables import Tables
 from tests.comparison import assert_same_rows, frame, values
 
@@ -47,7 +50,9 @@ def test_upsert_rewrites_only_its_days_and_can_be_repeated(spark, stocked):
 
 def test_update_by_id_ignores_unknown_ids(spark, stocked):
     batch = writes(spark, (1, "actual_by_id", 1, None, None, None), (2, "actual_by_id", 77, None, None, 1.0))
-    assert values(update_actuals_by_id(stocked, batch), "prediction_id", "actual_value") == [(1, None), (2, None), (9, 3)]
+    assert values(update_actuals_by_id(stocked, batch), "prediction_id", "actual_value") == [
+        (1, None), (2, None), (9, 3)
+    ]
 
 
 def test_a_stop_before_the_commit_leaves_the_store_wholly_old(stocked, monkeypatch):
@@ -132,7 +137,9 @@ def test_purge_refuses_to_run_without_a_filter(workspace):
 def test_views_can_be_narrowed(spark):
     store, monday = frame(spark, TABLE_SCHEMAS["prediction_store"], STORED), store_views.day_before(TUESDAY.date())
     assert [row.prediction_id for row in store_views.create_sorted_view(store).collect()] == [9, 2, 1]
-    assert values(store_views.recent_with_actuals(store, 5000, monday, include_prediction=False)) == [("a", MONDAY, 1, 6)]
+    assert values(
+        store_views.recent_with_actuals(store, 5000, monday, include_prediction=False)
+    ) == [("a", MONDAY, 1, 6)]
     assert values(store_views.missing_actuals(store, date(2024, 5, 9), model_version="1"), "days_waiting") == [(2,)]
     assert store_views.missing_actuals(store, date(2024, 5, 9), between=monday).isEmpty()
 
@@ -151,5 +158,26 @@ def test_database_takes_upserts_and_is_read_in_parallel(spark, tmp_path):
     )
     sync_database(database, batch, NOW)
     rows = sync_database(database, batch, datetime(2025, 1, 1))
-    assert values(rows) == [(1, MONDAY, 8.0, "3", "a", None, MONDAY, 6.0), *STORED[1:], (10, MONDAY, None, None, "c", None, NOW, 4.0)]
+    assert values(rows) == [
+        (1, MONDAY, 8.0, "3", "a", None, MONDAY, 6.0), *STORED[1:], (10, MONDAY, None, None, "c", None, NOW, 4.0)
+    ]
     assert rows.rdd.getNumPartitions() == 3
+
+
+def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, workspace):
+    table, rows = workspace.table("log", "at timestamp_ntz", "at"), frame(
+        spark, "at timestamp_ntz", [(MONDAY,), (None,)]
+    )
+    scattered = table.version().append(rows).append(rows)
+    assert table.obsolete_folders() == []
+    assert_same_rows(scattered.compacted(max_folders=1).read(), rows.union(rows))
+    assert table.obsolete_folders() == sorted(scattered.paths())
+    assert table.obsolete_folders(kept_versions=2) == []
+
+
+def test_short_lived_tables_end_with_their_block(spark):
+    lasting = written(spark.range(1))
+    with short_lived_tables(spark):
+        (paths,) = concurrently(spark, lambda: written(spark.range(1)).inputFiles())
+    assert not filesystem.exists(spark, paths[0])
+    assert lasting.count() == 1
