@@ -1,7 +1,7 @@
 """Files of actual values, one row per file with its whole text.
 
 Every file has its own header, which Spark's CSV reader cannot follow from file to file. The texts are
-therefore split with array functions inside their row, and nothing is shuffled before it is reduced.
+therefore split with array functions inside their row, so that lines are never shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from metercast.functions.documents import first_line, text_lines, tidy_name
 from metercast.functions.times import parse_full_time, parse_time, slot_start
 from metercast.functions.values import is_true, parse_number
-from metercast.operators.frames import computed_once, latest_per_key, parsed_once
+from metercast.operators.frames import computed_once, latest_per_key, spread_if_small
 from metercast.schemas import DESCRIPTIVE_HEADER, REQUIRED_HEADER, STORE_KEY
 
 FILE_KEY = ("file_id", "entity_id")
@@ -149,8 +149,8 @@ def cleaned_columns(files: DataFrame, unwanted: Sequence[str] = DESCRIPTIVE_HEAD
 
 def _split_into_lines(files: DataFrame, separator: Column) -> DataFrame:
     """The files with the fields of their `header` (null without one) and their data `lines`."""
-    lined = parsed_once(files, lines=text_lines(F.col("file_text")), field_separator=separator).drop("file_text")
-    return lined.withColumns(
+    lined = computed_once(spread_if_small(files), lines=text_lines(F.col("file_text")), field_separator=separator)
+    return lined.drop("file_text").withColumns(
         {
             "header": F.split(F.get("lines", 0), F.col("field_separator")),
             "lines": F.slice("lines", 2, F.array_size("lines")),

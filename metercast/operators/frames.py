@@ -29,16 +29,14 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.stack(F.lit(1), *columns.values()).alias(*columns))
 
 
-def parsed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """`computed_once` for parsing, which costs far more than moving the texts.
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Before costly work per row, spread a table that is too small for Spark to split over all cores.
 
-    Texts compress so well that a table may be too small for Spark to split over all cores. Such a
-    table is spread first; a large one is left where it is.
+    Texts compress so well that a few megabytes can be seconds of parsing. A large table stays where it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not rows.isStreaming and estimated_bytes(rows) < cores * SMALL_INPUT_BYTES_PER_CORE:
-        rows = rows.repartition(cores)
-    return computed_once(rows, **columns)
+    is_small = not rows.isStreaming and estimated_bytes(rows) < cores * SMALL_INPUT_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: str, **extra: Column) -> DataFrame:

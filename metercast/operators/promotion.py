@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metercast.functions.statistics import error_metrics
 from metercast.functions.values import is_true
-from metercast.operators.frames import complete_rows
+from metercast.operators.frames import complete_rows, spread_if_small
 from metercast.operators.joins import join_lookup
 from metercast.operators.scoring import PROD, compile_models, logged, versions_by_alias, with_prediction
 from metercast.schemas import METER
@@ -77,7 +77,7 @@ def challenger_backtest(rows: DataFrame, versions: DataFrame) -> DataFrame:
     The scores are summed as they leave the join, so no row is stored or shuffled once per version.
     """
     models = compile_models(versions, "entity_id", "version_no")
-    scored = with_prediction(join_lookup(complete_rows(rows), models, METER))
+    scored = with_prediction(join_lookup(spread_if_small(complete_rows(rows)), models, METER))
     metrics = error_metrics(F.col("valeur"), F.col("prediction"))
     results = checkpointed(
         scored.groupBy("entity_id", "version_no").agg(

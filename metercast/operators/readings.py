@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from metercast.functions.times import parse_time, slot_start
 from metercast.functions.values import outside, parse_number
-from metercast.operators.frames import latest_per_key, parsed_once
+from metercast.operators.frames import computed_once, latest_per_key, spread_if_small
 from metercast.operators.ordering import cadence
 from metercast.schemas import METER, POWER_RANGE, STORE_KEY
 
@@ -18,7 +18,8 @@ READING_COLUMNS = ("reading_id", "entity_id", "horodate", "valeur")
 
 def parse_readings(raw: DataFrame, *carried: str) -> DataFrame:
     """The rows that name a meter, with time and value parsed or null, and the `carried` columns."""
-    rows = parsed_once(raw, horodate=parse_time(F.col("horodate")), valeur=parse_number(F.col("valeur")))
+    time, value = parse_time(F.col("horodate")), parse_number(F.col("valeur"))
+    rows = computed_once(spread_if_small(raw), horodate=time, valeur=value)
     return rows.where(F.col("entity_id").isNotNull()).select(*READING_COLUMNS, *carried)
 
 

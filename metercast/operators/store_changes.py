@@ -22,6 +22,8 @@ KEYED_WRITES = {
     "actual": {"actual_value": "new_value"},
 }
 WRITES_BY_ID = ("actual_by_id", "delete")
+# Several id lanes share a shuffle partition, so that hashing fills the partitions evenly.
+LANES_PER_PARTITION = 8
 
 
 def refusal_reason() -> Column:
@@ -95,8 +97,8 @@ def as_new_rows(changes: DataFrame, last_id: int, now: datetime) -> DataFrame:
     Keys are hashed into lanes that take turns in the id sequence. That needs no global sort and leaves
     few gaps, and a retried task hands out the same ids again.
     """
-    lanes = shuffle_width(changes.sparkSession)
-    laned = changes.withColumn("_lane", F.pmod(F.hash(*STORE_KEY), F.lit(lanes))).repartitionById(lanes, "_lane")
+    lanes = LANES_PER_PARTITION * shuffle_width(changes.sparkSession)
+    laned = changes.withColumn("_lane", F.pmod(F.hash(*STORE_KEY), F.lit(lanes)))
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*STORE_KEY)).cast("bigint") - 1
     return laned.select(
         (turn * lanes + F.col("_lane") + last_id + 1).alias("prediction_id"),

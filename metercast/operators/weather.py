@@ -9,7 +9,7 @@ from metercast.domains import WeatherRule
 from metercast.functions.documents import parse_json
 from metercast.functions.times import hour_start, parse_date, parse_time
 from metercast.functions.values import all_of, is_true, outside, parse_number, total_of
-from metercast.operators.frames import computed_once, latest_per_key, missing_as_null, parsed_once
+from metercast.operators.frames import computed_once, latest_per_key, missing_as_null, spread_if_small
 from metercast.operators.ordering import cadence
 from metercast.schemas import HUMIDITY_RANGE, SKY_FEATURES, TEMPERATURE_RANGE, WEATHER_FEATURES
 
@@ -51,7 +51,7 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
         for grain, names in PAYLOAD_ARRAYS.items()
     )
     body = parse_json(F.col("body_json"), f"struct<{members}>")
-    bodies = parsed_once(payloads, body=body)
+    bodies = computed_once(spread_if_small(payloads), body=body)
     hourly, daily = F.col("body.hourly"), F.col("body.daily")
     is_only_daily = daily.isNotNull() & F.get_json_object("body_json", "$.hourly").isNull()
     grained = computed_once(bodies, grain=F.when(hourly.isNotNull(), "hourly").when(is_only_daily, "daily"))

@@ -24,7 +24,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def strained_spark(spark):
-    """A session that takes the paths of large data: no broadcasts, no merged partitions. Its clocks change in spring."""
+    """A session with daylight saving that takes the paths of large data: no broadcasts, no merged partitions."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -14,6 +14,7 @@ from metercast.plans import inference, monitoring, training
 from metercast.plans.daily_cycle import STAGES, CycleError, DailyCycle
 from metercast.queries.lifecycle_sql import DAILY_CYCLE
 from metercast.queries.scenario import NOW
+from metercast.schemas import TABLE_SCHEMAS
 from metercast.sources.snapshots import PREPARED, TRAINED
 from metercast.sources.workspace import Workspace
 from tests.comparison import assert_same_rows, frame, run_sql, values
@@ -70,8 +71,8 @@ def test_promotion_leaves_one_prod_version_per_meter(started):
     [("mape", 1.0, False, 2), ("r2", 1.0, False, 1), ("r2", 2.0, False, 1), ("r2", 2.0, True, 2)],
 )
 def test_metrics_have_their_own_direction(spark, metric, new_value, accept_ties, winner):
-    schema = "entity_id string, version_no bigint, stage_alias string, run_metrics array<struct<metric_name string, metric_value double>>"
-    versions = frame(spark, schema, [("a", 1, "prod", [(metric, 2.0)]), ("a", 2, None, [(metric, new_value)])])
+    rows = [("first", "a", 1, NOW, "prod", [(metric, 2.0)]), ("second", "a", 2, NOW, None, [(metric, new_value)])]
+    versions = frame(spark, TABLE_SCHEMAS["model_versions"], rows)
     assert promotion_decisions(versions, metrics=[metric], accept_ties=accept_ties).first().prod_after == winner
 
 
