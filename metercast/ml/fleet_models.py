@@ -23,6 +23,7 @@ from metercast.functions.times import hour_and_day, is_weekend
 from metercast.functions.values import finite
 from metercast.ml.meter_models import DEFAULT_FAMILY, FAMILIES, Family, fit_hourly_models
 from metercast.ml.split import SEED
+from metercast.operators.frames import computed_once
 from metercast.operators.joins import join_lookup
 from metercast.operators.quality import ValidationError
 from metercast.operators.scoring import compile_models, with_prediction
@@ -94,15 +95,17 @@ class MeterStatistics:
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add `scale` and the `LOAD_FEATURES`. A meter that was not seen counts as a typical, steady one."""
         usual = with_prediction(join_lookup(rows, self.table, METER, "left"))
-        return usual.select(
-            *rows.columns,
-            F.coalesce("scale", F.lit(self.typical_scale)).alias("scale"),
-            band(F.coalesce(finite(F.col("prediction") / F.col("scale")), F.lit(1.0)), 0.05).alias("usual_ratio"),
-            band(F.col("temperature_2m_mean"), 5.0).alias("temperature_band"),
-            (F.col("precipitation_sum") > 0).cast("int").alias("is_wet"),
-            is_weekend(F.col("horodate")).cast("int").alias("is_weekend"),
-            F.floor(F.hour("horodate") / 3).alias("day_part"),
+        # The features become join keys, whose null checks would otherwise each repeat the meter's model.
+        featured = computed_once(
+            usual,
+            scale=F.coalesce("scale", F.lit(self.typical_scale)),
+            usual_ratio=band(F.coalesce(F.col("prediction") / F.col("scale"), F.lit(1.0)), 0.05),
+            temperature_band=band(F.col("temperature_2m_mean"), 5.0),
+            is_wet=(F.col("precipitation_sum") > 0).cast("int"),
+            is_weekend=is_weekend(F.col("horodate")).cast("int"),
+            day_part=F.floor(F.hour("horodate") / 3),
         )
+        return featured.select(*rows.drop(*LOAD_FEATURES).columns, "scale", *LOAD_FEATURES)
 
 
 @dataclass(frozen=True)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from metercast.functions.statistics import sample_std, steady_mean
 from metercast.functions.values import finite, is_true, quoted
+from metercast.operators.columns import feature_types
 from metercast.operators.frames import missing_as_null, name_at_index, per_column, stacked
 from metercast.operators.joins import join_on
 from metercast.operators.ordering import with_running_totals
-from metercast.operators.sides import side_by_side
+from metercast.operators.sides import side_by_side, stack_sides
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 # A column can show drift if it varies by more than this on a side and is mostly filled on both.
@@ -71,3 +72,11 @@ def column_profile(sides: DataFrame, by: Sequence[str], columns: Sequence[str])
     varies = is_true(F.greatest("ref_std", "cur_std") > MIN_INFORMATIVE_STD)
     is_filled = F.greatest("ref_missing_pct", "cur_missing_pct") < MAX_INFORMATIVE_MISSING_PCT
     return side_by_side(summaries, [*by, "column_name"]).withColumn("is_informative", varies & is_filled)
+
+
+def informative_columns(reference: DataFrame, current: DataFrame) -> list[str]:
+    """The columns that two tables share and that are worth a drift test. Non-numeric ones always are."""
+    sides = stack_sides(reference, current)
+    numeric, _ = feature_types(sides)
+    dull = column_profile(sides, [], numeric).where(~F.col("is_informative")).collect() if numeric else []
+    return sides.drop("is_current", *(row.column_name for row in dull)).columns

@@ -19,7 +19,7 @@ from metercast.operators.weather import (
     weather_value_checks,
 )
 from metercast.session import concurrently
-from metercast.sources.files import clustered, export_csv, fingerprint, write_parquet
+from metercast.sources.files import clustered, export_csv, fingerprint, write_by_month, write_parquet
 from metercast.sources.scratch import checkpointed
 from metercast.sources.tables import Tables
 from metercast.sources.workspace import Workspace
@@ -51,7 +51,7 @@ def ingest_weather(workspace: Workspace, payloads: DataFrame) -> DataFrame:
     unsound = decoded.where(~F.col("is_sound")).select("payload_id", *SERIES_KEY)
     entries, _ = concurrently(
         spark,
-        lambda: write_parquet(clustered(payload_entries(decoded), "location_id"), f"{folder}/weather.parquet"),
+        lambda: write_by_month(payload_entries(decoded), f"{folder}/weather.parquet", "location_id"),
         lambda: workspace.report("unsound_weather_payloads", unsound),
     )
     as_parquet, as_csv, _ = concurrently(

@@ -87,7 +87,10 @@ def promote_models(workspace: Workspace, min_improvements: Sequence[float] = (0,
 
 
 def _fit_and_test(split: DataFrame, family: str) -> DataFrame:
-    """Each meter's model beside its measures on the training rows (`ref_`) and the test rows (`cur_`)."""
+    """Each meter's model beside its measures on the training rows (`ref_`) and the test rows (`cur_`).
+
+    Centring and the encoding of hours are part of the fit, so they too see only the training rows.
+    """
     models = written(fit_hourly_models(rows_of_split(split, "train"), FAMILIES[family]))
     scored = with_prediction(join_lookup(split, compile_models(models, "entity_id"), METER))
     compared = compare_train_and_test(scored.withColumn("is_current", F.col("split_name") == "test"), METER)

@@ -1,4 +1,8 @@
-"""Queries on the files of actual values that meters drop."""
+"""Queries on the files of actual values that meters drop.
+
+They read the files from the `drop_files` table. `DropFolder.pending` gives a real folder the same rows,
+and `plans.ingestion.ingest_drop_folder` is the same job on such a folder.
+"""
 
 import logging
 from datetime import datetime
@@ -25,7 +29,10 @@ def read_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_any_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shape and empty cells of every file, read by its suffix: a first look at what came in."""
+    """The shape and empty cells of every file, read by its suffix: a first look at what came in.
+
+    To load one file of any size as a table, Parquet included, there is `sources.files.load_table`.
+    """
     return drop_files.file_shapes(Tables(spark, data_dir)["drop_files"])
 
 

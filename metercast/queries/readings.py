@@ -8,7 +8,10 @@ from metercast.sources.tables import Tables
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable line of the exports once, typed and with its half hour: the base of all later steps."""
+    """Each usable line of the exports once, typed and with its half hour: the base of all later steps.
+
+    Exports that are still files become such a table through `sources.files.read_meter_exports`.
+    """
     return readings.distinct_readings(Tables(spark, data_dir)["meter_readings"])
 
 

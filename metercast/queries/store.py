@@ -19,7 +19,7 @@ LISTED = ("target_timestamp", "prediction", "model_version", "entity_id", "run_i
 
 
 def predictions_by_date(spark: SparkSession, data_dir: str, between: TimeRange = LAST_WEEK) -> DataFrame:
-    """The store's rows in a closed time range, numbered latest first."""
+    """The store's rows in a closed time range, numbered latest first as in `create_sorted_view`."""
     rows = store_views.predictions_by_date(Tables(spark, data_dir)["prediction_store"], between)
     return rows.select("prediction_id", "sort_position", *LISTED, "actual_value")
 

@@ -10,15 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 # None of these changes a result; every job also runs on a session that lacks them.
 RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Split a skewed join partition even where that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # Meter data compresses well, so a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These cut the fixed cost of jobs that consist of many small queries.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
-    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -87,8 +87,8 @@ def export_csv(rows: DataFrame, path: str, separator: str = ",") -> DataFrame:
 def clustered(rows: DataFrame, key: str, time: str = "horodate") -> DataFrame:
     """Lay rows out for writing: each key's week together, sorted, and split further if it is heavy.
 
-    Readers then skip row groups by key and time without a folder for each of millions of keys, and
-    their aggregations per key shrink before the shuffle.
+    Readers then skip row groups by key without a folder for each of millions of keys, and their
+    aggregations per key shrink before the shuffle.
     """
     weekly = rows.withColumn("_week", F.trunc(F.to_date(time), "week"))
     return weekly.hint("rebalance", key, "_week").drop("_week").sortWithinPartitions(key, time)
@@ -100,6 +100,13 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_by_month(rows: DataFrame, path: str, key: str, time: str = "horodate") -> DataFrame:
+    """Write Parquet that is `clustered` by the key within folders `month=yyyy-MM-01`, and return it read back."""
+    dated = clustered(rows, key, time).withColumn("month", F.trunc(F.to_date(time), "month"))
+    dated.sortWithinPartitions("month", key, time).write.partitionBy("month").parquet(path)
+    return rows.sparkSession.read.schema(dated.schema).parquet(path).drop("month")
+
+
 def fingerprint(rows: DataFrame) -> Row:
     """A row count and checksum that are equal for equal rows in any order."""
     return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20, 0)"))).first()

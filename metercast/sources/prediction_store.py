@@ -2,12 +2,13 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metercast.operators.store_changes import as_new_rows, updated_rows
+from metercast.operators.store_views import in_range
 from metercast.schemas import STORE_KEY, TABLE_SCHEMAS
 from metercast.sources.scratch import checkpointed, written
 from metercast.sources.versioned_table import TableVersion, VersionedTable
@@ -19,6 +20,11 @@ class PredictionStore(VersionedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, TABLE_SCHEMAS["prediction_store"], "target_timestamp")
 
+    def read_between(self, start: datetime, end: datetime) -> DataFrame:
+        """The rows of a closed time range. Only the folders of its days are opened."""
+        days = (start.date() + timedelta(offset) for offset in range((end.date() - start.date()).days + 1))
+        return self.read([day.isoformat() for day in days]).where(in_range((start, end)))
+
     def update(self, changes: DataFrame, rules: Mapping[str, Column] | None = None) -> TableVersion:
         """Set the columns of `changes` in the rows with their meter and time; ignore the other changes."""
         changes = written(changes)

@@ -7,14 +7,20 @@ from metercast.sources.tables import Tables
 from metercast.sources.workspace import Workspace
 from tests.odd_tables import write_odd_tables
 
+# Test jobs are too short to profit from the optimizing compiler or a concurrent collector.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",
-        # Test jobs are too short to profit from the optimizing compiler.
-        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.defaultJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

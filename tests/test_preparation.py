@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from metercast.domains import CONSUMPTION, SOLAR
 from metercast.operators import calendar
 from metercast.operators.columns import MissingColumnsError
+from metercast.operators.profiles import informative_columns
 from metercast.operators.quality import ValidationError, check_template, quality_check
 from metercast.operators.weather import weather_quality
 from metercast.plans import enrichment, preparation
@@ -125,3 +126,9 @@ def test_periods_and_holidays_can_be_selected(spark):
     holidays = calendar.public_holidays(payloads)
     assert values(calendar.unreadable_holidays(payloads, holidays)) == [(1, 1)]
     assert values(calendar.select_holidays(holidays, [2023], (date(2023, 12, 25), days[0])), "holiday_name") == [("a",)]
+
+
+def test_only_shared_columns_that_vary_are_informative(spark, caplog):
+    rows = frame(spark, "flat int, varied int, sparse double, label string", [(1, 1, 1.0, "a"), (1, 2, None, "a")])
+    assert informative_columns(rows, rows.withColumn("newcomer", rows.varied)) == ["varied", "label"]
+    assert "newcomer" in caplog.text

@@ -46,6 +46,7 @@ def test_upsert_rewrites_only_its_days_and_can_be_repeated(spark, stocked):
     assert values(first)[0] == (1, MONDAY, 7.0, None, "a", None, MONDAY, 6.0)
     assert_same_rows(upsert_writes(stocked, batch, "prediction", datetime(2025, 1, 1)).drop("outcome"), first)
     assert values(stocked.store.version(1).read()) == STORED
+    assert values(stocked.store.read_between(MONDAY, datetime(2024, 5, 7)), "prediction") == [(7.0,), (8.0,)]
 
 
 def test_update_by_id_ignores_unknown_ids(spark, stocked):
