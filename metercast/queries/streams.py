@@ -1,4 +1,7 @@
-"""Queries that read a table as a stream until it is used up, and return what the stream has built."""
+"""Queries that read a table as a stream until it is used up, and return what the stream has built.
+
+Called again with the same `output_dir`, a query goes on from where its stream stopped.
+"""
 
 from datetime import datetime
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metercast.plans.serving import request_log
-from metercast.queries.scenario import NOW, trial_workspace
+from metercast.queries.scenario import NOW
 from metercast.schemas import STORE_KEY
 from metercast.sources.inboxes import DropTable
 from metercast.sources.tables import Tables
@@ -14,29 +17,31 @@ from metercast.sources.workspace import Workspace
 from metercast.streaming import monitor_streams, request_streams, store_streams
 
 
-def stream_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The store rows that arriving files confirmed, with the deciding file and the number of files for each."""
     tables = Tables(spark, data_dir)
-    workspace = trial_workspace(tables)
+    workspace = Workspace(spark, output_dir).started_from(tables)
     inbox = DropTable(tables, workspace.folder("tables", "archived_drop_files"))
     store_streams.stream_drop_files(workspace, inbox).awaitTermination()
     matched = workspace.store.read_with("file_id bigint, n_files bigint").where(F.col("file_id").isNotNull())
     return matched.select("prediction_id", *STORE_KEY, "actual_value", "file_id", "n_files")
 
 
-def stream_match_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_match_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The store after all raw readings, late ones and corrections too, with the reading behind each value."""
     tables = Tables(spark, data_dir)
-    workspace = trial_workspace(tables)
+    workspace = Workspace(spark, output_dir).started_from(tables)
     store_streams.stream_actuals(workspace, tables.stream("meter_readings")).awaitTermination()
     rows = workspace.store.read_with("reading_id bigint")
     return rows.select("prediction_id", *STORE_KEY, "prediction", "actual_value", "reading_id")
 
 
-def stream_store_writes(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def stream_store_writes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = NOW
+) -> DataFrame:
     """The store rows that the stream of forecasts and actual values wrote to, and whether it made them."""
     tables = Tables(spark, data_dir)
-    workspace = trial_workspace(tables)
+    workspace = Workspace(spark, output_dir).started_from(tables)
     is_new = F.col("prediction_id") > workspace.store.last_id(workspace.store.version(1))
     store_streams.stream_store_writes(workspace, tables.stream("store_writes"), now=now).awaitTermination()
     rows = workspace.store.read_with("prediction_write_id bigint, actual_write_id bigint")
@@ -44,41 +49,41 @@ def stream_store_writes(spark: SparkSession, data_dir: str, now: datetime = NOW)
     return touched.select(*STORE_KEY, "prediction", "model_version", "run_id", "actual_value", is_new.alias("is_new"))
 
 
-def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per meter and day: bias, mae, rmse and R², kept current as store rows arrive."""
-    workspace = Workspace(spark)
+    workspace = Workspace(spark, output_dir)
     monitor_streams.stream_metrics(workspace, Tables(spark, data_dir).stream("prediction_store")).awaitTermination()
     metrics = monitor_streams.daily_metrics_table(workspace).read()
     return metrics.select("entity_id", "target_date", "n_pairs", "bias", "mae", "rmse", "r2")
 
 
-def stream_day_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_day_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per meter and day that ended two days before the newest pair: its R² and its one, final alert level."""
-    tables, workspace = Tables(spark, data_dir), Workspace(spark)
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     rows = tables.stream("prediction_store")
     monitor_streams.stream_day_verdicts(workspace, rows, tables["meters"]).awaitTermination()
     return monitor_streams.day_verdicts_table(workspace).read()
 
 
-def stream_reading_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reading_outages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each meter's runs of half hours without a reading that are still open when the stream ends."""
-    workspace = Workspace(spark)
+    workspace = Workspace(spark, output_dir)
     monitor_streams.stream_outages(workspace, Tables(spark, data_dir).stream("meter_readings")).awaitTermination()
     return monitor_streams.open_gaps(workspace)
 
 
-def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The prediction log: each item of each acceptable request once, scored as it arrived."""
     tables = Tables(spark, data_dir)
-    workspace = trial_workspace(tables)
+    workspace = Workspace(spark, output_dir).started_from(tables)
     request_streams.stream_scores(workspace, tables.stream("scoring_requests")).awaitTermination()
     scored = request_log(workspace).read().where(F.col("status") == "ok")
     return scored.select("request_id", "item_no", "entity_id", "horodate", "prediction", "model_version")
 
 
-def stream_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per day and weather feature: how far what callers asked about lies from what the models were trained on."""
-    tables, workspace = Tables(spark, data_dir), Workspace(spark)
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     requests = tables.stream("scoring_requests")
     request_streams.stream_request_drift(workspace, requests, tables["train_history"]).awaitTermination()
     return request_streams.request_drift_table(workspace).read().drop("counts")

@@ -1,4 +1,5 @@
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ from metercast.plans import experiments
 from metercast.queries import training
 from metercast.schemas import FIVE_FEATURES
 from metercast.sources.tables import Tables
+from metercast.sources.workspace import Workspace
 from tests.comparison import assert_same_rows, frame, values
 
 
@@ -45,6 +47,31 @@ def odd_history(strained_spark, odd_dir):
     return Tables(strained_spark, odd_dir)["train_history"]
 
 
+@pytest.fixture(scope="module")
+def lab(spark, tmp_path_factory):
+    return Workspace(spark, str(tmp_path_factory.mktemp("lab")))
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, data_dir, tables, odd_history, lab):
+    """The slow jobs, run side by side."""
+    history, meters = tables["train_history"], tables["meters"]
+    relabelled = with_other_test_labels(history)
+    timeless = relabelled.withColumn("horodate", F.date_trunc("year", "horodate"))
+    jobs = {
+        "forest": (training.train_forest_fleet, spark, data_dir),
+        "relabelled_forest": (experiments.train_forest, lab, relabelled, meters),
+        "selection": (experiments.select_models, lab, history, meters),
+        "solar": (training.train_solar_model, spark, data_dir),
+        "timeless_solar": (experiments.train_solar_model, lab, timeless, meters),
+        "levels": (training.train_level_classifier, spark, data_dir),
+        "odd_levels": (experiments.train_level_classifier, lab, odd_history),
+        "importance": (training.feature_importance_rank, spark, data_dir),
+    }
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(*job) for name, job in jobs.items()}
+
+
 @pytest.mark.parametrize(("share", "per_hundred"), [(0.2, 20), (0.07, 7)])
 def test_split_is_exact_whatever_the_partitions(odd_history, share, per_hundred):
     split = split_complete_rows(odd_history, test_share=share)
@@ -126,41 +153,38 @@ def test_walk_forward_is_accurate_and_blind_to_the_future(spark, data_dir, table
     assert_same_rows(*(own.select("row_id", "prediction") for own in early))
 
 
-def test_fleet_forest_is_accurate_and_blind_to_test_labels(spark, data_dir, tables, workspace):
-    scored = training.train_forest_fleet(spark, data_dir)
+def test_fleet_forest_is_accurate_and_blind_to_test_labels(fitted, lab):
+    scored, again = fitted["forest"].result(), fitted["relabelled_forest"].result()
     assert r2(held_out(local(scored))) >= 0.85
-    again = experiments.train_forest(workspace, with_other_test_labels(tables["train_history"]), tables["meters"])
     assert_same_rows(again.select("row_id", "prediction"), scored.select("row_id", "prediction"))
-    assert workspace.read_run("consumption_forest")["metrics"].keys() >= {"mae", "mse", "rmse", "r2"}
+    assert lab.read_run("consumption_forest")["metrics"].keys() >= {"mae", "mse", "rmse", "r2"}
 
 
-def test_solar_model_is_accurate_and_blind_to_test_labels_and_time(spark, data_dir, tables, workspace):
-    scored = training.train_solar_model(spark, data_dir)
+def test_solar_model_is_accurate_and_blind_to_test_labels_and_time(fitted):
+    scored, again = fitted["solar"].result(), fitted["timeless_solar"].result()
     assert r2(held_out(local(scored))) >= 0.92
-    timeless = with_other_test_labels(tables["train_history"]).withColumn("horodate", F.date_trunc("year", "horodate"))
-    again = experiments.train_solar_model(workspace, timeless, tables["meters"])
     assert_same_rows(again.select("row_id", "prediction"), scored.select("row_id", "prediction"))
 
 
-def test_level_classifier_is_accurate(spark, data_dir):
-    tested = held_out(local(training.train_level_classifier(spark, data_dir)))
+def test_level_classifier_is_accurate(fitted):
+    tested = held_out(local(fitted["levels"].result()))
     assert (tested.predicted_level == tested.valeur).mean() >= 0.93
 
 
-def test_level_classifier_copes_with_one_class_and_unseen_meters(odd_history, workspace):
-    scored = experiments.train_level_classifier(workspace, odd_history)
+def test_level_classifier_copes_with_one_class_and_unseen_meters(fitted, odd_history, lab):
+    scored = fitted["odd_levels"].result()
     assert values(scored.select("entity_id", "predicted_level").distinct()) == [("flat", 0.1)]
-    run = workspace.read_run("level_classifier")
+    run = lab.read_run("level_classifier")
     assert run["metrics"]["f1_weighted"] == 1.0
-    unseen = LevelClassifier.load(workspace.spark, run["model"]).predict(
+    unseen = LevelClassifier.load(lab.spark, run["model"]).predict(
         complete_rows(odd_history).where("entity_id = 'hot'")
     )
     assert values(unseen.select("predicted_level").distinct()) == [(None,)]
 
 
-def test_selection_chooses_on_validation_rows_and_saves_the_winner(spark, tables, workspace):
-    board = local(experiments.select_models(workspace, tables["train_history"], tables["meters"]))
-    run = workspace.read_run("model_selection")
+def test_selection_chooses_on_validation_rows_and_saves_the_winner(spark, tables, fitted, lab):
+    board = local(fitted["selection"].result())
+    run = lab.read_run("model_selection")
     assert len(run["candidates"]) == 2 * len(board)
     for _, own in board.groupby("energy_domain"):
         best = own.sort_values(["validation_rmse", "family"]).iloc[0]
@@ -176,8 +200,8 @@ def test_selection_chooses_on_validation_rows_and_saves_the_winner(spark, tables
     ).sum() == best.n_rows
 
 
-def test_the_hour_matters_most(spark, data_dir):
-    ranking = local(training.feature_importance_rank(spark, data_dir)).sort_values("importance_rank")
+def test_the_hour_matters_most(fitted):
+    ranking = local(fitted["importance"].result()).sort_values("importance_rank")
     assert (len(ranking), ranking.feature.iloc[0]) == (8, "heure")
     assert ranking.importance.is_monotonic_decreasing and ranking.importance.sum() == pytest.approx(1)
 

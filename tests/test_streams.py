@@ -1,6 +1,7 @@
 """Each stream ends with the result of its SQL definition, whatever the order, batching and restarts."""
 
 import shutil
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -34,20 +35,35 @@ def start_and_crash(workspace, name, rows, apply, every):
     return batches.start_stream(workspace, name, rows, apply_then_fail, every)
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_shuffled_batches_and_a_crash_do_not_change_the_result(spark, odd_dir, workspace, tmp_path, monkeypatch, name):
-    query, table = all_queries()[name], f"{STREAMED_TABLES[name]}.parquet"
-    folder = shutil.copytree(odd_dir, tmp_path / "data", ignore=shutil.ignore_patterns(table))
-    (folder / table).mkdir()
-    rows = pq.read_table(Path(odd_dir, table))
-    first, second = np.array_split(np.random.default_rng(0).permutation(rows.num_rows), 2)
-    monkeypatch.setattr(streams, "trial_workspace", workspace.started_from)
-    monkeypatch.setattr(streams, "Workspace", lambda _: workspace)
-
-    pq.write_table(rows.take(first), folder / table / "first.parquet")
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+@pytest.fixture(scope="module")
+def runs(spark, odd_dir, tmp_path_factory):
+    """All streams get a random half of their rows and crash; then they get the other half and resume."""
+    root = tmp_path_factory.mktemp("streams")
+
+    def deliver_and_run(name: str, half: int):
+        table, folder = f"{STREAMED_TABLES[name]}.parquet", root / name / "data"
+        if half == 0:
+            shutil.copytree(odd_dir, folder, ignore=shutil.ignore_patterns(table))
+            (folder / table).mkdir()
+        rows = pq.read_table(Path(odd_dir, table))
+        chosen = np.random.default_rng(0).permutation(rows.num_rows)[half::2]
+        pq.write_table(rows.take(chosen), folder / table / f"{half}.parquet")
+        return all_queries()[name](spark, str(folder), str(root / name / "workspace"))
+
+    def run_all(half: int) -> dict[str, Future]:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return {name: pool.submit(deliver_and_run, name, half) for name in STREAMED_TABLES}
+
+    with pytest.MonkeyPatch.context() as patch:
         for module in (monitor_streams, request_streams, store_streams):
             patch.setattr(module, "start_stream", start_and_crash)
-        query(spark, str(folder))
-    pq.write_table(rows.take(second), folder / table / "second.parquet")
-    assert_same_rows(query(spark, str(folder)), run_sql(sql_definition(query), odd_dir))
+        crashed = run_all(0)
+    return crashed, run_all(1)
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_shuffled_batches_and_a_crash_do_not_change_the_result(runs, odd_dir, name):
+    crashed, resumed = runs
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        crashed[name].result()
+    assert_same_rows(resumed[name].result(), run_sql(sql_definition(all_queries()[name]), odd_dir))
