@@ -17,7 +17,6 @@ from metercast.operators.scoring import PROD
 from metercast.plans import enrichment, inference, ingestion, monitoring, preparation, store_maintenance, training
 from metercast.plans.daily_cycle import DailyCycle
 from metercast.queries.catalog import all_queries
-from metercast.schemas import CORE_COLUMNS, SKY_FEATURES
 from metercast.session import build_session
 from metercast.sources.files import load_table, read_columns
 from metercast.sources.inboxes import DropFolder
@@ -86,7 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--reference", help="Parquet table to start from while nothing is prepared")
 
     own = add(train)
-    own.add_argument("--domain", default=CONSUMPTION.name)
+    own.add_argument("--domain", type=domain_named, default=CONSUMPTION)
     own.add_argument("--snapshot", help="training table (default: the domain's latest)")
     own.add_argument("--family", choices=FAMILIES, default=DEFAULT_FAMILY)
 
@@ -107,6 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
     own = add(monitor)
     own.add_argument("reference")
     own.add_argument("current")
+    own.add_argument("--domain", type=domain_named, default=CONSUMPTION)
     for name, default in vars(DEFAULT_LIMITS).items():
         own.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default)
 
@@ -169,9 +169,9 @@ def prepare(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
 
 def train(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
     """Train, register and promote every meter's model."""
-    latest = workspace.snapshots(args.domain).latest()
+    latest = workspace.snapshots(args.domain.name).latest()
     if not (args.snapshot or latest):
-        raise SystemExit(f"Nothing is prepared for {args.domain}; run prepare or pass --snapshot")
+        raise SystemExit(f"Nothing is prepared for {args.domain.name}; run prepare or pass --snapshot")
     snapshot = _load(tables, args.snapshot or latest.path)
     return training.train_and_register(workspace, snapshot, args.now, args.family, args.domain)
 
@@ -198,10 +198,10 @@ def score(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
 
 def monitor(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
     """Test every meter for drift between two Parquet tables."""
-    wanted = ["entity_id", *CORE_COLUMNS, *SKY_FEATURES]
+    wanted = ["entity_id", *args.domain.training_columns]
     sides = (read_columns(tables.spark, path, wanted) for path in (args.reference, args.current))
     limits = DriftLimits(args.psi, args.relative_change, args.min_current_rows)
-    return monitoring.monitor_drift(workspace, *sides, args.now, limits)
+    return monitoring.monitor_drift(workspace, *sides, args.now, limits, args.domain)
 
 
 def apply_writes(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:

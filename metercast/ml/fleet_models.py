@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from metercast.functions.times import hour_and_day, is_weekend
 from metercast.functions.values import finite
-from metercast.ml.meter_models import DEFAULT_FAMILY, FAMILIES, Family, fit_hourly_models
+from metercast.ml.meter_models import fit_hourly_models
 from metercast.ml.split import SEED
 from metercast.operators.frames import computed_once
 from metercast.operators.joins import join_lookup
@@ -84,11 +84,11 @@ class MeterStatistics:
     typical_scale: float
 
     @classmethod
-    def fit(cls, training: DataFrame, family: Family = FAMILIES[DEFAULT_FAMILY]) -> MeterStatistics:
+    def fit(cls, training: DataFrame, features: Sequence[str] = FIVE_FEATURES) -> MeterStatistics:
         mean_size = F.avg(F.abs("valeur"))
         scales = training.groupBy("entity_id").agg(F.when(mean_size > 0, mean_size).otherwise(1.0).alias("scale"))
-        filled = training.withColumns({name: F.coalesce(finite(F.col(name)), F.lit(0)) for name in family.features})
-        habits = compile_models(fit_hourly_models(filled, family), "entity_id")
+        filled = training.withColumns({name: F.coalesce(finite(F.col(name)), F.lit(0)) for name in features})
+        habits = compile_models(fit_hourly_models(filled, features), "entity_id")
         table = written(habits.join(scales, "entity_id"))
         return cls(table, table.agg(F.avg("scale")).first()[0] or 1.0)
 

@@ -23,35 +23,38 @@ LIGHT_RIDGE = 2.0
 
 @dataclass(frozen=True)
 class Family:
-    """A kind of hourly model: a level for each hour of weekdays and of weekends, and slopes for `features`."""
+    """A kind of hourly model: a level for each hour of weekdays and of weekends, and perhaps a slope per feature."""
 
-    features: tuple[str, ...]
+    has_slopes: bool
     ridge: float = 0.0
 
 
 FAMILIES = {
-    "hourly_ridge": Family(FIVE_FEATURES, LIGHT_RIDGE),
-    "hourly_linear": Family(FIVE_FEATURES),
-    "hourly_profile": Family(()),
+    "hourly_ridge": Family(has_slopes=True, ridge=LIGHT_RIDGE),
+    "hourly_linear": Family(has_slopes=True),
+    "hourly_profile": Family(has_slopes=False),
 }
 DEFAULT_FAMILY = "hourly_ridge"
 
 
-def fit_hourly_models(rows: DataFrame, family: Family = FAMILIES[DEFAULT_FAMILY]) -> DataFrame:
+def fit_hourly_models(
+    rows: DataFrame, features: Sequence[str] = FIVE_FEATURES, family: Family = FAMILIES[DEFAULT_FAMILY]
+) -> DataFrame:
     """One model per meter in the registry's form: `hour_levels`, `weekend_levels` and `weights`."""
-    sums = cell_sums(rows.withColumn("cell", hour_cell()), ["entity_id", "cell"], family.features)
-    return _hourly_models(sums, METER, family)
+    features = features if family.has_slopes else ()
+    sums = cell_sums(rows.withColumn("cell", hour_cell()), ["entity_id", "cell"], features)
+    return _hourly_models(sums, METER, features, family.ridge)
 
 
-def walk_forward(rows: DataFrame, min_rows: int = 96, family: Family = FAMILIES[DEFAULT_FAMILY]) -> DataFrame:
+def walk_forward(rows: DataFrame, min_rows: int = 96, features: Sequence[str] = FIVE_FEATURES) -> DataFrame:
     """Predict each week from Monday on with a model of all the meter's rows before it.
 
     Rows are summed once per week. Running totals of those sums give every week's training set without
     copying a row into the later weeks.
     """
     weekly = rows.withColumn("week_start", F.date_sub(F.to_date("horodate"), F.weekday("horodate")))
-    week_key, additive = ["entity_id", "week_start"], additive_sums(len(family.features))
-    sums = cell_sums(weekly.withColumn("cell", hour_cell()), [*week_key, "cell"], family.features)
+    week_key, additive = ["entity_id", "week_start"], additive_sums(len(features))
+    sums = cell_sums(weekly.withColumn("cell", hour_cell()), [*week_key, "cell"], features)
     # From here on a meter has 48 rows per week, however many readings it sent.
     by_cell = F.map_from_entries(F.collect_list(F.struct("cell", F.struct(*additive, "lowest", "highest"))))
     every_cell = (
@@ -70,8 +73,9 @@ def walk_forward(rows: DataFrame, min_rows: int = 96, family: Family = FAMILIES[
         F.min("lowest").over(earlier).alias("lowest"),
         F.max("highest").over(earlier).alias("highest"),
     )
-    models = _hourly_models(past.where(F.col("n").isNotNull()), week_key, family).where(F.col("n_train") >= min_rows)
-    scored = with_prediction(join_lookup(weekly, compile_models(models, *week_key, "n_train"), week_key))
+    fitted = _hourly_models(past.where(F.col("n").isNotNull()), week_key, features, LIGHT_RIDGE)
+    models = compile_models(fitted.where(F.col("n_train") >= min_rows), *week_key, "n_train")
+    scored = with_prediction(join_lookup(weekly, models, week_key))
     return scored.select(*weekly.columns, "n_train", "prediction")
 
 
@@ -112,9 +116,9 @@ def hour_cell() -> Column:
     return F.hour("horodate") + is_weekend(F.col("horodate")).cast("int") * HOURS
 
 
-def _hourly_models(sums: DataFrame, by: Sequence[str], family: Family) -> DataFrame:
+def _hourly_models(sums: DataFrame, by: Sequence[str], features: Sequence[str], ridge: float) -> DataFrame:
     """An hour without rows borrows the same hour of the other kind of day, else the mean level."""
-    cells = fit_cells(sums, by, len(family.features), family.ridge)
+    cells = fit_cells(sums, by, len(features), ridge)
     packed = cells.groupBy(*by).agg(
         F.sum("n").alias("n_train"),
         F.map_from_entries(F.collect_list(F.struct("cell", "level"))).alias("levels"),
@@ -128,7 +132,7 @@ def _hourly_models(sums: DataFrame, by: Sequence[str], family: Family) -> DataFr
 
         return F.transform(F.sequence(F.lit(0), F.lit(HOURS - 1)), level)
 
-    names = F.lit(list(family.features)).cast("array<string>")
+    names = F.lit(list(features)).cast("array<string>")
     return packed.select(
         *by,
         "n_train",

@@ -19,7 +19,6 @@ from metercast.ml.fleet_models import (
     random_forest,
     ratio_examples,
 )
-from metercast.ml.meter_models import LIGHT_RIDGE, Family
 from metercast.ml.split import SEED, TEST_SHARE, rows_of_split, with_random_split
 from metercast.schemas import FIVE_FEATURES, SKY_FEATURES
 from metercast.session import concurrently
@@ -54,8 +53,7 @@ def try_candidates(rows: DataFrame, min_rows: int = 1000) -> list[Candidate]:
     exact held-out errors. The rows are read for those sums only, however many candidates there are.
     """
     split = with_random_split(rows, TEST_SHARE, VALIDATION_SHARE)
-    habits = Family((*FIVE_FEATURES, *SKY_FEATURES), LIGHT_RIDGE)
-    statistics = MeterStatistics.fit(rows_of_split(split, "train"), habits)
+    statistics = MeterStatistics.fit(rows_of_split(split, "train"), (*FIVE_FEATURES, *SKY_FEATURES))
     value, scale = F.col("valeur"), F.col("scale")
     sums = {"value": value, "value_value": value * value, "value_scale": value * scale, "scale_scale": scale * scale}
     examples = checkpointed(

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metercast.domains import CONSUMPTION, Domain
 from metercast.functions.values import named
 from metercast.operators.columns import available_columns, require_columns
 from metercast.operators.frames import complete_rows, is_complete
@@ -14,7 +15,7 @@ from metercast.operators.model_drift import CONCEPT_DRIFT_THRESHOLD, forecast_me
 from metercast.operators.scoring import with_prediction
 from metercast.operators.sides import side_by_side
 from metercast.operators.stability import PSI_THRESHOLD, psi_in_ranges, range_measures
-from metercast.schemas import CORE_COLUMNS, FIVE_FEATURES, METER
+from metercast.schemas import METER
 from metercast.sources.scratch import written
 
 # A meter without a model is compared as if it forecast this share of each actual value.
@@ -33,16 +34,18 @@ class DriftLimits:
 DEFAULT_LIMITS = DriftLimits()
 
 
-def drift_verdicts(sides: DataFrame, models: DataFrame, limits: DriftLimits = DEFAULT_LIMITS) -> DataFrame:
+def drift_verdicts(
+    sides: DataFrame, models: DataFrame, limits: DriftLimits = DEFAULT_LIMITS, domain: Domain = CONSUMPTION
+) -> DataFrame:
     """One row per meter with its three flags, its model's `run_id` and the PSI of its `columns`.
 
-    Only complete rows count, in those core columns that exist. The flags of an untested meter are null.
+    Only complete rows count, in those of the domain's columns that exist. An untested meter has null flags.
     """
     require_columns(sides.columns, ["entity_id", "horodate", "valeur"])
-    core = available_columns(CORE_COLUMNS, sides)
-    features = [name for name in FIVE_FEATURES if name in core]
+    core = available_columns(domain.training_columns, sides)
+    features = [name for name in domain.numeric_features if name in core]
     if not features:
-        require_columns(sides.columns, FIVE_FEATURES)
+        require_columns(sides.columns, domain.numeric_features)
     summary = written(_concept_drift_and_ranges(sides, models, core, features, limits))
 
     tested = summary.where("concept_drift IS NOT NULL").drop("run_id", "n_reference", "n_current", "concept_drift")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metercast.domains import BACKFILL_WEATHER, CONSUMPTION, Domain
+from metercast.domains import BACKFILL_WEATHER, CONSUMPTION
 from metercast.functions.times import DAY, SLOT, next_half_hour, wall_clock
 from metercast.operators.features import forecast_frame, meter_sites
 from metercast.operators.scoring import (
@@ -41,19 +41,19 @@ def forecast_and_store(
     days: int = 3,
     samples_per_day: int = 48,
     alias: str = PROD,
-    domain: Domain = CONSUMPTION,
     registry_version: int | None = None,
     run_key: str | None = None,
 ) -> DataFrame:
-    """Forecast the domain's meters from the next half hour on, upsert the forecasts and return them.
+    """Forecast the consumption meters from the next half hour on, upsert the forecasts and return them.
 
     `kept_id` is the id of the row that a forecast replaced. The store's size and latest rows afterwards
     are logged as the run `inference`. A run whose `run_key` the store has seen already leaves it alone.
+    Solar meters are left out, because the weather forecasts have no radiation.
     """
     if samples_per_day != DAY // SLOT:
         logger.warning("With %d samples per day, forecasts are not 30 minutes apart", samples_per_day)
     models = models_by_alias(workspace.registry.version(registry_version).read(), alias)
-    sites = meter_sites(tables["meters"], domain).join(models, "entity_id")
+    sites = meter_sites(tables["meters"], CONSUMPTION).join(models, "entity_id")
     weather, start = current_forecast(tables["weather_payloads"]), next_half_hour(wall_clock(now))
     forecasts = _score(forecast_frame(sites, weather, calendar_of(tables), start, days, samples_per_day))
     stored = _upsert(workspace, forecasts, now, run_key)

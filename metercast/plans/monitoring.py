@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metercast.domains import domain_setting
+from metercast.domains import CONSUMPTION, Domain, domain_setting
 from metercast.operators.accuracy import alert_levels
 from metercast.operators.columns import with_standard_names
 from metercast.operators.drift_verdicts import DEFAULT_LIMITS, DriftLimits, drift_verdicts
@@ -28,13 +28,15 @@ def monitor_drift(
     current: DataFrame,
     now: datetime,
     limits: DriftLimits = DEFAULT_LIMITS,
+    domain: Domain = CONSUMPTION,
     run_key: str | None = None,
 ) -> DataFrame:
     """Compare two training tables meter by meter; see `monitor_sides`."""
     tables = (with_standard_names(rows) for rows in (reference, current))
+    # A model may use sky values on the side that has them, even if the other has none.
     blank = F.lit(None).cast("double")
     padded = (rows.withColumns({name: blank for name in SKY_FEATURES if name not in rows.columns}) for rows in tables)
-    return monitor_sides(workspace, stack_sides(*padded), now, limits, run_key)
+    return monitor_sides(workspace, stack_sides(*padded), now, limits, domain, run_key)
 
 
 def monitor_sides(
@@ -42,6 +44,7 @@ def monitor_sides(
     sides: DataFrame,
     now: datetime,
     limits: DriftLimits = DEFAULT_LIMITS,
+    domain: Domain = CONSUMPTION,
     run_key: str | None = None,
 ) -> DataFrame:
     """Test each meter's complete rows for data and concept drift, and return one verdict per meter.
@@ -51,7 +54,7 @@ def monitor_sides(
     A run whose `run_key` the registry has seen already writes nothing.
     """
     registry = workspace.registry.version()
-    verdicts = written(drift_verdicts(sides, models_by_alias(registry.read()), limits))
+    verdicts = written(drift_verdicts(sides, models_by_alias(registry.read()), limits, domain))
     if registry.includes("monitoring", run_key):
         return verdicts.drop("run_id", "columns")
     tested = verdicts.dropna(subset=["run_id", "overall_drift"])

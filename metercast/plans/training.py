@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metercast.domains import CONSUMPTION, Domain
 from metercast.functions.times import wall_clock
 from metercast.ml.meter_models import DEFAULT_FAMILY, FAMILIES, fit_hourly_models
 from metercast.ml.split import SEED, TEST_SHARE, rows_of_split, split_cutoffs, with_exact_split
@@ -16,7 +17,7 @@ from metercast.operators.model_drift import ERROR_METRICS, compare_train_and_tes
 from metercast.operators.promotion import promotion_decisions
 from metercast.operators.quality import quality_check
 from metercast.operators.scoring import PROD, compile_models, logged, with_prediction
-from metercast.schemas import CORE_COLUMNS, METER
+from metercast.schemas import METER
 from metercast.session import concurrently
 from metercast.sources.registry import metric_entries
 from metercast.sources.scratch import checkpointed, written
@@ -32,35 +33,32 @@ def train_and_register(
     snapshot: DataFrame,
     now: datetime,
     family: str = DEFAULT_FAMILY,
-    domain_name: str = "fleet",
+    domain: Domain = CONSUMPTION,
     run_key: str | None = None,
 ) -> DataFrame:
     """Train each meter whose data is fit, register the version and promote it if its mae beats production's.
 
     Returns one row per meter of the snapshot. The checks go to the report `training_data_quality`, and
-    the rows used, with their split, are published as the trained snapshot of `domain_name`. The
-    registry notes the `run_key`, by which a caller can tell after a stop that the versions are in.
+    the rows used, with their split, are published as the domain's trained snapshot. The registry
+    notes the `run_key`, by which a caller can tell after a stop that the versions are in.
     """
     if family not in FAMILIES:
         raise ValueError(f"Unknown model family {family!r}; choose from {list(FAMILIES)}")
     rows = with_standard_names(snapshot)
-    require_columns(rows.columns, ["entity_id", *CORE_COLUMNS])
-    status = F.when(~F.col("is_valid"), "invalid").when(F.col("n_complete") < MIN_COMPLETE_ROWS, "no_data")
-    time = F.when(is_complete(rows), F.col("horodate"))
-    checks = quality_check(rows, first_at=F.min(time), last_at=F.max(time))
-    usable = complete_rows(rows)
+    require_columns(rows.columns, ["entity_id", *domain.training_columns])
+    usable = complete_rows(rows, domain.training_columns)
     quality, cutoffs = concurrently(
         workspace.spark,
-        lambda: workspace.report("training_data_quality", checks.withColumn("status", status.otherwise("trained"))),
+        lambda: workspace.report("training_data_quality", _fitness(rows, domain)),
         lambda: written(split_cutoffs(usable)),
     )
 
-    catalog, registry = workspace.snapshots(domain_name), workspace.registry.version()
+    catalog, registry = workspace.snapshots(domain.name), workspace.registry.version()
     fit_meters = quality.where(F.col("status") == "trained")
     split = with_exact_split(usable, cutoffs.join(fit_meters, "entity_id", "semi"))
     span = fit_meters.agg(first_and_last_date("first_at", "last_at")).first()[0]
     used = catalog.write(split, span) if span else None
-    tested = _fit_and_test(catalog.read(used) if used else split, family)
+    tested = _fit_and_test(catalog.read(used) if used else split, family, domain)
     trained = written(_against_production(tested, registry.read()))
     if used:
         catalog.archive(TRAINED)
@@ -86,12 +84,20 @@ def promote_models(workspace: Workspace, min_improvements: Sequence[float] = (0,
     return decisions
 
 
-def _fit_and_test(split: DataFrame, family: str) -> DataFrame:
+def _fitness(rows: DataFrame, domain: Domain) -> DataFrame:
+    """Each meter's quality checks, the times that its complete rows span, and the `status` that follows."""
+    time = F.when(is_complete(rows, domain.training_columns), F.col("horodate"))
+    checks = quality_check(rows, METER, domain.training_columns, first_at=F.min(time), last_at=F.max(time))
+    status = F.when(~F.col("is_valid"), "invalid").when(F.col("n_complete") < MIN_COMPLETE_ROWS, "no_data")
+    return checks.withColumn("status", status.otherwise("trained"))
+
+
+def _fit_and_test(split: DataFrame, family: str, domain: Domain) -> DataFrame:
     """Each meter's model beside its measures on the training rows (`ref_`) and the test rows (`cur_`).
 
     Centring and the encoding of hours are part of the fit, so they too see only the training rows.
     """
-    models = written(fit_hourly_models(rows_of_split(split, "train"), FAMILIES[family]))
+    models = written(fit_hourly_models(rows_of_split(split, "train"), domain.numeric_features, FAMILIES[family]))
     scored = with_prediction(join_lookup(split, compile_models(models, "entity_id"), METER))
     compared = compare_train_and_test(scored.withColumn("is_current", F.col("split_name") == "test"), METER)
     return models.join(compared, "entity_id")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metercast.domains import CONSUMPTION
+from metercast.domains import CONSUMPTION, domain_named
 from metercast.functions.times import date_parts, hour_and_day, wall_clock
 from metercast.functions.values import named
 from metercast.ml.fleet_models import rank_features
@@ -62,7 +62,9 @@ def train_and_register(
 ) -> DataFrame:
     """Per meter: whether it could be trained, its held-out errors, its new version and whether that is promoted."""
     tables = Tables(spark, data_dir)
-    return training.train_and_register(trial_workspace(tables), tables["train_history"], now, family)
+    # The table mixes all domains, so every meter learns from the columns that they have in common.
+    fleet = domain_named("fleet")
+    return training.train_and_register(trial_workspace(tables), tables["train_history"], now, family, fleet)
 
 
 def train_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metercast.cli import main
-from metercast.domains import CONSUMPTION
+from metercast.domains import CONSUMPTION, SOLAR
 from metercast.operators.promotion import promotion_decisions
 from metercast.operators.retraining import logged_drift
 from metercast.operators.scoring import logged, versions_by_alias
@@ -45,7 +45,7 @@ def test_training_registers_models_that_inference_can_use(started, tables):
     promoted = trained[trained.promoted]
     holders = started.registry.read().where(F.col("entity_id").isin(list(promoted.index))).where("stage_alias = 'prod'")
     assert values(holders, "entity_id", "version_no") == sorted(promoted.new_version.items())
-    catalog = started.snapshots("fleet")
+    catalog = started.snapshots(CONSUMPTION.name)
     scored = inference.score_table(started, catalog.read(catalog.latest(TRAINED)).where("split_name = 'test'"))
     errors = dict(scored.groupBy("entity_id").agg(F.avg(F.abs(scored.valeur - scored.prediction))).collect())
     assert [errors[meter] for meter in promoted.index] == pytest.approx(list(promoted.mae))
@@ -177,3 +177,15 @@ def test_command_line_runs_a_job_in_its_workspace(spark, data_dir, workspace, tm
     assert workspace.store.read().where("prediction > 500").isEmpty()
     with pytest.raises(SystemExit):
         main([*common, "purge"])
+
+
+def test_solar_meters_go_from_raw_readings_to_a_monitored_model(data_dir, workspace):
+    def run(*arguments: str) -> None:
+        main(["--data", data_dir, "--workspace", workspace.root, *arguments, "--domain", SOLAR.name])
+
+    run("prepare", "--first")
+    run("train")
+    trained = workspace.registry.read().where("run_params IS NOT NULL").select("weights.feature", logged("r2")).first()
+    assert trained[0] == list(SOLAR.numeric_features) and trained[1] >= 0.8
+    run("monitor", *[workspace.snapshots(SOLAR.name).latest().path] * 2)
+    assert ("solar_radiation", 0.0) in values(workspace.read_report("drift_columns"), "feature", "psi")

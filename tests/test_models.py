@@ -134,9 +134,11 @@ def test_linear_models_need_a_thousand_rows(spark, data_dir, odd_dir):
 @pytest.mark.parametrize("family", FAMILIES)
 def test_a_single_row_gives_a_level_for_every_hour(tables, family):
     row = complete_rows(tables["train_history"]).orderBy("row_id").limit(1)
-    model = fit_hourly_models(row, FAMILIES[family]).first()
+    model = fit_hourly_models(row, FIVE_FEATURES, FAMILIES[family]).first()
     assert model.hour_levels == model.weekend_levels == [row.first().valeur] * 24
-    assert [tuple(term) for term in model.weights] == [(name, 0.0) for name in FAMILIES[family].features]
+    assert [tuple(term) for term in model.weights] == [
+        (name, 0.0) for name in FIVE_FEATURES if FAMILIES[family].has_slopes
+    ]
 
 
 def test_walk_forward_is_accurate_and_blind_to_the_future(spark, data_dir, tables):

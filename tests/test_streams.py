@@ -2,6 +2,7 @@
 
 import shutil
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
@@ -9,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from metercast.queries import streams
 from metercast.queries.catalog import all_queries, sql_definition
+from metercast.schemas import TABLE_SCHEMAS
+from metercast.sources.tables import Tables
 from metercast.streaming import batches, monitor_streams, request_streams, store_streams
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, frame, run_sql, values
 
 STREAMED_TABLES = {
     "stream_drop_files": "drop_files",
@@ -67,3 +69,17 @@ def test_shuffled_batches_and_a_crash_do_not_change_the_result(runs, odd_dir, na
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
         crashed[name].result()
     assert_same_rows(resumed[name].result(), run_sql(sql_definition(all_queries()[name]), odd_dir))
+
+
+def test_a_day_gets_one_verdict_once_the_watermark_has_passed(spark, workspace, tmp_path):
+    tables = Tables(spark, str(tmp_path))
+    meters = frame(spark, TABLE_SCHEMAS["meters"], [("a", "consumption")])
+
+    def deliver(*pairs: tuple[int, float]) -> list[tuple]:
+        rows = [(0, datetime(2024, 5, day, 12), forecast, None, "a", None, None, 1.0) for day, forecast in pairs]
+        frame(spark, TABLE_SCHEMAS["prediction_store"], rows).write.parquet(tables.path("prediction_store"), "append")
+        monitor_streams.stream_day_verdicts(workspace, tables.stream("prediction_store"), meters).awaitTermination()
+        return values(monitor_streams.day_verdicts_table(workspace).read(), "target_date", "n_pairs", "alert_level")
+
+    assert deliver((1, 1.0), (3, 1.0)) == []
+    assert deliver((1, 5.0), (4, 1.0)) == deliver((1, 1.0)) == [(date(2024, 5, 1), 2, "critical")]
