@@ -65,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
         own.set_defaults(job=job)
         return own
 
-    for job in (cycle, ingest_actuals, ingest_weather, apply_writes):
+    for job in (cycle, ingest_actuals, ingest_weather, import_store, apply_writes):
         add(job)
 
     own = add(ingest_folder)
@@ -204,6 +204,11 @@ def monitor(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
     return monitoring.monitor_drift(workspace, *sides, args.now, limits, args.domain)
 
 
+def import_store(workspace: Workspace, tables: Tables, args: Arguments) -> None:
+    """Copy the input prediction store into the workspace by day, so that jobs read only their days."""
+    workspace.store.take_over_base()
+
+
 def apply_writes(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
     """Apply the waiting writes to the store."""
     return store_maintenance.replay_writes(workspace, tables["store_writes"], args.now)

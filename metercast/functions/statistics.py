@@ -73,12 +73,13 @@ def array_total(counts: Column) -> Column:
     return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
 
 
-def stability_index(reference: Column, current: Column) -> Column:
-    """The Population Stability Index of two non-empty histograms, given as arrays of counts."""
+def bin_shares(counts: Column, total: Column | None = None) -> Column:
+    """A non-empty histogram as shares, none of them 0. Passing its `total` spares adding it up."""
+    total = array_total(counts) if total is None else total
+    return F.transform(counts, lambda count: F.when(count > 0, count / total).otherwise(EMPTY_BIN_SHARE))
 
-    def shares(counts: Column) -> Column:
-        total = array_total(counts)
-        return F.transform(counts, lambda count: F.when(count > 0, count / total).otherwise(EMPTY_BIN_SHARE))
 
-    terms = F.zip_with(shares(reference), shares(current), lambda old, new: (new - old) * F.ln(new / old))
+def stability_index(reference: Column, current: Column) -> Column:
+    """The Population Stability Index of two arrays of `bin_shares`."""
+    terms = F.zip_with(reference, current, lambda old, new: (new - old) * F.ln(new / old))
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

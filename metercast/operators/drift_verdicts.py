@@ -14,7 +14,7 @@ from metercast.operators.joins import join_balanced, join_lookup
 from metercast.operators.model_drift import CONCEPT_DRIFT_THRESHOLD, forecast_measures, has_changed
 from metercast.operators.scoring import with_prediction
 from metercast.operators.sides import side_by_side
-from metercast.operators.stability import PSI_THRESHOLD, psi_in_ranges, range_measures
+from metercast.operators.stability import PSI_THRESHOLD, psi_in_ranges, range_columns, range_measures
 from metercast.schemas import METER
 from metercast.sources.scratch import written
 
@@ -37,7 +37,7 @@ DEFAULT_LIMITS = DriftLimits()
 def drift_verdicts(
     sides: DataFrame, models: DataFrame, limits: DriftLimits = DEFAULT_LIMITS, domain: Domain = CONSUMPTION
 ) -> DataFrame:
-    """One row per meter with its three flags, its model's `run_id` and the PSI of its `columns`.
+    """One row per meter with its three flags, its `model_version` and the PSI of its `columns`.
 
     Only complete rows count, in those of the domain's columns that exist. An untested meter has null flags.
     """
@@ -48,7 +48,7 @@ def drift_verdicts(
         require_columns(sides.columns, domain.numeric_features)
     summary = written(_concept_drift_and_ranges(sides, models, core, features, limits))
 
-    tested = summary.where("concept_drift IS NOT NULL").drop("run_id", "n_reference", "n_current", "concept_drift")
+    tested = summary.where("concept_drift IS NOT NULL").select("entity_id", *range_columns(features))
     psi = psi_in_ranges(join_balanced(complete_rows(sides, core), tested, METER), METER, features, limits.psi)
     data_drift = psi.groupBy("entity_id").agg(
         F.avg("psi").alias("mean_psi"),
@@ -58,7 +58,7 @@ def drift_verdicts(
     return summary.join(data_drift, "entity_id", "left").selectExpr(
         *("entity_id", "n_reference", "n_current", "mean_psi", "data_drift", "concept_drift"),
         "data_drift OR concept_drift AS overall_drift",
-        "run_id",
+        "model_version",
         "columns",
     )
 
@@ -67,17 +67,21 @@ def _concept_drift_and_ranges(
     sides: DataFrame, models: DataFrame, core: Sequence[str], features: Sequence[str], limits: DriftLimits
 ) -> DataFrame:
     scored = with_prediction(join_lookup(sides, models, METER, "left"))
-    forecast = F.when(F.col("run_id").isNull(), F.col("valeur") * STAND_IN_FORECAST).otherwise(F.col("prediction"))
+    forecast = F.when(
+        F.col("model_version").isNull(), F.col("valeur") * STAND_IN_FORECAST
+    ).otherwise(F.col("prediction"))
     # Incomplete rows form a third side, which only keeps their meter in the result.
     side = F.when(is_complete(sides, core), F.col("is_current")).alias("is_current")
     measures = forecast_measures(F.col("valeur"), F.col("prediction")) | range_measures(features)
-    per_side = scored.withColumn("prediction", forecast).groupBy("entity_id", "run_id", side).agg(*named(measures))
+    model = ["entity_id", "model_version"]
+    per_side = scored.withColumn("prediction", forecast).groupBy(*model, side).agg(*named(measures))
 
     is_tested = F.expr(f"ref_n > 0 AND cur_n >= {limits.min_current_rows}")
     has_drifted = F.when(is_tested, has_changed(["mean", "std", "mae", "r2"], limits.relative_change))
-    paired = side_by_side(per_side, ["entity_id", "run_id"], need_both=False)
+    paired = side_by_side(per_side, model, need_both=False)
     return paired.withColumn("concept_drift", has_drifted).selectExpr(
-        *("entity_id", "run_id", "concept_drift"),
+        *model,
+        "concept_drift",
         "coalesce(ref_n, 0) AS n_reference",
         "coalesce(cur_n, 0) AS n_current",
         *(f"least(ref_{name}_low, cur_{name}_low) AS {name}_low" for name in features),

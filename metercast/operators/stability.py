@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.domains import CONSUMPTION, SOLAR, domain_setting
-from metercast.functions.statistics import PSI_BINS, array_total, bin_number, stability_index
+from metercast.functions.statistics import PSI_BINS, array_total, bin_number, bin_shares, stability_index
 from metercast.functions.values import backquoted, named, quoted
 from metercast.operators.features import with_domain
 from metercast.operators.frames import complete_rows, missing_as_null, name_at_index, stacked
@@ -22,8 +22,12 @@ PSI_THRESHOLD = 0.1
 RANGE_ENDS = {"low": F.min, "high": F.max}
 
 
+def range_columns(features: Sequence[str]) -> list[str]:
+    return [f"{name}_{end}" for name in features for end in RANGE_ENDS]
+
+
 def range_measures(features: Sequence[str]) -> dict[str, Column]:
-    """The aggregates that fix each feature's bins."""
+    """The aggregates behind the `range_columns`, which fix each feature's bins."""
     return {f"{name}_{end}": extreme(quoted(name)) for name in features for end, extreme in RANGE_ENDS.items()}
 
 
@@ -45,11 +49,9 @@ def psi_in_ranges(
     bins = side_counts(_binned(ranged, [*by, "is_current"], features), [*by, "index", "bin"])
     # A group has ten rows per feature by now. Bringing them together serves later steps per group as well.
     per_feature = (bins.repartition(*by) if by else bins).groupBy(*by, name_at_index(features).alias("feature"))
-    counted = per_feature.agg(
-        F.sum("reference").alias("n_reference"),
-        F.sum("current").alias("n_current"),
-        stability_index(_histogram("reference"), _histogram("current")).alias("psi"),
-    )
+    sizes = {side: F.sum(side) for side in ("reference", "current")}
+    psi = stability_index(*(bin_shares(_histogram(side), size) for side, size in sizes.items()))
+    counted = per_feature.agg(*(size.alias(f"n_{side}") for side, size in sizes.items()), psi.alias("psi"))
     return counted.where("n_reference > 0 AND n_current > 0").withColumn("drift_detected", F.col("psi") > threshold)
 
 
@@ -96,7 +98,7 @@ def psi_over_time(sides: DataFrame, time: str, features: Sequence[str], threshol
         "report_date",
         "feature",
         array_total(F.col("counts")).alias("n_values"),
-        stability_index(F.col("reference"), F.col("counts")).alias("psi"),
+        stability_index(bin_shares(F.col("reference")), bin_shares(F.col("counts"))).alias("psi"),
     ).withColumns(
         {
             "drift_detected": F.col("psi") > threshold,

@@ -70,7 +70,7 @@ class DailyCycle:
             self._stage("training", self.train, needs="monitoring")
 
         concurrently(self.workspace.spark, learn, lambda: self._stage("inference", self.infer, needs="start"))
-        unfinished = {stage: status for stage, status in self.statuses().items() if status != "done"}
+        unfinished = {stage: self._record(stage) for stage, status in self.statuses().items() if status != "done"}
         if unfinished:
             raise CycleError(f"The cycle of {self.now} did not finish: {unfinished}")
         return self.summary()
@@ -108,7 +108,7 @@ class DailyCycle:
         if snapshot is not None and not self.workspace.registry.version().includes("training", self.key):
             due = self._read_report("monitoring").where("retrain").select("entity_id")
             rows = join_for_reuse(snapshot, due, METER, "semi")
-            train_and_register(self.workspace, rows, self.now, domain_name=CONSUMPTION.name, run_key=self.key)
+            train_and_register(self.workspace, rows, self.now, run_key=self.key)
         return {}
 
     def infer(self) -> dict:

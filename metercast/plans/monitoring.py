@@ -56,8 +56,8 @@ def monitor_sides(
     registry = workspace.registry.version()
     verdicts = written(drift_verdicts(sides, models_by_alias(registry.read()), limits, domain))
     if registry.includes("monitoring", run_key):
-        return verdicts.drop("run_id", "columns")
-    tested = verdicts.dropna(subset=["run_id", "overall_drift"])
+        return verdicts.drop("model_version", "columns")
+    tested = verdicts.dropna(subset=["model_version", "overall_drift"])
     alerts = verdicts.where("overall_drift").select(
         F.lit(now.date()).alias("alert_date"),
         *("entity_id", "mean_psi", "data_drift", "concept_drift"),
@@ -70,7 +70,7 @@ def monitor_sides(
         lambda: _try_report(workspace, "drift_columns", verdicts.select("entity_id", F.inline("columns"))),
         lambda: _try_report(workspace, "drift_alerts", alerts),
     )
-    return verdicts.drop("run_id", "columns")
+    return verdicts.drop("model_version", "columns")
 
 
 def monitor_accuracy(workspace: Workspace, store: DataFrame, meters: DataFrame) -> DataFrame:

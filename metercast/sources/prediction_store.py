@@ -63,6 +63,11 @@ class PredictionStore(VersionedTable):
             merged = merged.unionByName(added, allowMissingColumns=True)
         return version.replace_days(merged.withColumnRenamed("outcome", f"outcome_{version.number + 1}"), days, **notes)
 
+    def take_over_base(self) -> TableVersion:
+        """Copy the data that the store started from into day folders. Until then, every read scans all of it."""
+        version = self.version()
+        return version.replace_all(version.read(), last_id=self.last_id(version)) if version.base else version
+
     def last_id(self, version: TableVersion) -> int:
         """The greatest id ever given out, deleted rows included."""
         if "last_id" in version.notes or version.base is None:

@@ -39,11 +39,12 @@ class ModelRegistry(VersionedTable):
         return version.replace_all(_with_alias_moved(version.read(), holders, alias))
 
     def log_metrics(self, results: DataFrame, metrics: Mapping[str, Column], **notes) -> TableVersion:
-        """Append metrics, computed from one row of `results` per `run_id`, to the log of those runs."""
-        version = self.version()
-        entries = results.select("run_id", metric_entries(metrics).alias("entries"))
+        """Append metrics, computed from one row of `results` per meter and `model_version`, to those runs' logs."""
+        version, number = self.version(), F.col("model_version").cast("bigint").alias("version_no")
+        entries = results.select("entity_id", number, metric_entries(metrics).alias("entries"))
         extended = F.coalesce(F.concat("run_metrics", "entries"), "run_metrics", "entries")
-        rows = version.read().join(entries, "run_id", "left").withColumn("run_metrics", extended).drop("entries")
+        joined = version.read().join(entries, ["entity_id", "version_no"], "left")
+        rows = joined.withColumn("run_metrics", extended).drop("entries")
         return version.replace_all(rows, **notes)
 
     def aliases(self) -> DataFrame:

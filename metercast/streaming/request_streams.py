@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metercast.functions.statistics import PSI_BINS, array_total, stability_index
+from metercast.functions.statistics import PSI_BINS, array_total, bin_shares, stability_index
 from metercast.operators.joins import join_summary
 from metercast.operators.requests import valid_items
 from metercast.operators.stability import PSI_THRESHOLD, bin_ranges, histograms
@@ -60,7 +60,7 @@ def _daily_psi(counted: DataFrame, reference: DataFrame) -> DataFrame:
         .agg(totals.alias("counts"))
         .join(F.broadcast(reference.withColumnRenamed("counts", "reference")), "feature")
         .withColumn("n_values", array_total(F.col("counts")))
-        .withColumn("psi", stability_index(F.col("reference"), F.col("counts")))
+        .withColumn("psi", stability_index(bin_shares(F.col("reference")), bin_shares(F.col("counts"))))
         .withColumn("drift_detected", F.col("psi") > PSI_THRESHOLD)
         .drop("reference")
     )

@@ -78,8 +78,12 @@ def test_commit_log_finds_its_latest_number(spark, tmp_path):
         log.write(number, {})
 
 
-def test_a_deleted_id_is_never_used_again(spark, stocked):
+@pytest.mark.parametrize("take_over", [False, True])
+def test_a_deleted_id_is_never_used_again(spark, stocked, take_over):
     purge(stocked, purge_filters.by_model_version("2"))
+    if take_over:
+        assert stocked.store.take_over_base().base is None
+    assert values(stocked.store.read()) == STORED[:2]
     rows = upsert_writes(stocked, writes(spark, (1, "actual", None, "b", TUESDAY, 1.0)), "actual", NOW)
     assert rows.where("entity_id = 'b'").first().prediction_id > 9
 
