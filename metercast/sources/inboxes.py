@@ -14,7 +14,7 @@ from metercast.operators.drop_files import FILE_KEY
 from metercast.schemas import TABLE_SCHEMAS
 from metercast.session import shuffle_width
 from metercast.sources import filesystem
-from metercast.sources.tables import Tables
+from metercast.sources.tables import Tables, file_stream_reader
 from metercast.sources.versioned_table import VersionedTable
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -52,9 +52,7 @@ class DropFolder:
         return _as_drop_files(contents.unionByName(empty, allowMissingColumns=True))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-        # By default Spark would pass over a file that is a week older than the newest one.
-        return _as_drop_files(self._load(self.spark.readStream.options(maxFileAge="36500d", **limit)))
+        return _as_drop_files(self._load(file_stream_reader(self.spark, files_per_batch)))
 
     def archive(self, files: DataFrame, accepted: DataFrame) -> None:
         """Move each file to `<archive_folder>/<entity_id>/<file_id>_<file_name>`, from the executors."""

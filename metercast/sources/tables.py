@@ -3,10 +3,17 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from metercast.schemas import TABLE_SCHEMAS
 
 
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes files of any age. By default Spark passes over those a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 @dataclass(frozen=True)
 class Tables:
     """Reads `<folder>/<name>.parquet` with its declared schema: `Tables(spark, folder)["meters"]`."""
@@ -22,8 +29,6 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, those that arrive later included."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream_reader(self.spark, files_per_batch).schema(TABLE_SCHEMAS[name])
         # A stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
