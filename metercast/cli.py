@@ -11,10 +11,20 @@ from metercast.domains import CONSUMPTION, domain_named
 from metercast.ml.meter_models import DEFAULT_FAMILY, FAMILIES
 from metercast.operators import purge_filters
 from metercast.operators.calendar import SCHOOL_ZONES
+from metercast.operators.columns import with_standard_names
 from metercast.operators.drift_verdicts import DEFAULT_LIMITS, DriftLimits
 from metercast.operators.drop_files import csv_files
 from metercast.operators.scoring import PROD
-from metercast.plans import enrichment, inference, ingestion, monitoring, preparation, store_maintenance, training
+from metercast.plans import (
+    enrichment,
+    experiments,
+    inference,
+    ingestion,
+    monitoring,
+    preparation,
+    store_maintenance,
+    training,
+)
 from metercast.plans.daily_cycle import DailyCycle
 from metercast.queries.catalog import all_queries
 from metercast.session import build_session
@@ -101,7 +111,11 @@ def build_parser() -> argparse.ArgumentParser:
     own.add_argument("--days", type=int, default=3)
     own.add_argument("--features-only", action="store_true")
 
-    add(score).add_argument("table", help="Parquet or CSV feature table")
+    add(select_model).add_argument("table", help="Parquet or CSV training table")
+
+    own = add(score)
+    own.add_argument("table", help="Parquet or CSV feature table")
+    own.add_argument("--selected", metavar="DOMAIN", help="use the domain's model from select-model instead")
 
     own = add(monitor)
     own.add_argument("reference")
@@ -176,6 +190,11 @@ def train(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
     return training.train_and_register(workspace, snapshot, args.now, args.family, args.domain)
 
 
+def select_model(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
+    """Choose and save each domain's best shared model: linear, random forest or boosted trees."""
+    return experiments.select_models(workspace, _load(tables, args.table), tables["meters"])
+
+
 def promote(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
     """Promote each meter's newest version if it beats production."""
     return training.promote_models(workspace, [args.min_improvement])
@@ -193,7 +212,10 @@ def backfill(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame
 
 def score(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
     """Score a feature table with the production models."""
-    return inference.score_table(workspace, _load(tables, args.table))
+    rows = _load(tables, args.table)
+    if args.selected is None:
+        return inference.score_table(workspace, rows)
+    return experiments.score_with_selected(workspace, rows, tables["meters"], domain_named(args.selected))
 
 
 def monitor(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
@@ -247,4 +269,4 @@ def _load(tables: Tables, path: str) -> DataFrame:
     rows = load_table(tables.spark, path)
     if rows is None:
         raise SystemExit(f"{path} is absent or empty")
-    return rows
+    return with_standard_names(rows)

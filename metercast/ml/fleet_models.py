@@ -1,8 +1,8 @@
 """MLlib models that all meters share.
 
-Meters differ in size by orders of magnitude, so a model learns a row's value relative to its meter's
-mean. Continuous inputs are put into bands, as trees would do anyway, and rows with equal inputs are
-merged into one weighted example. Every row counts, yet MLlib's many passes run over a table whose size
+Meters differ by orders of magnitude, so a model learns a row's value relative to its meter's typical
+size. Continuous inputs are put into bands, as trees would do anyway, and rows with equal inputs are
+merged into one weighted example. Every row counts, yet MLlib's many passes run over a table whose length
 depends on the bands and not on the fleet.
 """
 
@@ -85,11 +85,10 @@ class MeterStatistics:
 
     @classmethod
     def fit(cls, training: DataFrame, features: Sequence[str] = FIVE_FEATURES) -> MeterStatistics:
-        mean_size = F.avg(F.abs("valeur"))
-        scales = training.groupBy("entity_id").agg(F.when(mean_size > 0, mean_size).otherwise(1.0).alias("scale"))
         filled = training.withColumns({name: F.coalesce(finite(F.col(name)), F.lit(0)) for name in features})
-        habits = compile_models(fit_hourly_models(filled, features), "entity_id")
-        table = written(habits.join(scales, "entity_id"))
+        size = finite(F.col("target_size"))
+        scale = F.when(size > 0, size).otherwise(1.0).alias("scale")
+        table = written(compile_models(fit_hourly_models(filled, features), "entity_id", scale))
         return cls(table, table.agg(F.avg("scale")).first()[0] or 1.0)
 
     def with_features(self, rows: DataFrame) -> DataFrame:

@@ -12,9 +12,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metercast.functions.values import total_of
-from metercast.operators.joins import join_lookup
-from metercast.sources.scratch import checkpointed
+from metercast.functions.values import named, total_of
+from metercast.operators.frames import computed_once
 
 # A feature counts as constant or dependent when no more than this share of its sum of squares is left.
 DEPENDENCE_TOLERANCE = 1e-10
@@ -38,27 +37,13 @@ def cell_sums(rows: DataFrame, keys: Sequence[str], features: Sequence[str], tar
     return rows.select(*keys, *variables).groupBy(*keys).agg(*(F.expr(sql).alias(name) for name, sql in sums.items()))
 
 
-def fit_cells(sums: DataFrame, by: Sequence[str], n_features: int, ridge: float = 0.0) -> DataFrame:
-    """Each cell with its `n` rows, its `level` and the `slopes` of its model, which `by` identifies.
+def solve_slopes(sums: DataFrame, by: Sequence[str], n_features: int, ridge: float = 0.0, **extra: Column) -> DataFrame:
+    """The `slopes` of each model, which `by` identifies, and any `extra` aggregates over its cells.
 
     `ridge` penalises the squared slopes. A constant or dependent feature gets the slope 0, which leaves
     the fitted values as they are.
     """
-    sums = checkpointed(sums)
-    cells = join_lookup(sums, _slopes(sums, by, n_features, ridge), by)
-    # A constant target is taken as it is, so that its fit has no error at all.
-    mean = F.when(F.col("lowest") == F.col("highest"), F.col("lowest")).otherwise(F.expr(f"sum_{n_features} / n"))
-    level = mean - linear_term([F.expr(f"sum_{i} / n") for i in range(n_features)])
-    keys = sums.drop(*additive_sums(n_features), "lowest", "highest").columns
-    return cells.select(*keys, "n", level.alias("level"), "slopes")
 
-
-def linear_term(values: Sequence[Column]) -> Column:
-    """The values weighted by the row's `slopes`."""
-    return total_of(F.col("slopes")[index] * value for index, value in enumerate(values))
-
-
-def _slopes(sums: DataFrame, by: Sequence[str], n_features: int, ridge: float) -> DataFrame:
     def scatter(i: int, j: int) -> str:
         i, j = sorted((i, j))
         return f"sum(product_{i}_{j} - sum_{i} * sum_{j} / n) + {ridge if i == j else 0.0}D"
@@ -69,11 +54,30 @@ def _slopes(sums: DataFrame, by: Sequence[str], n_features: int, ridge: float) -
     systems = sums.groupBy(*by).agg(
         F.array(*map(F.expr, equations)).cast("array<array<double>>").alias("equations"),
         F.array(*map(F.expr, floors)).cast("array<double>").alias("floors"),
-        F.bool_and(F.col("lowest") == F.col("highest")).alias("is_flat"),
+        F.expr("bool_and(lowest = highest) AS is_flat"),
+        *named(extra),
     )
     solved = F.aggregate(F.transform("floors", lambda _, index: index), F.col("equations"), _eliminate)
     slopes = F.transform(solved, lambda row: F.when(F.col("is_flat"), 0.0).otherwise(row[n_features]))
-    return systems.select(*by, slopes.alias("slopes"))
+    return computed_once(systems, slopes=slopes).select(*by, "slopes", *extra)
+
+
+def cell_means(n_features: int) -> Column:
+    """A cell's mean target and features. A constant target is taken as it is, so that its fit has no error."""
+    target = f"if(lowest = highest, lowest, sum_{n_features} / n)"
+    features = ", ".join(f"sum_{i} / n" for i in range(n_features))
+    return F.expr(f"struct({target} AS target, CAST(array({features}) AS array<double>) AS features)")
+
+
+def cell_level(means: Column) -> Column:
+    """The level at which the row's `slopes` pass through the `cell_means`."""
+    explained = F.zip_with("slopes", means["features"], lambda slope, mean: slope * mean)
+    return F.aggregate(explained, means["target"], lambda level, part: level - part)
+
+
+def linear_term(values: Sequence[Column]) -> Column:
+    """The values weighted by the row's `slopes`."""
+    return total_of(F.col("slopes")[index] * value for index, value in enumerate(values))
 
 
 def _eliminate(equations: Column, step: Column) -> Column:

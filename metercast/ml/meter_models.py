@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from metercast.domains import SOLAR
 from metercast.functions.times import DAY_NAMES, hour_and_day, is_weekend
-from metercast.ml.least_squares import additive_sums, cell_sums, fit_cells, linear_term
+from metercast.functions.values import constants
+from metercast.ml.least_squares import additive_sums, cell_level, cell_means, cell_sums, linear_term, solve_slopes
+from metercast.operators.frames import computed_once
 from metercast.operators.joins import join_lookup, join_summary
 from metercast.operators.scoring import compile_models, with_prediction
 from metercast.schemas import FIVE_FEATURES, METER
@@ -40,7 +42,10 @@ DEFAULT_FAMILY = "hourly_ridge"
 def fit_hourly_models(
     rows: DataFrame, features: Sequence[str] = FIVE_FEATURES, family: Family = FAMILIES[DEFAULT_FAMILY]
 ) -> DataFrame:
-    """One model per meter in the registry's form: `hour_levels`, `weekend_levels` and `weights`."""
+    """One model per meter in the registry's form: `hour_levels`, `weekend_levels` and `weights`.
+
+    `target_size` is the root mean square of the values learned.
+    """
     features = features if family.has_slopes else ()
     sums = cell_sums(rows.withColumn("cell", hour_cell()), ["entity_id", "cell"], features)
     return _hourly_models(sums, METER, features, family.ridge)
@@ -82,15 +87,19 @@ def walk_forward(rows: DataFrame, min_rows: int = 96, features: Sequence[str] =
 def fit_linear_models(rows: DataFrame, min_rows: int = 1) -> DataFrame:
     """Ordinary least squares per meter on `LINEAR_FEATURES`: one row per meter and day label, with its level."""
     sums = cell_sums(rows.withColumns(hour_and_day(F.col("horodate"))), [*METER, "jour_de_la_semaine"], LINEAR_FEATURES)
-    cells = checkpointed(fit_cells(sums, METER, len(LINEAR_FEATURES)))
-    large_enough = cells.groupBy("entity_id").agg(F.sum("n").alias("n")).where(F.col("n") >= min_rows).drop("n")
-    return join_lookup(cells, large_enough, METER, "semi").withColumn("features", F.lit(list(LINEAR_FEATURES)))
+    cells = checkpointed(sums)
+    slopes = solve_slopes(cells, METER, len(LINEAR_FEATURES), n_rows=F.sum("n")).where(F.col("n_rows") >= min_rows)
+    return join_lookup(cells, slopes, METER).select(
+        *("entity_id", "jour_de_la_semaine", "slopes"),
+        cell_level(cell_means(len(LINEAR_FEATURES))).alias("level"),
+        constants(LINEAR_FEATURES).alias("features"),
+    )
 
 
 def predict_linear(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add the `prediction` to the rows whose meter and day label have a model."""
     featured = rows.withColumns(hour_and_day(F.col("horodate")))
-    joined = join_lookup(featured, models.drop("features", "n"), [*METER, "jour_de_la_semaine"])
+    joined = join_lookup(featured, models.drop("features"), [*METER, "jour_de_la_semaine"])
     prediction = F.col("level") + linear_term([F.col(name) for name in LINEAR_FEATURES])
     return joined.select(*rows.columns, prediction.alias("prediction"))
 
@@ -98,7 +107,10 @@ def predict_linear(rows: DataFrame, models: DataFrame) -> DataFrame:
 def fit_solar_models(rows: DataFrame) -> DataFrame:
     """One regression per meter on sky, weather and calendar. It never sees the time of day."""
     sums = cell_sums(_with_solar_features(rows), METER, SOLAR_FEATURES)
-    return fit_cells(sums, METER, len(SOLAR_FEATURES), LIGHT_RIDGE).withColumn("features", F.lit(list(SOLAR_FEATURES)))
+    size = len(SOLAR_FEATURES)
+    return solve_slopes(sums, METER, size, LIGHT_RIDGE, means=F.any_value(cell_means(size))).select(
+        "entity_id", "slopes", cell_level(F.col("means")).alias("level"), constants(SOLAR_FEATURES).alias("features")
+    )
 
 
 def predict_solar(rows: DataFrame, models: DataFrame) -> DataFrame:
@@ -117,25 +129,31 @@ def hour_cell() -> Column:
 
 
 def _hourly_models(sums: DataFrame, by: Sequence[str], features: Sequence[str], ridge: float) -> DataFrame:
-    """An hour without rows borrows the same hour of the other kind of day, else the mean level."""
-    cells = fit_cells(sums, by, len(features), ridge)
-    packed = cells.groupBy(*by).agg(
-        F.sum("n").alias("n_train"),
-        F.map_from_entries(F.collect_list(F.struct("cell", "level"))).alias("levels"),
-        (F.sum(F.col("level") * F.col("n")) / F.sum("n")).alias("mean_level"),
-        F.any_value("slopes").alias("slopes"),
+    """An hour without rows borrows the same hour of the other kind of day, else the median level."""
+    size = len(features)
+    solved = solve_slopes(
+        sums,
+        by,
+        size,
+        ridge,
+        n_train=F.sum("n"),
+        target_size=F.expr(f"sqrt(sum(product_{size}_{size}) / sum(n))"),
+        cells=F.map_from_entries(F.collect_list(F.struct("cell", cell_means(size)))),
     )
+    levelled = computed_once(solved, levels=F.transform_values("cells", lambda _, means: cell_level(means)))
+    packed = levelled.withColumn("middle_level", F.expr("sort_array(map_values(levels))[int(size(levels) / 2)]"))
 
     def levels_from(own: int, other: int) -> Column:
         def level(hour: Column) -> Column:
-            return F.coalesce(*(F.try_element_at("levels", hour + start) for start in (own, other)), "mean_level")
+            return F.coalesce(*(F.try_element_at("levels", hour + start) for start in (own, other)), "middle_level")
 
         return F.transform(F.sequence(F.lit(0), F.lit(HOURS - 1)), level)
 
-    names = F.lit(list(features)).cast("array<string>")
+    names = constants(features).cast("array<string>")
     return packed.select(
         *by,
         "n_train",
+        "target_size",
         levels_from(0, HOURS).alias("hour_levels"),
         levels_from(HOURS, 0).alias("weekend_levels"),
         F.arrays_zip(names.alias("feature"), F.col("slopes").alias("weight")).alias("weights"),

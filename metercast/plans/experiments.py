@@ -20,7 +20,7 @@ from metercast.operators.accuracy import classification_metrics, regression_metr
 from metercast.operators.features import of_domain
 from metercast.operators.frames import complete_rows
 from metercast.operators.joins import join_for_reuse
-from metercast.schemas import CORE_COLUMNS, METER, SKY_FEATURES
+from metercast.schemas import CORE_COLUMNS, FIVE_FEATURES, METER, SKY_FEATURES
 from metercast.sources.files import write_parquet
 from metercast.sources.scratch import checkpointed
 from metercast.sources.workspace import Workspace
@@ -112,6 +112,12 @@ def select_models(workspace: Workspace, history: DataFrame, meters: DataFrame) -
     return workspace.spark.createDataFrame(pa.Table.from_pylist(leaders, LEADERBOARD_SCHEMA))
 
 
+def score_with_selected(workspace: Workspace, rows: DataFrame, meters: DataFrame, domain: Domain) -> DataFrame:
+    """Score the domain's rows that have a time and all features with the model that `select_models` saved last."""
+    model = FleetModel.load(workspace.spark, workspace.latest_folder("models", f"{domain.name}_selected", "model.json"))
+    return model.predict(of_domain(complete_rows(rows, ["horodate", *FIVE_FEATURES]), meters, domain))
+
+
 def backtest_weekly_cycle(workspace: Workspace, history: DataFrame) -> DataFrame:
     """Forecast each week from the weeks before it; errors per meter and week go to the report `weekly_backtest`."""
     scored = checkpointed(_outputs(walk_forward(complete_rows(history)), "week_start", "n_train", "prediction"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from metercast.domains import domain_named
 from metercast.ml import external
 from metercast.ml.fleet_models import FleetModel
 from metercast.ml.level_classifier import LevelClassifier
@@ -196,7 +197,8 @@ def test_selection_chooses_on_validation_rows_and_saves_the_winner(spark, tables
     model = FleetModel.load(spark, run["models"][best.energy_domain])
     meters = tables["meters"].where(F.col("energy_domain") == best.energy_domain)
     rows = with_random_split(complete_rows(tables["train_history"]).join(meters, "entity_id", "semi"))
-    assert r2(held_out(local(model.predict(rows)))) == pytest.approx(best.test_r2)
+    scored = experiments.score_with_selected(lab, rows, tables["meters"], domain_named(best.energy_domain))
+    assert r2(held_out(local(scored))) == pytest.approx(best.test_r2)
     assert np.isfinite(
         local(model.predict(rows.withColumn("entity_id", F.lit("unseen")))).prediction
     ).sum() == best.n_rows
