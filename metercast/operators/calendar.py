@@ -14,7 +14,7 @@ from metercast.functions.documents import parse_json
 from metercast.functions.holidays import holiday_date
 from metercast.functions.times import DAY, SLOT, day_name, period_number, period_start, wall_clock
 from metercast.functions.values import constants, is_true
-from metercast.operators.frames import latest_per_key
+from metercast.operators.frames import computed_once, latest_per_key
 
 SCHOOL_ZONES = ("A", "B", "C")
 DEFAULT_ZONE = "C"
@@ -73,11 +73,8 @@ def public_holidays(payloads: DataFrame) -> DataFrame:
     """One row per year and holiday name; `holiday_date` is null where the text gives no real date."""
     members = payloads.select("cal_year", F.posexplode(_holiday_texts()).alias("position", "holiday_name", "text"))
     resolved = holiday_date(F.col("text"), F.when(F.col("cal_year").between(1, 9999), F.col("cal_year")))
-    return (
-        latest_per_key(members, ["cal_year", "holiday_name"], "position")
-        .select("cal_year", "holiday_name", resolved.alias("holiday_date"))
-        .withColumn("is_ferie", F.col("holiday_date").isNotNull().cast("int"))
-    )
+    dated = computed_once(latest_per_key(members, ["cal_year", "holiday_name"], "position"), holiday_date=resolved)
+    return dated.selectExpr("cal_year", "holiday_name", "holiday_date", "int(holiday_date IS NOT NULL) AS is_ferie")
 
 
 def unreadable_holidays(payloads: DataFrame, holidays: DataFrame) -> DataFrame:

@@ -74,10 +74,10 @@ def publish_readings_by_location(workspace: Workspace, tables: Tables) -> DataFr
     verdicts = weather_value_checks(weather).select("location_id", "n_records", "n_errors", "is_valid")
     sites = join_lookup(meters, verdicts.where("is_valid").select("location_id"), ["location_id"], "semi")
     located = meters.groupBy("location_id").agg(F.count("*").alias("n_meters")).join(verdicts, "location_id", "left")
-    rows = readings_with_weather(tables["meter_readings"], sites, weather)
+    rows = clustered(readings_with_weather(tables["meter_readings"], sites, weather), "location_id", days=1)
     published, _ = concurrently(
         workspace.spark,
-        lambda: write_parquet(clustered(rows, "location_id"), workspace.new_folder("exports", "located_readings")),
+        lambda: write_parquet(rows, workspace.new_folder("exports", "located_readings")),
         lambda: workspace.report("skipped_locations", located.where(~F.col("is_valid").eqNullSafe(True))),
     )
     return published

@@ -84,14 +84,14 @@ def export_csv(rows: DataFrame, path: str, separator: str = ",") -> DataFrame:
     return rows.sparkSession.read.options(**options).schema(rows.schema).csv(path)
 
 
-def clustered(rows: DataFrame, key: str, time: str = "horodate") -> DataFrame:
-    """Lay rows out for writing: each key's week together, sorted, and split further if it is heavy.
+def clustered(rows: DataFrame, key: str, time: str = "horodate", days: int = 7) -> DataFrame:
+    """Lay rows out for writing: sorted, with each key's rows of so many `days` together.
 
     Readers then skip row groups by key without a folder for each of millions of keys, and their
-    aggregations per key shrink before the shuffle.
+    aggregations per key shrink before the shuffle. A heavy key is split by its days, and further by size.
     """
-    weekly = rows.withColumn("_week", F.trunc(F.to_date(time), "week"))
-    return weekly.hint("rebalance", key, "_week").drop("_week").sortWithinPartitions(key, time)
+    periods = rows.withColumn("_period", F.floor(F.unix_date(F.to_date(time)) / days))
+    return periods.hint("rebalance", key, "_period").drop("_period").sortWithinPartitions(key, time)
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
