@@ -7,18 +7,18 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from metercast.domains import domain_named
+from metercast.domains import CONSUMPTION, SOLAR, domain_named
 from metercast.ml import external
 from metercast.ml.fleet_models import FleetModel
 from metercast.ml.level_classifier import LevelClassifier
-from metercast.ml.meter_models import FAMILIES, fit_hourly_models, walk_forward
+from metercast.ml.meter_models import FAMILIES, LIGHT_RIDGE, fit_hourly_models, walk_forward
 from metercast.ml.preprocessing import Preprocessor
 from metercast.ml.split import split_complete_rows, with_random_split
 from metercast.operators.frames import complete_rows
 from metercast.operators.quality import ValidationError
 from metercast.plans import experiments
 from metercast.queries import training
-from metercast.schemas import FIVE_FEATURES
+from metercast.schemas import CORE_COLUMNS, FIVE_FEATURES
 from metercast.sources.tables import Tables
 from metercast.sources.workspace import Workspace
 from tests.comparison import assert_same_rows, frame, values
@@ -54,7 +54,7 @@ def lab(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def fitted(spark, data_dir, tables, odd_history, lab):
+def fitted(spark, data_dir, odd_dir, tables, odd_history, lab):
     """The slow jobs, run side by side."""
     history, meters = tables["train_history"], tables["meters"]
     relabelled = with_other_test_labels(history)
@@ -63,6 +63,9 @@ def fitted(spark, data_dir, tables, odd_history, lab):
         "forest": (training.train_forest_fleet, spark, data_dir),
         "relabelled_forest": (experiments.train_forest, lab, relabelled, meters),
         "selection": (experiments.select_models, lab, history, meters),
+        "odd_forest": (training.train_forest_fleet, spark, odd_dir),
+        "odd_solar": (training.train_solar_model, spark, odd_dir),
+        "odd_weeks": (training.walk_forward_backtest, spark, odd_dir),
         "solar": (training.train_solar_model, spark, data_dir),
         "timeless_solar": (experiments.train_solar_model, lab, timeless, meters),
         "levels": (training.train_level_classifier, spark, data_dir),
@@ -132,6 +135,33 @@ def test_linear_models_need_a_thousand_rows(spark, data_dir, odd_dir):
     assert (local(training.train_linear_models(spark, data_dir)).n_rows >= 1000).all()
 
 
+def test_each_week_is_forecast_by_a_ridge_fit_of_all_earlier_rows(fitted, odd_history):
+    forecasts = local(fitted["odd_weeks"].result()).set_index("row_id").prediction
+    rows = local(complete_rows(odd_history)).set_index("row_id")
+    time = rows.horodate.dt
+    rows = rows.assign(week=time.to_period("W"), cell=time.hour + 24 * (time.weekday >= 5))
+    design = pd.get_dummies(rows.cell).join(rows[list(FIVE_FEATURES)]).astype(float)
+    penalty = np.diag([LIGHT_RIDGE * (name in FIVE_FEATURES) for name in design.columns])
+    n_forecast = 0
+    for (meter, week), coming in rows.groupby(["entity_id", "week"]):
+        past = rows[(rows.entity_id == meter) & (rows.week < week)]
+        if len(past) >= 96:
+            known, seen = design.loc[past.index].to_numpy(), coming[coming.cell.isin(past.cell)].index
+            weights = np.linalg.pinv(known.T @ known + penalty) @ known.T @ past.valeur.to_numpy()
+            assert list(forecasts[seen]) == pytest.approx(list(design.loc[seen].to_numpy() @ weights), abs=1e-5)
+            n_forecast += len(coming)
+    assert np.isfinite(forecasts).sum() == len(forecasts) == n_forecast > 0
+
+
+@pytest.mark.parametrize(("job", "domain"), [("odd_forest", CONSUMPTION), ("odd_solar", SOLAR)])
+def test_every_usable_row_of_awkward_tables_gets_a_finite_prediction(spark, odd_dir, fitted, job, domain):
+    odd, scored = Tables(spark, odd_dir), local(fitted[job].result())
+    usable = complete_rows(odd["train_history"], [*CORE_COLUMNS, *domain.training_columns])
+    own = usable.join(odd["meters"].where(F.col("energy_domain") == domain.name), "entity_id")
+    assert sorted(scored.row_id) == sorted(local(own).row_id)
+    assert np.isfinite(scored.prediction).all()
+
+
 @pytest.mark.parametrize("family", FAMILIES)
 def test_a_single_row_gives_a_level_for_every_hour(tables, family):
     row = complete_rows(tables["train_history"]).orderBy("row_id").limit(1)
