@@ -14,6 +14,7 @@ from metercast.operators.drop_files import FILE_KEY
 from metercast.schemas import TABLE_SCHEMAS
 from metercast.session import shuffle_width
 from metercast.sources import filesystem
+from metercast.sources.scratch import written
 from metercast.sources.tables import Tables, file_stream_reader
 from metercast.sources.versioned_table import VersionedTable
 
@@ -94,7 +95,9 @@ class DropTable:
         return VersionedTable(self.tables.spark, self.archive_folder, TABLE_SCHEMAS["drop_files"], "arrived_at")
 
     def pending(self) -> DataFrame:
-        return self.tables["drop_files"].where(_matches(self.pattern)).join(self.archived.read(), "file_id", "anti")
+        files, archived = self.tables["drop_files"].where(_matches(self.pattern)), self.archived.version()
+        # Ingestion reads the pending files several times, and over time they are few among the archived.
+        return written(files.join(archived.read(), "file_id", "anti")) if archived.number else files
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         return self.tables.stream("drop_files", files_per_batch).where(_matches(self.pattern))

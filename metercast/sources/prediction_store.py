@@ -26,7 +26,10 @@ class PredictionStore(VersionedTable):
         return self.read([day.isoformat() for day in days]).where(in_range((start, end)))
 
     def update(self, changes: DataFrame, rules: Mapping[str, Column] | None = None) -> TableVersion:
-        """Set the columns of `changes` in the rows with their meter and time; ignore the other changes."""
+        """Set the columns of `changes` in the rows with their meter and time; ignore the other changes.
+
+        `changes` has no null key and no key twice, as after `keyed_changes`.
+        """
         changes = written(changes)
         return self.merge(self.version(), self.days_of(changes), changes, rules=rules)
 

@@ -112,7 +112,7 @@ class TableVersion:
         """Add rows. Rebalancing splits a heavy day over many tasks and keeps light days in few files."""
         folder = filesystem.unique_name()
         path = f"{self.table.path}/{folder}"
-        rows = rows.withColumn("day", self.table.day())
+        rows = self._in_declared_types(rows).withColumn("day", self.table.day())
         if self.table.day_column:
             order = [name for name in ("day", "entity_id", self.table.day_column) if name in rows.columns]
             rows = rows.hint("rebalance", "day").sortWithinPartitions(*order)
@@ -147,6 +147,13 @@ class TableVersion:
         self.table.commits.write(following.number, state)
         return following
 
+    def _in_declared_types(self, rows: DataFrame) -> DataFrame:
+        """A file with another type in a column could be committed but never read again."""
+        given = dict(rows.dtypes)
+        declared = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(self.schema)}
+        differing = {name: kind for name, kind in declared.items() if given.get(name, kind) != kind}
+        return rows.withColumns({name: F.col(name).cast(kind) for name, kind in differing.items()})
+
     def _is_on(self, days: Collection[str]) -> Column:
         listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
         return F.expr(f"{self.table.day_sql} IN ({listed})" if days else "false")

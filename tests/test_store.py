@@ -186,3 +186,8 @@ def test_short_lived_tables_end_with_their_block(spark):
         (paths,) = concurrently(spark, lambda: written(spark.range(1)).inputFiles())
     assert not filesystem.exists(spark, paths[0])
     assert lasting.count() == 1
+
+
+def test_rows_are_stored_in_the_declared_types(spark, workspace):
+    table = workspace.table("numbers", "x double")
+    assert values(table.version().append(frame(spark, "x string", [("1.5",)])).read()) == [(1.5,)]
