@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 They are meant for keys such as the meter, which one substation can dominate. Joins on a meter or a
-location together with a time are spread by that time already and are written as plain joins.
+location together with a time are spread by that time already and are mostly plain joins.
 """
 
 from collections.abc import Sequence

@@ -173,15 +173,15 @@ INGESTED_STORE = (
         SELECT entity_id, target_timestamp, NULL, NULL, valeur, 'inserted' FROM drop_readings
         WHERE target_timestamp::DATE = DATE '2024-05-06' AND entity_id NOT IN (
             SELECT entity_id FROM prediction_store WHERE target_timestamp::DATE = DATE '2024-05-06')
-        QUALIFY row_number() OVER (PARTITION BY entity_id, target_timestamp
-               ORDER BY file_id DESC, line_no DESC) = 1)""",
+        QUALIFY row_number() OVER (
+            PARTITION BY entity_id, target_timestamp ORDER BY file_id DESC, line_no DESC) = 1)""",
 )
 
 WEATHER = (
     f"""weather AS (
         SELECT location_id, horodate, {", ".join(f"{finite(name)} AS {name}" for name in NUMERIC[1:6])}
-        FROM weather_hours QUALIFY row_number() OVER (PARTITION BY location_id, horodate
-               ORDER BY weather_id DESC) = 1)""",
+        FROM weather_hours
+        QUALIFY row_number() OVER (PARTITION BY location_id, horodate ORDER BY weather_id DESC) = 1)""",
 )
 
 
