@@ -18,23 +18,34 @@ MAX_HOT_KEYS = 1000
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    match_nulls: bool = False,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a smaller table on keys that may be hot; `how` is inner, left, semi or anti.
 
     A lookup of checked size is broadcast. The size of an aggregate is only known once it is computed,
     so a lookup that seems too large is written and measured again. If it really is, the join is salted.
+    `sizes` has the keys with their number of facts, `n_rows`, and saves the pass that looks for hot keys.
     """
-    return join_balanced(facts, lookup if fits_broadcast(lookup) else written(lookup), keys, how, match_nulls)
+    return join_balanced(facts, lookup if fits_broadcast(lookup) else written(lookup), keys, how, match_nulls, sizes)
 
 
 def join_balanced(
-    facts: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
+    facts: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    match_nulls: bool = False,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """`join_lookup` with a table that is read straight from files, so that its size is known already."""
     if fits_broadcast(stored):
         return join_on(facts, F.broadcast(stored), keys, how, match_nulls)
-    facts, stored = _salted(facts, stored, keys)
+    facts, stored = _salted(facts, stored, keys, sizes)
     return join_on(facts, stored, [*keys, "_salt"], how, match_nulls).drop("_salt")
 
 
@@ -63,7 +74,9 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, ma
     return left.join(right.withColumnsRenamed(other), same, how).drop(*other.values())
 
 
-def _salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], sizes: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
     """Spread the facts of each hot key over all partitions and copy only those keys' lookup rows.
 
     The salt is the input partition, so even identical rows part ways, and a retried task sends its
@@ -73,7 +86,12 @@ def _salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[D
     types = dict(facts.dtypes)
     fingerprint = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
     support = max(0.5 / ways, 1 / MAX_HOT_KEYS)
-    hot = facts.select(fingerprint.alias("key")).freqItems(["key"], support).first()[0]
+    if sizes is None:
+        hot = facts.select(fingerprint.alias("key")).freqItems(["key"], support).first()[0]
+    else:
+        n_facts = sizes.agg(F.sum("n_rows")).first()[0] or 0
+        heavy = sizes.where(F.col("n_rows") > max(support * n_facts, ways))
+        hot = [key for (key,) in heavy.select(fingerprint).collect()]
     copies = F.when(fingerprint.isin(hot), ways).otherwise(1) if hot else F.lit(1)
     return (
         facts.withColumn("_salt", F.spark_partition_id() % copies),

@@ -23,11 +23,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """The rows, computed once, as a Parquet table: later plans prune its columns and know its true size."""
+def written(rows: DataFrame, read_by: SparkSession | None = None) -> DataFrame:
+    """The rows, computed once, as a Parquet table: later plans prune its columns and know its true size.
+
+    `read_by` hands the table to another session, as from a stream's, in which adaptive execution is off.
+    """
     path = f"{_block_folder.get() or scratch_folder(rows.sparkSession, 'table')}/{filesystem.unique_name()}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (read_by or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
