@@ -20,7 +20,7 @@ LONGEST_REMEMBERED_WORD = 48
 WORDS_PER_CALL = 5000
 SPACE, LINE_FEED = 0x20, 0x0A
 # The bytes that may begin a white-space character in UTF-8.
-BEGINS_BLANK = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+BLANK_BEGINNINGS = (*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
 
 class TokenIds(NamedTuple):
@@ -37,6 +37,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._added = list(self._tokenizer.get_added_tokens_decoder().values())
+        not_words = [*BLANK_BEGINNINGS, *(token.content.encode()[0] for token in self._added)]
+        self._begins_word = ~np.isin(np.arange(256), not_words)
         self._remembered: dict[bytes, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> TokenIds:
@@ -45,7 +48,7 @@ class Encoder:
             encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             lists = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
             return TokenIds(lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64))
-        words, first_words = _cut_into_words(texts)
+        words, first_words = _cut_into_words(texts, self._begins_word)
         encoded = words.dictionary_encode()
         by_word = pa.array(self._packed_ids(encoded.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
         content, borders = _bytes_and_borders(by_word.take(encoded.indices))
@@ -53,13 +56,13 @@ class Encoder:
 
     def _respects_words(self) -> bool:
         """Whether the tokenizer is plain byte-level BPE, for which the cuts of `_cut_into_words` change nothing."""
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
+        splitter = self._tokenizer.pre_tokenizer
         return (
             self._tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or any(map(str.isspace, token.content)) for token in added)
+            and not any(token.lstrip or token.rstrip or any(map(str.isspace, token.content)) for token in self._added)
         )
 
     def _packed_ids(self, words: np.ndarray) -> list[bytes]:
@@ -86,14 +89,14 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_words(texts: pa.Array, begins_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the number of each text's first piece, followed by the number of pieces.
 
     A cut is made before the last space or line feed in front of a word, and after that line feed.
     """
     content, borders = _bytes_and_borders(texts)
     blanks = np.flatnonzero((content[:-1] == SPACE) | (content[:-1] == LINE_FEED))
-    blanks = blanks[~BEGINS_BLANK[content[blanks + 1]]]
+    blanks = blanks[begins_word[content[blanks + 1]]]
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[borders] = True
     # What follows the last blank of a text belongs to the next one.
