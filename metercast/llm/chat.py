@@ -107,7 +107,8 @@ def chat_segments(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLAT
     One row per segment, in the order of `block` and `place`: its `text`, whether it bears `loss`, and whether its
     conversation is `valid`. The template's beginning, which opens every conversation, is not listed.
     """
-    parts = _formatted_blocks(turns, template).select("conv_id", "block", F.posexplode("segments").alias("place", "part"))
+    blocks = _formatted_blocks(turns, template)
+    parts = blocks.select("conv_id", "block", F.posexplode("segments").alias("place", "part"))
     verdicts = validate_turn_order(turns, template).select("conv_id", "valid")
     return join_lookup(parts.select("conv_id", "block", "place", "part.*"), verdicts, ["conv_id"], match_nulls=True)
 

@@ -68,8 +68,10 @@ class StreamingDeduplicator:
         """Every document so far with the state entry that it met. `other_content` is set where the bytes differed."""
         batches = f"{self.folder}/batches"
         names = [name for name in filesystem.list_names(self.spark, batches) if name.endswith(".json")]
-        paths = [f"{self.folder}/{filesystem.read_json(self.spark, f'{batches}/{name}')}" for name in names]
-        return self.spark.read.schema(SIGHTING_SCHEMA).parquet(*paths) if paths else no_rows(self.spark, SIGHTING_SCHEMA)
+        if not names:
+            return no_rows(self.spark, SIGHTING_SCHEMA)
+        parts = (filesystem.read_json(self.spark, f"{batches}/{name}") for name in names)
+        return self.spark.read.schema(SIGHTING_SCHEMA).parquet(*(f"{self.folder}/{part}" for part in parts))
 
     def decisions(self) -> DataFrame:
         """One row per document so far: `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` and `locator`.

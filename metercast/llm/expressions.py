@@ -49,7 +49,10 @@ def running_sums(values: Column) -> Column:
         reach = F.pow(2, step).cast("int")
         return F.transform(sums, lambda total, place: total + F.coalesce(F.get(sums, place - reach), F.lit(0)))
 
-    return let(values, lambda items: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1))), items, widened))
+    def summed(items: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1))), items, widened)
+
+    return let(values, summed)
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:

@@ -150,9 +150,8 @@ def _remaining_links(members: DataFrame, families: DataFrame, sets: DataFrame, r
     others = members.where((F.col("n_rows") > 2) & (doc_id != F.col("first_id")))
     loners = _loners(only_listed(sets, [doc_id], others.where(is_crowded).select(doc_id).distinct()), resemblance)
     hopeful = others.join(loners, (doc_id == F.col("loner")) & is_crowded, "left_anti")
-    labelled = hopeful.join(families.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", doc_id, F.coalesce("label", doc_id).alias("label"), (F.col("n_shingles") + DOCUMENT_LOAD).alias("load")
-    )
+    label, load = F.coalesce("label", doc_id).alias("label"), (F.col("n_shingles") + DOCUMENT_LOAD).alias("load")
+    labelled = hopeful.join(families.toDF("doc_id", "label"), "doc_id", "left").select("bucket", doc_id, label, load)
     tiles = _in_tiles(_in_blocks(written(labelled)).join(sets, "doc_id"))
     return map_groups(tiles, ["bucket", "row", "column"], resemblance.link_tile, "one long, other long")
 
