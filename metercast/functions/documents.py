@@ -11,10 +11,14 @@ def parse_json(text: Column, data_type: str) -> Column:
 
     `from_json` alone stops after the first value and takes a lone object for an array of one. Inside
     an envelope both become errors, and the envelope's last member shows that the whole text was read.
+    A text could add members to the envelope or close it, but then it is no single element of an array.
     """
     envelope = F.concat(F.lit('{"value":'), text, F.lit(',"is_whole":true}'))
     parsed = F.from_json(envelope, f"value {data_type}, is_whole boolean", {"allowSingleQuotes": "false"})
-    return F.get(F.filter(F.array(parsed), lambda document: document["is_whole"]), 0)["value"]
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    # The quick count knows no NaN, so what it refuses is counted again.
+    is_one_value = F.coalesce(F.json_array_length(listed), F.array_size(F.from_json(listed, "array<string>"))) == 1
+    return F.get(F.filter(F.array(parsed), lambda document: document["is_whole"] & is_one_value), 0)["value"]
 
 
 def text_lines(text: Column) -> Column:
