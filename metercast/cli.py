@@ -50,7 +50,10 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.workspace is None and args.job is not query:
+        parser.error("this job keeps what it writes in a workspace: pass --workspace")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = build_session(args.master)
     tables = Tables(spark, args.data)
@@ -64,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="metercast", description="Half-hourly energy forecasting on Spark.")
     parser.add_argument("--data", required=True, help="folder of the input tables")
-    parser.add_argument("--workspace", help="folder for everything that jobs write (default: a scratch folder)")
+    parser.add_argument("--workspace", help="folder for everything that jobs write; only `query` needs none")
     parser.add_argument("--output", help="new folder for the job's result as Parquet (default: show the first rows)")
     parser.add_argument("--now", type=inference.parse_start, default=datetime.now(), help="'yyyy-MM-dd HH:mm'")
     parser.add_argument("--master", help="Spark master (default: that of spark-submit)")
