@@ -1,7 +1,7 @@
 """Cleaning and aligning the columns of a table."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +33,12 @@ def require_columns(found: Sequence[str], required: Sequence[str]) -> None:
         raise MissingColumnsError(f"Required columns {absent} are absent; found {list(found)}")
 
 
-def with_standard_names(rows: DataFrame) -> DataFrame:
-    """Rename the other spellings of the meter, time, value and calendar columns."""
+def with_standard_names(rows: DataFrame, among: Collection[str] = OTHER_SPELLINGS) -> DataFrame:
+    """Rename the other spellings of the meter, time, value and calendar columns, or of those `among` some names."""
     renamed = {}
-    for name, spellings in OTHER_SPELLINGS.items():
-        found = next((spelling for spelling in (name, *spellings) if spelling in rows.columns), name)
-        renamed[found] = name
+    for name in among:
+        spellings = (name, *OTHER_SPELLINGS.get(name, ()))
+        renamed[next((spelling for spelling in spellings if spelling in rows.columns), name)] = name
     return rows.toDF(*(renamed.get(name, name) for name in rows.columns))
 
 

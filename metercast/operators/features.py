@@ -23,6 +23,7 @@ from metercast.functions.times import (
 )
 from metercast.functions.values import named
 from metercast.operators.calendar import calendar_zone, with_calendar
+from metercast.operators.columns import require_columns
 from metercast.operators.frames import complete_rows, latest_per_key
 from metercast.operators.joins import join_balanced, join_for_reuse, join_lookup
 from metercast.operators.readings import valid_readings
@@ -122,6 +123,7 @@ def forecast_frame(
         raise ValueError(f"A forecast covers 1 to {MAX_FORECAST_DAYS} days, not {days}")
     if not 1 <= samples_per_day <= MINUTES_PER_DAY:
         raise ValueError(f"A day has 1 to {MINUTES_PER_DAY} samples, not {samples_per_day}")
+    require_columns(weather.columns, list(rule.defaults))
     time = F.col("horodate")
     in_horizon = time.between(hour_start(start), shifted(start, timedelta(days))) & (time == hour_start(time))
     by_hour = F.map_from_entries(F.collect_list(F.struct(period_number(time, HOUR), F.struct(*rule.defaults))))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, TimestampNTZType
 
 from metercast.functions.values import backquoted, constants, finite, named, quoted
+from metercast.operators.columns import require_columns
 from metercast.schemas import CORE_COLUMNS
 from metercast.session import estimated_bytes
 
@@ -61,6 +62,7 @@ def missing_as_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def is_complete(rows: DataFrame, columns: Sequence[str] = CORE_COLUMNS) -> Column:
     """Whether none of the columns is missing, in comparisons that a Parquet scan can evaluate."""
+    require_columns(rows.columns, columns)
     floats = _floating_columns(rows)
     is_finite = "{0} > double('-inf') AND {0} < double('inf')"
     filled = [f"{backquoted(name)} IS NOT NULL" for name in columns]

@@ -9,6 +9,7 @@ from metercast.domains import WeatherRule
 from metercast.functions.documents import parse_json
 from metercast.functions.times import hour_start, parse_date, parse_time
 from metercast.functions.values import all_of, is_true, outside, parse_number, total_of
+from metercast.operators.columns import require_columns
 from metercast.operators.frames import computed_once, latest_per_key, missing_as_null, spread_if_small
 from metercast.operators.ordering import cadence
 from metercast.schemas import HUMIDITY_RANGE, SKY_FEATURES, TEMPERATURE_RANGE, WEATHER_FEATURES
@@ -27,13 +28,14 @@ USUAL_STEP_SECONDS = [3600, 86400]
 
 def current_weather(weather_hours: DataFrame) -> DataFrame:
     """The latest revision of each location and time, with its missing values as null."""
-    values = (*WEATHER_FEATURES, *SKY_FEATURES)
+    values = [name for name in (*WEATHER_FEATURES, *SKY_FEATURES) if name in weather_hours.columns]
     rows = weather_hours.select("location_id", "horodate", "weather_id", *values)
     return missing_as_null(latest_per_key(rows, ["location_id", "horodate"], "weather_id"), values).drop("weather_id")
 
 
 def with_weather(rows: DataFrame, weather: DataFrame, rule: WeatherRule, time: str = "horodate") -> DataFrame:
     """Add the weather of each row's location and time. `weather` has one row per location and time."""
+    require_columns(weather.columns, list(rule.defaults))
     wanted = rows.withColumn("_weather_time", hour_start(F.col(time)) if rule.hold_hour else F.col(time))
     offered = weather.select("location_id", F.col("horodate").alias("_weather_time"), *rule.defaults)
     joined = wanted.join(offered, ["location_id", "_weather_time"], "left").drop("_weather_time")

@@ -15,7 +15,16 @@ from metercast.operators.sides import split_at
 from metercast.operators.weather import current_weather
 from metercast.plans.monitoring import monitor_sides
 from metercast.queries.scenario import HISTORY_CUTOFF, NOW, STORE_CUTOFF, trial_workspace
-from metercast.schemas import CALENDAR_COLUMNS, FIVE_FEATURES, METER, NUMERIC_COLUMNS, WEATHER_FEATURES
+from metercast.schemas import (
+    CALENDAR_COLUMNS,
+    CORE_COLUMNS,
+    FIVE_FEATURES,
+    METER,
+    NUMERIC_COLUMNS,
+    SKY_FEATURES,
+    WEATHER_FEATURES,
+)
+from metercast.sources.files import read_columns
 from metercast.sources.tables import Tables
 from metercast.sources.workspace import Workspace
 
@@ -25,7 +34,8 @@ def monitor_drift(
 ) -> DataFrame:
     """Per meter: whether its features or its production model have drifted. Flags, report and alerts are stored."""
     tables = Tables(spark, data_dir)
-    sides = tables["train_history"].withColumn("is_current", F.col("horodate") >= wall_clock(cutoff))
+    history = read_columns(spark, tables.path("train_history"), [*METER, *CORE_COLUMNS, *SKY_FEATURES])
+    sides = history.withColumn("is_current", F.col("horodate") >= wall_clock(cutoff))
     return monitor_sides(trial_workspace(tables), sides, now)
 
 

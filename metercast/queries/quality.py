@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metercast.operators import profiles, quality
-from metercast.operators.columns import available_columns
+from metercast.operators.columns import available_columns, with_standard_names
 from metercast.operators.sides import split_at
 from metercast.queries.scenario import HISTORY_CUTOFF
-from metercast.schemas import CORE_COLUMNS, METER, NUMERIC_COLUMNS
+from metercast.schemas import METER, NUMERIC_COLUMNS
 from metercast.sources.tables import Tables
 from metercast.sources.workspace import Workspace
 
 
-def quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per meter: whether under 10% of its cells are missing and under 5% of its rows are repeats."""
-    history = Tables(spark, data_dir)["train_history"]
-    Workspace(spark).log_run("quality_check", column_types=dict(history.select(*CORE_COLUMNS).dtypes))
-    return quality.quality_check(history).drop("n_complete")
+    tables = Tables(spark, data_dir)
+    column_types = dict(tables.as_stored("train_history").dtypes)
+    Workspace(spark, output_dir).log_run("quality_check", column_types=column_types)
+    return quality.quality_check(tables["train_history"]).drop("n_complete")
 
 
 def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter and template column: its missing values and how serious they are."""
-    findings = quality.validate_features(Tables(spark, data_dir)["train_history"])
+    findings = quality.validate_features(with_standard_names(Tables(spark, data_dir).as_stored("train_history")))
     return findings.withColumnRenamed("is_valid", "meter_valid")
 
 

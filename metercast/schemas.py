@@ -66,6 +66,14 @@ EXPORT_HEADER = {
 REQUIRED_HEADER = ("Horodate", "Valeur")
 DESCRIPTIVE_HEADER = tuple(name for name in EXPORT_HEADER if name not in REQUIRED_HEADER)
 
+# The columns that an input table may lack, because not every job needs them.
+OPTIONAL_COLUMNS = {
+    "meters": ("rated_kw",),
+    "meter_readings": (*(EXPORT_HEADER[title] for title in DESCRIPTIVE_HEADER[1:]), "received_at"),
+    "weather_hours": (*WEATHER_FEATURES, *SKY_FEATURES, "fetched_at"),
+    "train_history": (*NUMERIC_COLUMNS, "jour_de_la_semaine"),
+}
+
 # Plausible values, bounds included: degrees Celsius, percent and watts.
 TEMPERATURE_RANGE = (-30.0, 50.0)
 HUMIDITY_RANGE = (0.0, 100.0)

@@ -6,7 +6,7 @@ from fnmatch import translate
 from typing import Protocol
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +29,12 @@ class Inbox(Protocol):
     def pending(self) -> DataFrame:
         """The files that match the pattern and are not archived."""
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The matching files, as they arrive."""
 
+    def completed(self, files: DataFrame) -> DataFrame:
+        """A batch of the stream, with the waiting files that the stream cannot deliver."""
+
     def archive(self, files: DataFrame, accepted: DataFrame) -> None:
         """Archive those of `files` that have a status row in `accepted`. Doing it twice does no harm."""
 
@@ -44,16 +47,17 @@ class DropFolder:
     folder: str
     archive_folder: str
     pattern: str = "*.csv"
+    files_per_batch: int | None = 100_000
 
     def pending(self) -> DataFrame:
-        contents = self._load(self.spark.read)
-        # Spark lists empty files but reads no row for them, and they too must be reported.
-        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(contents.inputFiles(), pa.string())}))
-        empty = listed.select(*_meter_and_name("uri")).join(contents, ["entity_id", "file_name"], "anti")
-        return _as_drop_files(contents.unionByName(empty, allowMissingColumns=True))
+        return self.completed(_as_drop_files(self._load(self.spark.read)))
+
+    def stream(self) -> DataFrame:
+        return _as_drop_files(self._load(file_stream_reader(self.spark, self.files_per_batch)))
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        return _as_drop_files(self._load(file_stream_reader(self.spark, files_per_batch)))
+    def completed(self, files: DataFrame) -> DataFrame:
+        """Spark reads no row for an empty file, and it too must be reported."""
+        return files.unionByName(_as_drop_files(written(self._empty_files())))
 
     def archive(self, files: DataFrame, accepted: DataFrame) -> None:
         """Move each file to `<archive_folder>/<entity_id>/<file_id>_<file_name>`, from the executors."""
@@ -73,6 +77,31 @@ class DropFolder:
         names = accepted.select(*FILE_KEY, "file_name")
         names.repartition(shuffle_width(self.spark), *FILE_KEY).foreachPartition(move_files)
 
+    def _empty_files(self) -> DataFrame:
+        """One task names the meters' folders, and all executors look into them."""
+        uri, pattern = filesystem.as_uri(self.spark, self.folder), self.pattern
+
+        def entries(folder: str) -> list[FileInfo]:
+            file_system, root = FileSystem.from_uri(uri)
+            return file_system.get_file_info(FileSelector(f"{root}/{folder}", allow_not_found=True))
+
+        def meter_folders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names = [entry.base_name for entry in entries("") if entry.type == FileType.Directory]
+            yield pa.record_batch({"entity_id": pa.array(names, pa.string())})
+
+        def with_empty_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                listings = map(entries, batch["entity_id"].to_pylist())
+                names = [[entry.base_name for entry in listing if entry.size == 0] for listing in listings]
+                yield batch.append_column("names", pa.array(names, pa.list_(pa.string())))
+
+        meters = self.spark.range(1, numPartitions=1).mapInArrow(meter_folders, "entity_id string")
+        spread = meters.repartition(shuffle_width(self.spark), "entity_id")
+        listed = spread.mapInArrow(with_empty_files, "entity_id string, names array<string>")
+        unknown = "timestamp(NULL) AS modificationTime", "binary(NULL) AS content"
+        named = listed.selectExpr("entity_id", "explode(names) AS file_name", *unknown)
+        return named.where(_matches(pattern) & ~F.col("file_name").rlike("^[._]"))
+
     def _load(self, reader) -> DataFrame:
         options = {"recursiveFileLookup": True, "pathGlobFilter": self.pattern, "ignoreMissingFiles": True}
         contents = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**options).load(self.folder)
@@ -94,13 +123,17 @@ class DropTable:
     def archived(self) -> VersionedTable:
         return VersionedTable(self.tables.spark, self.archive_folder, TABLE_SCHEMAS["drop_files"], "arrived_at")
 
-    def pending(self) -> DataFrame:
-        files, archived = self.tables["drop_files"].where(_matches(self.pattern)), self.archived.version()
+    def pending(self, archive_version: int | None = None) -> DataFrame:
+        files = self.tables["drop_files"].where(_matches(self.pattern))
+        archived = self.archived.version(archive_version)
         # Ingestion reads the pending files several times, and over time they are few among the archived.
         return written(files.join(archived.read(), "file_id", "anti")) if archived.number else files
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        return self.tables.stream("drop_files", files_per_batch).where(_matches(self.pattern))
+    def stream(self) -> DataFrame:
+        return self.tables.stream("drop_files").where(_matches(self.pattern))
+
+    def completed(self, files: DataFrame) -> DataFrame:
+        return files
 
     def archive(self, files: DataFrame, accepted: DataFrame) -> None:
         version = self.archived.version()

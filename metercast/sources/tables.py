@@ -1,11 +1,14 @@
 """The input tables: one Parquet file or folder each, side by side in a data folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from metercast.schemas import TABLE_SCHEMAS
+from metercast.operators.columns import require_columns, with_standard_names
+from metercast.schemas import OPTIONAL_COLUMNS, TABLE_SCHEMAS
+from metercast.sources import filesystem
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -16,19 +19,48 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> Data
 
 @dataclass(frozen=True)
 class Tables:
-    """Reads `<folder>/<name>.parquet` with its declared schema: `Tables(spark, folder)["meters"]`."""
+    """Reads `<folder>/<name>.parquet` in its declared columns and types: `Tables(spark, folder)["meters"]`.
+
+    A column that the files lack is never made up. Reading fails unless it is one of the `OPTIONAL_COLUMNS`;
+    those are left out, and each job decides whether it can do without. A stream takes `files_per_batch` files
+    at a time, so that a backlog becomes many batches of bounded size.
+    """
 
     spark: SparkSession
     folder: str
+    files_per_batch: int | None = 1000
+    _stored_schemas: dict[str, StructType] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        return _as_declared(self.as_stored(name), name)
+
+    def as_stored(self, name: str) -> DataFrame:
+        """The table with the very names and types that its files have."""
+        return self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files, those that arrive later included."""
-        reader = file_stream_reader(self.spark, files_per_batch).schema(TABLE_SCHEMAS[name])
+        path = self.path(name)
+        has_files = filesystem.exists(self.spark, path) and filesystem.size_in_bytes(self.spark, path) > 0
+        schema = self._stored_schema(name) if has_files else TABLE_SCHEMAS[name]
+        reader = file_stream_reader(self.spark, self.files_per_batch).schema(schema)
         # A stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return _as_declared(reader.parquet(f"{self.folder}/{{{name}.parquet}}"), name)
+
+    def _stored_schema(self, name: str) -> StructType:
+        if name not in self._stored_schemas:
+            self._stored_schemas[name] = self.spark.read.parquet(self.path(name)).schema
+        return self._stored_schemas[name]
+
+
+def _as_declared(rows: DataFrame, table: str) -> DataFrame:
+    declared = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(TABLE_SCHEMAS[table])}
+    if rows.dtypes == list(declared.items()):
+        return rows
+    rows = with_standard_names(rows, among=declared)
+    require_columns(rows.columns, [name for name in declared if name not in OPTIONAL_COLUMNS.get(table, ())])
+    present = (name for name in declared if name in rows.columns)
+    return rows.selectExpr(*(f"CAST({name} AS {declared[name]}) AS {name}" for name in present))

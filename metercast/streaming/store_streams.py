@@ -21,15 +21,13 @@ from metercast.sources.workspace import Workspace
 from metercast.streaming.batches import start_stream
 
 
-def stream_drop_files(
-    workspace: Workspace, inbox: Inbox, every: str | None = None, files_per_batch: int | None = None
-) -> StreamingQuery:
+def stream_drop_files(workspace: Workspace, inbox: Inbox, every: str | None = None) -> StreamingQuery:
     """Ingest drop files as they arrive: update the store, record each file's status and archive the good ones."""
 
     def apply(files: DataFrame, batch_key: str) -> None:
-        ingest_files(workspace, inbox, files, batch_key)
+        ingest_files(workspace, inbox, inbox.completed(files), batch_key)
 
-    return start_stream(workspace, "drop_files", inbox.stream(files_per_batch), apply, every)
+    return start_stream(workspace, "drop_files", inbox.stream(), apply, every)
 
 
 def stream_actuals(workspace: Workspace, raw_readings: DataFrame, every: str | None = None) -> StreamingQuery:
