@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,7 @@ from metercast.plans import (
     training,
 )
 from metercast.plans.daily_cycle import DailyCycle
+from metercast.plans.store_metrics import store_metrics_table
 from metercast.queries.catalog import all_queries
 from metercast.session import build_session
 from metercast.sources.files import load_table, read_columns
@@ -41,6 +43,7 @@ Job = Callable[[Workspace, Tables, Arguments], DataFrame | None]
 STREAMS = {
     "actuals": (store_streams.stream_actuals, "meter_readings"),
     "store-writes": (store_streams.stream_store_writes, "store_writes"),
+    "all-writes": (store_streams.stream_all_writes, "store_writes"),
     "metrics": (monitor_streams.stream_metrics, "prediction_store"),
     "day-verdicts": (monitor_streams.stream_day_verdicts, "prediction_store", "meters"),
     "outages": (monitor_streams.stream_outages, "meter_readings"),
@@ -142,6 +145,10 @@ def build_parser() -> argparse.ArgumentParser:
     own = add(stream)
     own.add_argument("name", choices=STREAMS)
     own.add_argument("--every", help="keep running at this interval (default: stop when all data is read)")
+    own.add_argument("--files-per-batch", type=int, default=Tables.files_per_batch)
+    own.add_argument("--patience", default="2 days", help="for day-verdicts: how long a day waits for late pairs")
+
+    add(store_metrics).add_argument("--every", help="keep following the store at this interval")
 
     add(query).add_argument("name", choices=all_queries(), metavar="name")
     return parser
@@ -260,7 +267,15 @@ def stream(workspace: Workspace, tables: Tables, args: Arguments) -> None:
     """Run a stream over an input table, from where it last stopped."""
     start, streamed, *looked_up = STREAMS[args.name]
     lookups = (tables[name] for name in looked_up)
-    start(workspace, tables.stream(streamed), *lookups, every=args.every).awaitTermination()
+    options = {"patience": args.patience} if args.name == "day-verdicts" else {}
+    rows = replace(tables, files_per_batch=args.files_per_batch).stream(streamed)
+    start(workspace, rows, *lookups, every=args.every, **options).awaitTermination()
+
+
+def store_metrics(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
+    """Bring the daily accuracy metrics up to date with the workspace's store."""
+    monitor_streams.follow_store(workspace, args.every).awaitTermination()
+    return store_metrics_table(workspace).read()
 
 
 def query(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.functions.times import wall_clock
-from metercast.functions.values import is_true, named
+from metercast.functions.values import named
 from metercast.operators.frames import latest_per_key
 from metercast.schemas import STORE_KEY
 from metercast.session import shuffle_width
@@ -68,11 +68,11 @@ def incoming(name: str) -> Column:
 
 
 def newest_wins(ordinal: str, *columns: str) -> dict[str, Column]:
-    """Merge rules that keep an ordinal beside the columns and refuse changes with a smaller one.
+    """Merge rules that keep an ordinal beside the columns and take only changes with a greater one.
 
     With them, neither the order in which changes come nor their repetition affects the result.
     """
-    wins = incoming(ordinal) >= F.coalesce(ordinal, incoming(ordinal))
+    wins = F.coalesce(incoming(ordinal) > F.col(ordinal), incoming(ordinal).isNotNull())
     return {name: F.when(wins, incoming(name)).otherwise(F.col(name)) for name in (ordinal, *columns)}
 
 
@@ -108,50 +108,6 @@ def as_new_rows(changes: DataFrame, last_id: int, now: datetime) -> DataFrame:
     )
 
 
-def backlog_changes(store: DataFrame, writes: DataFrame) -> DataFrame:
-    """The net effect per meter and time of a mixed backlog applied in `write_id` order.
-
-    Ids reach only rows that were stored before, so a row is deleted at most once. What counts is then
-    the last forecast and the last actual value written after that delete, and no write needs replaying.
-    `<kind>_write_id` is null where nothing of the kind counts; `is_deleted` tells whether the stored row goes.
-    """
-    by_id = accepted_writes(writes, *WRITES_BY_ID).groupBy("prediction_id", "write_kind")
-    is_delete = F.col("write_kind") == "delete"
-    decisive = by_id.agg(
-        F.when(is_delete, F.min("write_id")).otherwise(F.max("write_id")).alias("write_id"),
-        F.max_by("new_value", "write_id").alias("new_value"),
-    )
-    addressed = (
-        store.select("prediction_id", *STORE_KEY)
-        .join(decisive, "prediction_id")
-        .groupBy(*STORE_KEY)
-        .agg(
-            F.max(F.when(is_delete, F.col("write_id"))).alias("deleted_at"),
-            F.max(F.when(~is_delete, F.col("write_id"))).alias("by_id_at"),
-            F.max(F.when(~is_delete, F.col("new_value"))).alias("by_id_value"),
-        )
-    )
-    is_deleted = F.col("deleted_at").isNotNull()
-    by_id_wins = ~is_deleted & F.col("by_id_at").isNotNull() & ~is_true(F.col("actual_write_id") > F.col("by_id_at"))
-
-    def after_delete(name: str) -> Column:
-        return F.when(~is_deleted | (F.col(name) > F.col("deleted_at")), F.col(name))
-
-    changes = keyed_changes(writes, *KEYED_WRITES)
-    net = {
-        "prediction_write_id": after_delete("prediction_write_id"),
-        "actual_write_id": F.when(by_id_wins, F.col("by_id_at")).otherwise(after_delete("actual_write_id")),
-        "actual_value": F.when(by_id_wins, F.col("by_id_value")).otherwise(F.col("actual_value")),
-    }
-    counted = {
-        name: F.when(F.col(f"{kind}_write_id").isNotNull(), F.col(name))
-        for kind, columns in KEYED_WRITES.items()
-        for name in columns
-    }
-    combined = changes.join(addressed, list(STORE_KEY), "full").withColumns(net).withColumns(counted)
-    return combined.select(*changes.columns, is_deleted.alias("is_deleted"))
-
-
 def latest_write_rules() -> dict[str, Column]:
     """Merge rules for `keyed_changes` of both kinds: each kind's columns follow its greatest write id."""
     rules = {}

@@ -28,7 +28,7 @@ FILE_STATUS_SCHEMA = """
 
 def file_status_table(workspace: Workspace) -> VersionedTable:
     """The latest status of every file that was ever processed."""
-    return workspace.table("drop_file_status", FILE_STATUS_SCHEMA, "arrived_at")
+    return workspace.table("drop_file_status", FILE_STATUS_SCHEMA, "arrived_at", FILE_KEY)
 
 
 def ingest_drop_folder(workspace: Workspace, folder: str, archive_folder: str, pattern: str = "*.csv") -> DataFrame:
@@ -54,13 +54,13 @@ def ingest_files(workspace: Workspace, inbox: Inbox, files: DataFrame, batch_key
             store.merge(version, days, values.drop("n_files"), rules=rules)
         elif not version.includes("drop_file_batch", batch_key):
             rules["n_files"] = F.coalesce("n_files", F.lit(0)) + incoming("n_files")
-            store.merge(version, days, values, rules=rules, drop_file_batch=batch_key)
+            store.patch(written(values), rules=rules, drop_file_batch=batch_key)
 
     def check_files() -> DataFrame:
         return written(file_status(files, slots, version.read(days)))
 
     _, status = concurrently(workspace.spark, update_store, check_files)
-    file_status_table(workspace).put(status, FILE_KEY)
+    file_status_table(workspace).put(status)
     inbox.archive(files, status.where("success"))
     return status
 

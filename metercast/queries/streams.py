@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metercast.plans.serving import request_log
+from metercast.plans.store_metrics import refresh_store_metrics, store_metrics_table
 from metercast.queries.scenario import NOW
-from metercast.schemas import STORE_KEY
+from metercast.schemas import METER_DAY, STORE_KEY
 from metercast.sources.inboxes import DropTable
 from metercast.sources.tables import Tables
 from metercast.sources.workspace import Workspace
@@ -57,12 +58,27 @@ def stream_metrics(spark: SparkSession, data_dir: str, output_dir: str | None =
     return metrics.select("entity_id", "target_date", "n_pairs", "bias", "mae", "rmse", "r2")
 
 
-def stream_day_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Per meter and day that ended two days before the newest pair: its R² and its one, final alert level."""
+def stream_store_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Per meter and day: the metrics of the store after a stream of upserts, corrections and deletes."""
+    tables = Tables(spark, data_dir)
+    workspace = Workspace(spark, output_dir).started_from(tables)
+    refresh_store_metrics(workspace)
+    store_streams.stream_all_writes(workspace, tables.stream("store_writes"), now=now).awaitTermination()
+    metrics = store_metrics_table(workspace)
+    at_first = metrics.version(1).read().select(*METER_DAY, F.col("n_pairs").alias("n_pairs_before"))
+    return at_first.join(metrics.read(), list(METER_DAY), "full").fillna(0, ["n_pairs_before", "n_pairs"])
+
+
+def stream_day_verdicts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, patience: str = "2 days"
+) -> DataFrame:
+    """Per meter and day: its R² and alert level, the level issued once `patience` was over, and the later pairs."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    rows = tables.stream("prediction_store")
-    monitor_streams.stream_day_verdicts(workspace, rows, tables["meters"]).awaitTermination()
-    return monitor_streams.day_verdicts_table(workspace).read()
+    rows, meters = tables.stream("prediction_store"), tables["meters"]
+    monitor_streams.stream_day_verdicts(workspace, rows, meters, patience=patience).awaitTermination()
+    return monitor_streams.day_standings(workspace, meters)
 
 
 def stream_reading_outages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from metercast.queries.shared_sql import (
     r2,
     statement,
 )
+from metercast.queries.store_sql import REPLAY_STORE_WRITES
 
 STREAM_DROP_FILES = statement(
     DROP_MATCHES,
@@ -45,20 +46,30 @@ STREAM_STORE_WRITES = statement(
     LEFT JOIN prediction_store s USING (entity_id, target_timestamp)""",
 )
 
-STREAM_METRICS = statement(
+_DAILY_METRICS = f"""entity_id, target_timestamp::DATE AS target_date, count(*) AS n_pairs,
+    avg(prediction - actual_value) AS bias, avg(abs(prediction - actual_value)) AS mae,
+    sqrt(avg(pow(prediction - actual_value, 2))) AS rmse, {r2("actual_value", "prediction")} AS r2"""
+
+STREAM_METRICS = statement(PAIRS, f"SELECT {_DAILY_METRICS} FROM pairs GROUP BY 1, 2")
+
+STREAM_STORE_METRICS = statement(
     PAIRS,
-    f"""SELECT entity_id, target_timestamp::DATE AS target_date, count(*) AS n_pairs,
-           avg(prediction - actual_value) AS bias, avg(abs(prediction - actual_value)) AS mae,
-           sqrt(avg(pow(prediction - actual_value, 2))) AS rmse, {r2("actual_value", "prediction")} AS r2
-    FROM pairs GROUP BY 1, 2""",
+    f"replayed AS ({REPLAY_STORE_WRITES})",
+    f"""at_last AS (
+        SELECT {_DAILY_METRICS} FROM replayed WHERE isfinite(prediction) AND isfinite(actual_value) GROUP BY 1, 2)""",
+    "at_first AS (SELECT entity_id, target_timestamp::DATE AS target_date, count(*) AS n FROM pairs GROUP BY 1, 2)",
+    """SELECT entity_id, target_date, coalesce(n, 0) AS n_pairs_before, coalesce(n_pairs, 0) AS n_pairs,
+           bias, mae, rmse, r2
+    FROM at_first FULL JOIN at_last USING (entity_id, target_date)""",
 )
 
 STREAM_DAY_VERDICTS = statement(
     PAIRS,
     f"""SELECT entity_id, target_timestamp::DATE AS target_date, count(*) AS n_pairs,
-           {r2("actual_value", "prediction")} AS r2, energy_domain, {ALERT_LEVEL} AS alert_level
-    FROM pairs JOIN meters USING (entity_id)
-    WHERE target_date + 3 <= (SELECT max(target_timestamp) FROM pairs) GROUP BY 1, 2, 5""",
+           {r2("actual_value", "prediction")} AS r2, energy_domain, {ALERT_LEVEL} AS alert_level,
+           CASE WHEN target_date + 3 <= (SELECT max(target_timestamp) FROM pairs) THEN alert_level END AS issued_level,
+           0::BIGINT AS n_late_pairs
+    FROM pairs JOIN meters USING (entity_id) GROUP BY 1, 2, 5""",
 )
 
 STREAM_READING_OUTAGES = statement(

@@ -36,6 +36,7 @@ TABLE_SCHEMAS = {
 
 METER = ("entity_id",)
 STORE_KEY = ("entity_id", "target_timestamp")
+METER_DAY = ("entity_id", "target_date")
 
 WEATHER_FEATURES = ("temperature_2m_mean", "relative_humidity_mean", "precipitation_sum")
 SKY_FEATURES = ("solar_radiation", "cloud_cover")
@@ -71,6 +72,8 @@ OPTIONAL_COLUMNS = {
     "meters": ("rated_kw",),
     "meter_readings": (*(EXPORT_HEADER[title] for title in DESCRIPTIVE_HEADER[1:]), "received_at"),
     "weather_hours": (*WEATHER_FEATURES, *SKY_FEATURES, "fetched_at"),
+    "weather_payloads": ("fetched_at",),
+    "store_writes": ("submitted_at",),
     "train_history": (*NUMERIC_COLUMNS, "jour_de_la_semaine"),
 }
 

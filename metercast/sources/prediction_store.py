@@ -3,6 +3,7 @@
 from collections.abc import Collection, Mapping
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,33 +16,33 @@ from metercast.sources.versioned_table import TableVersion, VersionedTable
 
 
 class PredictionStore(VersionedTable):
-    """Every change is one commit that rewrites only the days it touches."""
+    """Every change is one commit. A batch job rewrites the days it touches; a stream writes only its rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, TABLE_SCHEMAS["prediction_store"], "target_timestamp")
+        super().__init__(spark, path, TABLE_SCHEMAS["prediction_store"], "target_timestamp", STORE_KEY)
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
         """The rows of a closed time range. Only the folders of its days are opened."""
         days = (start.date() + timedelta(offset) for offset in range((end.date() - start.date()).days + 1))
         return self.read([day.isoformat() for day in days]).where(in_range((start, end)))
 
-    def update(self, changes: DataFrame, rules: Mapping[str, Column] | None = None) -> TableVersion:
+    def update(self, changes: DataFrame) -> TableVersion:
         """Set the columns of `changes` in the rows with their meter and time; ignore the other changes.
 
         `changes` has no null key and no key twice, as after `keyed_changes`.
         """
         changes = written(changes)
-        return self.merge(self.version(), self.days_of(changes), changes, rules=rules)
+        return self.merge(self.version(), self.days_of(changes), changes)
 
-    def upsert(self, changes: DataFrame, now: datetime, rules: Mapping[str, Column] | None = None) -> TableVersion:
+    def upsert(self, changes: DataFrame, now: datetime) -> TableVersion:
         """Like `update`, but a change that meets no row adds one, created `now`."""
         changes = written(changes)
-        return self.merge(self.version(), self.days_of(changes), changes, rules=rules, inserts=changes, now=now)
+        return self.merge(self.version(), self.days_of(changes), changes, inserts=changes, now=now)
 
     def merge(
         self,
         version: TableVersion,
-        days: Collection[str],
+        days: Collection[str] | None,
         updates: DataFrame,
         *,
         rules: Mapping[str, Column] | None = None,
@@ -52,19 +53,29 @@ class PredictionStore(VersionedTable):
     ) -> TableVersion:
         """On `days` of `version`: remove `deletes`, apply `updates`, and add the `inserts` that meet no row.
 
-        All three are keyed by meter and time. Columns that the store lacks are added to it.
+        All three are keyed by meter and time, and a delete also names its row's id. Columns that the store lacks
+        are added to it. Without `days`, no day is rewritten: the rows of these keys are appended as a patch.
         """
         version = version.widened(updates.schema)
-        rows = version.read(days)
+        if days is None:
+            keys = (given.select(*STORE_KEY) for given in {updates, deletes, inserts} - {None})
+            rows = written(version.read_matching(reduce(DataFrame.union, keys)))
+        else:
+            rows = version.read(days)
         if deletes is not None:
-            rows = rows.join(deletes, list(STORE_KEY), "anti")
+            rows = rows.join(deletes, [*STORE_KEY, "prediction_id"], "anti")
         merged = updated_rows(rows, updates, STORE_KEY, rules)
         if inserts is not None:
             last_id = self.last_id(version)
             added = checkpointed(as_new_rows(inserts.join(rows, list(STORE_KEY), "anti"), last_id, now))
             notes["last_id"] = added.agg(F.max("prediction_id")).first()[0] or last_id
             merged = merged.unionByName(added, allowMissingColumns=True)
-        return version.replace_days(merged.withColumnRenamed("outcome", f"outcome_{version.number + 1}"), days, **notes)
+        merged = merged.withColumnRenamed("outcome", f"outcome_{version.number + 1}")
+        return version.patch(merged, deletes, **notes) if days is None else version.replace_days(merged, days, **notes)
+
+    def patch(self, updates: DataFrame, **options) -> TableVersion:
+        """`merge` for a stream's batch, whose cost must follow its own rows and not the fleet."""
+        return self.merge(self.version(), None, updates, **options).compacted()
 
     def take_over_base(self) -> TableVersion:
         """Copy the data that the store started from into day folders. Until then, every read scans all of it."""

@@ -4,6 +4,9 @@ Spark cannot overwrite a table while reading it, and a failed overwrite leaves h
 writes the days it touches to a new folder and then commits a pointer file that lists the folders of
 every day. Its cost follows the days touched, not the table's size. No file is altered or removed,
 which keeps earlier versions readable.
+
+A stream's batch is far smaller than a day, so it appends only its own rows, as a patch. Readers take
+the newest rows of each key, and a day's patches are folded in once they are many.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,16 +24,20 @@ from metercast.sources.commits import CommitLog
 
 # Holds the rows without a day, and all rows of a table that has no day column.
 UNDATED = "1970-01-01"
+PATCH_COLUMNS = "revision bigint, is_removed boolean"
 
 
 class VersionedTable:
-    """The table at `path`. It reads as empty until the first change creates it."""
+    """The table at `path`. It reads as empty until the first change creates it. Patches need a `key` without nulls."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, day_column: str | None = None, key: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.day_column = day_column
+        self.key = list(key)
         self.day_sql = f"coalesce(date({day_column or 'NULL'}), DATE '{UNDATED}')"
         self.commits = CommitLog(spark, f"{path}/_commits")
 
@@ -52,10 +59,9 @@ class VersionedTable:
         if version.number == 0:
             replace(version, base=filesystem.absolute(self.spark, parquet_path)).commit()
 
-    def put(self, rows: DataFrame, keys: Sequence[str]) -> TableVersion:
-        """Add rows in the place of those with the same keys and day."""
-        version, days = self.version(), self.days_of(rows)
-        return version.replace_days(version.read(days).join(rows, list(keys), "anti").unionByName(rows), days)
+    def put(self, rows: DataFrame) -> TableVersion:
+        """Add rows in the place of those with the same keys."""
+        return self.version().patch(rows).compacted()
 
     def obsolete_folders(self, kept_versions: int = 1) -> list[str]:
         """The day folders that none of the last versions needs, for a retention rule to remove while no job runs."""
@@ -79,9 +85,9 @@ class VersionedTable:
 class TableVersion:
     """One state of a table. A change returns the next version, and fails if this is no longer the latest.
 
-    `folders` lists the folders of each day, `base` is the data that the table started from and
-    `replaced_days` are the days on which that no longer counts. `notes` are committed together with the
-    rows and handed on, so a job can record there how far it has come.
+    `folders` and `patches` list the folders of each day, `base` is the data that the table started from
+    and `replaced_days` are the days on which that no longer counts. `notes` are committed together with
+    the rows and handed on, so a job can record there how far it has come.
     """
 
     table: VersionedTable
@@ -90,48 +96,71 @@ class TableVersion:
     base: str | None = None
     replaced_days: list[str] = field(default_factory=list)
     folders: dict[str, list[str]] = field(default_factory=dict)
+    patches: dict[str, list[str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some days (`yyyy-MM-dd`); the folders of other days are not opened."""
-        rows = self._scan(self.paths(days))
-        if self.base is None:
-            return rows
-        live = ~self._is_on(self.replaced_days) if days is None else self._is_on(set(days) - set(self.replaced_days))
-        return rows.unionByName(self._scan([self.base]).where(live))
+        rows = self._scan(self._paths_in(self.folders, days))
+        if self.base is not None:
+            replaced = set(self.replaced_days)
+            live = ~self._is_on(replaced) if days is None else self._is_on(set(days) - replaced)
+            rows = rows.unionByName(self._scan([self.base]).where(live))
+        if patch_paths := self._paths_in(self.patches, days):
+            return _patched(rows, self._scan(patch_paths, PATCH_COLUMNS), self.table.key)
+        return rows
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of these keys. The scan is narrowed to their days and their range of meters."""
+        reach = keys.agg(F.collect_set(self.table.day().cast("string")), F.min("entity_id"), F.max("entity_id"))
+        days, first, last = reach.first()
+        rows = self.read(days).where(F.col("entity_id").between(first, last))
+        return rows.join(keys, self.table.key, "semi").select(*rows.columns)
 
     def paths(self, days: Collection[str] | None = None) -> list[str]:
-        wanted = self.folders if days is None else days
-        return [f"{self.table.path}/{folder}/day={day}" for day in wanted for folder in self.folders.get(day, [])]
+        return [*self._paths_in(self.folders, days), *self._paths_in(self.patches, days)]
+
+    def days_rewritten_since(self, earlier: TableVersion) -> list[str]:
+        days = {day for day in (*self.folders, *earlier.folders) if self.folders.get(day) != earlier.folders.get(day)}
+        return sorted(days | (set(self.replaced_days) - set(earlier.replaced_days)))
+
+    def patches_since(self, earlier: TableVersion) -> DataFrame:
+        """The keys that were patched since, unless their day was rewritten afterwards."""
+        paths = set(self._paths_in(self.patches)) - set(earlier.paths())
+        return self._scan(sorted(paths)).select(*self.table.key)
 
     def includes(self, job: str, run_key: str | None) -> bool:
         """Whether the note `job` holds this key, so that a restarted run need not write again."""
         return run_key is not None and self.notes.get(job) == run_key
 
     def append(self, rows: DataFrame, **notes) -> TableVersion:
-        """Add rows. Rebalancing splits a heavy day over many tasks and keeps light days in few files."""
-        folder = filesystem.unique_name()
-        path = f"{self.table.path}/{folder}"
-        rows = self._in_declared_types(rows).withColumn("day", self.table.day())
-        if self.table.day_column:
-            order = [name for name in ("day", "entity_id", self.table.day_column) if name in rows.columns]
-            rows = rows.hint("rebalance", "day").sortWithinPartitions(*order)
-        rows.write.partitionBy("day").parquet(path)
-        added = {day: [*self.folders.get(day, []), folder] for day in _days_in(self.table.spark, path)}
-        return replace(self, folders={**self.folders, **added}).commit(**notes)
+        return replace(self, folders=self._with_written(self.folders, rows)).commit(**notes)
+
+    def patch(self, rows: DataFrame, removed: DataFrame | None = None, **notes) -> TableVersion:
+        """Put `rows` in the place of all rows that have one of their keys or of those `removed`."""
+        if not (self.base or self.folders or self.patches):
+            return self.append(rows, **notes)
+        rows = rows.withColumn("is_removed", F.lit(False))
+        if removed is not None:
+            marks = removed.select(*self.table.key, F.lit(True).alias("is_removed"))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        revised = rows.withColumn("revision", F.lit(self.number + 1).cast("bigint"))
+        return replace(self, patches=self._with_written(self.patches, revised)).commit(**notes)
 
     def replace_days(self, rows: DataFrame, days: Collection[str], **notes) -> TableVersion:
         """Put `rows` in the place of all rows of these days."""
-        kept = {day: folders for day, folders in self.folders.items() if day not in days}
+        folders, patches = (
+            {day: names for day, names in listed.items() if day not in days} for listed in (self.folders, self.patches)
+        )
         replaced_days = sorted({*self.replaced_days, *days}) if self.base else []
-        return replace(self, folders=kept, replaced_days=replaced_days).append(rows, **notes)
+        return replace(self, folders=folders, patches=patches, replaced_days=replaced_days).append(rows, **notes)
 
     def replace_all(self, rows: DataFrame, **notes) -> TableVersion:
-        return replace(self, base=None, replaced_days=[], folders={}).append(rows, **notes)
+        return replace(self, base=None, replaced_days=[], folders={}, patches={}).append(rows, **notes)
 
     def compacted(self, max_folders: int = 100) -> TableVersion:
-        """Rewrite the days that appends have scattered over more folders than this."""
-        days = [day for day, folders in self.folders.items() if len(folders) > max_folders]
+        """Rewrite the days that appends and patches have scattered over more folders than this."""
+        days = [day for day in self.folders | self.patches if len(self.paths([day])) > max_folders]
         return self.replace_days(self.read(days), days) if days else self
 
     def widened(self, schema: StructType) -> TableVersion:
@@ -158,11 +187,32 @@ class TableVersion:
         listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
         return F.expr(f"{self.table.day_sql} IN ({listed})" if days else "false")
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        spark = self.table.spark
+    def _with_written(self, listed: dict[str, list[str]], rows: DataFrame) -> dict[str, list[str]]:
+        """Write rows and list their folder. Rebalancing splits a heavy day and keeps light days in few files."""
+        folder = filesystem.unique_name()
+        path = f"{self.table.path}/{folder}"
+        rows = self._in_declared_types(rows).withColumn("day", self.table.day())
+        if self.table.day_column:
+            order = [name for name in ("day", "entity_id", self.table.day_column) if name in rows.columns]
+            rows = rows.hint("rebalance", "day").sortWithinPartitions(*order)
+        rows.write.partitionBy("day").parquet(path)
+        return listed | {day: [*listed.get(day, []), folder] for day in _days_in(self.table.spark, path)}
+
+    def _paths_in(self, listed: dict[str, list[str]], days: Collection[str] | None = None) -> list[str]:
+        wanted = listed if days is None else days
+        return [f"{self.table.path}/{folder}/day={day}" for day in wanted for folder in listed.get(day, [])]
+
+    def _scan(self, paths: list[str], *further_columns: str) -> DataFrame:
+        spark, schema = self.table.spark, ", ".join([self.schema, *further_columns])
         if paths:
-            return spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
-        return no_rows(spark, self.schema)
+            return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+        return no_rows(spark, schema)
+
+
+def _patched(rows: DataFrame, patches: DataFrame, key: list[str]) -> DataFrame:
+    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("revision")))
+    newest = patches.withColumn("age", age).where((F.col("age") == 1) & ~F.col("is_removed"))
+    return rows.join(patches, key, "anti").select(*rows.columns).union(newest.select(*rows.columns))
 
 
 def _days_in(spark: SparkSession, folder: str) -> list[str]:

@@ -1,5 +1,6 @@
 """The folder in which the jobs keep everything that they write."""
 
+from collections.abc import Sequence
 from typing import Self
 from urllib.parse import quote
 
@@ -34,8 +35,8 @@ class Workspace:
                 table.start_from(tables.path(name))
         return self
 
-    def table(self, name: str, schema: str, day_column: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/tables/{name}", schema, day_column)
+    def table(self, name: str, schema: str, day_column: str | None = None, key: Sequence[str] = ()) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/tables/{name}", schema, day_column, key)
 
     def snapshots(self, domain_name: str) -> SnapshotCatalog:
         return SnapshotCatalog(self.spark, self.folder("snapshots", f"{domain_name}_snapshots"))

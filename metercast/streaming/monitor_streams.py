@@ -1,6 +1,7 @@
 """Streams that watch forecast accuracy and meter outages."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,10 @@ from metercast.operators.accuracy import (
 )
 from metercast.operators.outages import RUN_COLUMNS, covered_runs, gaps_between, merge_runs
 from metercast.operators.readings import valid_readings
-from metercast.schemas import STORE_KEY
+from metercast.plans.store_metrics import refresh_store_metrics
+from metercast.schemas import METER, METER_DAY, STORE_KEY
 from metercast.sources.scratch import written
+from metercast.sources.tables import file_stream_reader
 from metercast.sources.versioned_table import VersionedTable
 from metercast.sources.workspace import Workspace
 from metercast.streaming.batches import start_stream
@@ -33,11 +36,11 @@ COVERAGE_SCHEMA = "entity_id string, first_slot bigint, last_slot bigint, next_s
 
 
 def daily_metrics_table(workspace: Workspace) -> VersionedTable:
-    return workspace.table("daily_metrics", DAILY_METRICS_SCHEMA, "target_date")
+    return workspace.table("daily_metrics", DAILY_METRICS_SCHEMA, "target_date", METER_DAY)
 
 
 def day_verdicts_table(workspace: Workspace) -> VersionedTable:
-    return workspace.table("day_verdicts", DAY_VERDICTS_SCHEMA, "target_date")
+    return workspace.table("day_verdicts", DAY_VERDICTS_SCHEMA, "target_date", METER_DAY)
 
 
 def open_gaps(workspace: Workspace) -> DataFrame:
@@ -46,25 +49,15 @@ def open_gaps(workspace: Workspace) -> DataFrame:
 
 
 def stream_metrics(workspace: Workspace, store_rows: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep bias, mae, rmse and R² per meter and day, by pooling each batch's moments with the stored ones."""
-    table = daily_metrics_table(workspace)
+    """Keep bias, mae, rmse and R² per meter and day of rows that come once; for changing ones see `follow_store`."""
+    needed = pairs(store_rows).select(*STORE_KEY, "prediction", "actual_value")
+    return start_stream(workspace, "metrics", needed, partial(_pool_into, daily_metrics_table(workspace)), every)
 
-    def apply(batch: DataFrame, batch_key: str) -> None:
-        before = table.version()
-        if before.includes("batch", batch_key):
-            return
-        added = written(daily_error_moments(batch))
-        days = table.days_of(added)
-        pooled = (
-            added.unionByName(before.read(days).select(*added.columns))
-            .groupBy("entity_id", "target_date")
-            .agg(F.collect_list(F.struct(*ERROR_MOMENTS)).alias("stored_and_added"))
-            .select("entity_id", "target_date", F.inline(F.array(pooled_moments(F.col("stored_and_added")))))
-        )
-        before.replace_days(pooled.withColumns(metrics_of_moments()), days, batch=batch_key)
 
-    needed = pairs(store_rows).select(*STORE_KEY, "prediction", "actual_value")
-    return start_stream(workspace, "metrics", needed, apply, every)
+def follow_store(workspace: Workspace, every: str | None = None) -> StreamingQuery:
+    """Refresh the metrics of the workspace's own store whenever any job commits to it."""
+    commits = file_stream_reader(workspace.spark, None).text(workspace.store.commits.folder)
+    return start_stream(workspace, "store_metrics", commits, lambda *_: refresh_store_metrics(workspace), every)
 
 
 def stream_day_verdicts(
@@ -73,38 +66,76 @@ def stream_day_verdicts(
     """Give each meter's day one final alert level, once pairs from `patience` after its end have come.
 
     Unlike the metrics table, which is revised for ever, a verdict is issued once, so that it can page
-    someone. That lets a watermark close the days and clear their state; later pairs no longer count here.
+    someone. That lets a watermark close the days and clear their state. Later pairs change no verdict,
+    but none is lost: `day_standings` counts them and shows the level that the day has with them.
     """
     # Watermarks need instants. Counting from the epoch makes one without the session's time zone.
     instant = F.timestamp_seconds((F.col("target_timestamp") - wall_clock(date(1970, 1, 1))).cast("decimal(20, 6)"))
     r2 = error_metrics(F.col("actual_value"), F.col("prediction"))["r2"]
+    needed = pairs(store_rows).select(*STORE_KEY, "prediction", "actual_value")
     closed_days = (
-        pairs(store_rows)
-        .withColumn("instant", instant)
+        needed.withColumn("instant", instant)
         .withWatermark("instant", patience)
         .groupBy("entity_id", F.window("instant", "1 day"))
         .agg(F.to_date(F.min("target_timestamp")).alias("target_date"), F.count("*").alias("n_pairs"), r2.alias("r2"))
     )
 
-    def apply(batch: DataFrame, _: str) -> None:
-        verdicts = written(batch.drop("window")).join(meters.select("entity_id", "energy_domain"), "entity_id")
-        rated = verdicts.withColumn("alert_level", alert_level(F.col("r2")))
-        day_verdicts_table(workspace).put(rated, ["entity_id", "target_date"])
+    def apply(batch: DataFrame, batch_key: str) -> None:
+        rows = written(batch, read_by=workspace.spark)
+        closed = rows.where(F.col("target_date").isNotNull()).select(*METER_DAY, "n_pairs", "r2")
+        day_verdicts_table(workspace).put(_rated(closed, meters))
+        _pool_into(_all_pairs_table(workspace), rows, batch_key)
 
-    return start_stream(workspace, "day_verdicts", closed_days, apply, every)
+    closed_days_and_pairs = closed_days.drop("window").unionByName(needed, allowMissingColumns=True)
+    return start_stream(workspace, "day_verdicts", closed_days_and_pairs, apply, every)
+
+
+def day_standings(workspace: Workspace, meters: DataFrame) -> DataFrame:
+    """Every day that `stream_day_verdicts` has met, rated on all its pairs, beside the `issued_level` if closed."""
+    days = _rated(_all_pairs_table(workspace).read().select(*METER_DAY, "n_pairs", "r2"), meters)
+    issued = day_verdicts_table(workspace).read().selectExpr(*METER_DAY, "n_pairs AS n_timely", "alert_level AS issued")
+    return days.join(issued, list(METER_DAY), "left").selectExpr(
+        *days.columns, "issued AS issued_level", "coalesce(n_pairs - n_timely, 0) AS n_late_pairs"
+    )
 
 
 def stream_outages(workspace: Workspace, raw_readings: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep `open_gaps` current. The stored state has one row per gap and one more per meter."""
+    """Keep `open_gaps` current. The state has a row per gap and per meter; a batch renews that of its own meters."""
     table = _coverage_table(workspace)
 
     def apply(batch: DataFrame, _: str) -> None:
-        before = table.version()
-        before.replace_all(merge_runs(covered_runs(batch).unionByName(before.read().select(*RUN_COLUMNS))))
+        runs = written(covered_runs(batch))
+        table.put(merge_runs(runs.unionByName(table.version().read_matching(runs).select(*RUN_COLUMNS))))
 
     times = valid_readings(raw_readings).select("entity_id", "horodate")
     return start_stream(workspace, "outages", times, apply, every)
 
 
 def _coverage_table(workspace: Workspace) -> VersionedTable:
-    return workspace.table("reading_coverage", COVERAGE_SCHEMA)
+    return workspace.table("reading_coverage", COVERAGE_SCHEMA, key=METER)
+
+
+def _all_pairs_table(workspace: Workspace) -> VersionedTable:
+    return workspace.table("day_verdict_pairs", DAILY_METRICS_SCHEMA, "target_date", METER_DAY)
+
+
+def _rated(days: DataFrame, meters: DataFrame) -> DataFrame:
+    known = days.join(meters.select("entity_id", "energy_domain"), "entity_id")
+    return known.withColumn("alert_level", alert_level(F.col("r2")))
+
+
+def _pool_into(table: VersionedTable, batch: DataFrame, batch_key: str) -> None:
+    """Pool the moments of the batch's pairs with the stored ones of their meters and days, once per batch."""
+    before = table.version()
+    if before.includes("batch", batch_key):
+        return
+    moments = daily_error_moments(batch)
+    if before.paths():
+        added = written(moments)
+        moments = (
+            added.unionByName(before.read_matching(added).select(*added.columns))
+            .groupBy(*METER_DAY)
+            .agg(F.collect_list(F.struct(*ERROR_MOMENTS)).alias("stored_and_added"))
+            .select(*METER_DAY, F.inline(F.array(pooled_moments(F.col("stored_and_added")))))
+        )
+    before.patch(moments.withColumns(metrics_of_moments()), batch=batch_key).compacted()

@@ -2,6 +2,7 @@
 
 Beside each value the store keeps the id of the file, reading or write that set it, and a smaller id
 never overwrites a greater one. The result is thus the same for any order, batching or repetition.
+A batch writes only the rows that it changes, however large the fleet and however late the data.
 """
 
 from datetime import datetime
@@ -15,8 +16,11 @@ from metercast.operators.frames import latest_per_key
 from metercast.operators.readings import valid_readings
 from metercast.operators.store_changes import KEYED_WRITES, keyed_changes, latest_write_rules, newest_wins
 from metercast.plans.ingestion import ingest_files
+from metercast.plans.store_maintenance import replay_writes
+from metercast.plans.store_metrics import refresh_store_metrics
 from metercast.schemas import STORE_KEY
 from metercast.sources.inboxes import Inbox
+from metercast.sources.scratch import written
 from metercast.sources.workspace import Workspace
 from metercast.streaming.batches import start_stream
 
@@ -40,8 +44,8 @@ def stream_actuals(workspace: Workspace, raw_readings: DataFrame, every: str | N
     )
 
     def apply(batch: DataFrame, _: str) -> None:
-        changes = latest_per_key(batch, STORE_KEY, "reading_id")
-        workspace.store.update(changes, newest_wins("reading_id", "actual_value"))
+        changes = written(latest_per_key(batch, STORE_KEY, "reading_id"))
+        workspace.store.patch(changes, rules=newest_wins("reading_id", "actual_value"))
 
     return start_stream(workspace, "actuals", values, apply, every)
 
@@ -52,6 +56,19 @@ def stream_store_writes(
     """Upsert forecasts and actual values. New rows are created `now`, by default when their batch runs."""
 
     def apply(batch: DataFrame, _: str) -> None:
-        workspace.store.upsert(keyed_changes(batch, *KEYED_WRITES), now or datetime.now(), latest_write_rules())
+        changes = written(keyed_changes(batch, *KEYED_WRITES))
+        workspace.store.patch(changes, rules=latest_write_rules(), inserts=changes, now=now or datetime.now())
 
     return start_stream(workspace, "store_writes", writes, apply, every)
+
+
+def stream_all_writes(
+    workspace: Workspace, writes: DataFrame, every: str | None = None, now: datetime | None = None
+) -> StreamingQuery:
+    """Apply upserts, updates and deletes in `write_id` order however they arrive, and keep the store's metrics true."""
+
+    def apply(batch: DataFrame, _: str) -> None:
+        replay_writes(workspace, batch, now or datetime.now(), as_patch=True)
+        refresh_store_metrics(workspace)
+
+    return start_stream(workspace, "all_writes", writes, apply, every)

@@ -111,6 +111,37 @@ def test_replay_equals_a_loop_and_survives_a_restart(spark, odd_dir, workspace):
     assert_same_rows(result, frame(spark, result.schema.toDDL(), expected))
 
 
+def test_late_writes_take_their_place_in_the_order(spark, stocked):
+    def store_after(*rows: tuple) -> list[tuple]:
+        result = replay_writes(stocked, writes(spark, *rows), NOW).where("target_timestamp < '2024-05-07'")
+        return values(result.selectExpr("prediction_id = 1 AS is_original", "prediction", "actual_value"))
+
+    tenth = (10, "prediction", None, "a", MONDAY, 7.0)
+    assert store_after(tenth) == [(True, 7.0, 6.0)]
+    assert store_after((9, "actual", None, "a", MONDAY, 8.0), tenth) == [(True, 7.0, 8.0)]
+    assert store_after((11, "delete", 1)) == []
+    assert store_after((3, "delete", 1), (12, "actual_by_id", 1, None, None, 0.0)) == [(False, 7.0, 8.0)]
+
+
+def test_a_stop_between_ledger_and_store_loses_no_write(spark, stocked, monkeypatch):
+    batch = writes(spark, (1, "actual_by_id", 2, None, None, 4.0))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(stocked.store, "merge", lambda *_, **__: 1 / 0)
+        replay_writes(stocked, batch, NOW)
+    assert (2, 4.0) in values(replay_writes(stocked, batch, NOW), "prediction_id", "actual_value")
+
+
+def test_patches_replace_and_remove_by_key_until_they_are_folded_in(spark, workspace):
+    table = workspace.table("levels", "entity_id string, level int", key=["entity_id"])
+    first, second, third = ([("a", 1), ("b", 1), ("c", 1)], [("a", 2), ("b", 2)], [("a", 3), ("a", 4)])
+    for rows in (first, second):
+        table.put(frame(spark, table.schema, rows))
+    patched = table.version().patch(frame(spark, table.schema, third), removed=frame(spark, table.schema, [("b",)]))
+    folded = patched.compacted(max_folders=2)
+    assert values(patched.read()) == values(folded.read()) == [("a", 3), ("a", 4), ("c", 1)]
+    assert (len(patched.paths()), len(folded.paths())) == (3, 1)
+
+
 @pytest.mark.parametrize(
     ("make_filter", "survivors"),
     [

@@ -6,10 +6,14 @@ from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from metercast.operators import purge_filters
+from metercast.plans.store_maintenance import purge, replay_writes
+from metercast.plans.store_metrics import store_metrics_table
 from metercast.queries.catalog import all_queries, sql_definition
 from metercast.schemas import TABLE_SCHEMAS
 from metercast.sources.tables import Tables
@@ -20,6 +24,7 @@ STREAMED_TABLES = {
     "stream_drop_files": "drop_files",
     "stream_match_upsert": "meter_readings",
     "stream_store_writes": "store_writes",
+    "stream_store_metrics": "store_writes",
     "stream_metrics": "prediction_store",
     "stream_reading_outages": "meter_readings",
     "stream_score": "scoring_requests",
@@ -83,3 +88,45 @@ def test_a_day_gets_one_verdict_once_the_watermark_has_passed(spark, workspace,
 
     assert deliver((1, 1.0), (3, 1.0)) == []
     assert deliver((1, 5.0), (4, 1.0)) == deliver((1, 1.0)) == [(date(2024, 5, 1), 2, "critical")]
+    deliver((11, 1.0))
+    assert deliver((3, 9.0))[1] == (date(2024, 5, 3), 1, "ok")
+    standings = monitor_streams.day_standings(workspace, meters)
+    assert [row[1:] for row in values(standings, "target_date", "alert_level", "issued_level", "n_late_pairs")] == [
+        ("critical", "critical", 1), ("critical", "ok", 1), ("ok", "ok", 0), ("ok", None, 0)
+    ]
+
+
+@pytest.mark.parametrize("name", [name for name, table in STREAMED_TABLES.items() if table != "scoring_requests"])
+def test_a_batch_of_one_meter_writes_rows_of_no_other(spark, odd_dir, tmp_path, name):
+    table, folder, output = f"{STREAMED_TABLES[name]}.parquet", tmp_path / "data", tmp_path / "workspace"
+    shutil.copytree(odd_dir, folder, ignore=shutil.ignore_patterns(table))
+    (folder / table).mkdir()
+    rows = pq.read_table(Path(odd_dir, table))
+    is_own = pc.equal(rows["entity_id"], "hot").fill_null(False)
+    if "write_kind" in rows.column_names:
+        is_own = pc.and_(is_own, pc.equal(rows["write_kind"], "actual"))
+
+    def files_after(delivery: str, chosen) -> set[Path]:
+        pq.write_table(rows.filter(chosen), folder / table / delivery)
+        all_queries()[name](spark, str(folder), str(output))
+        return set(output.rglob("part-*.parquet"))
+
+    before = files_after("others.parquet", pc.invert(is_own))
+    written = files_after("own.parquet", is_own) - before
+    assert {meter for path in written for meter in pq.ParquetFile(path).read()["entity_id"].to_pylist()} == {"hot"}
+
+
+def test_metrics_follow_the_store_whichever_job_changes_it(spark, workspace):
+    noon, next_noon = datetime(2024, 5, 1, 12), datetime(2024, 5, 2, 12)
+
+    def metrics_after(*writes: tuple, as_patch: bool = True) -> list[tuple]:
+        replay_writes(workspace, frame(spark, TABLE_SCHEMAS["store_writes"], list(writes)), next_noon, as_patch)
+        monitor_streams.follow_store(workspace).awaitTermination()
+        return values(store_metrics_table(workspace).read(), "entity_id", "n_pairs", "bias")
+
+    forecasts = [(1, "prediction", None, "a", noon, 5.0), (2, "prediction", None, "b", next_noon, 50.0)]
+    actuals = [(3, "actual", None, "a", noon, 4.0), (4, "actual", None, "b", next_noon, 40.0)]
+    assert metrics_after(*forecasts, *actuals, as_patch=False) == [("a", 1, 1.0), ("b", 1, 10.0)]
+    purge(workspace, purge_filters.outliers(maximum=10.0))
+    assert metrics_after((5, "actual", None, "a", noon, 2.0)) == [("a", 1, 3.0)]
+    assert metrics_after((6, "actual", None, "a", noon, None)) == []
