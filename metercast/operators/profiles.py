@@ -74,9 +74,32 @@ def column_profile(sides: DataFrame, by: Sequence[str], columns: Sequence[str])
     return side_by_side(summaries, [*by, "column_name"]).withColumn("is_informative", varies & is_filled)
 
 
+def column_statuses(sides: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group with rows on both sides: its `n_rows`, and `statuses` by column: 'sparse', 'constant' or 'kept'.
+
+    Kept are the columns that `column_profile` calls informative, and those that are not numeric.
+    """
+    numeric = [name for name in columns if name in feature_types(sides)[0]]
+
+    def on_one_side(name: str) -> Column:
+        is_sparse = 100 * F.count_if(quoted(name).isNull()) >= MAX_INFORMATIVE_MISSING_PCT * F.count("*")
+        varies = sample_std(quoted(name)) > MIN_INFORMATIVE_STD
+        return F.when(is_sparse, "sparse").when(varies, "kept").otherwise("constant").alias(name)
+
+    # In the order of the alphabet, one sparse side outweighs all, and one that varies outweighs a constant one.
+    statuses = F.array(*(F.max(quoted(name)) if name in numeric else F.lit("kept") for name in columns))
+    per_side = missing_as_null(sides, numeric).groupBy(*by, "is_current")
+    both = per_side.agg(F.count("*").alias("n_rows"), *map(on_one_side, numeric)).groupBy(*by).agg(
+        F.count("*").alias("n_sides"),
+        F.sum("n_rows").alias("n_rows"),
+        F.map_from_arrays(F.lit(list(columns)), statuses).alias("statuses"),
+    )
+    return both.where(F.col("n_sides") == 2).drop("n_sides")
+
+
 def informative_columns(reference: DataFrame, current: DataFrame) -> list[str]:
-    """The columns that two tables share and that are worth a drift test. Non-numeric ones always are."""
+    """The columns that two whole tables share and that are worth a drift test."""
     sides = stack_sides(reference, current)
-    numeric, _ = feature_types(sides)
-    dull = column_profile(sides, [], numeric).where(~F.col("is_informative")).collect() if numeric else []
-    return sides.drop("is_current", *(row.column_name for row in dull)).columns
+    columns = sides.drop("is_current").columns
+    found = column_statuses(sides, [], columns).first()
+    return [name for name in columns if found is None or found.statuses[name] == "kept"]
