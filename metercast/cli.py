@@ -9,12 +9,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from metercast.domains import CONSUMPTION, domain_named
-from metercast.ml.meter_models import DEFAULT_FAMILY, FAMILIES
+from metercast.ml.meter_models import DEFAULT_FAMILY
 from metercast.operators import purge_filters
 from metercast.operators.calendar import SCHOOL_ZONES
 from metercast.operators.columns import with_standard_names
 from metercast.operators.drift_verdicts import DEFAULT_LIMITS, DriftLimits
-from metercast.operators.drop_files import csv_files
+from metercast.operators.promotion import METRIC_PRIORITY
 from metercast.operators.scoring import PROD
 from metercast.plans import (
     enrichment,
@@ -23,6 +23,7 @@ from metercast.plans import (
     ingestion,
     monitoring,
     preparation,
+    retraining,
     store_maintenance,
     training,
 )
@@ -81,9 +82,11 @@ def build_parser() -> argparse.ArgumentParser:
         own.set_defaults(job=job)
         return own
 
-    for job in (cycle, ingest_actuals, ingest_weather, import_store, apply_writes):
+    for job in (ingest_actuals, ingest_weather, import_store, apply_writes):
         add(job)
 
+    add(cycle).add_argument("--domain", type=domain_named, default=CONSUMPTION)
+
     own = add(ingest_folder)
     own.add_argument("folder")
     own.add_argument("archive")
@@ -103,7 +106,11 @@ def build_parser() -> argparse.ArgumentParser:
     own = add(train)
     own.add_argument("--domain", type=domain_named, default=CONSUMPTION)
     own.add_argument("--snapshot", help="training table (default: the domain's latest)")
-    own.add_argument("--family", choices=FAMILIES, default=DEFAULT_FAMILY)
+    own.add_argument("--family", choices=training.ALL_FAMILIES, default=DEFAULT_FAMILY)
+    own.add_argument("--metrics", nargs="+", default=METRIC_PRIORITY, help="the first one that is logged decides")
+    own.add_argument("--min-improvement", type=float, default=0.0, help="in percent")
+
+    add(retrain).add_argument("--meters", nargs="+", default=[], help="retrain these too, whatever the rules say")
 
     add(promote).add_argument("--min-improvement", type=float, default=0.0, help="in percent")
 
@@ -111,6 +118,7 @@ def build_parser() -> argparse.ArgumentParser:
     own.add_argument("--days", type=int, default=3)
     own.add_argument("--samples-per-day", type=int, default=48)
     own.add_argument("--alias", default=PROD)
+    own.add_argument("--domain", type=domain_named, default=CONSUMPTION)
 
     own = add(backfill)
     own.add_argument("start", help="'yyyy-MM-dd' or 'yyyy-MM-dd HH:mm'")
@@ -156,7 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def cycle(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
     """Run or resume the whole daily cycle."""
-    return DailyCycle(workspace, tables, args.now).run()
+    return DailyCycle(workspace, tables, args.now, args.domain).run()
 
 
 def ingest_folder(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame | None:
@@ -168,8 +176,9 @@ def ingest_folder(workspace: Workspace, tables: Tables, args: Arguments) -> Data
 
 
 def ingest_actuals(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
-    """Give yesterday's forecasts their actual values."""
-    return ingestion.ingest_daily_actuals(workspace, csv_files(tables["drop_files"]), args.now)
+    """Give yesterday's forecasts their actual values from the files that are not archived yet."""
+    inbox = ingestion.drop_table(workspace, tables)
+    return ingestion.ingest_daily_actuals(workspace, inbox.pending(), args.now, inbox)
 
 
 def ingest_weather(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
@@ -197,7 +206,14 @@ def train(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
     if not (args.snapshot or latest):
         raise SystemExit(f"Nothing is prepared for {args.domain.name}; run prepare or pass --snapshot")
     snapshot = _load(tables, args.snapshot or latest.path)
-    return training.train_and_register(workspace, snapshot, args.now, args.family, args.domain)
+    rules = args.metrics, args.min_improvement
+    path = None if args.snapshot else latest.path
+    return training.train_and_register(workspace, snapshot, args.now, args.family, args.domain, *rules, path)
+
+
+def retrain(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
+    """Retrain the meters whose models are poor or a week old, and promote those that are no worse."""
+    return retraining.retrain_by_rules(workspace, tables, args.now, requested=args.meters)
 
 
 def select_model(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
@@ -212,7 +228,8 @@ def promote(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
 
 def forecast(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
     """Forecast the coming days and store the forecasts."""
-    return inference.forecast_and_store(workspace, tables, args.now, args.days, args.samples_per_day, args.alias)
+    horizon = args.days, args.samples_per_day
+    return inference.forecast_and_store(workspace, tables, args.now, *horizon, args.alias, args.domain)
 
 
 def backfill(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:

@@ -1,6 +1,6 @@
 """Settings that differ between energy domains."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -32,15 +32,23 @@ SOLAR_WEATHER = WeatherRule(
     {"temperature_2m_mean": 15.0, "relative_humidity_mean": 70.0, "solar_radiation": None, "cloud_cover": None},
     hold_hour=True,
 )
+SOLAR_SERVING_WEATHER = WeatherRule({"temperature_2m_mean": 20.0, "relative_humidity_mean": 50.0}, hold_hour=True)
 OBSERVED_WEATHER = WeatherRule(dict.fromkeys(TRAINING_WEATHER.defaults), hold_hour=False)
 
 
 @dataclass(frozen=True)
 class Domain:
-    """An energy domain. With `hold_calendar` a slot's calendar values cover all times in the slot."""
+    """An energy domain.
+
+    `weather` is that of its training rows and `serving_weather` what forecasts take from the weather service;
+    `leading_weather` is the column that moves its values most. With `hold_calendar` a slot's calendar values
+    cover all times in the slot.
+    """
 
     name: str
     weather: WeatherRule
+    serving_weather: WeatherRule
+    leading_weather: str
     hold_calendar: bool
     r2_target: float
     r2_warning: float
@@ -54,13 +62,36 @@ class Domain:
     def training_columns(self) -> tuple[str, ...]:
         return ("horodate", "valeur", *self.weather.defaults, *CALENDAR_COLUMNS)
 
+    @property
+    def unforetold_weather(self) -> tuple[str, ...]:
+        return tuple(name for name in self.weather.defaults if name not in self.serving_weather.defaults)
+
     @property
     def model_name(self) -> str:
         return f"{self.name}_model"
 
 
-CONSUMPTION = Domain("consumption", TRAINING_WEATHER, False, r2_target=0.90, r2_warning=0.88, r2_critical=0.85)
-SOLAR = Domain("solar_production", SOLAR_WEATHER, True, r2_target=0.92, r2_warning=0.90, r2_critical=0.88)
+CONSUMPTION = Domain(
+    "consumption",
+    TRAINING_WEATHER,
+    SERVING_WEATHER,
+    leading_weather="temperature_2m_mean",
+    hold_calendar=False,
+    r2_target=0.90,
+    r2_warning=0.88,
+    r2_critical=0.85,
+)
+SOLAR = Domain(
+    "solar_production",
+    SOLAR_WEATHER,
+    SOLAR_SERVING_WEATHER,
+    leading_weather="solar_radiation",
+    hold_calendar=True,
+    r2_target=0.92,
+    r2_warning=0.90,
+    r2_critical=0.88,
+)
+DOMAINS = (CONSUMPTION, SOLAR)
 
 
 def domain_named(name: str) -> Domain:
@@ -68,11 +99,12 @@ def domain_named(name: str) -> Domain:
     return SOLAR if name == SOLAR.name else replace(CONSUMPTION, name=name)
 
 
-def domain_setting(setting: str) -> Column:
-    """A setting of each row's `energy_domain`."""
+def domain_setting(setting: str, domains: Sequence[Domain] = DOMAINS) -> Column:
+    """A setting of each row's `energy_domain`; that of the first domain where it is none of them."""
 
     def literal(domain: Domain) -> Column:
         value = getattr(domain, setting)
         return F.lit(list(value) if isinstance(value, tuple) else value)
 
-    return F.when(F.col("energy_domain") == SOLAR.name, literal(SOLAR)).otherwise(literal(CONSUMPTION))
+    others = (F.when(F.col("energy_domain") == domain.name, literal(domain)) for domain in domains[1:])
+    return F.coalesce(*others, literal(domains[0]))

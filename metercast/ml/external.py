@@ -14,8 +14,6 @@ from metercast.functions.values import finite, quoted
 from metercast.operators.columns import available_columns, feature_types
 from metercast.sources import filesystem
 
-MAX_ARTIFACT_BYTES = 500 * 1024**2
-
 
 class ExternalModel(Protocol):
     def predict(self, features: pd.DataFrame) -> ArrayLike:
@@ -33,6 +31,7 @@ def score_with_artifact(
     artifact_path: str,
     expected_features: Sequence[str],
     load: Callable[[bytes], ExternalModel] = pickle.loads,
+    max_bytes: int = 500 * 1024**2,
 ) -> DataFrame:
     """Add the `prediction` of a saved model. Unpickling runs code, so pass only artifacts that you trust.
 
@@ -41,8 +40,8 @@ def score_with_artifact(
     """
     spark = rows.sparkSession
     size = filesystem.size_in_bytes(spark, artifact_path)
-    if size > MAX_ARTIFACT_BYTES:
-        raise ValueError(f"The artifact has {size} bytes; at most {MAX_ARTIFACT_BYTES} are sent to executors")
+    if size > max_bytes:
+        raise ValueError(f"The artifact has {size} bytes; at most {max_bytes} are sent to executors")
     artifact = spark.sparkContext.broadcast(filesystem.read_bytes(spark, artifact_path))
 
     @F.pandas_udf("double")

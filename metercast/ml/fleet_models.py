@@ -1,13 +1,12 @@
 """MLlib models that all meters share.
 
 Meters differ by orders of magnitude, so a model learns a row's value relative to its meter's typical
-size. Continuous inputs are put into bands, as trees would do anyway, and rows with equal inputs are
-merged into one weighted example. Every row counts, yet MLlib's many passes run over a table whose length
-depends on the bands and not on the fleet.
+size. It is fitted on every training row with its real values; trees choose their own bins.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,92 +18,99 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metercast.functions.times import hour_and_day, is_weekend
+from metercast.domains import Domain
+from metercast.functions.times import hour_and_day
 from metercast.functions.values import finite
-from metercast.ml.meter_models import fit_hourly_models
-from metercast.ml.split import SEED
-from metercast.operators.frames import computed_once
-from metercast.operators.joins import join_lookup
+from metercast.ml.least_squares import cell_means, cell_sums, solve_slopes
+from metercast.ml.meter_models import LIGHT_RIDGE, hour_cell
+from metercast.ml.split import SEED, row_identity
+from metercast.operators.joins import join_balanced, join_lookup
 from metercast.operators.quality import ValidationError
-from metercast.operators.scoring import compile_models, with_prediction
-from metercast.schemas import CALENDAR_FLAGS, FIVE_FEATURES, METER
+from metercast.schemas import FIVE_FEATURES, METER
+from metercast.session import shuffle_width
 from metercast.sources import filesystem
 from metercast.sources.scratch import checkpointed, written
 
+logger = logging.getLogger(__name__)
+
 N_TREES = 100
-EXAMPLES_PER_TASK = 4000
-LOAD_FEATURES = ("usual_ratio", "temperature_band", "is_wet", *CALENDAR_FLAGS, "is_weekend", "day_part")
+# Each task sends a histogram per tree node, so tasks should be neither tiny nor larger than their memory.
+FEWEST_EXAMPLES_PER_TASK, MOST_EXAMPLES_PER_TASK = 20_000, 1_000_000
+METER_FEATURES = ("usual_ratio", "weathered_ratio")
+CLOCK_FEATURES = ("hour_of_day", "day_of_week")
 IMPORTANCE_FEATURES = (*FIVE_FEATURES, "heure", "jour", "weekday")
-# Band widths for the importance ranking, in degrees, percent and millimetres.
-IMPORTANCE_BANDS = {"temperature_2m_mean": 2.0, "relative_humidity_mean": 10.0, "precipitation_sum": 0.5}
-
-
-def band(value: Column, width: float) -> Column:
-    """The nearest multiple of the width."""
-    return F.rint(value / width) * width
 
 
 def random_forest(max_depth: int = 6, n_trees: int = N_TREES) -> RandomForestRegressor:
     return RandomForestRegressor(
-        numTrees=n_trees, maxDepth=max_depth, maxBins=96, featureSubsetStrategy="all", weightCol="weight", seed=SEED
+        numTrees=n_trees, maxDepth=max_depth, maxBins=64, featureSubsetStrategy="0.7", maxMemoryInMB=64, seed=SEED
     )
 
 
-def arrange_examples(examples: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Fix the partitions and order of examples with `label` and `weight`, on which bootstrap samples depend."""
-    examples = checkpointed(examples.select(*features, F.round("label", 9).alias("label"), "weight"))
-    n_examples = examples.count()
-    if n_examples == 0:
+def as_examples(rows: DataFrame, features: Sequence[str], label: Column, n_rows: int) -> DataFrame:
+    """One example per row, in partitions and an order that are fixed, because bootstrap samples depend on them."""
+    if not n_rows:
         raise ValidationError("There are no rows to learn from")
-    arranged = examples.repartition(math.ceil(n_examples / EXAMPLES_PER_TASK), *features)
-    return checkpointed(arranged.sortWithinPartitions(*features, "label"))
+    busy_tasks = min(shuffle_width(rows.sparkSession), math.ceil(n_rows / FEWEST_EXAMPLES_PER_TASK))
+    examples = rows.select(*features, label.cast("double").alias("label"), F.xxhash64(*row_identity(rows)).alias("lot"))
+    dealt = examples.repartition(max(busy_tasks, math.ceil(n_rows / MOST_EXAMPLES_PER_TASK)), "lot")
+    return checkpointed(dealt.sortWithinPartitions("lot", "label").drop("lot"))
 
 
 def fit_pipeline(examples: DataFrame, features: Sequence[str], estimator: Estimator) -> PipelineModel:
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), estimator]).fit(examples)
 
 
-def with_model_output(rows: DataFrame, pipeline: PipelineModel, features: Sequence[str]) -> DataFrame:
-    """Add the model's `prediction`. The trees are walked once per distinct input and not once per row."""
-    outputs = pipeline.transform(rows.select(*features).distinct()).select(*features, "prediction")
-    return join_lookup(rows, outputs, features)
-
-
-def ratio_examples(rows: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
-    """One example per distinct `keys`: the mean of `valeur / scale`, weighted by the number of rows."""
-    label = F.avg(F.col("valeur") / F.col("scale"))
-    return rows.groupBy(*keys).agg(label.alias("label"), F.count("*").cast("double").alias("weight"), *further)
-
-
 @dataclass(frozen=True)
 class MeterStatistics:
-    """What the training rows say about each meter: its `scale` and its usual draw by hour and weather."""
+    """The preprocessing of a shared model: what the training rows say about each meter, and about the inputs.
+
+    `table` has a meter's `scale`, its mean value in each kind of hour and its response to the weather column
+    `leading_input`. `means` stand in for missing inputs.
+    """
 
     table: DataFrame
+    leading_input: str
+    means: dict[str, float]
     typical_scale: float
+    n_rows: int
 
     @classmethod
-    def fit(cls, training: DataFrame, features: Sequence[str] = FIVE_FEATURES) -> MeterStatistics:
-        filled = training.withColumns({name: F.coalesce(finite(F.col(name)), F.lit(0)) for name in features})
-        size = finite(F.col("target_size"))
-        scale = F.when(size > 0, size).otherwise(1.0).alias("scale")
-        table = written(compile_models(fit_hourly_models(filled, features), "entity_id", scale))
-        return cls(table, table.agg(F.avg("scale")).first()[0] or 1.0)
+    def fit(cls, training: DataFrame, domain: Domain) -> MeterStatistics:
+        inputs, leading = domain.numeric_features, domain.leading_weather
+        n_rows, *means = training.agg(F.count("*"), *(finite(F.avg(finite(F.col(name)))) for name in inputs)).first()
+        means = {name: mean or 0.0 for name, mean in zip(inputs, means, strict=True)}
+        cells = training.withColumns({leading: _filled(training, leading, means), "cell": hour_cell()})
+        size = finite(F.sqrt(F.sum("product_1_1") / F.sum("n")))
+        summaries = {
+            "scale": F.when(size > 0, size).otherwise(1.0),
+            "hours": F.map_from_entries(F.collect_list(F.struct("cell", cell_means(1)))),
+        }
+        sums = cell_sums(cells, [*METER, "cell"], [leading])
+        table = written(solve_slopes(sums, METER, 1, LIGHT_RIDGE, **summaries).withColumnRenamed("slopes", "responses"))
+        return cls(table, leading, means, table.agg(F.avg("scale")).first()[0] or 1.0, n_rows)
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return (*METER_FEATURES, *(f"{name}_input" for name in self.means), *CLOCK_FEATURES)
 
     def with_features(self, rows: DataFrame) -> DataFrame:
-        """Add `scale` and the `LOAD_FEATURES`. A meter that was not seen counts as a typical, steady one."""
-        usual = with_prediction(join_lookup(rows, self.table, METER, "left"))
-        # The features become join keys, whose null checks would otherwise each repeat the meter's model.
-        featured = computed_once(
-            usual,
-            scale=F.coalesce("scale", F.lit(self.typical_scale)),
-            usual_ratio=band(F.coalesce(F.col("prediction") / F.col("scale"), F.lit(1.0)), 0.05),
-            temperature_band=band(F.col("temperature_2m_mean"), 5.0),
-            is_wet=(F.col("precipitation_sum") > 0).cast("int"),
-            is_weekend=is_weekend(F.col("horodate")).cast("int"),
-            day_part=F.floor(F.hour("horodate") / 3),
-        )
-        return featured.select(*rows.drop(*LOAD_FEATURES).columns, "scale", *LOAD_FEATURES)
+        """Add `scale` and the `features`. A meter or an hour that was not seen counts as typical and steady."""
+        time, hour = F.col("horodate"), F.try_element_at("hours", hour_cell())
+        departure = _filled(rows, self.leading_input, self.means) - hour["features"][0]
+        weathered = hour["target"] + F.col("responses")[0] * departure
+        features = {
+            "usual_ratio": F.coalesce(finite(hour["target"] / F.col("scale")), F.lit(1.0)),
+            "weathered_ratio": F.coalesce(finite(weathered / F.col("scale")), F.lit(1.0)),
+            **{f"{name}_input": _filled(rows, name, self.means) for name in self.means},
+            "hour_of_day": F.coalesce(F.hour(time) + F.minute(time) / 60, F.lit(0.0)),
+            "day_of_week": F.coalesce(F.weekday(time), F.lit(0)),
+            "scale": F.coalesce("scale", F.lit(self.typical_scale)),
+        }
+        return join_balanced(rows, self.table, METER, "left").withColumns(features)
+
+    def examples(self, training: DataFrame) -> DataFrame:
+        return as_examples(self.with_features(training), self.features, F.col("valeur") / F.col("scale"), self.n_rows)
 
 
 @dataclass(frozen=True)
@@ -115,42 +121,51 @@ class FleetModel:
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, training: DataFrame, estimator: Estimator) -> FleetModel:
-        statistics = MeterStatistics.fit(training)
-        examples = arrange_examples(ratio_examples(statistics.with_features(training), LOAD_FEATURES), LOAD_FEATURES)
-        return cls(statistics, fit_pipeline(examples, LOAD_FEATURES, estimator))
+    def fit(cls, training: DataFrame, domain: Domain, estimator: Estimator) -> FleetModel:
+        statistics = MeterStatistics.fit(training, domain)
+        return cls(statistics, fit_pipeline(statistics.examples(training), statistics.features, estimator))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FleetModel:
-        typical_scale = filesystem.read_json(spark, f"{folder}/model.json")["typical_scale"]
-        statistics = MeterStatistics(spark.read.parquet(f"{folder}/meters"), typical_scale)
+        preprocessing = filesystem.read_json(spark, f"{folder}/model.json")["preprocessing"]
+        statistics = MeterStatistics(spark.read.parquet(f"{folder}/meters"), **preprocessing)
         return cls(statistics, PipelineModel.load(f"{folder}/pipeline"))
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder; `model.json` comes last and marks it as whole."""
-        table = self.statistics.table
+        preprocessing = dict(vars(self.statistics))
+        table = preprocessing.pop("table")
         table.write.parquet(f"{folder}/meters")
         self.pipeline.save(f"{folder}/pipeline")
-        summary = {"features": LOAD_FEATURES, "typical_scale": self.statistics.typical_scale}
+        summary = {"features": self.statistics.features, "preprocessing": preprocessing}
         filesystem.create_json(table.sparkSession, f"{folder}/model.json", summary)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        ratios = with_model_output(self.statistics.with_features(rows), self.pipeline, LOAD_FEATURES)
-        return ratios.select(*rows.columns, (F.col("prediction") * F.col("scale")).alias("prediction"))
+        return self.predict_featured(self.statistics.with_features(rows)).select(*rows.columns, "prediction")
+
+    def predict_featured(self, rows: DataFrame) -> DataFrame:
+        return self.pipeline.transform(rows).withColumn("prediction", F.col("prediction") * F.col("scale"))
 
 
 def rank_features(rows: DataFrame, max_depth: int = 6) -> DataFrame:
     """Each raw input's share of the squared error that a forest removes from `valeur` over its meter's mean."""
-    scales = rows.groupBy("entity_id").agg(F.avg("valeur").alias("scale")).where(F.col("scale") > 0)
-    inputs = {name: band(F.col(name), width) for name, width in IMPORTANCE_BANDS.items()}
-    inputs |= {**hour_and_day(F.col("horodate")), "weekday": F.weekday("horodate")}
-    examples = ratio_examples(join_lookup(rows, scales, METER).withColumns(inputs), IMPORTANCE_FEATURES)
-    model = fit_pipeline(arrange_examples(examples, IMPORTANCE_FEATURES), IMPORTANCE_FEATURES, random_forest(max_depth))
-    shares = model.stages[-1].featureImportances.toArray().tolist()
+    meters = rows.groupBy("entity_id").agg(F.avg("valeur").alias("scale"), F.count("*").alias("n_rows"))
+    scales = written(meters.where(F.col("scale") > 0))
+    clock = {**hour_and_day(F.col("horodate")), "weekday": F.weekday("horodate")}
+    scaled, n_rows = join_lookup(rows, scales, METER, sizes=scales), scales.agg(F.sum("n_rows")).first()[0]
+    examples = as_examples(scaled.withColumns(clock), IMPORTANCE_FEATURES, F.col("valeur") / F.col("scale"), n_rows)
+    forest = fit_pipeline(examples, IMPORTANCE_FEATURES, random_forest(max_depth)).stages[-1]
+    shares = forest.featureImportances.toArray().tolist()
     if not any(shares):
+        logger.warning("No tree found a split, so all inputs get the same importance")
         shares = [1 / len(shares)] * len(shares)
     ranked = sorted(zip(IMPORTANCE_FEATURES, shares, strict=True), key=lambda entry: (-entry[1], entry[0]))
     features, importances = zip(*ranked, strict=True)
     ranks = pa.array(range(1, len(ranked) + 1), pa.int32())
     table = pa.table({"feature": features, "importance": importances, "importance_rank": ranks})
     return rows.sparkSession.createDataFrame(table)
+
+
+def _filled(rows: DataFrame, name: str, means: dict[str, float]) -> Column:
+    mean = F.lit(means[name])
+    return F.coalesce(finite(F.col(name).try_cast("double")), mean) if name in rows.columns else mean

@@ -13,17 +13,17 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metercast.ml.fleet_models import N_TREES, arrange_examples, band, fit_pipeline, with_model_output
+from metercast.ml.fleet_models import N_TREES, as_examples, fit_pipeline
 from metercast.ml.meter_models import hour_cell
 from metercast.ml.split import SEED
 from metercast.operators.frames import complete_rows
 from metercast.operators.joins import join_lookup
 from metercast.operators.quality import target_cardinality
-from metercast.schemas import CALENDAR_FLAGS, METER
+from metercast.schemas import FIVE_FEATURES, METER
 from metercast.sources import filesystem
 from metercast.sources.scratch import written
 
-LEVEL_FEATURES = ("usual_rank", "usual_share", "n_levels", "hour_cell", "temperature_band", *CALENDAR_FLAGS)
+LEVEL_FEATURES = ("usual_rank", "usual_share", "n_levels", "hour_cell", *FIVE_FEATURES)
 
 
 def rows_with_few_levels(rows: DataFrame) -> DataFrame:
@@ -43,14 +43,11 @@ class LevelClassifier:
     def fit(cls, training: DataFrame, max_depth: int = 6) -> LevelClassifier:
         meters = written(_levels_and_habits(training))
         rank = F.array_position("levels", F.col("valeur")) - 1
-        counted = _with_features(training, meters).groupBy(*LEVEL_FEATURES, rank.cast("double").alias("label"))
-        examples = arrange_examples(counted.agg(F.count("*").cast("double").alias("weight")), LEVEL_FEATURES)
+        examples = as_examples(_with_features(training, meters), LEVEL_FEATURES, rank, training.count())
         # MLlib wants two classes at least, also when every meter is constant.
         n_classes = max(meters.agg(F.max(F.array_size("levels"))).first()[0], 2)
         labelled = examples.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
-        forest = RandomForestClassifier(
-            numTrees=N_TREES, maxDepth=max_depth, featureSubsetStrategy="0.7", weightCol="weight", seed=SEED
-        )
+        forest = RandomForestClassifier(numTrees=N_TREES, maxDepth=max_depth, featureSubsetStrategy="0.7", seed=SEED)
         return cls(meters, fit_pipeline(labelled, LEVEL_FEATURES, forest))
 
     @classmethod
@@ -64,7 +61,7 @@ class LevelClassifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_level`, always one of the meter's own; null for a meter that was not seen."""
-        ranked = with_model_output(_with_features(rows, self.meters), self.pipeline, LEVEL_FEATURES)
+        ranked = self.pipeline.transform(_with_features(rows, self.meters))
         level = F.get("levels", F.least(F.col("prediction").cast("int"), F.col("n_levels") - 1))
         return ranked.select(*rows.columns, level.alias("predicted_level"))
 
@@ -88,9 +85,8 @@ def _with_features(rows: DataFrame, meters: DataFrame) -> DataFrame:
     return join_lookup(rows, meters, METER, "left").withColumns(
         {
             "usual_rank": F.coalesce(F.array_position("levels", habit["usual_level"]), F.lit(0)) - 1,
-            "usual_share": band(F.coalesce(habit["usual_share"], F.lit(0.0)), 0.1),
+            "usual_share": F.coalesce(habit["usual_share"], F.lit(0.0)),
             "n_levels": F.coalesce(F.array_size("levels"), F.lit(0)),
             "hour_cell": hour_cell(),
-            "temperature_band": band(F.col("temperature_2m_mean"), 5.0),
         }
     )

@@ -51,6 +51,14 @@ def fit_hourly_models(
     return _hourly_models(sums, METER, features, family.ridge)
 
 
+def without_spikes(rows: DataFrame, tail: float = 0.02) -> DataFrame:
+    """Drop the values that lie more than half its width beyond the range that holds all but a meter's two tails."""
+    ranges = rows.groupBy("entity_id").agg(F.percentile_approx("valeur", [tail, 1 - tail], 1000).alias("usual"))
+    low, high = F.col("usual")[0], F.col("usual")[1]
+    is_plausible = F.col("valeur").between(low - (high - low) / 2, high + (high - low) / 2)
+    return join_lookup(rows, ranges, METER).where(is_plausible).drop("usual")
+
+
 def walk_forward(rows: DataFrame, min_rows: int = 96, features: Sequence[str] = FIVE_FEATURES) -> DataFrame:
     """Predict each week from Monday on with a model of all the meter's rows before it.
 

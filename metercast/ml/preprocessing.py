@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,38 +11,47 @@ from pyspark.sql import functions as F
 from metercast.functions.statistics import population_std, steady_mean
 from metercast.functions.values import finite, named, quoted
 from metercast.operators.columns import clean_columns, feature_types
-from metercast.operators.frames import per_column
+from metercast.operators.frames import no_rows, per_column
 from metercast.operators.joins import join_lookup
 from metercast.operators.ordering import with_row_numbers
 from metercast.sources import filesystem
+from metercast.sources.scratch import written
 
-# Each category becomes a column, so a text with more values than this is refused; use `with_label_codes`.
-MAX_CATEGORIES = 10_000
+CATEGORY_SCHEMA = "column_name string, value string, place int, feature_name string"
 
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """`scalers` holds each numeric column's mean and scale, `categories` each other column's encoded values."""
+    """`scalers` holds each numeric column's mean and scale.
+
+    `categories` is a table of the other columns' values, however many, each with its `place` in code point order.
+    A column's first value is left out, since all zeros stand for it.
+    """
 
     scalers: dict[str, list[float | None]]
-    categories: dict[str, list[str]]
+    categories: DataFrame
 
     @classmethod
     def fit(cls, training: DataFrame) -> Preprocessor:
         """Learn from all columns of `training`, told apart by their types."""
         numeric, categorical = feature_types(training)
-        return cls(_fit_scalers(training, numeric), {name: _sorted_values(training, name)[1:] for name in categorical})
+        categories = no_rows(training.sparkSession, CATEGORY_SCHEMA)
+        for name in categorical:
+            categories = categories.union(_encoded_values(training, name))
+        return cls(_fit_scalers(training, numeric), written(categories))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Preprocessor:
-        return cls(**filesystem.read_json(spark, f"{folder}/preprocessor.json"))
+        categories = spark.read.schema(CATEGORY_SCHEMA).parquet(f"{folder}/categories")
+        return cls(filesystem.read_json(spark, f"{folder}/scalers.json"), categories)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        filesystem.create_json(spark, f"{folder}/preprocessor.json", asdict(self))
+        self.categories.write.parquet(f"{folder}/categories")
+        filesystem.create_json(spark, f"{folder}/scalers.json", self.scalers)
 
     @property
     def feature_names(self) -> list[str]:
-        return [*self.scalers, *(f"{name}_{value}" for name, values in self.categories.items() for value in values)]
+        return [*self.scalers, *self._indicators()]
 
     def standardized(self, name: str) -> Column:
         """The column in standard units. A missing value takes the training mean, and so gives 0."""
@@ -51,20 +60,27 @@ class Preprocessor:
             return F.lit(None).cast("double")
         return F.coalesce((finite(quoted(name).cast("double")) - mean) / scale, F.lit(0.0))
 
-    def one_hot(self, name: str) -> dict[str, Column]:
-        """An indicator `column_value` per category. Null, unseen and the first value give all zeros."""
-        text = quoted(name).cast("string")
-        return {f"{name}_{value}": text.eqNullSafe(value).cast("int") for value in self.categories[name]}
+    def with_one_hot(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add an array with an entry per category, by a join. Null, unseen and the first value give all zeros."""
+        own = self.categories.where(F.col("column_name") == column).selectExpr("value AS _value", "place AS _place")
+        placed = join_lookup(rows.withColumn("_value", quoted(column).cast("string")), own, ["_value"], "left")
+        zeros = F.array_repeat(F.lit(0), own.count())
+        encoded = F.transform(zeros, lambda _, place: F.col("_place").eqNullSafe(place).cast("int"))
+        return placed.select(*map(quoted, rows.columns), encoded.alias(name))
 
     def transform(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The `keep` columns followed by `feature_names`."""
-        encoded = [column for name in self.categories for column in named(self.one_hot(name))]
-        return rows.select(*keep, *(self.standardized(name).alias(name) for name in self.scalers), *encoded)
+        """The `keep` columns followed by `feature_names`: a column per category, so for many use `with_one_hot`."""
+        scaled = {name: self.standardized(name) for name in self.scalers}
+        return rows.select(*keep, *named(scaled), *named(self._indicators()))
 
     def transform_raw(self, rows: DataFrame, unwanted: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
         """Clean the columns of new data and expand its times, as for training, and then transform it."""
         return self.transform(clean_columns(rows, unwanted, with_date_parts=True), keep)
 
+    def _indicators(self) -> dict[str, Column]:
+        listed = sorted(self.categories.select("column_name", "place", "value", "feature_name").collect())
+        return {name: quoted(column).cast("string").eqNullSafe(value).cast("int") for column, _, value, name in listed}
+
 
 def with_label_codes(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add each text's position, from 0, among the column's distinct texts in code point order, however many."""
@@ -84,9 +100,8 @@ def _fit_scalers(training: DataFrame, columns: Sequence[str]) -> dict[str, list[
     return {row.column_name: [row.mean, row.scale or 1.0] for row in fitted}
 
 
-def _sorted_values(training: DataFrame, name: str) -> list[str]:
+def _encoded_values(training: DataFrame, name: str) -> DataFrame:
     values = training.select(quoted(name).cast("string").alias("value")).dropna().distinct()
-    found = values.orderBy("value").limit(MAX_CATEGORIES + 1).collect()
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"Column {name} has over {MAX_CATEGORIES} values, too many for one-hot encoding")
-    return [row.value for row in found]
+    after_first = with_row_numbers(values, ["value"], "number").where(F.col("number") > 1)
+    place, feature_name = (F.col("number") - 2).cast("int"), F.concat(F.lit(f"{name}_"), "value")
+    return after_first.select(F.lit(name), "value", place, feature_name)

@@ -1,6 +1,7 @@
-"""Choosing a model family and its settings for each energy domain on held-out rows."""
+"""Choosing a model family and its settings on held-out rows."""
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,26 +10,20 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metercast.functions.statistics import r_squared
-from metercast.ml.fleet_models import (
-    LOAD_FEATURES,
-    FleetModel,
-    MeterStatistics,
-    arrange_examples,
-    fit_pipeline,
-    random_forest,
-    ratio_examples,
-)
-from metercast.ml.split import SEED, TEST_SHARE, rows_of_split, with_random_split
-from metercast.schemas import FIVE_FEATURES, SKY_FEATURES
+from metercast.domains import Domain
+from metercast.ml.fleet_models import N_TREES, FleetModel, MeterStatistics, fit_pipeline, random_forest
+from metercast.ml.split import SEED, rows_of_split, with_random_split
+from metercast.operators.accuracy import regression_metrics
 from metercast.session import concurrently
-from metercast.sources.scratch import checkpointed
+from metercast.sources.scratch import written
+
+SearchSpace = Mapping[str, Sequence[dict]]
 
 VALIDATION_SHARE = 0.16
-SEARCH_SPACE = {
+SEARCH_SPACE: SearchSpace = {
+    "boosted_trees": [{"maxDepth": 3, "maxIter": 50, "stepSize": 0.2}, {"maxDepth": 5, "maxIter": 30, "stepSize": 0.1}],
+    "random_forest": [{"max_depth": 5, "n_trees": N_TREES}, {"max_depth": 7, "n_trees": N_TREES}],
     "linear": [{"regParam": 0.0001}, {"regParam": 0.05}],
-    "random_forest": [{"max_depth": 5, "n_trees": 20}, {"max_depth": 8, "n_trees": 20}],
-    "boosted_trees": [{"maxDepth": 4, "maxIter": 6, "stepSize": 0.4}, {"maxDepth": 6, "maxIter": 4, "stepSize": 0.3}],
 }
 
 
@@ -46,34 +41,24 @@ class Candidate:
     model: FleetModel
 
 
-def try_candidates(rows: DataFrame, min_rows: int = 1000) -> list[Candidate]:
-    """Fit the whole `SEARCH_SPACE` for each `energy_domain` that has enough complete rows.
-
-    Rows with equal inputs get equal relative predictions, so the sums kept with each example give the
-    exact held-out errors. The rows are read for those sums only, however many candidates there are.
-    """
-    split = with_random_split(rows, TEST_SHARE, VALIDATION_SHARE)
-    statistics = MeterStatistics.fit(rows_of_split(split, "train"), (*FIVE_FEATURES, *SKY_FEATURES))
-    value, scale = F.col("valeur"), F.col("scale")
-    sums = {"value": value, "value_value": value * value, "value_scale": value * scale, "scale_scale": scale * scale}
-    examples = checkpointed(
-        ratio_examples(
-            statistics.with_features(split),
-            ["energy_domain", "split_name", *LOAD_FEATURES],
-            *(F.sum(term).alias(name) for name, term in sums.items()),
-        )
-    )
-    sizes = examples.groupBy("energy_domain").agg(F.sum("weight").cast("bigint").alias("n_rows"))
-    trials = []
-    for domain, n_rows in sorted(sizes.where(F.col("n_rows") >= min_rows).collect()):
-        own = examples.where(F.col("energy_domain") == domain)
-        training = arrange_examples(rows_of_split(own, "train"), LOAD_FEATURES)
-        trials += [
-            partial(_try_candidate, statistics, training, own, domain, n_rows, family, settings)
-            for family, choices in SEARCH_SPACE.items()
-            for settings in choices
-        ]
-    return concurrently(rows.sparkSession, *trials)
+def try_candidates(split: DataFrame, domain: Domain, space: SearchSpace = SEARCH_SPACE) -> list[Candidate]:
+    """Fit every setting on the 'train' rows with the domain's features, and measure it on the other splits."""
+    training = rows_of_split(split, "train")
+    statistics = MeterStatistics.fit(training, domain)
+    examples = statistics.examples(training)
+    featured = statistics.with_features(split.where(F.col("split_name") != "train"))
+    held_out = written(featured.select("split_name", "valeur", "scale", *statistics.features))
+    n_rows = statistics.n_rows + held_out.count()
+
+    def tried(family: str, settings: dict) -> Candidate:
+        model = FleetModel(statistics, fit_pipeline(examples, statistics.features, _estimator(family, settings)))
+        results = regression_metrics(model.predict_featured(held_out), ["split_name"], "valeur")
+        scores = {row.split_name: (row.rmse, row.r2) for row in results.collect()}
+        (validation_rmse, _), test = (scores.get(name, (math.inf, -math.inf)) for name in ("validation", "test"))
+        return Candidate(domain.name, family, settings, n_rows, validation_rmse, *test, model)
+
+    trials = (partial(tried, family, settings) for family, choices in space.items() for settings in choices)
+    return concurrently(split.sparkSession, *trials)
 
 
 def best_of(candidates: list[Candidate], *fields: str) -> list[Candidate]:
@@ -84,31 +69,15 @@ def best_of(candidates: list[Candidate], *fields: str) -> list[Candidate]:
     return list(best.values())
 
 
-def _try_candidate(
-    statistics: MeterStatistics,
-    training: DataFrame,
-    examples: DataFrame,
-    domain: str,
-    n_rows: int,
-    family: str,
-    settings: dict,
-) -> Candidate:
-    pipeline = fit_pipeline(training, LOAD_FEATURES, _estimator(family, settings))
-    squared_error = F.expr("greatest(sum(value_value - prediction * (2 * value_scale - prediction * scale_scale)), 0D)")
-    squared_deviation = F.expr("sum(value_value) - sum(value) * sum(value) / sum(weight)")
-    held_out = pipeline.transform(examples.where(F.col("split_name") != "train")).groupBy("split_name")
-    results = held_out.agg(
-        F.sqrt(squared_error / F.sum("weight")).alias("rmse"),
-        r_squared(squared_error, squared_deviation, squared_deviation <= 0).alias("r2"),
-    )
-    scores = {row.split_name: (row.rmse, row.r2) for row in results.collect()}
-    (validation_rmse, _), test = (scores.get(name, (math.inf, -math.inf)) for name in ("validation", "test"))
-    return Candidate(domain, family, settings, n_rows, validation_rmse, *test, FleetModel(statistics, pipeline))
+def best_estimator(training: DataFrame, domain: Domain, space: SearchSpace = SEARCH_SPACE) -> Estimator:
+    """The family and setting that does best on a part of the training rows, to be fitted on all of them."""
+    (winner,) = best_of(try_candidates(with_random_split(training, 0, VALIDATION_SHARE, SEED + 1), domain, space))
+    return _estimator(winner.family, winner.settings)
 
 
 def _estimator(family: str, settings: dict) -> Estimator:
     if family == "linear":
-        return LinearRegression(weightCol="weight", **settings)
+        return LinearRegression(**settings)
     if family == "random_forest":
         return random_forest(**settings)
-    return GBTRegressor(weightCol="weight", maxBins=96, seed=SEED, **settings)
+    return GBTRegressor(maxBins=64, seed=SEED, **settings)

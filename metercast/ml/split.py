@@ -1,7 +1,7 @@
-"""Repeatable random splits.
+"""Repeatable splits into training and test rows.
 
-Each row draws a ticket, a seeded hash of its identity, so a split depends neither on the order nor on
-the partitioning of the input.
+For a random one each row draws a ticket, a seeded hash of its identity, so it depends neither on the
+order nor on the partitioning of the input.
 """
 
 from decimal import Decimal
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from metercast.functions.values import parse_number
 from metercast.operators.frames import complete_rows
 from metercast.operators.joins import join_lookup
+from metercast.operators.ordering import with_running_totals
 from metercast.operators.quality import ValidationError
 from metercast.schemas import CORE_COLUMNS, METER
 
@@ -28,7 +29,18 @@ def with_random_split(
     return rows.withColumn("split_name", name.otherwise("train"))
 
 
-def split_cutoffs(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def with_latest_held_out(rows: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
+    """Add `split_name` to the meters with two distinct times or more: 'test' for the latest ceil(n * test_share)."""
+    counted = with_running_totals(rows.withColumn("rows", F.lit(1)), METER, ["horodate"], ["rows"])
+    n_rows = F.col("rows_total")
+    is_test = n_rows - F.col("rows_upto") < n_rows * F.lit(Decimal(str(test_share)))
+    name = F.when(is_test, "test").otherwise("train")
+    return counted.where(n_rows > 1).select(*rows.columns, name.alias("split_name"))
+
+
+def split_cutoffs(
+    rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, sizes: DataFrame | None = None
+) -> DataFrame:
     """Per meter, the last of the ceil(n * test_share) lowest tickets among its n rows.
 
     No meter is sorted. Tickets are counted in rings that halve in width towards the place where the last
@@ -47,7 +59,7 @@ def split_cutoffs(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = S
     rings = tickets.groupBy("entity_id", "ring").count().withColumn("wanted", wanted)
     last_rings = rings.where(F.col("wanted").between(1, size)).selectExpr("entity_id", "ring AS last_ring", "wanted")
     return (
-        join_lookup(tickets, last_rings, METER)
+        join_lookup(tickets, last_rings, METER, sizes=sizes)
         .where("ring = last_ring")
         .withColumn("place", F.row_number().over(meter.orderBy("ticket")))
         .where("place = wanted")
@@ -55,10 +67,12 @@ def split_cutoffs(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = S
     )
 
 
-def with_exact_split(rows: DataFrame, cutoffs: DataFrame, seed: int = SEED) -> DataFrame:
-    """The rows of the meters in `cutoffs`, with their `split_name`."""
+def with_exact_split(
+    rows: DataFrame, cutoffs: DataFrame, seed: int = SEED, sizes: DataFrame | None = None
+) -> DataFrame:
+    """The rows of the meters in `cutoffs`, with their `split_name`; `sizes` as for `join_lookup`."""
     name = F.when(_ticket(rows, seed) <= F.col("_cutoff"), "test").otherwise("train")
-    return join_lookup(rows, cutoffs, METER).withColumn("split_name", name).drop("_cutoff")
+    return join_lookup(rows, cutoffs, METER, sizes=sizes).withColumn("split_name", name).drop("_cutoff")
 
 
 def split_complete_rows(
@@ -77,9 +91,12 @@ def rows_of_split(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col("split_name") == name)
 
 
+def row_identity(rows: DataFrame) -> list[str]:
+    return ["row_id"] if "row_id" in rows.columns else ["entity_id", "horodate"]
+
+
 def _ticket(rows: DataFrame, seed: int) -> Column:
-    identity = ["row_id"] if "row_id" in rows.columns else ["entity_id", "horodate"]
-    return F.xxhash64(F.lit(seed), *identity)
+    return F.xxhash64(F.lit(seed), *row_identity(rows))
 
 
 def _as_share(ticket: Column) -> Column:

@@ -12,7 +12,7 @@ from metercast.operators.columns import available_columns, require_columns
 from metercast.operators.frames import complete_rows, is_complete
 from metercast.operators.joins import join_balanced, join_lookup
 from metercast.operators.model_drift import CONCEPT_DRIFT_THRESHOLD, forecast_measures, has_changed
-from metercast.operators.scoring import with_prediction
+from metercast.operators.scoring import Predictor, with_prediction
 from metercast.operators.sides import side_by_side
 from metercast.operators.stability import PSI_THRESHOLD, psi_in_ranges, range_columns, range_measures
 from metercast.schemas import METER
@@ -35,7 +35,11 @@ DEFAULT_LIMITS = DriftLimits()
 
 
 def drift_verdicts(
-    sides: DataFrame, models: DataFrame, limits: DriftLimits = DEFAULT_LIMITS, domain: Domain = CONSUMPTION
+    sides: DataFrame,
+    models: DataFrame,
+    limits: DriftLimits = DEFAULT_LIMITS,
+    domain: Domain = CONSUMPTION,
+    predict: Predictor = with_prediction,
 ) -> DataFrame:
     """One row per meter with its three flags, its `model_version` and the PSI of its `columns`.
 
@@ -46,7 +50,8 @@ def drift_verdicts(
     features = [name for name in domain.numeric_features if name in core]
     if not features:
         require_columns(sides.columns, domain.numeric_features)
-    summary = written(_concept_drift_and_ranges(sides, models, core, features, limits))
+    scored = predict(join_lookup(sides, models, METER, "left"))
+    summary = written(_concept_drift_and_ranges(scored, core, features, limits))
 
     tested = summary.where("concept_drift IS NOT NULL").select("entity_id", *range_columns(features))
     psi = psi_in_ranges(join_balanced(complete_rows(sides, core), tested, METER), METER, features, limits.psi)
@@ -64,13 +69,12 @@ def drift_verdicts(
 
 
 def _concept_drift_and_ranges(
-    sides: DataFrame, models: DataFrame, core: Sequence[str], features: Sequence[str], limits: DriftLimits
+    scored: DataFrame, core: Sequence[str], features: Sequence[str], limits: DriftLimits
 ) -> DataFrame:
-    scored = with_prediction(join_lookup(sides, models, METER, "left"))
     stand_in = F.col("valeur") * STAND_IN_FORECAST
     forecast = F.when(F.col("model_version").isNull(), stand_in).otherwise(F.col("prediction"))
     # Incomplete rows form a third side, which only keeps their meter in the result.
-    side = F.when(is_complete(sides, core), F.col("is_current")).alias("is_current")
+    side = F.when(is_complete(scored, core), F.col("is_current")).alias("is_current")
     measures = forecast_measures(F.col("valeur"), F.col("prediction")) | range_measures(features)
     model = ["entity_id", "model_version"]
     per_side = scored.withColumn("prediction", forecast).groupBy(*model, side).agg(*named(measures))

@@ -64,13 +64,14 @@ def last_values(slots: DataFrame) -> DataFrame:
     return latest_per_key(values, STORE_KEY, "file_id", n_files=F.count("*"))
 
 
-def file_status(files: DataFrame, slots: DataFrame, store: DataFrame) -> DataFrame:
+def file_status(files: DataFrame, slots: DataFrame, store: DataFrame, taken: Column | None = None) -> DataFrame:
     """Per file: its readings, how many of them meet a store row, and why it failed if none does.
 
-    A file that succeeds is the one to be archived.
+    A file that succeeds is the one to be archived. Where a slot meets a row, `taken` says whether that counts;
+    by default it does if the slot is eligible.
     """
-    stored = store.select(*STORE_KEY, F.lit(True).alias("is_stored"))
-    is_match = F.col("is_eligible") & F.col("is_stored")
+    stored = store.drop("file_id", "actual_value").withColumn("is_stored", F.lit(True))
+    is_match = (F.col("is_eligible") if taken is None else taken) & F.col("is_stored")
     counts = (
         slots.join(stored, list(STORE_KEY), "left")
         .groupBy(*FILE_KEY)

@@ -25,7 +25,7 @@ from metercast.functions.values import named
 from metercast.operators.calendar import calendar_zone, with_calendar
 from metercast.operators.columns import require_columns
 from metercast.operators.frames import complete_rows, latest_per_key
-from metercast.operators.joins import join_balanced, join_for_reuse, join_lookup
+from metercast.operators.joins import join_for_reuse, join_lookup
 from metercast.operators.readings import valid_readings
 from metercast.operators.weather import with_weather
 from metercast.schemas import CALENDAR_COLUMNS, METER
@@ -153,7 +153,7 @@ def attach_actuals(rows: DataFrame, store: DataFrame, start: datetime, end: date
     time = F.col("target_timestamp")
     confirmed = complete_rows(store, ["actual_value"]).where(time.between(wall_clock(start), wall_clock(end)))
     actuals = confirmed.select("entity_id", time.alias("horodate"), "actual_value")
-    return join_balanced(rows, actuals, ["entity_id", "horodate"], "left").select(*rows.columns, "actual_value")
+    return rows.join(actuals, ["entity_id", "horodate"], "left").select(*rows.columns, "actual_value")
 
 
 def preparation_range(meters: DataFrame, history: DataFrame, store: DataFrame, now: datetime) -> DataFrame:

@@ -4,7 +4,7 @@ A window puts each whole group into one task. These operators cut the order into
 each slice, and pass only one summary row per slice from one slice to the next.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -78,32 +78,34 @@ def _carries(sliced: DataFrame, by: Sequence[str], value: str, weights: Sequence
     ).where(F.col("_n_slices") > 1)
 
 
-def step_counts(rows: DataFrame, by: Sequence[str], time: str) -> DataFrame:
+def step_counts(rows: DataFrame, by: Sequence[str], time: str, **carried: Callable[[str], Column]) -> DataFrame:
     """How often (`n_steps`) and from when (`first_at`) a group's distinct times are `step_seconds` apart.
 
     The last time has a null step. Steps are taken and counted within each day. Only those counts, at
     most some 400 a day, meet in a window over the group, which adds the steps across midnight.
+    The `carried` columns are aggregated along the way, each by a function such as `sum` that can be applied again.
     """
+    totals = [aggregate(name).alias(name) for name, aggregate in carried.items()]
     day, first_at = F.to_date(time).alias("_day"), F.col("first_at")
     next_that_day = F.lead(time).over(Window.partitionBy(*by, "_day").orderBy(time))
     next_day_start = F.lead(first_at).over(Window.partitionBy(*by).orderBy(first_at))
     return (
-        rows.select(*by, day, time)
+        rows.select(*by, day, time, *carried)
         .withColumn("step_seconds", seconds_between(F.col(time), next_that_day))
         .groupBy(*by, "_day", "step_seconds")
-        .agg(F.count("*").alias("n_steps"), F.min(time).alias("first_at"))
+        .agg(F.count("*").alias("n_steps"), F.min(time).alias("first_at"), *totals)
         .withColumn("step_seconds", F.coalesce("step_seconds", seconds_between(first_at, next_day_start)))
         .groupBy(*by, "step_seconds")
-        .agg(F.sum("n_steps").alias("n_steps"), F.min(first_at).alias("first_at"))
+        .agg(F.sum("n_steps").alias("n_steps"), F.min(first_at).alias("first_at"), *totals)
     )
 
 
-def cadence(rows: DataFrame, by: Sequence[str], time: str) -> DataFrame:
+def cadence(rows: DataFrame, by: Sequence[str], time: str, **carried: Callable[[str], Column]) -> DataFrame:
     """Per group of distinct times: the most frequent step (the smallest on ties) and the longer ones."""
     step, count = F.col("step_seconds"), F.col("n_steps")
     modal = F.min_by(step, F.when(step.isNotNull(), F.struct(-count, step))).over(Window.partitionBy(*by))
     return (
-        step_counts(rows, by, time)
+        step_counts(rows, by, time, **carried)
         .withColumn("modal", modal)
         .groupBy(*by)
         .agg(
@@ -111,5 +113,6 @@ def cadence(rows: DataFrame, by: Sequence[str], time: str) -> DataFrame:
             F.max("modal").alias("modal_step_seconds"),
             F.max(step).alias("longest_step_seconds"),
             F.sum(F.when(step > F.col("modal"), count).otherwise(0)).alias("n_longer_steps"),
+            *(aggregate(name).alias(name) for name, aggregate in carried.items()),
         )
     )

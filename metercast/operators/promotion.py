@@ -37,6 +37,17 @@ def beats(challenger: Column, champion: Column, accept_ties: bool = False) -> Co
     return champion.isNull() | (own.isNotNull() & (other.isNull() | is_ahead))
 
 
+def promotion_decision(
+    new: Column, prod: Column, min_improvement: Column, metrics: Sequence[str], accept_ties: bool = False
+) -> Column:
+    """'promoted', or the reason why the contender `new` does not replace `prod`."""
+    return (
+        F.when(~beats(new, prod, accept_ties), "model_not_better")
+        .when(_improvements(new, prod, metrics)[1] < min_improvement, "insufficient_improvement")
+        .otherwise("promoted")
+    )
+
+
 def promotion_decisions(
     versions: DataFrame,
     min_improvements: Sequence[float] = (0,),
@@ -49,22 +60,15 @@ def promotion_decisions(
         F.max_by("contender", number).alias("new"),
         F.max_by("contender", F.when(F.col("stage_alias") == PROD, number)).alias("prod"),
     )
-    sign = F.get(F.lit([_sign(name) for name in metrics]), new["metric"])
-    new_value, prod_value = (F.get(side["losses"], new["metric"]) * sign for side in (new, prod))
-    signed_pct = F.when(prod_value == 0, 0.0).otherwise(100 * (new_value - prod_value) / F.abs(prod_value))
-    improvement_pct = F.when(sign > 0, F.abs(signed_pct)).otherwise(signed_pct)
-    decision = (
-        F.when(~beats(new, prod, accept_ties), "model_not_better")
-        .when(improvement_pct < F.col("min_improvement"), "insufficient_improvement")
-        .otherwise("promoted")
-    )
+    improvement, improvement_pct = _improvements(new, prod, metrics)
+    decision = promotion_decision(new, prod, F.col("min_improvement"), metrics, accept_ties)
     return duels.withColumn("min_improvement", F.explode(F.lit(list(min_improvements)))).select(
         "entity_id",
         "min_improvement",
         new["version_no"].alias("new_version"),
         prod["version_no"].alias("prod_version"),
         F.get(F.lit(list(metrics)), new["metric"]).alias("metric_used"),
-        (new_value - prod_value).alias("improvement"),
+        improvement.alias("improvement"),
         improvement_pct.alias("improvement_pct"),
         decision.alias("decision"),
         F.when(decision == "promoted", new["version_no"]).otherwise(prod["version_no"]).alias("prod_after"),
@@ -96,5 +100,13 @@ def challenger_backtest(rows: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def _improvements(new: Column, prod: Column, metrics: Sequence[str]) -> tuple[Column, Column]:
+    """The change in the deciding metric, and that in percent of production's value."""
+    sign = F.get(F.lit([_sign(name) for name in metrics]), new["metric"])
+    new_value, prod_value = (F.get(side["losses"], new["metric"]) * sign for side in (new, prod))
+    signed_pct = F.when(prod_value == 0, 0.0).otherwise(100 * (new_value - prod_value) / F.abs(prod_value))
+    return new_value - prod_value, F.when(sign > 0, F.abs(signed_pct)).otherwise(signed_pct)
+
+
 def _sign(metric: str) -> int:
     return 1 if metric.endswith(LOWER_IS_BETTER) else -1

@@ -12,6 +12,7 @@ from metercast.functions.values import outside, parse_number
 from metercast.operators.frames import computed_once, latest_per_key, spread_if_small
 from metercast.operators.ordering import cadence
 from metercast.schemas import METER, POWER_RANGE, STORE_KEY
+from metercast.sources.scratch import written
 
 READING_COLUMNS = ("reading_id", "entity_id", "horodate", "valeur")
 
@@ -46,11 +47,13 @@ def match_forecasts(raw: DataFrame, store: DataFrame, floor_range: bool = False)
     """
     forecasts = store.select("prediction_id", *STORE_KEY, "prediction")
     slot = slot_start(F.col("horodate")).alias("target_timestamp")
+    parsed = valid_readings(raw)
     if not floor_range:
-        firsts = valid_readings(raw).groupBy("entity_id").agg(F.min("horodate").alias("horodate"))
+        parsed = written(parsed)
+        firsts = parsed.groupBy("entity_id").agg(F.min("horodate").alias("horodate"))
         missed = firsts.select("*", slot).where(F.col("target_timestamp") < F.col("horodate"))
         forecasts = forecasts.join(missed, list(STORE_KEY), "anti")
-    readings = valid_readings(raw).select("reading_id", "entity_id", slot, "valeur").distinct()
+    readings = parsed.select("reading_id", "entity_id", slot, "valeur").distinct()
     matched = readings.join(forecasts, list(STORE_KEY))
     return matched.select("reading_id", "prediction_id", *STORE_KEY, "prediction", "valeur")
 

@@ -8,7 +8,7 @@ from metercast.functions.times import parse_time
 from metercast.functions.values import all_of, is_true, outside, parse_number
 from metercast.operators.frames import computed_once
 from metercast.operators.joins import join_lookup
-from metercast.operators.scoring import with_prediction
+from metercast.operators.scoring import Predictor, with_prediction
 from metercast.schemas import FIVE_FEATURES, HUMIDITY_RANGE, METER, TEMPERATURE_RANGE
 
 REQUEST_COLUMNS = ("request_id", "entity_id", "received_at")
@@ -54,20 +54,22 @@ def valid_items(requests: DataFrame) -> DataFrame:
     return decode_requests(requests).select(*REQUEST_COLUMNS, F.inline(F.filter("items", _is_valid)))
 
 
-def answer_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, models: DataFrame, predict: Predictor = with_prediction, sizes: DataFrame | None = None
+) -> DataFrame:
     """One row per item of an 'ok' request, with its score, and one row (item 0) per refused request.
 
     One bad item makes the whole request 'invalid'; a sound request for a meter without a model gets
-    'no_model'. Models are joined before the requests fan out into items.
+    'no_model'. Models are joined before the requests fan out into items; `sizes` as for `join_lookup`.
     """
     checked = computed_once(decode_requests(requests), is_valid=is_true(F.forall("items", _is_valid)))
     status = F.when(~F.col("is_valid"), "invalid").when(F.col("model_version").isNull(), "no_model").otherwise("ok")
     is_ok = F.col("status") == "ok"
-    decided = join_lookup(checked, models, METER, "left").withColumn("status", status)
+    decided = join_lookup(checked, models, METER, "left", sizes=sizes).withColumn("status", status)
     items = _one_row_per_item(
         decided.withColumn("items", F.when(is_ok, F.col("items"))).where(~F.array_size("items").eqNullSafe(0))
     )
-    return with_prediction(items.select("*", "item.*")).select(
+    return predict(items.select("*", "item.*")).select(
         *REQUEST_COLUMNS,
         *("item_no", "status", *ITEM_COLUMNS),
         F.when(is_ok, F.col("prediction")).alias("prediction"),

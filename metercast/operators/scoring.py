@@ -3,8 +3,11 @@
 A model is a level for each hour of the day plus a weighted sum of features; versions trained here
 have a second set of levels for weekends. A term with anything unknown, absent or missing adds 0.
 Weights are matched to features once per model, so scoring a row is plain arithmetic in the JVM.
+A version may instead name the folder of a shared model; those need the predictor of `ml.registered`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +18,12 @@ from metercast.operators.frames import latest_per_key
 from metercast.operators.joins import join_lookup
 from metercast.schemas import FIVE_FEATURES, METER, SKY_FEATURES
 
+Predictor = Callable[[DataFrame], DataFrame]
+
 PROD = "prod"
 # What a weight can refer to. `jour` is the day of month of the row's time.
 SCORED_FEATURES = (*FIVE_FEATURES, *SKY_FEATURES, "jour")
-LEVEL_COLUMNS = ("hour_levels", "weekend_levels")
+MODEL_COLUMNS = ("hour_levels", "weekend_levels", "model_path")
 SCORE_COLUMNS = ("model_version", "prediction", "clipped_prediction", "n_features_lacking")
 
 
@@ -38,7 +43,7 @@ def logged(metric: str) -> Column:
 def compile_models(models: DataFrame, *carried: str | Column) -> DataFrame:
     """Models ready for scoring: their weights summed up as `slopes`, in the order of `SCORED_FEATURES`."""
     slopes = _per_feature(_unless_missing("term.weight", "term.weight"), zero="0D").alias("slopes")
-    return models.select(*carried, *(name for name in LEVEL_COLUMNS if name in models.columns), slopes)
+    return models.select(*carried, *(name for name in MODEL_COLUMNS if name in models.columns), slopes)
 
 
 def models_by_alias(versions: DataFrame, alias: str = PROD, *carried: Column) -> DataFrame:
@@ -62,7 +67,9 @@ def with_prediction(rows: DataFrame) -> DataFrame:
     return rows.withColumn("prediction", level + F.expr(" + ".join(terms)))
 
 
-def score_rows(rows: DataFrame, versions: DataFrame, alias: str = PROD) -> DataFrame:
+def score_rows(
+    rows: DataFrame, versions: DataFrame, alias: str = PROD, predict: Predictor = with_prediction
+) -> DataFrame:
     """Score the rows that have a time and whose meter has a model, with the features that both share.
 
     `n_features_lacking` counts the model's weights that found no value in the row.
@@ -71,7 +78,7 @@ def score_rows(rows: DataFrame, versions: DataFrame, alias: str = PROD) -> DataF
     require_columns(rows.columns, ["entity_id", "horodate"])
     counts = _per_feature("1", zero="0").alias("term_counts"), F.expr("coalesce(array_size(weights), 0) AS n_terms")
     models = models_by_alias(versions, alias, *counts).drop("run_id")
-    scored = with_prediction(join_lookup(rows.where("horodate IS NOT NULL"), models, METER))
+    scored = predict(join_lookup(rows.where("horodate IS NOT NULL"), models, METER))
     used = (_unless_missing(value, f"term_counts[{index}]") for index, value in _inputs(rows).items())
     return scored.withColumns(
         {

@@ -1,6 +1,6 @@
 """Observed weather, the weather service's raw answers, and the checks on both."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def with_weather(rows: DataFrame, weather: DataFrame, rule: WeatherRule, time: s
     return joined.withColumns({name: F.coalesce(name, F.lit(default)) for name, default in rule.defaults.items()})
 
 
-def decode_payloads(payloads: DataFrame) -> DataFrame:
+def decode_payloads(payloads: DataFrame, *carried: str) -> DataFrame:
     """One row per answer, with its `grain`, its four arrays typed, and whether it `is_sound`.
 
     An answer is sound when the arrays are there and equally long, each time is readable and each
@@ -77,16 +77,29 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
         (F.array_size(name) == length) & (_filled_size(F.col(name)) == _filled_size(texts[name]))
         for name in WEATHER_FEATURES
     )
-    return typed.select("payload_id", *SERIES_KEY, *ENTRY_COLUMNS, is_true(is_sound).alias("is_sound"))
+    return typed.select("payload_id", *SERIES_KEY, *ENTRY_COLUMNS, is_true(is_sound).alias("is_sound"), *carried)
 
 
 def payload_entries(decoded: DataFrame) -> DataFrame:
     """One row per series and time from the sound answers: the latest answer's last entry for it."""
-    entries = decoded.where("is_sound").select(
-        *SERIES_KEY, "payload_id", F.posexplode(F.arrays_zip(*ENTRY_COLUMNS)).alias("position", "entry")
-    )
-    rows = entries.select(*SERIES_KEY, "entry.*", "payload_id", "position")
-    return latest_per_key(rows, [*SERIES_KEY, "horodate"], "payload_id", "position").drop("position")
+    return latest_per_key(_entries(decoded), [*SERIES_KEY, "horodate"], "payload_id", "position").drop("position")
+
+
+def forecast_entries(payloads: DataFrame) -> DataFrame:
+    """One row per sound hourly forecast and time, the last such entry, with when the forecast was fetched."""
+    decoded = decode_payloads(payloads.where(F.col("payload_kind") == "forecast"), "fetched_at")
+    entries = _entries(decoded.where(F.col("grain") == "hourly"), "fetched_at")
+    return latest_per_key(entries, ["location_id", "horodate", "payload_id"], "position").drop("position")
+
+
+def last_seen_by_hour(weather: DataFrame, columns: Sequence[str], before: Column) -> DataFrame:
+    """Per location, `last_seen`: for each hour of the day, the latest value of each column before a time."""
+    require_columns(weather.columns, columns)
+    time = F.col("horodate")
+    latest = (F.max_by(name, F.when(F.col(name).isNotNull(), time)).alias(name) for name in columns)
+    hours = weather.where(time < before).groupBy("location_id", F.hour(time).alias("hour")).agg(*latest)
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", F.struct(*columns))))
+    return hours.groupBy("location_id").agg(by_hour.alias("last_seen"))
 
 
 def current_forecast(payloads: DataFrame) -> DataFrame:
@@ -98,37 +111,64 @@ def current_forecast(payloads: DataFrame) -> DataFrame:
 
 def weather_value_checks(weather: DataFrame, by: Sequence[str] = ("location_id",)) -> DataFrame:
     """Per series: errors and warnings for missing and implausible values, and summary statistics."""
-    n_records, temperature = F.count("*"), F.col("temperature_2m_mean")
-    missing = [n_records - F.count(name) for name in WEATHER_FEATURES]
-    errors = [count * 100 > n_records * MAX_MISSING_PCT for count in missing]
-    warnings = [(count > 0) & ~is_error for count, is_error in zip(missing, errors, strict=True)]
-    errors.append(F.count_if(outside(F.col("relative_humidity_mean"), HUMIDITY_RANGE)) > 0)
-    warnings.append(F.count_if(outside(temperature, TEMPERATURE_RANGE)) > 0)
-    checks = weather.groupBy(*by).agg(
-        n_records.alias("n_records"),
-        F.min("horodate").alias("first_at"),
-        F.max("horodate").alias("last_at"),
-        total_of(flag.cast("int") for flag in errors).alias("n_errors"),
-        total_of(flag.cast("int") for flag in warnings).alias("n_warnings"),
-        F.avg(temperature).alias("temperature_mean"),
-        F.min(temperature).alias("temperature_min"),
-        F.max(temperature).alias("temperature_max"),
-        F.sum("precipitation_sum").alias("precipitation_total"),
-    )
-    return checks.withColumn("is_valid", F.col("n_errors") == 0)
+    rows, aggregates = _with_tallies(weather)
+    return _value_verdicts(rows.groupBy(*by).agg(*(total(name).alias(name) for name, total in aggregates.items())))
 
 
 def weather_quality(weather: DataFrame, by: Sequence[str] = ("location_id",)) -> DataFrame:
-    """The value checks, with one more warning where a series is neither hourly nor daily."""
+    """The value checks, with one more warning where a series is neither hourly nor daily, all in one pass."""
+    rows, aggregates = _with_tallies(weather)
     odd_step = is_true(~F.col("modal_step_seconds").isin(USUAL_STEP_SECONDS))
-    checks = weather_value_checks(weather, by).join(cadence(weather, by, "horodate"), list(by))
-    return checks.select(
+    return _value_verdicts(cadence(rows, by, "horodate", **aggregates)).select(
         *by,
-        *("n_records", "first_at", "last_at", "modal_step_seconds", "n_errors"),
+        "n_records",
+        F.col("earliest").alias("first_at"),
+        *("last_at", "modal_step_seconds", "n_errors"),
         (F.col("n_warnings") + odd_step.cast("int")).alias("n_warnings"),
         *("is_valid", "temperature_mean", "temperature_min", "temperature_max", "precipitation_total"),
     )
 
 
+def _with_tallies(weather: DataFrame) -> tuple[DataFrame, dict[str, Callable[[str], Column]]]:
+    """The rows with what the checks need of each, and how each such column is aggregated."""
+    require_columns(weather.columns, WEATHER_FEATURES)
+    temperature = F.col("temperature_2m_mean")
+    tallies = {
+        "n_records": (F.lit(1), F.sum),
+        **{f"n_{name}": (F.col(name).isNotNull().cast("int"), F.sum) for name in WEATHER_FEATURES},
+        "earliest": (F.col("horodate"), F.min),
+        "last_at": (F.col("horodate"), F.max),
+        "has_odd_humidity": (is_true(outside(F.col("relative_humidity_mean"), HUMIDITY_RANGE)), F.max),
+        "has_odd_temperature": (is_true(outside(temperature, TEMPERATURE_RANGE)), F.max),
+        "temperature_total": (temperature, F.sum),
+        "temperature_min": (temperature, F.min),
+        "temperature_max": (temperature, F.max),
+        "precipitation_total": (F.col("precipitation_sum"), F.sum),
+    }
+    rows = weather.withColumns({name: value for name, (value, _) in tallies.items()})
+    return rows, {name: aggregate for name, (_, aggregate) in tallies.items()}
+
+
+def _value_verdicts(totals: DataFrame) -> DataFrame:
+    n_records = F.col("n_records")
+    missing = [n_records - F.col(f"n_{name}") for name in WEATHER_FEATURES]
+    errors = [count * 100 > n_records * MAX_MISSING_PCT for count in missing]
+    warnings = [(count > 0) & ~is_error for count, is_error in zip(missing, errors, strict=True)]
+    n_errors = total_of(flag.cast("int") for flag in (*errors, F.col("has_odd_humidity")))
+    verdicts = {
+        "n_errors": n_errors,
+        "n_warnings": total_of(flag.cast("int") for flag in (*warnings, F.col("has_odd_temperature"))),
+        "is_valid": n_errors == 0,
+        "temperature_mean": F.try_divide("temperature_total", "n_temperature_2m_mean"),
+    }
+    return totals.withColumns(verdicts)
+
+
+def _entries(decoded: DataFrame, *carried: str) -> DataFrame:
+    entry = F.posexplode(F.arrays_zip(*ENTRY_COLUMNS)).alias("position", "entry")
+    entries = decoded.where("is_sound").select(*SERIES_KEY, "payload_id", entry, *carried)
+    return entries.select(*SERIES_KEY, "entry.*", "payload_id", "position", *carried)
+
+
 def _filled_size(values: Column) -> Column:
     return F.array_size(F.array_compact(values))

@@ -4,31 +4,38 @@
     inference
 
 Inference needs none of the other stages and runs beside them, once ingestion has let go of the store.
+
+The first run compares the store's actual values with the training table that it finds. Every later one reads
+only the files that are not archived, and compares each meter's new rows with those that it was last trained on.
 """
 
 import logging
 from collections.abc import Callable
 from dataclasses import asdict
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metercast.domains import CONSUMPTION
-from metercast.operators.drop_files import csv_files
+from metercast.domains import CONSUMPTION, Domain
+from metercast.functions.times import wall_clock
+from metercast.functions.values import finite
+from metercast.operators.columns import with_standard_names
+from metercast.operators.drift_verdicts import DEFAULT_LIMITS, DriftLimits
 from metercast.operators.features import meter_sites
-from metercast.operators.frames import complete_rows
-from metercast.operators.joins import join_for_reuse
+from metercast.operators.frames import complete_rows, no_rows
+from metercast.operators.joins import join_for_reuse, join_lookup
 from metercast.operators.retraining import retrain_decisions
 from metercast.plans.inference import forecast_and_store
-from metercast.plans.ingestion import ingest_daily_actuals
+from metercast.plans.ingestion import drop_table, ingest_daily_actuals
 from metercast.plans.monitoring import monitor_drift
 from metercast.plans.preparation import prepare_incremental_snapshot
 from metercast.plans.training import train_and_register
 from metercast.schemas import METER
 from metercast.session import concurrently
 from metercast.sources.commits import CommitLog
-from metercast.sources.scratch import short_lived_tables
+from metercast.sources.scratch import short_lived_tables, written
 from metercast.sources.snapshots import Snapshot
 from metercast.sources.tables import Tables
 from metercast.sources.workspace import Workspace
@@ -37,6 +44,11 @@ logger = logging.getLogger(__name__)
 
 STAGES = ("start", "ingestion", "preparation", "monitoring", "training", "inference")
 ATTEMPTS = 2
+# From one day to the next, a meter has only a day of new rows to be tested on.
+NEXT_DAY_LIMITS = DriftLimits(min_current_rows=48)
+VERDICT_SCHEMA = """
+    entity_id string, n_reference bigint, n_current bigint, mean_psi double, data_drift boolean,
+    concept_drift boolean, overall_drift boolean"""
 
 
 class CycleError(RuntimeError):
@@ -44,20 +56,25 @@ class CycleError(RuntimeError):
 
 
 class DailyCycle:
-    """The run of the consumption domain at the time `now`.
+    """The run of one domain at the time `now`. A `replay` of a past day leaves the files that arrived after it.
 
     Each stage's status and result are recorded under the run time, and a finished stage is not run
     again. A stop can also fall between a stage's write and its record, so every commit carries the run
     time too, and a stage that finds its own commit does not write again.
     """
 
-    def __init__(self, workspace: Workspace, tables: Tables, now: datetime):
+    def __init__(
+        self, workspace: Workspace, tables: Tables, now: datetime, domain: Domain = CONSUMPTION, replay: bool = False
+    ):
         self.workspace = workspace
         self.tables = tables
         self.now = now
-        self.key = f"{now:%Y%m%dT%H%M%S}"
-        self.catalog = workspace.snapshots(CONSUMPTION.name)
-        self.meters = meter_sites(tables["meters"], CONSUMPTION).select("entity_id")
+        self.domain = domain
+        self.replay = replay
+        self.key = f"{domain.name}-{now:%Y%m%dT%H%M%S}"
+        self.catalog = workspace.snapshots(domain.name)
+        self.inbox = drop_table(workspace, tables)
+        self.meters = meter_sites(tables["meters"], domain).select("entity_id")
 
     def run(self) -> DataFrame:
         """Run what is not finished yet, and return one summary row per meter."""
@@ -81,53 +98,97 @@ class DailyCycle:
 
     def start(self) -> dict:
         """Pin what later stages must see as it was at the start, also after a restart."""
-        reference = self.catalog.latest()
-        return {"registry": self.workspace.registry.version().number, "reference": reference and asdict(reference)}
+        firsts = CommitLog(self.workspace.spark, self.workspace.folder("cycles", f"{self.domain.name}-first"))
+        if not firsts.last_number():
+            reference = self.catalog.latest()
+            firsts.write(1, {"first_key": self.key, "reference": reference and asdict(reference)})
+        registry, archive = self.workspace.registry.version(), self.inbox.archived.version()
+        return {**firsts.read(1), "registry": registry.number, "archive": archive.number}
 
     def ingest(self) -> dict:
-        ingest_daily_actuals(self.workspace, csv_files(self.tables["drop_files"]), self.now, run_key=self.key)
-        return {"store": self.workspace.store.version().number}
+        files = self.inbox.pending(self._record("start")["archive"])
+        if self.replay:
+            files = files.where(F.col("arrived_at") <= wall_clock(self.now))
+        ingest_daily_actuals(self.workspace, files, self.now, self.inbox, self.key)
+        store_version = self.workspace.store.version().number
+        return {"store": store_version, "report": self._report("file_counts", _count(files, "n_files"))}
 
     def prepare(self) -> dict:
         store_version = self._record("ingestion")["store"]
-        rows = prepare_incremental_snapshot(self.workspace, self.tables, self.now.date(), store_version=store_version)
+        rows = prepare_incremental_snapshot(self.workspace, self.tables, self.now.date(), self.domain, store_version)
         return {"snapshot": None if rows.isEmpty() else asdict(self.catalog.latest())}
 
     def monitor(self) -> dict:
-        reference, snapshot = self._snapshot("start", "reference"), self._snapshot("preparation", "snapshot")
-        drift = self.meters.withColumn("drift_detected", F.lit(False))
-        if reference is not None and snapshot is not None:
-            current = snapshot.where(F.col("origin") == "new")
-            verdicts = monitor_drift(self.workspace, reference, current, self.now, run_key=self.key)
-            drift = verdicts.select("entity_id", F.col("overall_drift").alias("drift_detected"))
         versions = self.workspace.registry.version(self._record("start")["registry"]).read()
-        return {"report": self._report("retrain_decisions", retrain_decisions(self.meters, versions, drift, self.now))}
+        verdicts = self._drift_verdicts(versions)
+        drift = verdicts.select("entity_id", F.col("overall_drift").alias("drift_detected"))
+        decisions = retrain_decisions(self.meters, versions, drift, self.now)
+        return {"report": self._report("retrain_decisions", decisions.join(verdicts, "entity_id", "left"))}
 
     def train(self) -> dict:
         snapshot = self._snapshot("preparation", "snapshot")
-        if snapshot is not None and not self.workspace.registry.version().includes("training", self.key):
+        is_done = self.workspace.registry.version().includes(f"{self.domain.name}_training", self.key)
+        if snapshot is not None and not is_done:
             due = self._read_report("monitoring").where("retrain").select("entity_id")
-            rows = join_for_reuse(snapshot, due, METER, "semi")
-            train_and_register(self.workspace, rows, self.now, run_key=self.key)
+            rows, path = join_for_reuse(snapshot, due, METER, "semi"), self._record("preparation")["snapshot"]["path"]
+            train_and_register(self.workspace, rows, self.now, domain=self.domain, snapshot_path=path, run_key=self.key)
         return {}
 
     def infer(self) -> dict:
         pinned = self._record("start")["registry"]
-        forecasts = forecast_and_store(self.workspace, self.tables, self.now, registry_version=pinned, run_key=self.key)
+        forecasts = forecast_and_store(
+            self.workspace, self.tables, self.now, domain=self.domain, registry_version=pinned, run_key=self.key
+        )
         return {"report": self._report("forecast_counts", _count(forecasts, "n_forecasts"))}
 
     def summary(self) -> DataFrame:
+        return self.details().select("entity_id", "n_actuals", "n_snapshot", "drift_detected", "retrain", "n_forecasts")
+
+    def details(self) -> DataFrame:
+        """Per meter, what each stage of the finished run read, found and wrote."""
         store = self.workspace.store.version(self._record("ingestion")["store"]).read()
         snapshot = self._snapshot("preparation", "snapshot")
+        values = no_rows(self.workspace.spark, "entity_id string, valeur double") if snapshot is None else snapshot
+        sizes = F.count("*").alias("n_snapshot"), F.sum(finite(F.col("valeur"))).alias("valeur_sum")
+        counts = ["n_files", "n_actuals", "n_snapshot", "valeur_sum", "n_reference", "n_current"]
         return (
             self._read_report("monitoring")
+            .join(self._read_report("ingestion"), "entity_id", "left")
             .join(_count(complete_rows(store, ["actual_value"]), "n_actuals"), "entity_id", "left")
-            .join(_count(self.meters.limit(0) if snapshot is None else snapshot, "n_snapshot"), "entity_id", "left")
+            .join(values.groupBy("entity_id").agg(*sizes), "entity_id", "left")
             .join(self._read_report("inference"), "entity_id", "left")
-            .select("entity_id", "n_actuals", "n_snapshot", "drift_detected", "retrain", "n_forecasts")
-            .fillna(0)
+            .select("entity_id", *counts, "mean_psi", "concept_drift", "drift_detected", "retrain", "n_forecasts")
+            .fillna(0, [*counts, "n_forecasts"])
         )
 
+    def _drift_verdicts(self, versions: DataFrame) -> DataFrame:
+        is_first = self._record("start")["first_key"] == self.key
+        reference = self._snapshot("start", "reference") if is_first else self._last_trained_on(versions)
+        snapshot = self._snapshot("preparation", "snapshot")
+        if reference is None or snapshot is None:
+            return no_rows(self.workspace.spark, VERDICT_SCHEMA)
+        if is_first:
+            current, limits = snapshot.where(F.col("origin") == "new"), DEFAULT_LIMITS
+        else:
+            current, limits = written(snapshot.join(reference, ["entity_id", "horodate"], "anti")), NEXT_DAY_LIMITS
+        return monitor_drift(self.workspace, reference, current, self.now, limits, self.domain, self.key)
+
+    def _last_trained_on(self, versions: DataFrame) -> DataFrame | None:
+        """Each meter's rows in the snapshot of its last training, or else in the first run's reference.
+
+        There is one such snapshot per day at most, and only for the days since a meter was last trained.
+        """
+        logged = versions.select("entity_id", "version_no", F.col("run_params")["snapshot"].alias("path")).dropna()
+        own = logged.join(self.meters, "entity_id", "semi")
+        latest = written(own.groupBy("entity_id").agg(F.max_by("path", "version_no").alias("path")))
+        parts = [
+            join_lookup(self.workspace.spark.read.parquet(path), latest.where(F.col("path") == path), METER, "semi")
+            for (path,) in latest.select("path").distinct().collect()
+        ]
+        if (first := self._snapshot("start", "reference")) is not None:
+            parts.append(join_lookup(with_standard_names(first), latest, METER, "anti"))
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts) if parts else None
+
     def _stage(self, stage: str, work: Callable[[], dict], needs: str | None = None) -> None:
         if self._record(stage).get("status") == "done":
             return

@@ -4,23 +4,26 @@ Each saves its model under `models/` in the workspace and logs its parameters an
 """
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metercast.domains import CONSUMPTION, SOLAR, Domain
+from metercast.domains import CONSUMPTION, SOLAR, Domain, domain_named
 from metercast.ml.fleet_models import N_TREES, FleetModel, random_forest
 from metercast.ml.level_classifier import LevelClassifier, rows_with_few_levels
 from metercast.ml.meter_models import fit_linear_models, fit_solar_models, predict_linear, predict_solar, walk_forward
 from metercast.ml.preprocessing import Preprocessor
-from metercast.ml.selection import Candidate, best_of, try_candidates
-from metercast.ml.split import SEED, rows_of_split, with_random_split
+from metercast.ml.selection import SEARCH_SPACE, VALIDATION_SHARE, Candidate, SearchSpace, best_of, try_candidates
+from metercast.ml.split import SEED, TEST_SHARE, rows_of_split, with_random_split
 from metercast.operators.accuracy import classification_metrics, regression_metrics
 from metercast.operators.features import of_domain
 from metercast.operators.frames import complete_rows
 from metercast.operators.joins import join_for_reuse
 from metercast.schemas import CORE_COLUMNS, FIVE_FEATURES, METER, SKY_FEATURES
+from metercast.session import concurrently
 from metercast.sources.files import write_parquet
 from metercast.sources.scratch import checkpointed
 from metercast.sources.workspace import Workspace
@@ -63,7 +66,7 @@ def train_forest(
     if training.isEmpty():
         return _outputs(rows.withColumn("prediction", F.lit(0.0)), "prediction")
     folder = workspace.new_folder("models", f"{domain.name}_forest")
-    FleetModel.fit(training, random_forest(max_depth)).save(folder)
+    FleetModel.fit(training, domain, random_forest(max_depth)).save(folder)
     scored = checkpointed(_outputs(FleetModel.load(workspace.spark, folder).predict(rows), "prediction"))
     _log_test_errors(workspace, f"{domain.name}_forest", scored, domain, folder, n_trees=N_TREES, max_depth=max_depth)
     return scored
@@ -94,10 +97,18 @@ def train_level_classifier(workspace: Workspace, history: DataFrame) -> DataFram
     return scored
 
 
-def select_models(workspace: Workspace, history: DataFrame, meters: DataFrame) -> DataFrame:
-    """Try every family and setting per domain, save each domain's best, and return each family's best."""
-    domains = meters.select("entity_id", "energy_domain")
-    candidates = try_candidates(join_for_reuse(complete_rows(history), domains, METER))
+def select_models(
+    workspace: Workspace, history: DataFrame, meters: DataFrame, space: SearchSpace = SEARCH_SPACE, min_rows: int = 1000
+) -> DataFrame:
+    """Try all settings for each domain with enough complete rows, save its best, and return each family's best."""
+    rows = join_for_reuse(complete_rows(history), meters.select("entity_id", "energy_domain"), METER)
+    split = with_random_split(rows, TEST_SHARE, VALIDATION_SHARE)
+    searches = (
+        partial(try_candidates, split.where(F.col("energy_domain") == name), domain_named(name), space)
+        for name, n_rows in sorted(rows.groupBy("energy_domain").count().collect())
+        if n_rows >= min_rows
+    )
+    candidates = list(chain.from_iterable(concurrently(workspace.spark, *searches)))
     chosen = {candidate.energy_domain: candidate for candidate in best_of(candidates, "energy_domain")}
     folders = {name: workspace.new_folder("models", f"{name}_selected") for name in chosen}
     for name, candidate in chosen.items():

@@ -7,19 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metercast.domains import BACKFILL_WEATHER, CONSUMPTION
+from metercast.domains import BACKFILL_WEATHER, CONSUMPTION, Domain
 from metercast.functions.times import DAY, SLOT, next_half_hour, wall_clock
+from metercast.ml.registered import predictor_of
 from metercast.operators.features import forecast_frame, meter_sites
-from metercast.operators.scoring import (
-    PROD,
-    lacking_features,
-    models_by_alias,
-    score_rows,
-    versions_by_alias,
-    with_prediction,
-)
+from metercast.operators.joins import join_lookup
+from metercast.operators.scoring import PROD, Predictor, lacking_features, models_by_alias, score_rows, versions_by_alias
 from metercast.operators.store_views import recent_predictions
-from metercast.operators.weather import current_forecast, current_weather
+from metercast.operators.weather import current_forecast, current_weather, last_seen_by_hour
 from metercast.plans.enrichment import calendar_of
 from metercast.schemas import STORE_KEY
 from metercast.session import concurrently
@@ -41,22 +36,32 @@ def forecast_and_store(
     days: int = 3,
     samples_per_day: int = 48,
     alias: str = PROD,
+    domain: Domain = CONSUMPTION,
     registry_version: int | None = None,
     run_key: str | None = None,
 ) -> DataFrame:
-    """Forecast the consumption meters from the next half hour on, upsert the forecasts and return them.
+    """Forecast the domain's meters from the next half hour on, upsert the forecasts and return them.
 
     `kept_id` is the id of the row that a forecast replaced. The store's size and latest rows afterwards
     are logged as the run `inference`. A run whose `run_key` the store has seen already leaves it alone.
-    Solar meters are left out, because the weather forecasts have no radiation.
+    Weather that the service does not foretell, such as radiation, is taken to be what was last seen at that
+    hour of the day. Features that models expect and the rows lack go to the report `lacking_features`.
     """
     if samples_per_day != DAY // SLOT:
         logger.warning("With %d samples per day, forecasts are not 30 minutes apart", samples_per_day)
-    models = models_by_alias(workspace.registry.version(registry_version).read(), alias)
-    sites = meter_sites(tables["meters"], CONSUMPTION).join(models, "entity_id")
+    registry, unforetold = workspace.registry.version(registry_version), domain.unforetold_weather
+    sites = meter_sites(tables["meters"], domain).join(models_by_alias(registry.read(), alias), "entity_id")
+    if unforetold:
+        seen = last_seen_by_hour(current_weather(tables["weather_hours"]), unforetold, wall_clock(now))
+        sites = join_lookup(sites, seen, ["location_id"], "left")
     weather, start = current_forecast(tables["weather_payloads"]), next_half_hour(wall_clock(now))
-    forecasts = _score(forecast_frame(sites, weather, calendar_of(tables), start, days, samples_per_day))
-    stored = _upsert(workspace, forecasts, now, run_key)
+    frame = forecast_frame(sites, weather, calendar_of(tables), start, days, samples_per_day, domain.serving_weather)
+    frame = frame.withColumns({name: F.try_element_at("last_seen", "heure")[name] for name in unforetold})
+    stored, _ = concurrently(
+        workspace.spark,
+        lambda: _upsert(workspace, _score(frame, predictor_of(registry, alias), *unforetold), now, run_key),
+        lambda: _report_lacking_features(workspace, frame, registry.read(), alias),
+    )
 
     rows = workspace.store.read()
     n_rows, latest = concurrently(workspace.spark, rows.count, recent_predictions(rows, 10).collect)
@@ -72,14 +77,14 @@ def backfill_forecasts(
     They are returned beside the `old_prediction` and the `actual_value`, which stays. With
     `features_only` the feature rows are exported instead, and neither a model nor the store is used.
     """
-    sites = meter_sites(tables["meters"])
+    sites, registry = meter_sites(tables["meters"]), workspace.registry.version()
     if not features_only:
-        sites = sites.join(models_by_alias(workspace.registry.read()), "entity_id")
+        sites = sites.join(models_by_alias(registry.read()), "entity_id")
     weather, first = current_weather(tables["weather_hours"]), wall_clock(parse_start(start))
     frame = forecast_frame(sites, weather, calendar_of(tables), first, days, rule=BACKFILL_WEATHER)
     if features_only:
         return export_csv(frame, workspace.new_folder("exports", "backfill_features"))
-    forecasts = _score(frame)
+    forecasts = _score(frame, predictor_of(registry))
     stored, _ = concurrently(
         workspace.spark,
         lambda: _upsert(workspace, forecasts, now),
@@ -100,18 +105,22 @@ def score_table(workspace: Workspace, rows: DataFrame, alias: str = PROD) -> Dat
 
     Features that models expect and the table lacks go to the report `lacking_features`.
     """
-    versions, folder = workspace.registry.read(), workspace.new_folder("exports", "scored")
+    registry, folder = workspace.registry.version(), workspace.new_folder("exports", "scored")
     scored, _ = concurrently(
         workspace.spark,
-        lambda: write_parquet(score_rows(rows, versions, alias), folder),
-        lambda: workspace.report("lacking_features", lacking_features(rows, versions_by_alias(versions, alias))),
+        lambda: write_parquet(score_rows(rows, registry.read(), alias, predictor_of(registry, alias)), folder),
+        lambda: _report_lacking_features(workspace, rows, registry.read(), alias),
     )
     return scored
 
 
-def _score(frame: DataFrame) -> DataFrame:
-    scored = with_prediction(frame).withColumnRenamed("horodate", "target_timestamp")
-    return written(scored.select(*FORECAST_COLUMNS, "prediction_index"))
+def _report_lacking_features(workspace: Workspace, rows: DataFrame, versions: DataFrame, alias: str) -> None:
+    workspace.report("lacking_features", lacking_features(rows, versions_by_alias(versions, alias)))
+
+
+def _score(frame: DataFrame, predict: Predictor, *kept: str) -> DataFrame:
+    scored = predict(frame).withColumnRenamed("horodate", "target_timestamp")
+    return written(scored.select(*FORECAST_COLUMNS, "prediction_index", *kept))
 
 
 def _upsert(workspace: Workspace, forecasts: DataFrame, now: datetime, run_key: str | None = None) -> DataFrame:

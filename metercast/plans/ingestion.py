@@ -1,7 +1,7 @@
 """Jobs that bring actual values from drop files into the prediction store.
 
-The store keeps the `file_id` beside each value taken from a file, and an older file never overwrites a
-newer one. So files may be processed in any order, and again after a stop.
+The store keeps the `file_id` beside each value taken from a file. In `ingest_files` an older file never
+overwrites a newer one, so files may be processed in any order, and again after a stop.
 """
 
 from datetime import datetime
@@ -15,9 +15,10 @@ from metercast.operators.joins import join_lookup
 from metercast.operators.store_changes import incoming, newest_wins
 from metercast.schemas import METER
 from metercast.session import concurrently
-from metercast.sources.inboxes import DropFolder, Inbox
+from metercast.sources.inboxes import DropFolder, DropTable, Inbox
 from metercast.sources.prediction_store import with_outcomes
 from metercast.sources.scratch import written
+from metercast.sources.tables import Tables
 from metercast.sources.versioned_table import VersionedTable
 from metercast.sources.workspace import Workspace
 
@@ -31,6 +32,11 @@ def file_status_table(workspace: Workspace) -> VersionedTable:
     return workspace.table("drop_file_status", FILE_STATUS_SCHEMA, "arrived_at", FILE_KEY)
 
 
+def drop_table(workspace: Workspace, tables: Tables, pattern: str = "*.csv") -> DropTable:
+    """The `drop_files` table as an inbox whose archive is in the workspace."""
+    return DropTable(tables, workspace.folder("tables", "archived_drop_files"), pattern)
+
+
 def ingest_drop_folder(workspace: Workspace, folder: str, archive_folder: str, pattern: str = "*.csv") -> DataFrame:
     """Process the files at `<folder>/<entity_id>/` and return their status. Failed files stay in place."""
     inbox = DropFolder(workspace.spark, folder, archive_folder, pattern)
@@ -60,33 +66,42 @@ def ingest_files(workspace: Workspace, inbox: Inbox, files: DataFrame, batch_key
         return written(file_status(files, slots, version.read(days)))
 
     _, status = concurrently(workspace.spark, update_store, check_files)
-    file_status_table(workspace).put(status)
-    inbox.archive(files, status.where("success"))
+    _record_and_archive(workspace, inbox, files, status)
     return status
 
 
 def ingest_daily_actuals(
-    workspace: Workspace, files: DataFrame, now: datetime, run_key: str | None = None
+    workspace: Workspace, files: DataFrame, now: datetime, inbox: Inbox | None = None, run_key: str | None = None
 ) -> DataFrame:
-    """Give stored forecasts their actual values, and return yesterday as read back from the store.
+    """Give stored forecasts the last actual values of these files, and return yesterday as read back from the store.
 
-    A meter without any row yesterday gets one for each of that day's slots that it sent. No value is
-    made up for the others. A run whose `run_key` the store has seen already writes nothing.
+    A meter without any row yesterday gets one for each of that day's slots that it sent. No value is made up
+    for the others. With the files' `inbox`, each file's status is recorded and those that gave a value are
+    archived, so that no later run reads them. A run whose `run_key` the store has seen leaves the store alone.
     """
     store, yesterday = workspace.store, (now.date() - DAY).isoformat()
-    version = store.version()
-    if version.includes("daily_actuals", run_key):
-        return with_outcomes(version, [yesterday])
-    slots = written(file_slots(files))
-    known_meters = version.read([yesterday]).select("entity_id").distinct()
-    unforecast = join_lookup(slots.where(store.day() == yesterday), known_meters, METER, "anti")
-    merged = store.merge(
-        version,
-        store.days_of(slots),
-        last_values(slots.where("is_eligible")).drop("n_files"),
-        rules=newest_wins("file_id", "actual_value"),
-        inserts=last_values(unforecast).drop("n_files"),
-        now=now,
-        daily_actuals=run_key,
-    )
+    version, slots = store.version(), written(file_slots(files))
+    days = store.days_of(slots)
+    if not version.includes("daily_actuals", run_key):
+        known_meters = version.read([yesterday]).select("entity_id").distinct()
+        unforecast = join_lookup(slots.where(store.day() == yesterday), known_meters, METER, "anti")
+        version = store.merge(
+            version,
+            days,
+            last_values(slots.where("is_eligible")).drop("n_files"),
+            inserts=last_values(unforecast).drop("n_files"),
+            now=now,
+            daily_actuals=run_key,
+            daily_actuals_version=version.number + 1,
+        )
+    merged = store.version(version.notes["daily_actuals_version"])
+    if inbox is not None:
+        rows = with_outcomes(merged, days)
+        taken = F.col("is_eligible") | (F.col("outcome") == "inserted")
+        _record_and_archive(workspace, inbox, files, written(file_status(files, slots, rows, taken)))
     return with_outcomes(merged, [yesterday])
+
+
+def _record_and_archive(workspace: Workspace, inbox: Inbox, files: DataFrame, status: DataFrame) -> None:
+    file_status_table(workspace).put(status)
+    inbox.archive(files, status.where("success"))

@@ -2,13 +2,16 @@
 
 import logging
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metercast.domains import CONSUMPTION, Domain, domain_setting
+from metercast.ml.registered import predictor_of
 from metercast.operators.accuracy import alert_levels
 from metercast.operators.columns import with_standard_names
+from metercast.operators.drift_report import informative_drift
 from metercast.operators.drift_verdicts import DEFAULT_LIMITS, DriftLimits, drift_verdicts
 from metercast.operators.scoring import models_by_alias
 from metercast.operators.sides import stack_sides
@@ -54,7 +57,7 @@ def monitor_sides(
     A run whose `run_key` the registry has seen already writes nothing.
     """
     registry = workspace.registry.version()
-    verdicts = written(drift_verdicts(sides, models_by_alias(registry.read()), limits, domain))
+    verdicts = written(drift_verdicts(sides, models_by_alias(registry.read()), limits, domain, predictor_of(registry)))
     if registry.includes("monitoring", run_key):
         return verdicts.drop("model_version", "columns")
     tested = verdicts.dropna(subset=["model_version", "overall_drift"])
@@ -73,6 +76,12 @@ def monitor_sides(
     return verdicts.drop("model_version", "columns")
 
 
+def report_drift(workspace: Workspace, reference: DataFrame, *current: DataFrame) -> DataFrame:
+    """Write and return the report `snapshot_drift`; see `informative_drift`. No meter is in two current tables."""
+    reports = concurrently(workspace.spark, *(partial(informative_drift, reference, rows) for rows in current))
+    return workspace.report("snapshot_drift", reduce(DataFrame.union, reports))
+
+
 def monitor_accuracy(workspace: Workspace, store: DataFrame, meters: DataFrame) -> DataFrame:
     """Return each meter's daily alert level, and log every alert to the report `accuracy_alerts`."""
     levels = checkpointed(alert_levels(store, meters))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metercast.ml.registered import predictor_of
 from metercast.operators.requests import answer_requests, item_verdicts
 from metercast.operators.scoring import models_by_alias
 from metercast.sources.versioned_table import TableVersion, VersionedTable
@@ -28,8 +29,9 @@ def unseen_requests(requests: DataFrame, seen: TableVersion) -> DataFrame:
 
 def score_requests(workspace: Workspace, requests: DataFrame) -> TableVersion:
     """Answer the requests that the log does not have yet with the production models, and return the log."""
-    log = request_log(workspace).version()
-    answers = answer_requests(unseen_requests(requests, log), models_by_alias(workspace.registry.read()))
+    log, registry = request_log(workspace).version(), workspace.registry.version()
+    models, sizes = models_by_alias(registry.read()), requests.groupBy("entity_id").agg(F.count("*").alias("n_rows"))
+    answers = answer_requests(unseen_requests(requests, log), models, predictor_of(registry), sizes)
     return log.append(answers).compacted()
 
 

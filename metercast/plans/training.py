@@ -1,4 +1,4 @@
-"""Jobs that train every meter's own model and manage its versions."""
+"""Jobs that train every meter's model and manage its versions."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -7,25 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metercast.domains import CONSUMPTION, Domain
-from metercast.functions.times import wall_clock
+from metercast.ml.fleet_models import FleetModel, random_forest
 from metercast.ml.meter_models import DEFAULT_FAMILY, FAMILIES, fit_hourly_models
+from metercast.ml.selection import best_estimator
 from metercast.ml.split import SEED, TEST_SHARE, rows_of_split, split_cutoffs, with_exact_split
 from metercast.operators.columns import require_columns, with_standard_names
-from metercast.operators.frames import complete_rows, is_complete
+from metercast.operators.frames import complete_rows, computed_once, is_complete
 from metercast.operators.joins import join_lookup
 from metercast.operators.model_drift import ERROR_METRICS, compare_train_and_test, monitoring_metrics
-from metercast.operators.promotion import promotion_decisions
+from metercast.operators.promotion import METRIC_PRIORITY, contender, promotion_decision, promotion_decisions
 from metercast.operators.quality import quality_check
 from metercast.operators.scoring import PROD, compile_models, logged, with_prediction
 from metercast.schemas import METER
 from metercast.session import concurrently
-from metercast.sources.registry import metric_entries
+from metercast.sources.registry import as_versions, metric_entries
 from metercast.sources.scratch import checkpointed, written
-from metercast.sources.snapshots import TRAINED, Snapshot, first_and_last_date
+from metercast.sources.snapshots import TRAINED, first_and_last_date
 from metercast.sources.workspace import Workspace
 
 # One row to learn from and one to test on.
 MIN_COMPLETE_ROWS = 2
+# Families of which all meters of a run share one model: a random forest, or the winner of a search.
+SHARED_FAMILIES = {"forest": lambda training, domain: random_forest(), "auto": best_estimator}
+ALL_FAMILIES = (*FAMILIES, *SHARED_FAMILIES)
 
 
 def train_and_register(
@@ -34,41 +38,51 @@ def train_and_register(
     now: datetime,
     family: str = DEFAULT_FAMILY,
     domain: Domain = CONSUMPTION,
+    metrics: Sequence[str] = METRIC_PRIORITY,
+    min_improvement: float = 0.0,
+    snapshot_path: str | None = None,
     run_key: str | None = None,
 ) -> DataFrame:
-    """Train each meter whose data is fit, register the version and promote it if its mae beats production's.
+    """Train each meter whose data is fit, register the version and promote it if it beats production.
 
-    Returns one row per meter of the snapshot. The checks go to the report `training_data_quality`, and
-    the rows used, with their split, are published as the domain's trained snapshot. The registry
-    notes the `run_key`, by which a caller can tell after a stop that the versions are in.
+    It must do so by `min_improvement` percent in the first of `metrics` that it logs. Returns one row per
+    meter of the snapshot. The checks go to the report `training_data_quality`, and the rows used, with their
+    split, are published as the domain's trained snapshot. The versions log the `snapshot_path`, and the
+    registry notes the `run_key`, by which a caller can tell after a stop that the versions are in.
     """
-    if family not in FAMILIES:
-        raise ValueError(f"Unknown model family {family!r}; choose from {list(FAMILIES)}")
+    if family not in ALL_FAMILIES:
+        raise ValueError(f"Unknown model family {family!r}; choose from {list(ALL_FAMILIES)}")
     rows = with_standard_names(snapshot)
     require_columns(rows.columns, ["entity_id", *domain.training_columns])
     usable = complete_rows(rows, domain.training_columns)
+    # Counted only where a table per meter is too large to broadcast, and then from one column.
+    sizes = rows.groupBy("entity_id").agg(F.count("*").alias("n_rows"))
     quality, cutoffs = concurrently(
         workspace.spark,
         lambda: workspace.report("training_data_quality", _fitness(rows, domain)),
-        lambda: written(split_cutoffs(usable)),
+        lambda: written(split_cutoffs(usable, sizes=sizes)),
     )
 
     catalog, registry = workspace.snapshots(domain.name), workspace.registry.version()
     fit_meters = quality.where(F.col("status") == "trained")
-    split = with_exact_split(usable, cutoffs.join(fit_meters, "entity_id", "semi"))
+    split = with_exact_split(usable, cutoffs.join(fit_meters, "entity_id", "semi"), sizes=quality)
     span = fit_meters.agg(first_and_last_date("first_at", "last_at")).first()[0]
     used = catalog.write(split, span) if span else None
-    tested = _fit_and_test(catalog.read(used) if used else split, family, domain)
-    trained = written(_against_production(tested, registry.read()))
+    if used and family in SHARED_FAMILIES:
+        tested, settings = _fit_and_test_shared(workspace, catalog.read(used), family, domain)
+    else:
+        tested, settings = _fit_and_test_hourly(catalog.read(used) if used else split, family, domain, quality)
+    trained = written(_against_production(tested, registry.read(), metrics, min_improvement))
     if used:
         catalog.archive(TRAINED)
         catalog.activate(used, TRAINED)
-        workspace.registry.register(registry, _as_versions(trained, now, family, used), training=run_key)
-    return quality.join(trained, "entity_id", "left").select(
-        *("entity_id", "status", "n_train"),
-        F.col("cur_n").alias("n_test"),
-        *(F.col(f"cur_{name}").alias(name) for name in ("mae", "rmse", "r2")),
-        *("new_version", "prod_mae", "promoted"),
+        parameters = {"family": family, **settings, "test_share": TEST_SHARE, "seed": SEED, "snapshot": snapshot_path}
+        notes = {f"{domain.name}_training": run_key, "has_shared_models": family in SHARED_FAMILIES or None}
+        workspace.registry.register(registry, as_versions(trained, now, parameters, used.path), **notes)
+    return quality.join(trained, "entity_id", "left").selectExpr(
+        *("entity_id", "status", "ref_n AS n_train", "cur_n AS n_test"),
+        *(f"cur_{name} AS {name}" for name in ("mae", "rmse", "r2")),
+        *("new_version", "prod_mae", "promoted", "decision"),
     )
 
 
@@ -92,42 +106,47 @@ def _fitness(rows: DataFrame, domain: Domain) -> DataFrame:
     return checks.withColumn("status", status.otherwise("trained"))
 
 
-def _fit_and_test(split: DataFrame, family: str, domain: Domain) -> DataFrame:
-    """Each meter's model beside its measures on the training rows (`ref_`) and the test rows (`cur_`).
+def _fit_and_test_hourly(split: DataFrame, name: str, domain: Domain, sizes: DataFrame) -> tuple[DataFrame, dict]:
+    """Each meter's own model beside its measures, and the settings.
 
     Centring and the encoding of hours are part of the fit, so they too see only the training rows.
     """
-    models = written(fit_hourly_models(rows_of_split(split, "train"), domain.numeric_features, FAMILIES[family]))
-    scored = with_prediction(join_lookup(split, compile_models(models, "entity_id"), METER))
-    compared = compare_train_and_test(scored.withColumn("is_current", F.col("split_name") == "test"), METER)
-    return models.join(compared, "entity_id")
+    family = FAMILIES.get(name, FAMILIES[DEFAULT_FAMILY])
+    models = written(fit_hourly_models(rows_of_split(split, "train"), domain.numeric_features, family))
+    scored = with_prediction(join_lookup(split, compile_models(models, "entity_id"), METER, sizes=sizes))
+    return models.join(_measures(scored), "entity_id"), {"ridge": family.ridge}
 
 
-def _against_production(tested: DataFrame, versions: DataFrame) -> DataFrame:
-    number = F.col("version_no")
-    standing = versions.groupBy("entity_id").agg(
-        F.max(number).alias("last_version"),
-        F.max_by(logged("mae"), F.when(F.col("stage_alias") == PROD, number)).alias("prod_mae"),
-    )
-    return tested.join(standing, "entity_id", "left").withColumns(
-        {
-            "new_version": F.coalesce("last_version", F.lit(0)) + 1,
-            "promoted": F.col("prod_mae").isNull() | (F.col("prod_mae") > F.col("cur_mae")),
-        }
-    )
+def _fit_and_test_shared(workspace: Workspace, split: DataFrame, name: str, domain: Domain) -> tuple[DataFrame, dict]:
+    """The folder of one model for all meters beside each meter's measures, and the settings."""
+    training, folder = rows_of_split(split, "train"), workspace.new_folder("models", domain.model_name)
+    estimator = SHARED_FAMILIES[name](training, domain)
+    model = FleetModel.fit(training, domain, estimator)
+    model.save(folder)
+    chosen = {parameter.name: value for parameter, value in estimator.extractParamMap().items()}
+    settings = {"estimator": type(estimator).__name__, **{key: chosen[key] for key in chosen if estimator.isSet(key)}}
+    return _measures(model.predict(split)).withColumn("model_path", F.lit(folder)), settings
+
 
+def _measures(scored: DataFrame) -> DataFrame:
+    """Per meter, the measures on the training rows (`ref_`) and the test rows (`cur_`)."""
+    return compare_train_and_test(scored.withColumn("is_current", F.col("split_name") == "test"), METER)
 
-def _as_versions(trained: DataFrame, now: datetime, family: str, used: Snapshot) -> DataFrame:
-    metrics = {**{name: F.col(f"cur_{name}") for name in ERROR_METRICS}, **monitoring_metrics()}
-    parameters = {"family": family, "ridge": FAMILIES[family].ridge, "test_share": TEST_SHARE, "seed": SEED}
-    return trained.select(
-        F.md5(F.concat_ws("/", "entity_id", "new_version", F.lit(now.isoformat()))).alias("run_id"),
-        "entity_id",
-        F.col("new_version").alias("version_no"),
-        wall_clock(now).alias("trained_at"),
-        F.when(F.col("promoted"), PROD).alias("stage_alias"),
-        metric_entries(metrics).alias("run_metrics"),
-        *("hour_levels", "weekend_levels", "weights"),
-        F.array(F.lit(used.path)).alias("data_keys"),
-        F.create_map(*(F.lit(str(part)) for entry in parameters.items() for part in entry)).alias("run_params"),
+
+def _against_production(
+    tested: DataFrame, versions: DataFrame, metrics: Sequence[str], min_improvement: float
+) -> DataFrame:
+    prod_number = F.when(F.col("stage_alias") == PROD, F.col("version_no"))
+    standing = versions.groupBy("entity_id").agg(
+        F.max("version_no").alias("last_version"),
+        F.max_by(logged("mae"), prod_number).alias("prod_mae"),
+        F.max_by(contender(metrics), prod_number).alias("prod"),
+    )
+    logs = computed_once(
+        tested.join(standing, "entity_id", "left"),
+        version_no=F.coalesce("last_version", F.lit(0)) + 1,
+        run_metrics=metric_entries({**{name: F.col(f"cur_{name}") for name in ERROR_METRICS}, **monitoring_metrics()}),
     )
+    decision = promotion_decision(F.col("new"), F.col("prod"), F.lit(min_improvement), metrics)
+    decided = computed_once(logs, new=contender(metrics)).withColumn("decision", decision)
+    return decided.selectExpr("*", "version_no AS new_version", "decision = 'promoted' AS promoted")

@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from metercast.operators import accuracy
 from metercast.operators.weather import current_weather
+from metercast.operators.error_sources import attribute_errors
+from metercast.operators.scoring import models_by_alias
+from metercast.operators.weather import current_weather, forecast_entries
+from metercast.plans.enrichment import calendar_of
 from metercast.plans.monitoring import monitor_accuracy
 from metercast.schemas import METER
 from metercast.sources.tables import Tables
@@ -39,3 +43,11 @@ def alert_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter and day: R² over seven days and its alert level. Warnings and critical days are logged."""
     tables = Tables(spark, data_dir)
     return monitor_accuracy(Workspace(spark), tables["prediction_store"], tables["meters"])
+
+
+def attribute_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter and days ahead: the error that wrong weather forecasts cause, and the one that the model makes."""
+    tables = Tables(spark, data_dir)
+    observed, foretold = current_weather(tables["weather_hours"]), forecast_entries(tables["weather_payloads"])
+    models = models_by_alias(tables["model_versions"])
+    return attribute_errors(tables["meter_readings"], tables["meters"], models, observed, foretold, calendar_of(tables))

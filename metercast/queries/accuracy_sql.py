@@ -1,6 +1,19 @@
 """SQL definitions of the queries on forecast accuracy."""
 
-from metercast.queries.shared_sql import ALERT_LEVEL, PAIRS, WEATHER, r2, statement
+from metercast.queries.shared_sql import (
+    ALERT_LEVEL,
+    CALENDAR,
+    FIVE,
+    PAIRS,
+    PAYLOAD_ENTRIES,
+    PROD,
+    READINGS,
+    WEATHER,
+    calendar_columns,
+    r2,
+    score,
+    statement,
+)
 
 REGRESSION_METRICS = statement(
     PAIRS,
@@ -56,3 +69,33 @@ ALERT_LEVELS = statement(
     FROM days JOIN meters USING (entity_id) JOIN pairs USING (entity_id)
     WHERE target_timestamp::DATE BETWEEN report_date - 6 AND report_date GROUP BY 1, 2, 3""",
 )
+
+_VACATION, _, _HOLIDAY = calendar_columns("m.school_zone", "slot_start")
+_THREE = ", ".join(FIVE[:3])
+
+ATTRIBUTE_FORECAST_ERRORS = statement(
+    READINGS,
+    WEATHER,
+    PAYLOAD_ENTRIES,
+    CALENDAR,
+    PROD,
+    f"""slots AS (
+        SELECT entity_id, location_id, slot_start AS horodate, date_trunc('hour', slot_start) AS hour, actual,
+               hour_levels, weights, {_VACATION} AS is_vacances, {_HOLIDAY} AS jour_ferie
+        FROM (SELECT entity_id, slot_start, arg_max(valeur, reading_id) AS actual FROM readings GROUP BY 1, 2)
+        JOIN meters m USING (entity_id) JOIN prod USING (entity_id) WHERE energy_domain = 'consumption')""",
+    f"""skies AS (
+        SELECT location_id, horodate AS hour, NULL AS payload_id, {_THREE} FROM weather
+        UNION ALL
+        SELECT location_id, horodate, payload_id, {_THREE} FROM payload_entries
+        WHERE payload_kind = 'forecast' AND grain = 'hourly'
+        QUALIFY row_number() OVER (PARTITION BY payload_id, horodate ORDER BY place DESC) = 1)""",
+    f"""scores AS (
+        SELECT entity_id, horodate, actual, payload_id, temperature_2m_mean AS t, {score(FIVE)} AS x
+        FROM slots JOIN skies USING (location_id, hour) WHERE {" + ".join(FIVE[:3])} IS NOT NULL)""",
+    """SELECT entity_id, (date_diff('microsecond', fetched_at, horodate) // 86400000000)::INT AS lead_days,
+           count(*) AS n_cases, avg(abs(f.x - f.actual)) AS total_mae, avg(abs(o.x - o.actual)) AS model_mae,
+           avg(abs(f.x - o.x)) AS weather_mae, avg(abs(f.t - o.t)) AS temperature_mae
+    FROM scores f JOIN weather_payloads USING (payload_id) JOIN scores o USING (entity_id, horodate)
+    WHERE o.payload_id IS NULL AND horodate >= fetched_at GROUP BY 1, 2""",
+)

@@ -1,10 +1,12 @@
 """Queries on drift in the data and in the models."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metercast.domains import DOMAINS
 from metercast.functions.times import wall_clock
 from metercast.operators import distances, model_drift, sketches, stability
 from metercast.operators.accuracy import pairs
@@ -13,7 +15,8 @@ from metercast.operators.frames import complete_rows
 from metercast.operators.scoring import models_by_alias, score_rows
 from metercast.operators.sides import split_at
 from metercast.operators.weather import current_weather
-from metercast.plans.monitoring import monitor_sides
+from metercast.plans.monitoring import monitor_sides, report_drift
+from metercast.plans.preparation import prepare_first_snapshot
 from metercast.queries.scenario import HISTORY_CUTOFF, NOW, STORE_CUTOFF, trial_workspace
 from metercast.schemas import (
     CALENDAR_COLUMNS,
@@ -24,6 +27,7 @@ from metercast.schemas import (
     SKY_FEATURES,
     WEATHER_FEATURES,
 )
+from metercast.session import concurrently
 from metercast.sources.files import read_columns
 from metercast.sources.tables import Tables
 from metercast.sources.workspace import Workspace
@@ -62,6 +66,13 @@ def dataset_drift_report(spark: SparkSession, data_dir: str, cutoff: datetime =
     return Workspace(spark).report("dataset_drift", report)
 
 
+def snapshot_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter and column: the training table against the newly prepared one, or why the column says nothing."""
+    tables, workspace = Tables(spark, data_dir), Workspace(spark)
+    snapshots = concurrently(spark, *(partial(prepare_first_snapshot, workspace, tables, domain) for domain in DOMAINS))
+    return report_drift(workspace, tables["train_history"], *snapshots)
+
+
 def approx_ks_drift(spark: SparkSession, data_dir: str, cutoff: datetime = HISTORY_CUTOFF) -> DataFrame:
     """Per numeric column: a one-pass estimate of the fleet's Kolmogorov-Smirnov statistic, as a first screen."""
     return sketches.approximate_ks(_history_sides(Tables(spark, data_dir), cutoff), NUMERIC_COLUMNS)

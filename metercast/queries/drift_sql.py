@@ -1,5 +1,6 @@
 """SQL definitions of the queries on drift."""
 
+from metercast.queries.preparation_sql import PREPARE_FIRST_SNAPSHOT, PREPARE_SOLAR_SNAPSHOT
 from metercast.queries.shared_sql import (
     BIN,
     COMPLETE,
@@ -24,7 +25,7 @@ from metercast.queries.shared_sql import (
 _BOTH_SIDES = "measures r JOIN measures c USING (entity_id) WHERE c.is_current AND NOT r.is_current"
 
 
-def drift_verdicts(rows: str) -> tuple[str, ...]:
+def drift_verdicts(rows: str, min_current_rows: int = 96) -> tuple[str, ...]:
     """The table `verdicts` of the meters that can be tested, from complete rows with `is_current`."""
     concept_drift = " OR ".join(f"{change(measure)} > 0.15" for measure in ("mean", "std", "mae", "r2"))
     return (
@@ -36,7 +37,7 @@ def drift_verdicts(rows: str) -> tuple[str, ...]:
                   FROM {rows} LEFT JOIN prod USING (entity_id)) GROUP BY 1, 2)""",
         f"""verdicts AS (
             SELECT entity_id, mean_psi, data_drift, concept_drift, data_drift OR concept_drift AS overall_drift
-            FROM (SELECT entity_id, {concept_drift} AS concept_drift FROM {_BOTH_SIDES} AND c.n >= 96)
+            FROM (SELECT entity_id, {concept_drift} AS concept_drift FROM {_BOTH_SIDES} AND c.n >= {min_current_rows})
             JOIN (SELECT entity_id, avg(psi) AS mean_psi, max(psi) > 0.1 AS data_drift FROM psi GROUP BY 1)
             USING (entity_id))""",
     )
@@ -95,31 +96,58 @@ PSI_OVER_TIME = statement(
     "SELECT *, psi > 0.1 AS drift_detected, avg(psi) OVER (PARTITION BY report_date) AS day_mean_psi FROM days",
 )
 
+
+def _column_distances(measured: tuple[str, ...]) -> tuple[str, ...]:
+    """The table `distances` of the measured and the calendar columns, from `sides`."""
+    return (
+        f"numbers AS ({long_form('sides', 'entity_id, is_current', measured)})",
+        *_distribution_gaps("entity_id, feature", "numbers"),
+        """labels AS (
+            SELECT entity_id, feature, label, count(*) FILTER (NOT is_current) AS n, count(*) FILTER (is_current) AS m
+            FROM (SELECT entity_id, is_current, unnest(['is_vacances', 'jour_ferie', 'jour_de_la_semaine']) AS feature,
+                         unnest([is_vacances::VARCHAR, jour_ferie::VARCHAR, jour_de_la_semaine]) AS label FROM sides)
+            WHERE label IS NOT NULL GROUP BY 1, 2, 3)""",
+        """shares AS (
+            SELECT entity_id, feature, n / sum(n) OVER own AS p, m / sum(m) OVER own AS q FROM labels
+            WINDOW own AS (PARTITION BY entity_id, feature) QUALIFY sum(n) OVER own > 0 AND sum(m) OVER own > 0)""",
+        """distances AS (
+            SELECT entity_id, feature AS column_name, ks, wasserstein / greatest(std, 0.001) AS distance
+            FROM (SELECT entity_id, feature, stddev_pop(x) AS std FROM numbers WHERE NOT is_current GROUP BY 1, 2)
+            JOIN gaps USING (entity_id, feature)
+            UNION ALL
+            SELECT entity_id, feature, NULL,
+                   sqrt(greatest(sum(CASE WHEN p > 0 THEN p * ln(2 * p / (p + q)) ELSE 0 END
+                                   + CASE WHEN q > 0 THEN q * ln(2 * q / (p + q)) ELSE 0 END) / 2, 0))
+            FROM shares GROUP BY 1, 2)""",
+    )
+
+
+_DRIFT_FLAGS = """distance >= 0.1 AS column_drift,
+    avg((distance >= 0.1)::INT) OVER (PARTITION BY entity_id) AS drift_share, drift_share >= 0.5 AS dataset_drift"""
+
 DATASET_DRIFT_REPORT = statement(
-    SIDES,
-    f"numbers AS ({long_form('sides', 'entity_id, is_current', ('valeur', *FIVE[:3]))})",
-    _distribution_gaps("entity_id, feature", "numbers"),
-    """labels AS (
-        SELECT entity_id, feature, label, count(*) FILTER (NOT is_current) AS n, count(*) FILTER (is_current) AS m
-        FROM (SELECT entity_id, is_current, unnest(['is_vacances', 'jour_ferie', 'jour_de_la_semaine']) AS feature,
-                     unnest([is_vacances::VARCHAR, jour_ferie::VARCHAR, jour_de_la_semaine]) AS label FROM sides)
-        WHERE label IS NOT NULL GROUP BY 1, 2, 3)""",
-    """shares AS (
-        SELECT entity_id, feature, n / sum(n) OVER own AS p, m / sum(m) OVER own AS q FROM labels
-        WINDOW own AS (PARTITION BY entity_id, feature) QUALIFY sum(n) OVER own > 0 AND sum(m) OVER own > 0)""",
-    """distances AS (
-        SELECT entity_id, feature AS column_name, ks, wasserstein / greatest(std, 0.001) AS distance
-        FROM gaps JOIN (SELECT entity_id, feature, stddev_pop(x) AS std FROM numbers WHERE NOT is_current GROUP BY 1, 2)
-        USING (entity_id, feature)
-        UNION ALL
-        SELECT entity_id, feature, NULL,
-               sqrt(greatest(sum(CASE WHEN p > 0 THEN p * ln(2 * p / (p + q)) ELSE 0 END
-                               + CASE WHEN q > 0 THEN q * ln(2 * q / (p + q)) ELSE 0 END) / 2, 0))
-        FROM shares GROUP BY 1, 2)""",
-    """SELECT *, distance >= 0.1 AS column_drift,
-           avg((distance >= 0.1)::INT) OVER (PARTITION BY entity_id) AS drift_share,
-           drift_share >= 0.5 AS dataset_drift
-    FROM distances""",
+    SIDES, _column_distances(("valeur", *FIVE[:3])), f"SELECT *, {_DRIFT_FLAGS} FROM distances"
+)
+
+SNAPSHOT_DRIFT_REPORT = statement(
+    f"""sides AS MATERIALIZED (
+        SELECT * FROM (SELECT *, false AS is_current FROM train_history
+                       UNION ALL BY NAME SELECT *, true AS is_current FROM ({PREPARE_FIRST_SNAPSHOT})
+                       UNION ALL BY NAME SELECT *, true AS is_current FROM ({PREPARE_SOLAR_SNAPSHOT}))
+        QUALIFY count(DISTINCT is_current) OVER (PARTITION BY entity_id) = 2)""",
+    _column_distances(NUMERIC[:6]),
+    f"""profiles AS (
+        SELECT entity_id, feature AS column_name, 2 * count(x) <= count(*) AS is_sparse, stddev_samp(x) > 1e-6 AS varies
+        FROM ({long_form("sides", "entity_id, is_current", NUMERIC)}) GROUP BY 1, 2, is_current
+        UNION ALL SELECT DISTINCT entity_id, 'jour_de_la_semaine', false, true FROM sides)""",
+    """statuses AS (
+        SELECT entity_id, column_name, CASE
+            WHEN if(energy_domain = 'consumption', column_name IN ('solar_radiation', 'cloud_cover'),
+                    column_name = 'precipitation_sum') THEN 'not_shared'
+            WHEN bool_or(is_sparse) THEN 'sparse' WHEN bool_or(varies) THEN 'kept' ELSE 'constant' END AS status
+        FROM profiles JOIN meters USING (entity_id) GROUP BY 1, 2, energy_domain)""",
+    f"""SELECT *, {_DRIFT_FLAGS}
+    FROM statuses LEFT JOIN (SELECT *, 'kept' AS status FROM distances) USING (entity_id, column_name, status)""",
 )
 
 PREDICTION_DRIFT = statement(

@@ -14,7 +14,6 @@ from metercast.operators import drop_files
 from metercast.plans import ingestion
 from metercast.queries.scenario import NOW, trial_workspace
 from metercast.schemas import DESCRIPTIVE_HEADER, REQUIRED_HEADER, STORE_KEY
-from metercast.sources.inboxes import DropTable
 from metercast.sources.tables import Tables
 from metercast.sources.workspace import Workspace
 
@@ -57,7 +56,7 @@ def ingest_drop_files(spark: SparkSession, data_dir: str, pattern: str = "*.csv"
     """Write the waiting files' values into the store, archive the good files and return each file's status."""
     tables = Tables(spark, data_dir)
     workspace = trial_workspace(tables)
-    inbox = DropTable(tables, workspace.folder("tables", "archived_drop_files"), pattern)
+    inbox = ingestion.drop_table(workspace, tables, pattern)
     return ingestion.ingest_files(workspace, inbox, inbox.pending()).drop("arrived_at")
 
 

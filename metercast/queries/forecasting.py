@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metercast.domains import SOLAR
 from metercast.functions.times import next_half_hour, wall_clock
 from metercast.operators.features import forecast_frame, meter_sites
 from metercast.operators.scoring import SCORE_COLUMNS
@@ -11,7 +12,7 @@ from metercast.operators.weather import current_forecast
 from metercast.plans import inference, serving
 from metercast.plans.enrichment import calendar_of
 from metercast.queries.scenario import NOW, trial_workspace
-from metercast.schemas import STORE_KEY
+from metercast.schemas import SKY_FEATURES, STORE_KEY
 from metercast.sources.tables import Tables
 from metercast.sources.workspace import Workspace
 
@@ -36,6 +37,13 @@ def forecast_and_store(spark: SparkSession, data_dir: str, now: datetime = NOW,
     return forecasts.select(*STORE_KEY, "prediction_index", "prediction", "model_version", "run_id", "kept_id")
 
 
+def forecast_solar_and_store(spark: SparkSession, data_dir: str, now: datetime = NOW, **horizon) -> DataFrame:
+    """Three days of forecasts for each solar meter, on the sky last seen at each hour, merged into the store."""
+    tables = Tables(spark, data_dir)
+    forecasts = inference.forecast_and_store(trial_workspace(tables), tables, now, domain=SOLAR, **horizon)
+    return forecasts.select(*STORE_KEY, *SKY_FEATURES, "prediction", "model_version", "run_id", "kept_id")
+
+
 def backfill_forecasts(
     spark: SparkSession, data_dir: str, start: str = "2024-04-29 14:30", now: datetime = NOW
 ) -> DataFrame:

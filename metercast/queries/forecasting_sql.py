@@ -5,6 +5,7 @@ from metercast.queries.shared_sql import (
     CALENDAR,
     FIVE,
     FORECAST,
+    NOW,
     NUMERIC,
     PROD,
     REQUEST_ITEMS,
@@ -51,6 +52,24 @@ FORECAST_AND_STORE = statement(
     WHERE energy_domain = 'consumption'""",
 )
 
+FORECAST_SOLAR_AND_STORE = statement(
+    FORECAST,
+    WEATHER,
+    PROD,
+    _frame("2024-05-07 03:30:00", "forecast", _DEFAULTS),
+    f"""sky AS (
+        SELECT location_id, hour(horodate) AS hour, arg_max(solar_radiation, horodate) AS solar_radiation,
+               arg_max(cloud_cover, horodate) AS cloud_cover
+        FROM weather WHERE horodate < {NOW} GROUP BY 1, 2)""",
+    f"""SELECT f.entity_id, horodate AS target_timestamp, solar_radiation, cloud_cover,
+           {score(tuple(name for name in NUMERIC[1:] if name != "precipitation_sum"))} AS prediction,
+           version_no::VARCHAR AS model_version, prod.run_id, prediction_id AS kept_id
+    FROM frame f JOIN prod USING (entity_id) JOIN meters m USING (entity_id)
+    LEFT JOIN sky ON sky.location_id = m.location_id AND sky.hour = hour(horodate)
+    LEFT JOIN prediction_store s ON s.entity_id = f.entity_id AND s.target_timestamp = horodate
+    WHERE energy_domain = 'solar_production'""",
+)
+
 BACKFILL_FORECASTS = statement(
     WEATHER,
     PROD,

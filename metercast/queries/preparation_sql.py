@@ -22,15 +22,15 @@ def _consumption_rows(values: str) -> str:
     WHERE energy_domain = 'consumption'"""
 
 
-def incremental_snapshot(store: str) -> tuple[str, ...]:
+def incremental_snapshot(store: str, today: str = "2024-05-07") -> tuple[str, ...]:
     """The table `snapshot`, from the actual values of `store`."""
     return (
         *WEATHER,
         *CALENDAR,
         f"""actuals AS (
             SELECT entity_id, target_timestamp AS horodate, actual_value AS valeur FROM {store}
-            WHERE target_timestamp < TIMESTAMP '2024-05-07' AND isfinite(actual_value) AND entity_id NOT IN (
-                SELECT entity_id FROM train_history WHERE horodate >= TIMESTAMP '2024-05-06 23:30:00'))""",
+            WHERE target_timestamp < TIMESTAMP '{today}' AND isfinite(actual_value) AND entity_id NOT IN (
+                SELECT entity_id FROM train_history WHERE horodate >= TIMESTAMP '{today}' - INTERVAL 30 MINUTE))""",
         f"""snapshot AS (
             SELECT * EXCLUDE (row_id) FROM (
                 SELECT *, 'new' AS origin, 0 AS row_id FROM ({_consumption_rows("actuals")})

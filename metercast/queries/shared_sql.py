@@ -162,20 +162,28 @@ DROP_MATCHES = (
         SELECT *, count(DISTINCT file_id) OVER (PARTITION BY prediction_id) AS n_files FROM drop_matches
         QUALIFY row_number() OVER (PARTITION BY prediction_id ORDER BY file_id DESC, line_no DESC) = 1)""",
 )
-INGESTED_STORE = (
-    *DROP_MATCHES,
-    """ingested_store AS (
-        SELECT s.entity_id, s.target_timestamp, prediction, model_version,
-               coalesce(m.valeur, actual_value) AS actual_value,
-               CASE WHEN m.valeur IS NULL THEN 'unchanged' ELSE 'updated' END AS outcome
-        FROM prediction_store s LEFT JOIN last_matches m USING (prediction_id)
-        UNION ALL
-        SELECT entity_id, target_timestamp, NULL, NULL, valeur, 'inserted' FROM drop_readings
-        WHERE target_timestamp::DATE = DATE '2024-05-06' AND entity_id NOT IN (
-            SELECT entity_id FROM prediction_store WHERE target_timestamp::DATE = DATE '2024-05-06')
-        QUALIFY row_number() OVER (
-            PARTITION BY entity_id, target_timestamp ORDER BY file_id DESC, line_no DESC) = 1)""",
-)
+
+
+def ingested_store(yesterday: str = "2024-05-06") -> tuple[str, ...]:
+    """The table `ingested_store`, and `unforecast`: the readings of the meters that have no row yesterday."""
+    return (
+        *DROP_MATCHES,
+        f"""unforecast AS (
+            SELECT * FROM drop_readings WHERE target_timestamp::DATE = DATE '{yesterday}' AND entity_id NOT IN (
+                SELECT entity_id FROM prediction_store WHERE target_timestamp::DATE = DATE '{yesterday}'))""",
+        """ingested_store AS (
+            SELECT s.entity_id, s.target_timestamp, prediction, model_version,
+                   coalesce(m.valeur, actual_value) AS actual_value,
+                   CASE WHEN m.valeur IS NULL THEN 'unchanged' ELSE 'updated' END AS outcome
+            FROM prediction_store s LEFT JOIN last_matches m USING (prediction_id)
+            UNION ALL
+            SELECT entity_id, target_timestamp, NULL, NULL, valeur, 'inserted' FROM unforecast
+            QUALIFY row_number() OVER (
+                PARTITION BY entity_id, target_timestamp ORDER BY file_id DESC, line_no DESC) = 1)""",
+    )
+
+
+INGESTED_STORE = ingested_store()
 
 WEATHER = (
     f"""weather AS (

@@ -24,6 +24,11 @@ def predictions_by_date(spark: SparkSession, data_dir: str, between: TimeRange =
     return rows.select("prediction_id", "sort_position", *LISTED, "actual_value")
 
 
+def sorted_predictions_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole store, latest first, as the view `predictions_latest_first` that SQL users of the session can query."""
+    return store_views.create_sorted_view(Tables(spark, data_dir)["prediction_store"])
+
+
 def previous_day_predictions(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Yesterday's rows, latest first: the forecasts that today's ingestion should confirm."""
     return predictions_by_date(spark, data_dir, store_views.day_before(now.date()))

@@ -127,3 +127,5 @@ UPSERTED_PREDICTIONS_WITHOUT_NEW_IDS = _store_after_upsert(
 )
 
 UPSERTED_ACTUALS_WITHOUT_NEW_IDS = _store_after_upsert("actual", {"actual_value": "new_value"})
+
+SORTED_PREDICTIONS_VIEW = "SELECT * FROM prediction_store ORDER BY target_timestamp DESC, prediction_id DESC"

@@ -8,11 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metercast.plans.ingestion import drop_table
 from metercast.plans.serving import request_log
 from metercast.plans.store_metrics import refresh_store_metrics, store_metrics_table
 from metercast.queries.scenario import NOW
 from metercast.schemas import METER_DAY, STORE_KEY
-from metercast.sources.inboxes import DropTable
 from metercast.sources.tables import Tables
 from metercast.sources.workspace import Workspace
 from metercast.streaming import monitor_streams, request_streams, store_streams
@@ -22,8 +22,7 @@ def stream_drop_files(spark: SparkSession, data_dir: str, output_dir: str | None
     """The store rows that arriving files confirmed, with the deciding file and the number of files for each."""
     tables = Tables(spark, data_dir)
     workspace = Workspace(spark, output_dir).started_from(tables)
-    inbox = DropTable(tables, workspace.folder("tables", "archived_drop_files"))
-    store_streams.stream_drop_files(workspace, inbox).awaitTermination()
+    store_streams.stream_drop_files(workspace, drop_table(workspace, tables)).awaitTermination()
     matched = workspace.store.read_with("file_id bigint, n_files bigint").where(F.col("file_id").isNotNull())
     return matched.select("prediction_id", *STORE_KEY, "actual_value", "file_id", "n_files")
 

@@ -36,8 +36,8 @@ def preprocess_features(spark: SparkSession, data_dir: str, cutoff: datetime = H
     earlier = history.where(F.col("horodate") < wall_clock(cutoff))
     fitted = experiments.fit_preprocessor(Workspace(spark), earlier, [*FIVE_FEATURES, "jour_de_la_semaine"])
     standardized = dict(zip(STANDARDIZED_NAMES, map(fitted.standardized, FIVE_FEATURES), strict=True))
-    day_onehot = F.array(*fitted.one_hot("jour_de_la_semaine").values()).cast("array<int>")
-    return history.select("row_id", *named(standardized), day_onehot.alias("day_onehot"))
+    encoded = fitted.with_one_hot(history, "jour_de_la_semaine", "day_onehot")
+    return encoded.select("row_id", *named(standardized), "day_onehot")
 
 
 def transform_new_data(spark: SparkSession, data_dir: str, cutoff: datetime = HISTORY_CUTOFF) -> DataFrame:
@@ -64,7 +64,8 @@ def train_and_register(
     tables = Tables(spark, data_dir)
     # The table mixes all domains, so every meter learns from the columns that they have in common.
     fleet = domain_named("fleet")
-    return training.train_and_register(trial_workspace(tables), tables["train_history"], now, family, fleet)
+    results = training.train_and_register(trial_workspace(tables), tables["train_history"], now, family, fleet)
+    return results.drop("decision")
 
 
 def train_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """The model registry: one row per training run, holding the model, its metrics and its alias."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metercast.functions.times import wall_clock
 from metercast.operators.joins import join_lookup
-from metercast.operators.scoring import PROD
+from metercast.operators.scoring import MODEL_COLUMNS, PROD
 from metercast.schemas import METER, TABLE_SCHEMAS
 from metercast.sources.versioned_table import TableVersion, VersionedTable
 
-REGISTRY_SCHEMA = f"{TABLE_SCHEMAS['model_versions']}, weekend_levels array<double>, run_params map<string, string>"
+REGISTRY_SCHEMA = f"""{TABLE_SCHEMAS["model_versions"]},
+    weekend_levels array<double>, model_path string, run_params map<string, string>"""
 
 
 def metric_entries(metrics: Mapping[str, Column]) -> Column:
@@ -22,6 +25,20 @@ def metric_entries(metrics: Mapping[str, Column]) -> Column:
     return F.array(*entries)
 
 
+def as_versions(trained: DataFrame, now: datetime, parameters: Mapping[str, object], data: Column | str) -> DataFrame:
+    """Registry rows for models that have their `new_version`, `run_metrics` and whether they are `promoted`."""
+    return trained.select(
+        F.md5(F.concat_ws("/", "entity_id", "new_version", F.lit(now.isoformat()))).alias("run_id"),
+        "entity_id",
+        F.col("new_version").alias("version_no"),
+        wall_clock(now).alias("trained_at"),
+        F.when(F.col("promoted"), PROD).alias("stage_alias"),
+        *(name for name in ("run_metrics", "weights", *MODEL_COLUMNS) if name in trained.columns),
+        F.array(F.lit(data)).alias("data_keys"),
+        F.create_map(*(F.lit(part).cast("string") for pair in parameters.items() for part in pair)).alias("run_params"),
+    )
+
+
 class ModelRegistry(VersionedTable):
     """New versions and the aliases that move to them become visible in one commit."""
 
@@ -31,7 +48,8 @@ class ModelRegistry(VersionedTable):
     def register(self, version: TableVersion, new_versions: DataFrame, **notes) -> TableVersion:
         """Add rows that were numbered against `version`. Those marked prod take the alias from their elders."""
         promoted = new_versions.where(F.col("stage_alias") == PROD)
-        return version.replace_all(_with_alias_moved(version.read(), promoted, PROD).unionByName(new_versions), **notes)
+        elders = _with_alias_moved(version.read(), promoted, PROD)
+        return version.replace_all(elders.unionByName(new_versions, allowMissingColumns=True), **notes)
 
     def set_alias(self, holders: DataFrame, alias: str = PROD) -> TableVersion:
         """Give the alias to one `version_no` per `entity_id` and take it from that meter's other versions."""

@@ -147,7 +147,12 @@ class OddTables:
             ]
             body = bodies[number % len(bodies)] if number % 3 else sound
             rows.append((number, self._pick([1, 2, 3]), self._mostly("forecast", "archive", share=0.3), body))
-        return _table(rows, payload_id="int64", location_id="int64", payload_kind="string", body_json="string")
+        past = {"time": [f"2024-05-{5 + hour // 24 % 2:02d}T{hour % 24:02d}:00" for hour in range(60)]}
+        past |= {name: [hour if hour % 13 else None for hour in range(60)] for name in hourly if name != "time"}
+        rows += [(-number, 1 + number % 2, "forecast", json.dumps({"hourly": past})) for number in (1, 2, 3)]
+        fetched = [(*row, datetime(2024, 5, 5, 9) + timedelta(hours=7 * row[0] + 7)) for row in rows]
+        texts = {"payload_kind": "string", "body_json": "string"}
+        return _table(fetched, payload_id="int64", location_id="int64", **texts, fetched_at=TIME)
 
     def school_days(self) -> pa.Table:
         days = [date(2024, 3, 25) + timedelta(days) for days in range(48) if self._chance.random() < 0.85]

@@ -32,7 +32,7 @@ def test_training_registers_models_that_inference_can_use(started, tables):
     results = training.train_and_register(started, history.union(lone).union(repeated).union(repeated), NOW)
 
     untrained = results.where(F.col("entity_id").isin("lone", "repeated"))
-    assert values(untrained) == [("lone", "no_data", *[None] * 8), ("repeated", "invalid", *[None] * 8)]
+    assert values(untrained) == [("lone", "no_data", *[None] * 9), ("repeated", "invalid", *[None] * 9)]
     trained = results.where("status = 'trained'").toArrow().to_pandas().set_index("entity_id")
     last = dict(before.groupBy("entity_id").max("version_no").collect())
     prod_mae = dict(versions_by_alias(before).select("entity_id", logged("mae")).collect())

@@ -1,5 +1,6 @@
 import math
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from metercast.domains import CONSUMPTION, SOLAR, domain_named
 from metercast.ml import external
-from metercast.ml.fleet_models import FleetModel
+from metercast.ml.fleet_models import FleetModel, rank_features
 from metercast.ml.level_classifier import LevelClassifier
 from metercast.ml.meter_models import FAMILIES, LIGHT_RIDGE, fit_hourly_models, walk_forward
 from metercast.ml.preprocessing import Preprocessor
@@ -18,7 +19,7 @@ from metercast.operators.frames import complete_rows
 from metercast.operators.quality import ValidationError
 from metercast.plans import experiments
 from metercast.queries import training
-from metercast.schemas import CORE_COLUMNS, FIVE_FEATURES
+from metercast.schemas import CORE_COLUMNS, FIVE_FEATURES, TABLE_SCHEMAS
 from metercast.sources.tables import Tables
 from metercast.sources.workspace import Workspace
 from tests.comparison import assert_same_rows, frame, values
@@ -240,7 +241,24 @@ def test_the_hour_matters_most(fitted):
     assert ranking.importance.is_monotonic_decreasing and ranking.importance.sum() == pytest.approx(1)
 
 
-def test_external_model_gets_its_features_in_its_order(spark, tmp_path, monkeypatch):
+def test_forests_find_a_signal_in_a_trace_of_rain(spark, caplog):
+    noon, rains = datetime(2024, 5, 1, 12), enumerate([0.0, 0.2] * 100)
+    rows = [(number, "a", noon, 100 + 1000 * rain, 15.0, 70.0, rain, None, None, 0, "", 0) for number, rain in rains]
+    history = frame(spark, TABLE_SCHEMAS["train_history"], rows)
+    meters = frame(spark, TABLE_SCHEMAS["meters"], [("a", "consumption")])
+    assert r2(local(experiments.train_forest(Workspace(spark), history, meters))) >= 0.85
+    assert tuple(rank_features(history).first()) == ("precipitation_sum", 1.0, 1)
+    rank_features(history.withColumn("valeur", F.lit(1.0)))
+    assert "No tree found a split" in caplog.text
+
+
+def test_one_hot_encoding_takes_any_number_of_categories(spark):
+    rows = spark.range(12_000).select(F.format_string("%05d", "id").alias("day"))
+    encoded = Preprocessor.fit(rows).with_one_hot(rows.where("day IN ('00000', '11999')"), "day", "code")
+    assert values(encoded, "code") == [([0] * 11_999,), ([0] * 11_998 + [1],)]
+
+
+def test_external_model_gets_its_features_in_its_order(spark, tmp_path):
     class Difference:
         def predict(self, features):
             return np.nan_to_num(features.to_numpy()) @ [1.0, -1.0]
@@ -250,6 +268,5 @@ def test_external_model_gets_its_features_in_its_order(spark, tmp_path, monkeypa
     rows = frame(spark, "a int, note string, b double", [(1, "x", 5.0), (None, "y", 2.0), (3, None, float("inf"))])
     scored = external.score_with_artifact(rows, str(artifact), ["b", "absent", "note", "a"])
     assert values(scored, "prediction") == [(-3.0,), (2.0,), (4.0,)]
-    monkeypatch.setattr(external, "MAX_ARTIFACT_BYTES", 10)
     with pytest.raises(ValueError, match="bytes"):
-        external.score_with_artifact(rows, str(artifact), ["b", "a"])
+        external.score_with_artifact(rows, str(artifact), ["b", "a"], max_bytes=10)
