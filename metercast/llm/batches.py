@@ -50,6 +50,8 @@ def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))
         for start, end in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, end - start)
+            # Arrow's allocator would keep what the slice needed, and numpy cannot use that.
+            pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):

@@ -24,7 +24,10 @@ ENDING_CHARS = 3
 # Longer words are never held in memory, which bounds it. Their counts come from the table like those of rare ones.
 LONGEST_HELD_WORD = 40
 # A task hands on its word counts when it has gathered this many.
-PENDING_COUNTS = 1_500_000
+PENDING_COUNTS = 700_000
+# A task hands on its bigram counts before they could overflow their 32 bits.
+PENDING_BIGRAMS = 2**31
+ROWS_PER_BATCH = 100_000
 
 
 @dataclass(frozen=True)
@@ -68,14 +71,15 @@ class Units:
         return np.insert(self.of(words.distinct)[words.codes], offsets_of(words.counts), self.boundary)
 
     def count_bigrams(self, batches: Batches) -> Batches:
-        size = self.boundary + 1
-        counts = np.zeros(size * size, np.int64)
+        size, n_pending = self.boundary + 1, 0
+        counts = np.zeros(size * size, np.uint32)
         for batch in text_slices(batches):
             sequence = self.sequence(Words.of(batch["text"]))
-            np.add.at(counts, sequence[:-1] * size + sequence[1:], 1)
-        cells = np.flatnonzero(counts)
-        left, right = (side.astype(np.int32) for side in np.divmod(cells, size))
-        yield pa.record_batch({"left": left, "right": right, "n": counts[cells]})
+            np.add.at(counts, sequence[:-1] * size + sequence[1:], np.uint32(1))
+            if (n_pending := n_pending + len(sequence)) >= PENDING_BIGRAMS:
+                yield from _filled_cells(counts, size)
+                counts[:] = n_pending = 0
+        yield from _filled_cells(counts, size)
 
 
 @dataclass(frozen=True)
@@ -191,10 +195,16 @@ def _log_steps(transitions: np.ndarray, n_members: np.ndarray, added: float) ->
     return np.log10(following / smoothed_totals)
 
 
+def _filled_cells(counts: np.ndarray, size: int) -> Batches:
+    filled = np.flatnonzero(counts).astype(np.int32)
+    for cells in np.split(filled, range(ROWS_PER_BATCH, len(filled), ROWS_PER_BATCH)):
+        yield pa.record_batch({"left": cells // size, "right": cells % size, "n": counts[cells].astype(np.int64)})
+
+
 def _count_words(batches: Batches) -> Batches:
     def merged(tallies: list[pa.Table]) -> Batches:
         summed = pa.concat_tables(tallies).group_by("word", use_threads=False).aggregate([("n", "sum")])
-        return summed.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches(100_000)
+        return summed.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches(ROWS_PER_BATCH)
 
     pending: list[pa.Table] = []
     for batch in text_slices(batches):
