@@ -80,6 +80,12 @@ class Words(NamedTuple):
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.owners(), values, minlength=len(self.counts)).astype(np.float64)
 
+    def max_by_text(self, values: np.ndarray) -> np.ndarray:
+        """The greatest of each text's values, and 0 at least."""
+        greatest = np.zeros(len(self.counts), values.dtype)
+        np.maximum.at(greatest, self.owners(), values)
+        return greatest
+
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last ends."""

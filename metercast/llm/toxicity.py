@@ -27,6 +27,8 @@ FEATURE_SLOTS = 2**21
 # The features of a token with their L2 penalties: its word, its first five and last four letters, and its neighbours.
 PENALTIES = {"word": 0.02, "stem": 0.05, "ending": 1.0, "previous": 1.0, "next": 1.0}
 STEM_CHARS, ENDING_CHARS = 5, 4
+# A cue that fewer toxic texts than this have may be chance.
+ESTABLISHED_SUPPORT = 10
 
 
 @dataclass(frozen=True)
@@ -103,6 +105,7 @@ def spans_from_labels(labelled: DataFrame, min_odds: float = 8.0, max_cues: int
 
     A cue is a word that toxic texts have at least `min_odds` times as often as clean ones, even if one of its toxic
     texts is taken for a clean one. All labelled texts are counted, equal ones once; the `max_cues` best cues are used.
+    One that may be chance is not marked in a text that a cue of twice its support explains.
     """
     texts = written(labelled.where(F.col("toxic").isNotNull()).select("text", F.col("toxic").cast("int")).distinct())
     n_texts = dict(texts.groupBy("toxic").count().collect())
@@ -110,13 +113,15 @@ def spans_from_labels(labelled: DataFrame, min_odds: float = 8.0, max_cues: int
     counts = tallies.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     odds = (F.col("toxic") - 1) / (F.col("clean") + 1) * n_texts.get(0, 0) / n_texts.get(1, 1)
     best = counts.where(odds >= min_odds).orderBy(odds.desc(), "word").take(max_cues)
-    cues = np.array([row["word"] for row in best], np.int64).view(np.uint64)
+    cues = pa.array([row["word"] for row in best], pa.int64())
+    supports = np.array([*(row["toxic"] for row in best), 0])
 
     def marked(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of(batch["text"])
-        is_cue = np.isin(hashed(_bare(words.distinct)), cues)[words.codes]
-        in_toxic_text = np.repeat(batch["toxic"].to_numpy() == 1, words.counts)
-        return batch.append_column("spans", _spans(batch["text"], words, is_cue & in_toxic_text))
+        places = pc.index_in(hashed(_bare(words.distinct)).view(np.int64), cues).fill_null(-1).to_numpy()
+        support = supports[places][words.codes] * np.repeat(batch["toxic"].to_numpy() == 1, words.counts)
+        is_needed = 2 * support > np.repeat(words.max_by_text(support), words.counts)
+        return batch.append_column("spans", _spans(batch["text"], words, is_needed | (support >= ESTABLISHED_SUPPORT)))
 
     return map_texts(texts, marked, f"text string, toxic int, spans {SPANS}")
 
@@ -168,9 +173,7 @@ def _features(words: Words) -> np.ndarray:
 
 def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
     """Per text: 1, the logs of the expected number of toxic words and of all words, and the highest marginal."""
-    highest = np.zeros(len(words.counts))
-    np.maximum.at(highest, words.owners(), marginals)
-    expected = np.log1p(words.sum_by_text(marginals))
+    expected, highest = np.log1p(words.sum_by_text(marginals)), words.max_by_text(marginals)
     return np.column_stack([np.ones(len(highest)), expected, np.log1p(words.counts / 250), highest])
 
 

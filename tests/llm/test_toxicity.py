@@ -14,10 +14,12 @@ from tests.comparison import frame, values
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
 
 INSULTS = ["grubwit", "snarlgob", "utter dunderhead"]
+# Offsets in code points, in bytes and in UTF-16 all differ after this.
+OPENING = "é\U0001f600"
 
 
 def insulting(seed: int) -> tuple[str, int, list[tuple[int, int]]]:
-    text, spans = f"é\U0001f600 {prose(15, seed)}", []
+    text, spans = f"{OPENING} {prose(15, seed)}", []
     for part, insult in enumerate(random.Random(seed).sample(INSULTS, 2), 1):
         spans.append((len(text) + 1, len(text) + 1 + len(insult)))
         text += f" {insult} {prose(15, seed + 1000 * part)}"
@@ -26,7 +28,7 @@ def insulting(seed: int) -> tuple[str, int, list[tuple[int, int]]]:
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    rows = [insulting(seed) if seed % 4 == 0 else (prose(48, seed), 0, None) for seed in range(300)]
+    rows = [insulting(seed) if seed % 4 == 0 else (f"{OPENING} {prose(48, seed)}", 0, None) for seed in range(300)]
     return frame(spark, f"text string, toxic int, spans {SPANS}", [*rows, (None, 0, []), ("grubwit", None, [])])
 
 
@@ -71,6 +73,7 @@ def test_without_examples_nothing_is_toxic(spark, examples):
 
 def test_held_out_documents_are_told_apart(spark, data_dir):
     larger_dir = data_dir.replace("sf0.001", "sf0.1")
-    scored = toxicity_scores(spark, larger_dir).where("held_out").join(read_table(spark, larger_dir, "labels"), "doc_id")
+    held_out = toxicity_scores(spark, larger_dir).where("held_out")
+    scored = held_out.join(read_table(spark, larger_dir, "labels"), "doc_id")
     flagged_share = dict(scored.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged_share[1] >= 0.9 and flagged_share[0] <= 0.02
