@@ -62,7 +62,8 @@ def plan_mix(units: DataFrame, weights: DataFrame, volume: float = 1.0, max_copi
     agree, and rows that repeat an id, or have none, are drawn together if their preference is the same.
     """
     units = units.select("doc_id", "source", F.coalesce("size", F.lit(0)).alias("size"), "preference")
-    classes = written(units.groupBy("source", "preference").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows")))
+    totals = F.sum("size").alias("size"), F.count("*").alias("n_rows")
+    classes = written(units.groupBy("source", "preference").agg(*totals))
     sizes = classes.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum("n_rows").alias("n_rows"))
     targets = written(_targets(sizes, weights, volume, max_copies))
 

@@ -12,20 +12,22 @@ EXACT_DUPLICATES = r"""
     WINDOW equal AS (PARTITION BY content)"""
 
 NEAR_DUPLICATES = f"""
-    WITH RECURSIVE sets AS (
-        SELECT doc_id, list_distinct(list_transform(
-            range(1, greatest(len(words) - 2, least(len(words), 1)) + 1), lambda i: array_to_string(words[i:i + 2], ' ')
-        )) AS shingles
-        FROM (SELECT doc_id, {_LOWER_CASE_WORDS} AS words FROM documents)),
-    held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+    WITH RECURSIVE runs AS (
+        SELECT DISTINCT doc_id, string_agg(word, ' ') OVER three AS shingle
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+              FROM (SELECT doc_id, {_LOWER_CASE_WORDS} AS words FROM documents))
+        WINDOW three AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+        QUALIFY count(*) OVER three = 3 OR place = 1),
+    held AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM runs),
     links AS MATERIALIZED (
         SELECT a.doc_id AS one, b.doc_id AS other FROM held a JOIN held b USING (shingle)
         GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
     reach AS (
         SELECT doc_id, doc_id AS reached FROM documents
         UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
-    SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-    FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY 1) USING (doc_id)"""
+    SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, doc_id = component_id AS kept
+    FROM (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY 1)
+    LEFT JOIN (SELECT DISTINCT doc_id, size FROM held) USING (doc_id)"""
 
 BASE_QUALITY_MEASURES = f"""
     WITH split AS (

@@ -21,7 +21,7 @@ def test_each_stage_removes_its_own_kind_and_the_rest_is_packed(spark, data_dir)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = written(stage(spark, docs, data_dir))
         assert docs.columns == columns
-        ids[name] = Counter({row.doc_id: row["count"] for row in docs.select("doc_id").groupBy("doc_id").count().collect()})
+        ids[name] = Counter(row.doc_id for row in docs.select("doc_id").collect())
 
     survivors = [sorted(planted.keys() & ids[name].keys()) for name in ("quality_rules", "exact_dedup", "near_dedup")]
     assert survivors == [[-4, -3, -2], [-4, -2], [-4]]

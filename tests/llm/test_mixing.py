@@ -19,7 +19,8 @@ def test_targets_agree_with_their_sql_and_are_met_within_half_a_document(spark,
 
 
 def test_sample_has_its_exact_size_and_follows_the_preferences(strained_spark):
-    units = frame(strained_spark, UNITS, [(number, "a", 1, (1.0, 3.0, 6.0, 40.0)[number % 4]) for number in range(8000)])
+    preferences = 1.0, 3.0, 6.0, 40.0
+    units = frame(strained_spark, UNITS, [(number, "a", 1, preferences[number % 4]) for number in range(8000)])
     mix = plan_mix(units, frame(strained_spark, WEIGHTS, [("a", 1.0)]), volume=1.0)
     decisions = mix.decisions(units)
     summaries = decisions.groupBy(F.col("doc_id") % 4).agg(F.min("copies"), F.max("copies"), F.sum("copies"))
