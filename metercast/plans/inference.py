@@ -12,7 +12,14 @@ from metercast.functions.times import DAY, SLOT, next_half_hour, wall_clock
 from metercast.ml.registered import predictor_of
 from metercast.operators.features import forecast_frame, meter_sites
 from metercast.operators.joins import join_lookup
-from metercast.operators.scoring import PROD, Predictor, lacking_features, models_by_alias, score_rows, versions_by_alias
+from metercast.operators.scoring import (
+    PROD,
+    Predictor,
+    lacking_features,
+    models_by_alias,
+    score_rows,
+    versions_by_alias,
+)
 from metercast.operators.store_views import recent_predictions
 from metercast.operators.weather import current_forecast, current_weather, last_seen_by_hour
 from metercast.plans.enrichment import calendar_of
