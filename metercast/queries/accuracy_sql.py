@@ -85,7 +85,7 @@ ATTRIBUTE_FORECAST_ERRORS = statement(
         FROM (SELECT entity_id, slot_start, arg_max(valeur, reading_id) AS actual FROM readings GROUP BY 1, 2)
         JOIN meters m USING (entity_id) JOIN prod USING (entity_id) WHERE energy_domain = 'consumption')""",
     f"""skies AS (
-        SELECT location_id, horodate AS hour, NULL AS payload_id, {_THREE} FROM weather
+        SELECT location_id, horodate AS hour, NULL::BIGINT AS payload_id, {_THREE} FROM weather
         UNION ALL
         SELECT location_id, horodate, payload_id, {_THREE} FROM payload_entries
         WHERE payload_kind = 'forecast' AND grain = 'hourly'
