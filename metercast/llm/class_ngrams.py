@@ -34,8 +34,8 @@ ROWS_PER_BATCH = 100_000
 class ClassModelSettings:
     """`own_words` frequent words and `ending_groups` groups are clustered into `classes`, in `sweeps` passes.
 
-    `added_count` smooths all probabilities. The counts of `held_words` words go to the tasks and those of the others
-    are joined, which changes the cost but not the scores.
+    A task counts their bigrams in a square table of 4 bytes a cell. `added_count` smooths all probabilities. The counts
+    of `held_words` words go to the tasks and the others are joined, which changes the cost but not the scores.
     """
 
     classes: int = 48

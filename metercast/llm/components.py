@@ -26,15 +26,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return join_balanced(labels, groups, ["label"], sizes=groups).select("node", "component")
 
 
-def component_labels(edges: DataFrame, level: int = 0) -> DataFrame:
-    """Each `node` with a `label`: some node of its component, the same for all of them."""
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each `node` with a `label`: some node of its component, the same for all of them.
+
+    The edges are written first, so that a task that is run again holds the same ones and finds the same roots.
+    """
+    return _contracted(written(edges), level=0)
+
+
+def _contracted(edges: DataFrame, level: int) -> DataFrame:
     stars = map_batches(edges.toDF("one", "other"), partial(_stars, seed=level), "node long, root long, rank long")
     stars = written(stars.withColumn("label", F.min_by("root", "rank").over(Window.partitionBy("node"))).drop("rank"))
     labels = stars.select("node", "label").distinct()
     between_roots = stars.where(F.col("root") != F.col("label")).select("root", "label")
     if between_roots.isEmpty():
         return labels
-    upper = written(component_labels(between_roots, level + 1).toDF("label", "upper_label"))
+    upper = written(_contracted(between_roots, level + 1).toDF("label", "upper_label"))
     relabelled = join_balanced(labels, upper, ["label"], "left")
     return relabelled.select("node", F.coalesce("upper_label", "label").alias("label"))
 

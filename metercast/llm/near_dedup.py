@@ -5,6 +5,7 @@ A bucket holds the documents that share one band. However large it is, its pairs
 2. Each member of a bucket is compared with the bucket's first, which settles a family of close copies in linear time.
 3. Where the other members still belong to several families, the bucket is cut into tiles of bounded size, in which
    those outside the largest family are compared with all. Nothing is capped, so no proposed link is lost.
+   This alone costs outsiders × members, spread over the tiles; members that can resemble nobody are spared it.
 """
 
 from dataclasses import dataclass
@@ -97,7 +98,7 @@ def near_duplicate_classes(documents: DataFrame, resemblance: Resemblance = Rese
     sets = written(map_texts(candidates, resemblance.shingle, "doc_id long, shingles array<long>"))
 
     families = written(component_labels(_links_to_first(members, sets, resemblance)))
-    remaining = written(_remaining_links(members, families, sets, resemblance))
+    remaining = _remaining_links(members, families, sets, resemblance)
     components = connected_components(families.union(remaining).union(twins.select("doc_id", "first_id")))
 
     component = F.coalesce("component", doc_id)

@@ -64,7 +64,8 @@ def pack_examples(
     that suit equally well, the earliest is taken.
 
     A sequence has a `sequence_id`, its `token_ids` as little-endian unsigned 32-bit numbers without padding, and
-    its `segments`, each with `offset` and `length` there and its `start` among the example's `doc_tokens`.
+    its `segments`, each with `offset` and `length` there and its `start` among the example's `doc_tokens`. Which pieces
+    meet depends on the order of the input, so write the sequences out before shuffling them.
     """
     spark = examples.sparkSession
     definition = spark.sparkContext.broadcast(filesystem.read_bytes(spark, tokenizer_file).decode())

@@ -1,5 +1,6 @@
 """The insults here are made up for the tests."""
 
+import os
 import random
 from itertools import product
 
@@ -71,8 +72,8 @@ def test_without_examples_nothing_is_toxic(spark, examples):
     assert fit_tagger(spans_from_labels(examples.limit(0))).tag(documents(spark, ["grubwit"])).first().score < 0.01
 
 
-def test_held_out_documents_are_told_apart(spark, data_dir):
-    larger_dir = data_dir.replace("sf0.001", "sf0.1")
+def test_held_out_documents_are_told_apart(spark):
+    larger_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     held_out = toxicity_scores(spark, larger_dir).where("held_out")
     scored = held_out.join(read_table(spark, larger_dir, "labels"), "doc_id")
     flagged_share = dict(scored.groupBy("toxic").agg(F.avg("predicted")).collect())
