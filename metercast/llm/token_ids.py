@@ -5,20 +5,21 @@ words, and the tokenizer sees only those that this process has not met lately. T
 """
 
 from functools import lru_cache
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from metercast.llm.batches import offsets_of
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 1_000_000
-LONGEST_REMEMBERED_WORD = 48
-WORDS_PER_CALL = 5000
-SPACE, LINE_FEED = 0x20, 0x0A
+REMEMBERED_BYTES = 64 * 1024**2
+WORDS_PER_TEXT, TEXTS_PER_CALL = 100, 200
+SPACE, LINE_FEED, COMMA, FULL_STOP = b" \n,."
+IS_SMALL_LETTER = np.isin(np.arange(256), range(ord("a"), ord("z") + 1))
 # The bytes that may begin a white-space character in UTF-8.
 BLANK_BEGINNINGS = (*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -34,53 +35,65 @@ class Encoder:
     """Gives what `Tokenizer.encode(text, add_special_tokens=False)` gives, untruncated. A null text has no ids."""
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._added = list(self._tokenizer.get_added_tokens_decoder().values())
-        not_words = [*BLANK_BEGINNINGS, *(token.content.encode()[0] for token in self._added)]
-        self._begins_word = ~np.isin(np.arange(256), not_words)
-        self._remembered: dict[bytes, bytes] = {}
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._goes_by_word = _is_plain_byte_level(tokenizer)
+        added = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
+        self._begins_word = ~np.isin(np.arange(256), [*BLANK_BEGINNINGS, *(content[0] for content in added.values())])
+        tokens = {number: token for token, number in tokenizer.get_vocab().items()} | added
+        self._token_bytes = np.array([len(tokens.get(number, "")) for number in range(max(tokens) + 1)])
+        self._remembered = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
 
     def __call__(self, texts: pa.Array) -> TokenIds:
         texts = texts.fill_null("")
-        if not self._respects_words():
-            encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            lists = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-            return TokenIds(lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64))
-        words, first_words = _cut_into_words(texts, self._begins_word)
-        encoded = words.dictionary_encode()
-        by_word = pa.array(self._packed_ids(encoded.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        content, borders = _bytes_and_borders(by_word.take(encoded.indices))
-        return TokenIds(content.view(ID_TYPE), np.diff(borders[first_words]) // ID_TYPE.itemsize)
-
-    def _respects_words(self) -> bool:
-        """Whether the tokenizer is plain byte-level BPE, for which the cuts of `_cut_into_words` change nothing."""
-        splitter = self._tokenizer.pre_tokenizer
-        return (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or any(map(str.isspace, token.content)) for token in self._added)
-        )
-
-    def _packed_ids(self, words: np.ndarray) -> list[bytes]:
-        if len(self._remembered) > REMEMBERED_WORDS:
-            self._remembered.clear()
-        packed = list(map(self._remembered.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(new), WORDS_PER_CALL):
-            places = new[start : start + WORDS_PER_CALL]
-            for place, word, ids in zip(places, words[places], self._encode_words(words[places]), strict=True):
-                packed[place] = ids
-                if len(word) <= LONGEST_REMEMBERED_WORD:
-                    self._remembered[word] = ids
-        return packed
-
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        if not self._goes_by_word:
+            return self._by_tokenizer(texts)
+        content, borders = _bytes_and_borders(texts)
+        cuts = self._word_borders(content, borders)
+        words = _cut(content, cuts).dictionary_encode()
+        ids, id_borders = _bytes_and_borders(self._ids_of(words.dictionary).take(words.indices))
+        return TokenIds(ids.view(ID_TYPE), np.diff(id_borders[np.searchsorted(cuts, borders)]) // ID_TYPE.itemsize)
+
+    def _by_tokenizer(self, texts: pa.Array) -> TokenIds:
+        calls = batched(texts.cast(pa.large_string()).to_numpy(zero_copy_only=False), TEXTS_PER_CALL)
+        encoded = (self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False) for some in calls)
+        lists = pa.concat_arrays([pa.array([one.ids for one in some], pa.list_(pa.uint32())) for some in encoded])
+        return TokenIds(lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64))
+
+    def _word_borders(self, content: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
+        """Before the last space in front of a word, around such a line feed, and between a-z and a comma or stop."""
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[text_borders] = True
+        blanks = np.flatnonzero((content[:-1] == SPACE) | (content[:-1] == LINE_FEED))
+        blanks = blanks[self._begins_word[content[blanks + 1]] & ~is_cut[blanks + 1]]
+        before_stops = np.flatnonzero((content[1:] == COMMA) | (content[1:] == FULL_STOP))
+        is_cut[blanks] = is_cut[blanks[content[blanks] == LINE_FEED] + 1] = True
+        is_cut[before_stops[IS_SMALL_LETTER[content[before_stops]]] + 1] = True
+        return np.flatnonzero(is_cut)
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words, as bytes. When memory is full, only these words stay in it."""
+        places = pc.index_in(self._remembered["word"], words)
+        own = self._remembered.filter(places.is_valid())
+        is_new = np.ones(len(words), bool)
+        is_new[known := places.drop_null().to_numpy()] = False
+        new = pa.table({"word": (unseen := words.filter(is_new)), "ids": self._encoded(unseen)})
+        stays = self._remembered if self._remembered.nbytes + new.nbytes <= REMEMBERED_BYTES else own
+        self._remembered = pa.concat_tables([stays, new]) if len(new) else stays
+        in_order = np.argsort(np.concatenate([known, np.flatnonzero(is_new)]))
+        return pa.concat_tables([own, new])["ids"].combine_chunks().take(in_order)
+
+    def _encoded(self, words: pa.Array) -> pa.Array:
+        """Words that begin with their space can follow any other in one text, which spares the tokenizer calls."""
+        if not len(words):
+            return words
+        content, borders = _bytes_and_borders(words)
+        starts, second_bytes = borders[:-1], content.take(borders[:-1] + 1, mode="clip")
+        follows = (content[starts] == SPACE) & (np.diff(borders) > 1) & self._begins_word[second_bytes]
+        follows[::WORDS_PER_TEXT] = False
+        ids = self._by_tokenizer(_cut(content, borders[np.append(~follows, True)])).ids.astype(ID_TYPE)
+        return _cut(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), borders) * ID_TYPE.itemsize)
 
 
 @lru_cache(maxsize=1)
@@ -89,22 +102,24 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _cut_into_words(texts: pa.Array, begins_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of all texts, and the number of each text's first piece, followed by the number of pieces.
-
-    A cut is made before the last space or line feed in front of a word, and after that line feed.
-    """
-    content, borders = _bytes_and_borders(texts)
-    blanks = np.flatnonzero((content[:-1] == SPACE) | (content[:-1] == LINE_FEED))
-    blanks = blanks[begins_word[content[blanks + 1]]]
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[borders] = True
-    # What follows the last blank of a text belongs to the next one.
-    blanks = blanks[~is_cut[blanks + 1]]
-    is_cut[blanks] = is_cut[blanks[content[blanks] == LINE_FEED] + 1] = True
-    cuts = np.flatnonzero(is_cut)
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(content)])
-    return pieces, np.searchsorted(cuts, borders)
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether tokens stand for the text's very bytes, and none of them depends on a neighbouring word."""
+    model, splitter, added = tokenizer.model, tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(model, models.BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
+        and not any(one.lstrip or one.rstrip or one.single_word or set(one.content) & set(" \n,.") for one in added)
+    )
+
+
+def _cut(content: np.ndarray, borders: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(borders), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers)
 
 
 def _bytes_and_borders(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

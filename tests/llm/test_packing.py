@@ -12,13 +12,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from metercast.llm import token_ids
 from metercast.llm.packing import Limits, dot_product_bins, pack_examples, packed_pieces
 from metercast.llm.queries import TOKENIZER_FILE, packed_documents
 from metercast.llm.token_ids import Encoder
 from tests.comparison import frame, values
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　", " ", "\n", "a", "The", "é", "1", ".", "'s", "€", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\n\t\r\x0b\x1c\x85\xa0 　", *"aé1.,'€", "The", "'s", "<|endoftext|>"]
 
 
 def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
@@ -30,7 +31,7 @@ def encoders(request):
     return Encoder(Path(tokenizer_path(request.param)).read_text()), Tokenizer.from_file(tokenizer_path(request.param))
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=1000, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=5))
 def test_ids_by_word_are_those_of_the_whole_text(encoders, texts):
     encoder, tokenizer = encoders
@@ -38,6 +39,13 @@ def test_ids_by_word_are_those_of_the_whole_text(encoders, texts):
     assert (found.ids.tolist(), found.counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+def test_a_full_memory_of_words_changes_no_id(encoders, monkeypatch):
+    monkeypatch.setattr(token_ids, "REMEMBERED_BYTES", 3000)
+    encoder, tokenizer = encoders
+    for text in (prose(300, seed) for seed in range(5)):
+        assert encoder(pa.array([text])).ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_every_id_lies_in_one_piece_and_little_is_padded(spark, corpus_dir):
     tokenizer, by_document, by_sequence = Tokenizer.from_file(tokenizer_path()), defaultdict(list), defaultdict(list)
     for piece in packed_documents(spark, corpus_dir).collect():
