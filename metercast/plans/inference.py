@@ -132,11 +132,14 @@ def _score(frame: DataFrame, predict: Predictor, *kept: str) -> DataFrame:
 
 def _upsert(workspace: Workspace, forecasts: DataFrame, now: datetime, run_key: str | None = None) -> DataFrame:
     """Merge the forecasts into the store and return them beside what their rows held before."""
-    store, changes = workspace.store, forecasts.select(*FORECAST_COLUMNS)
+    store = workspace.store
     before, days = store.version(), store.days_of(forecasts)
-    if not before.includes("inference", run_key):
-        store.merge(before, days, changes, inserts=changes, now=now, inference=run_key)
     replaced = before.read(days).select(
         *STORE_KEY, F.col("prediction_id").alias("kept_id"), F.col("prediction").alias("old_prediction"), "actual_value"
     )
-    return forecasts.join(replaced, list(STORE_KEY), "left")
+    met = written(forecasts.join(replaced, list(STORE_KEY), "left"))
+    if not before.includes("inference", run_key):
+        is_new = F.col("kept_id").isNull()
+        updates, inserts = (met.where(side).select(*FORECAST_COLUMNS) for side in (~is_new, is_new))
+        store.merge(before, days, updates, inserts=inserts, inserts_are_new=True, now=now, inference=run_key)
+    return met

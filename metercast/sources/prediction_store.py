@@ -48,6 +48,7 @@ class PredictionStore(VersionedTable):
         rules: Mapping[str, Column] | None = None,
         deletes: DataFrame | None = None,
         inserts: DataFrame | None = None,
+        inserts_are_new: bool = False,
         now: datetime | None = None,
         **notes,
     ) -> TableVersion:
@@ -55,6 +56,7 @@ class PredictionStore(VersionedTable):
 
         All three are keyed by meter and time, and a delete also names its row's id. Columns that the store lacks
         are added to it. Without `days`, no day is rewritten: the rows of these keys are appended as a patch.
+        A caller that has looked the inserts up already saves a join with `inserts_are_new`.
         """
         version = version.widened(updates.schema)
         if days is None:
@@ -67,7 +69,8 @@ class PredictionStore(VersionedTable):
         merged = updated_rows(rows, updates, STORE_KEY, rules)
         if inserts is not None:
             last_id = self.last_id(version)
-            added = checkpointed(as_new_rows(inserts.join(rows, list(STORE_KEY), "anti"), last_id, now))
+            new = inserts if inserts_are_new else inserts.join(rows, list(STORE_KEY), "anti")
+            added = checkpointed(as_new_rows(new, last_id, now))
             notes["last_id"] = added.agg(F.max("prediction_id")).first()[0] or last_id
             merged = merged.unionByName(added, allowMissingColumns=True)
         merged = merged.withColumnRenamed("outcome", f"outcome_{version.number + 1}")

@@ -14,6 +14,8 @@ from metercast.sources.versioned_table import TableVersion, VersionedTable
 
 REGISTRY_SCHEMA = f"""{TABLE_SCHEMAS["model_versions"]},
     weekend_levels array<double>, model_path string, run_params map<string, string>"""
+# A patch here may hold a row for every meter, so they are folded in sooner than a stream's.
+MAX_PATCHES = 20
 
 
 def metric_entries(metrics: Mapping[str, Column]) -> Column:
@@ -40,30 +42,28 @@ def as_versions(trained: DataFrame, now: datetime, parameters: Mapping[str, obje
 
 
 class ModelRegistry(VersionedTable):
-    """New versions and the aliases that move to them become visible in one commit."""
+    """New versions and the aliases that move to them become visible in one commit, which writes only those rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, REGISTRY_SCHEMA)
+        super().__init__(spark, path, REGISTRY_SCHEMA, key=[*METER, "version_no"])
 
     def register(self, version: TableVersion, new_versions: DataFrame, **notes) -> TableVersion:
         """Add rows that were numbered against `version`. Those marked prod take the alias from their elders."""
-        promoted = new_versions.where(F.col("stage_alias") == PROD)
-        elders = _with_alias_moved(version.read(), promoted, PROD)
-        return version.replace_all(elders.unionByName(new_versions, allowMissingColumns=True), **notes)
+        elders = _with_alias_moved(version.read(), new_versions.where(F.col("stage_alias") == PROD), PROD)
+        return version.patch(elders.unionByName(new_versions, allowMissingColumns=True), **notes).compacted(MAX_PATCHES)
 
     def set_alias(self, holders: DataFrame, alias: str = PROD) -> TableVersion:
         """Give the alias to one `version_no` per `entity_id` and take it from that meter's other versions."""
         version = self.version()
-        return version.replace_all(_with_alias_moved(version.read(), holders, alias))
+        return version.patch(_with_alias_moved(version.read(), holders, alias)).compacted(MAX_PATCHES)
 
     def log_metrics(self, results: DataFrame, metrics: Mapping[str, Column], **notes) -> TableVersion:
         """Append metrics, computed from one row of `results` per meter and `model_version`, to those runs' logs."""
         version, number = self.version(), F.col("model_version").cast("bigint").alias("version_no")
         entries = results.select("entity_id", number, metric_entries(metrics).alias("entries"))
-        extended = F.coalesce(F.concat("run_metrics", "entries"), "run_metrics", "entries")
-        joined = version.read().join(entries, ["entity_id", "version_no"], "left")
-        rows = joined.withColumn("run_metrics", extended).drop("entries")
-        return version.replace_all(rows, **notes)
+        extended = F.coalesce(F.concat("run_metrics", "entries"), "entries")
+        rows = version.read().join(entries, self.key).withColumn("run_metrics", extended).drop("entries")
+        return version.patch(rows, **notes).compacted(MAX_PATCHES)
 
     def aliases(self) -> DataFrame:
         """The version that each meter's aliases stand for."""
@@ -72,7 +72,9 @@ class ModelRegistry(VersionedTable):
 
 
 def _with_alias_moved(versions: DataFrame, holders: DataFrame, alias: str) -> DataFrame:
+    """The versions that gain or lose the alias."""
     holder, own_alias = F.col("holder"), F.col("stage_alias")
-    moved = F.when(F.col("version_no") == holder, alias).when(holder.isNull() | (own_alias != alias), own_alias)
+    moved = F.when(F.col("version_no") == holder, alias).when(own_alias != alias, own_alias)
     numbers = holders.select("entity_id", F.col("version_no").alias("holder"))
-    return join_lookup(versions, numbers, METER, "left").withColumn("stage_alias", moved).select(*versions.columns)
+    changing = join_lookup(versions, numbers, METER).where(~moved.eqNullSafe(own_alias))
+    return changing.withColumn("stage_alias", moved).select(*versions.columns)
