@@ -89,12 +89,13 @@ def near_duplicate_classes(documents: DataFrame, resemblance: Resemblance = Rese
     doc_id = F.col("doc_id")
     texts = documents.select(doc_id.cast("long"), "text")
     schema = "doc_id long, n_shingles long, set binary, buckets array<long>"
-    sketched = written(map_texts(spread_if_small(texts), resemblance.sketch, schema))
+    sketches = map_texts(spread_if_small(texts), resemblance.sketch, schema)
+    sketched = written(sketches.withColumn("row", F.monotonically_increasing_id()))
     linkable = sketched.where(doc_id.isNotNull() & (F.col("n_shingles") > 0))
 
     twins = written(_twins(linkable))
-    members = written(_bucket_members(without_listed(linkable, [doc_id, F.col("set")], twins.select("doc_id", "set"))))
-    candidates = possibly_listed(texts, [doc_id], members.select("doc_id"))
+    members = written(_bucket_members(without_listed(linkable, [F.col("row")], twins.select("row"))))
+    candidates = possibly_listed(texts, [doc_id], members.select("doc_id")).distinct()
     sets = written(map_texts(candidates, resemblance.shingle, "doc_id long, shingles array<long>"))
 
     families = written(component_labels(_links_to_first(members, sets, resemblance)))
@@ -114,22 +115,22 @@ def drop_near_copies(documents: DataFrame, resemblance: Resemblance = Resemblanc
 
 
 def _twins(sketched: DataFrame) -> DataFrame:
-    """The documents whose set is that of an earlier one, `first_id`."""
-    groups = sketched.groupBy("set").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
+    """The rows whose set is that of an earlier one, which has the id `first_id`."""
+    groups = sketched.groupBy("set").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("n_rows"))
     shared = written(groups.where(F.col("n_rows") > 1))
-    twins = join_balanced(sketched.select("doc_id", "set"), shared, ["set"], sizes=shared)
-    return twins.where(F.col("doc_id") != F.col("first_id")).select("doc_id", "set", "first_id")
+    twins = join_balanced(sketched.select("row", "doc_id", "set"), shared, ["set"], sizes=shared)
+    return twins.where(F.col("row") != F.col("first.row")).selectExpr("row", "doc_id", "first.doc_id AS first_id")
 
 
 def _bucket_members(sketched: DataFrame) -> DataFrame:
     """The members of all buckets that have several. Of the buckets with the same members, one is enough."""
-    entries = sketched.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    entries = sketched.select("row", "doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64("doc_id")).alias("roster")
+        F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64("row")).alias("roster")
     )
     different = buckets.where(F.col("n_rows") > 1).groupBy("first_id", "n_rows", "roster")
     chosen = written(different.agg(F.min("bucket").alias("bucket")).drop("roster"))
-    likely = possibly_listed(entries, [F.col("bucket")], chosen.select("bucket"))
+    likely = possibly_listed(entries.drop("row"), [F.col("bucket")], chosen.select("bucket"))
     return join_balanced(likely, chosen, ["bucket"], sizes=chosen)
 
 

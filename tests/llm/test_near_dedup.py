@@ -41,7 +41,8 @@ def test_crowded_buckets_cut_into_many_tiles_lose_no_link(strained_spark, monkey
     texts = [*cousins, *(edited(text, 2, 0) for text in cousins[:30]), *drifting, *[base] * 50, *on_the_edge]
     expected = classes_by_all_pairs(texts)
     assert [label for _, label in expected[-3:]] == [len(texts) - 3, len(texts) - 3, len(texts) - 1]
-    assert values(near_duplicate_classes(documents(strained_spark, texts)), "doc_id", "component_id") == expected
+    rows = documents(strained_spark, texts)
+    assert values(near_duplicate_classes(rows.union(rows)), "doc_id", "component_id") == sorted(expected * 2)
 
 
 def test_rows_without_id_or_words_stay_and_repeated_ids_are_one_document(spark):
