@@ -126,8 +126,12 @@ class DropTable:
     def pending(self, archive_version: int | None = None) -> DataFrame:
         files = self.tables["drop_files"].where(_matches(self.pattern))
         archived = self.archived.version(archive_version)
-        # Ingestion reads the pending files several times, and over time they are few among the archived.
-        return written(files.join(archived.read(), "file_id", "anti")) if archived.number else files
+        if not archived.number:
+            return files
+        # Over time the pending files are few among the archived, so they are found by id before any text moves.
+        waiting = written(files.select("file_id", "arrived_at").join(archived.read(), "file_id", "anti"))
+        on_their_days = files.where(self.archived.day().cast("string").isin(self.archived.days_of(waiting)))
+        return written(on_their_days.join(waiting, "file_id", "semi"))
 
     def stream(self) -> DataFrame:
         return self.tables.stream("drop_files").where(_matches(self.pattern))
