@@ -18,8 +18,7 @@ from metercast.llm.near_dedup import Resemblance, near_duplicate_classes
 from metercast.llm.packing import Limits, pack_examples, packed_pieces
 from metercast.llm.pseudonyms import pseudonymise
 from metercast.llm.quality import judge_quality
-from metercast.llm.sparse_joins import possibly_listed
-from metercast.llm.toxicity import fit_tagger, spans_from_labels
+from metercast.llm.toxicity import fit_tagger, labelled_texts, spans_from_labels
 from metercast.operators.frames import computed_once
 from metercast.sources.scratch import scratch_folder, written
 
@@ -71,9 +70,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity and point at the offending words, learning from four fifths of the labels."""
     documents, held_out = read_table(spark, data_dir, "documents"), fold_of(F.col("doc_id")).eqNullSafe(0)
-    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    labelled = possibly_listed(documents.select("doc_id", "text"), [F.col("doc_id")], labels.select("doc_id"))
-    tagged = fit_tagger(spans_from_labels(labelled.join(labels, "doc_id"))).tag(documents)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    tagged = fit_tagger(spans_from_labels(labelled_texts(documents, labels))).tag(documents)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return tagged.select("doc_id", held_out.alias("held_out"), "score", predicted, "toxic_words", "spans")
 

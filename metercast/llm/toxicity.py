@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from metercast.llm.batches import Words, hashed, map_texts, offsets_of, scrambled, text_slices
 from metercast.llm.crf import continues_text, fit_chain, forward_backward, minimise
 from metercast.llm.expressions import WORD, or_empty
+from metercast.llm.sparse_joins import possibly_listed
 from metercast.operators.frames import spread_if_small
 from metercast.sources.scratch import written
 
@@ -100,14 +101,26 @@ def fit_tagger(examples: DataFrame, settings: TaggerSettings = TaggerSettings())
     return replace(tagger, calibration=_logistic_regression(evidence, is_toxic, shares / shares.mean()))
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `text` and `toxic` of the documents that have a label, equal ones once, ready for several passes.
+
+    Copies are found by their digests, so a text is shuffled only once, to meet its label, and never sorted.
+    """
+    digests = documents.select("doc_id", F.sha2(or_empty("text"), 256).alias("digest"))
+    labelled = digests.join(labels.select("doc_id", "toxic").dropna(), "doc_id")
+    firsts = written(labelled.groupBy("digest", "toxic").agg(F.min("doc_id").alias("doc_id")).drop("digest"))
+    texts = possibly_listed(documents.select("doc_id", "text"), [F.col("doc_id")], firsts.select("doc_id"))
+    return written(texts.join(firsts.hint("shuffle_hash"), "doc_id").select("text", "toxic"))
+
+
 def spans_from_labels(labelled: DataFrame, min_odds: float = 8.0, max_cues: int = 10_000) -> DataFrame:
     """Make examples for `fit_tagger` of `text` and `toxic`, by marking the cue words in the toxic texts.
 
     A cue is a word that toxic texts have at least `min_odds` times as often as clean ones, even if one of its toxic
-    texts is taken for a clean one. All labelled texts are counted, equal ones once; the `max_cues` best cues are used.
+    texts is taken for a clean one. All labelled texts are counted, and the `max_cues` best cues are used.
     One that may be chance is not marked in a text that a cue of twice its support explains.
     """
-    texts = written(labelled.where(F.col("toxic").isNotNull()).select("text", F.col("toxic").cast("int")).distinct())
+    texts = labelled.where(F.col("toxic").isNotNull()).select("text", F.col("toxic").cast("int"))
     n_texts = dict(texts.groupBy("toxic").count().collect())
     tallies = map_texts(texts, _count_texts_by_word, "word long, toxic long, clean long")
     counts = tallies.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -210,7 +223,7 @@ def _tags(batch: pa.RecordBatch) -> np.ndarray:
     tags = []
     for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
         covered = np.zeros(len(text), bool)
-        for span in spans or []:
+        for span in filter(None, spans or []):
             covered[span["start"] : span["end"]] = True
         so_far = offsets_of(covered)[_word_offsets(text)]
         tags.append(so_far[:, 1] > so_far[:, 0])

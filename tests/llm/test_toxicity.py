@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from metercast.llm.crf import forward_backward
 from metercast.llm.queries import read_table, toxicity_scores
-from metercast.llm.toxicity import SPANS, TaggerSettings, fit_tagger, spans_from_labels
+from metercast.llm.toxicity import SPANS, TaggerSettings, fit_tagger, labelled_texts, spans_from_labels
 from tests.comparison import frame, values
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -68,6 +68,12 @@ def test_document_labels_alone_reveal_the_spans(examples):
     assert marked.join(examples, ["text", "spans"]).count() >= 0.9 * examples.where("toxic = 1").count()
 
 
+def test_equal_texts_are_learned_from_once_and_unlabelled_ones_not_at_all(spark):
+    texts = with_clashing_columns(documents(spark, ["a", "a", "a", None, "b", "c"]))
+    labels = frame(spark, "doc_id long, toxic int", [(0, 1), (1, 1), (2, 0), (3, 0), (4, None), (9, 1), (None, 1)])
+    assert values(labelled_texts(texts, labels)) == [(None, 0), ("a", 0), ("a", 1)]
+
+
 def test_without_examples_nothing_is_toxic(spark, examples):
     assert fit_tagger(spans_from_labels(examples.limit(0))).tag(documents(spark, ["grubwit"])).first().score < 0.01
 
