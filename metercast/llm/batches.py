@@ -21,20 +21,21 @@ from metercast.sources.scratch import scratch_folder
 
 Batches = Iterable[pa.RecordBatch]
 
-SLICE_BYTES = 4 * 1024**2
+SLICE_BYTES = 2 * 1024**2
 # What a row counts for besides its text, so that a slice of tiny texts is bounded too.
 ROW_BYTES = 512
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` that also works on executors where this package is not installed."""
-    _ship_package(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(lambda batches: function(batches), schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """`applyInArrow` likewise. The caller answers for the groups' bounded size."""
-    _ship_package(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
@@ -111,6 +112,13 @@ def scrambled(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return mixed
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, Spark sends about a slice at a time; larger batches only take memory."""
+    _ship_package(spark.sparkContext)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 3 // 4)
+
+
 @cache
 def _ship_package(context: SparkContext) -> None:
     """Give the executors this package's source, once per application, by way of the shared folder."""

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from metercast.llm.batches import offsets_of
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_BYTES = 64 * 1024**2
+REMEMBERED_BYTES = 40 * 1024**2
 WORDS_PER_TEXT, TEXTS_PER_CALL = 100, 200
 SPACE, LINE_FEED, COMMA, FULL_STOP = b" \n,."
 IS_SMALL_LETTER = np.isin(np.arange(256), range(ord("a"), ord("z") + 1))
