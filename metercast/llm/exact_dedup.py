@@ -108,7 +108,8 @@ class StreamingDeduplicator:
         parent, _, name = self.source.rstrip("/").rpartition("/")
         # A stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
         reader = file_stream_reader(self.spark, self.files_per_batch).schema(DOCUMENT_SCHEMA)
-        documents = reader.parquet(f"{parent or '.'}/{{{name}}}")
+        only_choice = name.replace(",", r"\,")
+        documents = reader.parquet(f"{parent or '.'}/{{{only_choice}}}")
         digests = documents.select(
             "doc_id",
             F.length(or_empty("text")).alias("n_chars"),
@@ -166,11 +167,29 @@ class StreamingDeduplicator:
 
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns. They are put into the shared folder and streamed from there."""
+    """The documents that stay by the rules of `StreamingDeduplicator.decisions`, with all their columns.
+
+    A stored table is streamed from where it lies and must not change meanwhile. Any other rows are first put into
+    the shared folder.
+    """
     spark = documents.sparkSession
-    folder = scratch_folder(spark, "exact-copies")
-    documents.withColumn("doc_id", F.col("doc_id").cast("long")).write.parquet(f"{folder}/documents")
-    return StreamingDeduplicator(spark, f"{folder}/documents", folder).catch_up().kept_documents()
+    folder, source = scratch_folder(spark, "exact-copies"), _stored_at(documents)
+    if source is None:
+        source = f"{folder}/documents"
+        documents.withColumn("doc_id", F.col("doc_id").cast("long")).write.parquet(source)
+    return StreamingDeduplicator(spark, source, folder).catch_up().kept_documents()
+
+
+def _stored_at(documents: DataFrame) -> str | None:
+    """The path of the documents, if they have long ids and are just what reading one flat Parquet table gives."""
+    plan = documents._jdf.queryExecution().analyzed()
+    is_scan = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+    if not is_scan or ("doc_id", "bigint") not in documents.dtypes:
+        return None
+    path = plan.relation().options().get("path")
+    if path.isEmpty() or plan.relation().partitionSchema().nonEmpty():
+        return None
+    return path.get() if documents.sameSemantics(documents.sparkSession.read.parquet(path.get())) else None
 
 
 def _locator(documents: DataFrame) -> Column:

@@ -41,3 +41,14 @@ def test_one_of_repeated_rows_stays_with_all_its_columns(spark):
     kept = drop_exact_copies(given)
     assert kept.columns == given.columns
     assert values(kept, "doc_id", "text") == [(None, None), (1, "a b"), (1, "c"), (2, "b a")]
+
+
+def test_a_stored_table_is_streamed_in_place_and_a_part_of_it_on_its_own(spark, tmp_path):
+    folder, rows = str(tmp_path / "web,books"), [(1, "a  b"), (2, "a b"), (3, "ab"), (4, "c")]
+    frame(spark, DOCUMENTS, rows).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(folder)
+    stored = spark.read.schema(DOCUMENTS).parquet(folder)
+    kept = drop_exact_copies(stored)
+    assert values(kept, "doc_id") == [(1,), (4,)]
+    assert set(stored.inputFiles()) <= set(kept.inputFiles())
+    later_files = spark.read.option("pathGlobFilter", "*c00[1-3].*").parquet(folder)
+    assert values(drop_exact_copies(later_files), "doc_id") == [(2,), (4,)]
