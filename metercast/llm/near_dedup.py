@@ -88,9 +88,32 @@ def near_duplicate_classes(documents: DataFrame, resemblance: Resemblance = Rese
     """
     doc_id = F.col("doc_id")
     texts = documents.select(doc_id.cast("long"), "text")
+    sketched = _sketched(texts, resemblance)
+    components = _components(texts, sketched, resemblance).withColumnRenamed("node", "doc_id")
+    component = F.coalesce("component", doc_id)
+    return sketched.join(components, "doc_id", "left").select(
+        doc_id, "n_shingles", component.alias("component_id"), component.eqNullSafe(doc_id).alias("kept")
+    )
+
+
+def drop_near_copies(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
+    """The documents that `near_duplicate_classes` keeps, with all their columns. Only the copies are listed."""
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    components = _components(texts, _sketched(texts, resemblance), resemblance)
+    copies = written(components.where(F.col("node") != F.col("component")).select("node"))
+    return without_listed(documents, [documents["doc_id"].cast("long")], copies)
+
+
+def _sketched(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each text's number of shingles, the digest of their `set` and its `buckets`, under a `row` number of its own."""
     schema = "doc_id long, n_shingles long, set binary, buckets array<long>"
     sketches = map_texts(spread_if_small(texts), resemblance.sketch, schema)
-    sketched = written(sketches.withColumn("row", F.monotonically_increasing_id()))
+    return written(sketches.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _components(texts: DataFrame, sketched: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each document that has a link, as `node`, with the smallest id that its links lead to, `component`."""
+    doc_id = F.col("doc_id")
     linkable = sketched.where(doc_id.isNotNull() & (F.col("n_shingles") > 0))
 
     twins = written(_twins(linkable))
@@ -100,18 +123,7 @@ def near_duplicate_classes(documents: DataFrame, resemblance: Resemblance = Rese
 
     families = written(component_labels(_links_to_first(members, sets, resemblance)))
     remaining = _remaining_links(members, families, sets, resemblance)
-    components = connected_components(families.union(remaining).union(twins.select("doc_id", "first_id")))
-
-    component = F.coalesce("component", doc_id)
-    return sketched.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        doc_id, "n_shingles", component.alias("component_id"), component.eqNullSafe(doc_id).alias("kept")
-    )
-
-
-def drop_near_copies(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """The kept document of each class, with all its columns."""
-    copies = written(near_duplicate_classes(documents, resemblance).where(~F.col("kept")).select("doc_id"))
-    return without_listed(documents, [documents["doc_id"].cast("long")], copies)
+    return connected_components(families.union(remaining).union(twins.select("doc_id", "first_id")))
 
 
 def _twins(sketched: DataFrame) -> DataFrame:
