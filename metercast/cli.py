@@ -112,6 +112,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(retrain).add_argument("--meters", nargs="+", default=[], help="retrain these too, whatever the rules say")
 
+    add(backtest).add_argument("table", help="Parquet or CSV feature table with actual values")
+
     add(promote).add_argument("--min-improvement", type=float, default=0.0, help="in percent")
 
     own = add(forecast)
@@ -216,6 +218,11 @@ def retrain(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
     return retraining.retrain_by_rules(workspace, tables, args.now, requested=args.meters)
 
 
+def backtest(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
+    """Score every registered version on the same rows, and say which are no worse than production."""
+    return retraining.backtest_versions(workspace, _load(tables, args.table))
+
+
 def select_model(workspace: Workspace, tables: Tables, args: Arguments) -> DataFrame:
     """Choose and save each domain's best shared model: linear, random forest or boosted trees."""
     return experiments.select_models(workspace, _load(tables, args.table), tables["meters"])

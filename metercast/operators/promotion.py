@@ -9,7 +9,7 @@ from metercast.functions.statistics import error_metrics
 from metercast.functions.values import is_true
 from metercast.operators.frames import complete_rows, spread_if_small
 from metercast.operators.joins import join_lookup
-from metercast.operators.scoring import PROD, compile_models, logged, versions_by_alias, with_prediction
+from metercast.operators.scoring import PROD, Predictor, compile_models, logged, versions_by_alias, with_prediction
 from metercast.schemas import METER
 from metercast.sources.scratch import checkpointed
 
@@ -75,13 +75,14 @@ def promotion_decisions(
     )
 
 
-def challenger_backtest(rows: DataFrame, versions: DataFrame) -> DataFrame:
+def challenger_backtest(rows: DataFrame, versions: DataFrame, predict: Predictor = with_prediction) -> DataFrame:
     """Score every version on its meter's complete rows and accept those whose R² is at least production's.
 
-    The scores are summed as they leave the join, so no row is stored or shuffled once per version.
+    The scores of hourly models are summed as they leave the join, so no row is stored or shuffled once per version.
+    Versions that name a shared model need a `predict` that has loaded it.
     """
     models = compile_models(versions, "entity_id", "version_no")
-    scored = with_prediction(join_lookup(spread_if_small(complete_rows(rows)), models, METER))
+    scored = predict(join_lookup(spread_if_small(complete_rows(rows)), models, METER))
     metrics = error_metrics(F.col("valeur"), F.col("prediction"))
     results = checkpointed(
         scored.groupBy("entity_id", "version_no").agg(

@@ -82,6 +82,18 @@ def test_tables_requests_and_monitoring_use_a_promoted_forest_too(spark, runs):
     assert monitoring.monitor_drift(workspace, trained_on, half_a_day_off, NOW).where("concept_drift").count() > 0
 
 
+def test_a_backtest_scores_each_forest_as_its_training_did_whether_promoted_or_not(runs):
+    rows, workspace = runs[0]
+    catalog = workspace.snapshots(CONSUMPTION.name)
+    held_out = catalog.read(catalog.latest(TRAINED)).where("split_name = 'test'")
+    results = retraining.backtest_versions(workspace, held_out).toArrow().to_pandas()
+    trained = rows.groupby("entity_id", as_index=False).first().rename(columns={"new_version": "version_no"})
+    both = trained.merge(results, on=["entity_id", "version_no"], suffixes=("", "_again"))
+    assert len(both) == len(trained) < len(results)
+    assert list(both.mae_again) == pytest.approx(list(both.mae))
+    assert list(both.is_prod) == list(both.decision == "promoted")
+
+
 def test_the_automatic_choice_is_the_setting_that_validates_best(tables):
     space = {"linear": [{"regParam": 50.0}, {"regParam": 0.0001}]}
     assert best_estimator(complete_rows(tables["train_history"]), CONSUMPTION, space).getRegParam() == 0.0001
