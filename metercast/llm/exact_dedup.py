@@ -111,13 +111,15 @@ class StreamingDeduplicator:
         only_choice = name.replace(",", r"\,")
         documents = reader.parquet(f"{parent or '.'}/{{{only_choice}}}")
         digests = documents.select(
-            "doc_id",
+            F.col("doc_id").alias("id"),
             F.length(or_empty("text")).alias("n_chars"),
             F.sha2(without_blanks("text"), 256).alias("text_sha256"),
             _locator(documents).alias("locator"),
         )
-        # Both branches read this one exchange, so each text is read and hashed once.
-        arrivals = digests.repartition("locator").withColumn("key", F.substring("text_sha256", 1, self.key_digits))
+        # Both branches read this one exchange, so each text is read and hashed once. The id crosses it under
+        # another name: Spark plans a column that keeps its name differently in each branch, and then scans twice.
+        exchanged = digests.repartition("locator").withColumnRenamed("id", "doc_id")
+        arrivals = exchanged.withColumn("key", F.substring("text_sha256", 1, self.key_digits))
         stamped = arrivals.withColumn("batch_time", F.current_timestamp())
         seniority = F.struct("batch_time", -F.col("n_chars"), "doc_id", "locator")
         state = stamped.groupBy("key").agg(F.min(seniority).alias("first"), F.count("*").alias("n_rows"))

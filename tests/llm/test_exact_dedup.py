@@ -52,3 +52,11 @@ def test_a_stored_table_is_streamed_in_place_and_a_part_of_it_on_its_own(spark,
     assert set(stored.inputFiles()) <= set(kept.inputFiles())
     later_files = spark.read.option("pathGlobFilter", "*c00[1-3].*").parquet(folder)
     assert values(drop_exact_copies(later_files), "doc_id") == [(2,), (4,)]
+
+
+def test_the_stream_reads_each_text_once(spark, tmp_path):
+    source = str(tmp_path / "documents")
+    documents(spark, ["a", "b", "a"]).write.parquet(source)
+    query = StreamingDeduplicator(spark, source, str(tmp_path / "state")).start(availableNow=True)
+    query.awaitTermination()
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == 3
