@@ -39,6 +39,15 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def map_cogroups(
+    rows: DataFrame, others: DataFrame, keys: list[str], function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """`map_groups` over the groups of two tables that have the same keys."""
+    _prepare(rows.sparkSession)
+    groups = rows.groupBy(*keys).cogroup(others.groupBy(*keys))
+    return groups.applyInArrow(lambda group, other: function(group, other), schema)
+
+
 def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply a function to the `text_slices` of rows that have a `text`."""
     return map_batches(rows, lambda batches: map(function, text_slices(batches)), schema)

@@ -1,12 +1,12 @@
 """A class-based bigram language model: P(word | previous word) = P(class | previous class) × P(word | class).
 
-Every training word keeps its own exact count, in a table. For the clustering, frequent words stand for themselves,
-while all others, unseen ones too, are tied by their endings into groups that move as one. So each word of any
-vocabulary gets a learned class, each bigram of the corpus counts, and what the tasks must hold has a fixed size.
+Every training word has its own exact count and its own class, learned from its own bigrams, in a table. Only a word
+that training never saw is classed by its ending.
 """
 
 import math
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metercast.llm.batches import Batches, Words, as_lists, map_batches, map_texts, offsets_of, text_slices
-from metercast.llm.exchange import exchange_clustering
+from metercast.llm.batches import Batches, Words, as_lists, hashed, map_batches, map_texts, offsets_of, text_slices
+from metercast.llm.exchange import BOUNDARY, exchange_clustering
 from metercast.operators.frames import spread_if_small
 from metercast.sources.scratch import written
 
@@ -25,21 +25,18 @@ ENDING_CHARS = 3
 LONGEST_HELD_WORD = 40
 # A task hands on its word counts when it has gathered this many.
 PENDING_COUNTS = 700_000
-# A task hands on its bigram counts before they could overflow their 32 bits.
-PENDING_BIGRAMS = 2**31
 ROWS_PER_BATCH = 100_000
 
 
 @dataclass(frozen=True)
 class ClassModelSettings:
-    """`own_words` frequent words and `ending_groups` groups are clustered into `classes`, in `sweeps` passes.
+    """All words are clustered into `classes`, in `sweeps` passes. Unseen ones fall into `ending_groups` groups.
 
-    A task counts their bigrams in a square table of 4 bytes a cell. `added_count` smooths all probabilities. The counts
-    of `held_words` words go to the tasks and the others are joined, which changes the cost but not the scores.
+    `added_count` smooths all probabilities. The counts and classes of `held_words` words go to the tasks and the others
+    are joined. A held word starts in a class by its rank and any other by its digest; from there all move alike.
     """
 
     classes: int = 48
-    own_words: int = 3000
     ending_groups: int = 1000
     sweeps: int = 3
     added_count: float = 0.5
@@ -47,71 +44,80 @@ class ClassModelSettings:
 
 
 @dataclass(frozen=True)
-class Units:
-    """Numbers what is clustered: the frequent words, then the groups of endings, then the text boundary."""
+class _Keys:
+    """Numbers the words for the clustering: held ones by their rank, all others by 62 bits of their digest."""
 
-    own_words: pa.Array
-    ending_groups: int
-
-    @property
-    def boundary(self) -> int:
-        return len(self.own_words) + self.ending_groups
+    held_words: pa.Array
 
     def of(self, words: pa.Array) -> np.ndarray:
-        endings = pc.utf8_slice_codeunits(words, -ENDING_CHARS).dictionary_encode()
-        checksums = np.array([zlib.crc32(ending.encode()) for ending in endings.dictionary.to_pylist()], np.int64)
-        own = pc.index_in(words, self.own_words).fill_null(-1).to_numpy()
-        return np.where(own >= 0, own, len(self.own_words) + checksums[endings.indices.to_numpy()] % self.ending_groups)
-
-    def ending_group(self, word: Column) -> Column:
-        return len(self.own_words) + F.crc32(F.right(word, F.lit(ENDING_CHARS))) % self.ending_groups
+        keys = _places(words, self.held_words).astype(np.int64) + 1
+        others = np.flatnonzero(keys == 0)
+        keys[others] = (hashed(words.take(others)) >> np.uint64(2)).astype(np.int64) + 2**62
+        return keys
 
-    def sequence(self, words: Words) -> np.ndarray:
-        """The units of all texts in a row, with one boundary before, between and after them."""
-        return np.insert(self.of(words.distinct)[words.codes], offsets_of(words.counts), self.boundary)
-
-    def count_bigrams(self, batches: Batches) -> Batches:
-        size, n_pending = self.boundary + 1, 0
-        counts = np.zeros(size * size, np.uint32)
+    def sequences(self, batches: Batches) -> Iterator[np.ndarray]:
         for batch in text_slices(batches):
-            sequence = self.sequence(Words.of(batch["text"]))
-            np.add.at(counts, sequence[:-1] * size + sequence[1:], np.uint32(1))
-            if (n_pending := n_pending + len(sequence)) >= PENDING_BIGRAMS:
-                yield from _filled_cells(counts, size)
-                counts[:] = n_pending = 0
-        yield from _filled_cells(counts, size)
+            words = Words.of(batch["text"])
+            yield np.insert(self.of(words.distinct)[words.codes], offsets_of(words.counts), BOUNDARY)
+
+    def added(self, vocabulary: Batches) -> Batches:
+        return (batch.append_column("key", pa.array(self.of(batch["word"]))) for batch in vocabulary)
 
 
 @dataclass(frozen=True)
 class _TextScorer:
     """All of a score that needs no table. `log_steps` is P(class | previous class) over the class's smoothed count.
 
-    A word's lift is the log of its smoothed count over that of an unseen word.
+    A word's lift is the log of its smoothed count over that of an unseen word. A text's `path` has the classes of its
+    words, where those that are not held count as unseen until they are `found` in the vocabulary.
     """
 
-    units: Units
-    classes: np.ndarray
     log_steps: np.ndarray
+    ending_classes: np.ndarray
     held_words: pa.Array
+    held_classes: np.ndarray
     held_lifts: np.ndarray
 
-    SCHEMA = "doc_id long, n_words long, steps double, n_held long, lift double, other_words array<string>"
+    SUMS = "doc_id long, n_words long, n_held long, lift double"
+    PARTS = f"{SUMS}, path binary, other_places array<int>, other_words array<string>"
+    WALKED = f"{SUMS}, n_others long, other_lift double, steps double"
+
+    def unseen_classes(self, words: pa.Array) -> np.ndarray:
+        endings = pc.utf8_slice_codeunits(words, -ENDING_CHARS).dictionary_encode()
+        checksums = np.array([zlib.crc32(ending.encode()) for ending in endings.dictionary.to_pylist()], np.int64)
+        return self.ending_classes[checksums[endings.indices.to_numpy()] % len(self.ending_classes)]
 
-    def __call__(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+    def parts(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of(batch["text"])
-        path = self.classes[self.units.sequence(words)]
-        steps = np.add.reduceat(self.log_steps[path[:-1], path[1:]], offsets_of(words.counts + 1)[:-1])
-        places = pc.index_in(words.distinct, self.held_words).fill_null(-1).to_numpy()
+        places, starts = _places(words.distinct, self.held_words), offsets_of(words.counts)
+        classes = self.unseen_classes(words.distinct)
+        classes[places >= 0] = self.held_classes[places[places >= 0]]
         lifts = np.append(self.held_lifts, 0.0)[places][words.codes]
-        n_held = words.sum_by_text(lifts > 0).astype(np.int64)
-        others = as_lists(words.distinct.take(words.codes[lifts == 0]), words.counts - n_held)
-        columns = [batch["doc_id"], words.counts, steps, n_held, words.sum_by_text(lifts), others]
-        return pa.record_batch(columns, ["doc_id", "n_words", "steps", "n_held", "lift", "other_words"])
+        others, n_others = np.flatnonzero(lifts == 0), words.sum_by_text(lifts == 0).astype(np.int64)
+        columns = {
+            "doc_id": batch["doc_id"],
+            "n_words": words.counts,
+            "n_held": words.counts - n_others,
+            "lift": words.sum_by_text(lifts),
+            "path": pa.array([path.tobytes() for path in np.split(classes[words.codes], starts[1:-1])], pa.binary()),
+            "other_places": as_lists((others - np.repeat(starts[:-1], n_others)).astype(np.int32), n_others),
+            "other_words": as_lists(words.distinct.take(words.codes[others]), n_others),
+        }
+        return pa.record_batch(columns)
+
+    def walked(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        counts, found = batch["n_words"].to_numpy(), batch["found"].flatten()
+        starts, owners = offsets_of(counts), np.repeat(np.arange(len(counts)), batch["n_others"].to_numpy())
+        classes = np.frombuffer(bytearray().join(batch["path"].to_pylist()), self.ending_classes.dtype)
+        classes[starts[owners] + found.field("place").to_numpy()] = found.field("word_class").to_numpy()
+        path = np.insert(classes, starts, len(self.log_steps) - 1)
+        steps = np.add.reduceat(self.log_steps[path[:-1], path[1:]], offsets_of(counts + 1)[:-1])
+        return batch.drop_columns(["path", "found"]).append_column("steps", pa.array(steps))
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """`vocabulary` has every training `word` with its count `n`. A text's tokens are its words and one end."""
+    """`vocabulary` has every training `word`, its count `n` and `word_class`. Tokens are words and one end per text."""
 
     vocabulary: DataFrame
     n_texts: int
@@ -121,7 +127,8 @@ class ClassModel:
     scorer: _TextScorer
 
     def classes_of(self, words: list[str]) -> list[int]:
-        return self.scorer.classes[self.scorer.units.of(pa.array(words, pa.string()))].tolist()
+        known = dict(self.vocabulary.where(F.col("word").isin(words)).select("word", "word_class").collect())
+        return list(map(known.get, words, self.scorer.unseen_classes(pa.array(words, pa.string())).tolist()))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per row of `documents` (`doc_id`, `text`), with null and repeated ids too.
@@ -132,13 +139,18 @@ class ClassModel:
         """
         scorer = documents.sparkSession.sparkContext.broadcast(self.scorer)
         texts = spread_if_small(documents.select(F.col("doc_id").cast("long"), "text"))
-        scored = map_texts(texts, lambda batch: scorer.value(batch), _TextScorer.SCHEMA)
+        scored = map_texts(texts, lambda batch: scorer.value.parts(batch), _TextScorer.PARTS)
         parts = written(scored.withColumn("row", F.monotonically_increasing_id()))
+        others = parts.select("row", F.inline(F.arrays_zip("other_places", "other_words")).alias("place", "word"))
         # Frequent training words are held, so only a new one can be hot here, and adaptive execution splits it.
-        others = parts.select("row", F.explode("other_words").alias("word")).join(self.vocabulary, "word")
-        other_lift = F.sum(F.log10(1 + F.col("n") / self.added_count))
-        looked_up = others.groupBy("row").agg(F.count("*").alias("n_others"), other_lift.alias("other_lift"))
-        return self._scores(parts.join(looked_up, "row", "left").fillna({"n_others": 0, "other_lift": 0.0}))
+        looked_up = others.join(self.vocabulary, "word").groupBy("row").agg(
+            F.count("*").alias("n_others"),
+            F.sum(F.log10(1 + F.col("n") / self.added_count)).alias("other_lift"),
+            F.collect_list(F.struct("place", "word_class")).alias("found"),
+        )
+        both = parts.join(looked_up, "row", "left").drop("row", "other_places", "other_words")
+        filled = both.fillna({"n_others": 0, "other_lift": 0.0})
+        return self._scores(map_batches(filled, lambda batches: map(scorer.value.walked, batches), _TextScorer.WALKED))
 
     def _scores(self, parts: DataFrame) -> DataFrame:
         added, n_tokens = self.added_count, F.col("n_words") + 1
@@ -159,33 +171,49 @@ class ClassModel:
 def fit_class_model(documents: DataFrame, settings: ClassModelSettings = ClassModelSettings()) -> ClassModel:
     """Learn from every `text`, with A-Z in lower case. Without any, all classes are equally likely."""
     texts, summed = spread_if_small(documents.select("text")), F.sum("n").alias("n")
-    vocabulary = written(map_batches(texts, _count_words, "word string, n long").groupBy("word").agg(summed))
+    counts = written(map_batches(texts, _count_words, "word string, n long").groupBy("word").agg(summed))
     # Distinct counts add up to no more than the corpus, so there are under √(2 × words) of them.
-    spectrum = sorted(vocabulary.groupBy("n").count().collect(), reverse=True)
-    is_own, is_held = (_is_among_first(spectrum, limit) for limit in (settings.own_words, settings.held_words))
-    own, held = (_in_order(vocabulary.where(condition)) for condition in (is_own, is_held))
-
-    units = Units(own["word"].combine_chunks(), settings.ending_groups)
-    tallies = map_batches(texts, units.count_bigrams, "left int, right int, n long")
-    bigrams = tallies.groupBy("left", "right").agg(summed)
-    clustering = exchange_clustering(bigrams, units.boundary, settings.classes, settings.sweeps)
-
-    n_members = np.bincount(clustering.classes[: len(own)], minlength=settings.classes + 1)
-    for group, n_words in vocabulary.where(~is_own).groupBy(units.ending_group(F.col("word"))).count().collect():
-        n_members[clustering.classes[group]] += n_words
-    log_steps = _log_steps(clustering.transitions, n_members, settings.added_count)
+    spectrum = sorted(counts.groupBy("n").count().collect(), reverse=True)
+    is_held, length = _is_among_first(spectrum, settings.held_words), sum(n * n_words for n, n_words in spectrum)
+
+    held_words = _in_order(counts.where(is_held))["word"].combine_chunks()
+    keys = documents.sparkSession.sparkContext.broadcast(_Keys(held_words))
+    clustering = exchange_clustering(
+        texts, lambda batches: keys.value.sequences(batches), length, settings.classes, settings.sweeps
+    )
+    keyed = map_batches(counts, lambda batches: keys.value.added(batches), "word string, n long, key long")
+    vocabulary = written(keyed.join(clustering.classes, "key").drop("key"))
+
+    members = _members_by_ending(vocabulary, settings)
+    log_steps = _log_steps(clustering.transitions, members.sum(axis=0), settings.added_count)
+    held = _in_order(vocabulary.where(is_held))
     held_lifts = np.log10(1 + held["n"].to_numpy() / settings.added_count)
     n_texts = int(clustering.transitions[-1].sum())
     return ClassModel(
         vocabulary,
         n_texts,
-        n_tokens=n_texts + sum(n * n_words for n, n_words in spectrum),
+        n_tokens=n_texts + length,
         n_distinct_tokens=min(n_texts, 1) + sum(n_words for _, n_words in spectrum),
         added_count=settings.added_count,
-        scorer=_TextScorer(units, clustering.classes, log_steps, held["word"].combine_chunks(), held_lifts),
+        scorer=_TextScorer(log_steps, _ending_classes(members), held_words, held["word_class"].to_numpy(), held_lifts),
     )
 
 
+def _members_by_ending(vocabulary: DataFrame, settings: ClassModelSettings) -> np.ndarray:
+    """How many words of each group of endings each class has."""
+    group = F.crc32(F.right("word", F.lit(ENDING_CHARS))) % settings.ending_groups
+    members = np.zeros((settings.ending_groups, settings.classes + 1), np.int64)
+    for ending_group, word_class, n_words in vocabulary.groupBy(group, "word_class").count().collect():
+        members[ending_group, word_class] = n_words
+    return members
+
+
+def _ending_classes(members: np.ndarray) -> np.ndarray:
+    """For each group of endings, the class that has most of its words; of equal ones, that with most words in all."""
+    shares = members.sum(axis=0) / (members.sum() + 1)
+    return np.argmax(members + shares, axis=1).astype(np.min_scalar_type(members.shape[1]))
+
+
 def _log_steps(transitions: np.ndarray, n_members: np.ndarray, added: float) -> np.ndarray:
     """Transitions lean on the classes' own frequencies. Each class but the end's keeps one share for an unseen word."""
     size, totals = len(transitions), transitions.sum(axis=1)
@@ -195,10 +223,8 @@ def _log_steps(transitions: np.ndarray, n_members: np.ndarray, added: float) ->
     return np.log10(following / smoothed_totals)
 
 
-def _filled_cells(counts: np.ndarray, size: int) -> Batches:
-    filled = np.flatnonzero(counts).astype(np.int32)
-    for cells in np.split(filled, range(ROWS_PER_BATCH, len(filled), ROWS_PER_BATCH)):
-        yield pa.record_batch({"left": cells // size, "right": cells % size, "n": counts[cells].astype(np.int64)})
+def _places(words: pa.Array, held_words: pa.Array) -> np.ndarray:
+    return pc.index_in(words, held_words).fill_null(-1).to_numpy()
 
 
 def _count_words(batches: Batches) -> Batches:

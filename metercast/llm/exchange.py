@@ -1,33 +1,52 @@
 """Exchange clustering: move each word to the class under which the corpus's bigrams are likeliest.
 
 The objective is that of Brown et al. (1992) and the moves are those of Kneser and Ney (1993). As in Uszkoreit and
-Brants (2008), the vocabulary is dealt into shards, and at each step a part of the shards move their words side by
-side, each against its own copy of the class counts. The counts are then taken afresh from all bigrams.
+Brants (2008), the vocabulary is dealt into shards, and at each step a part of the words move side by side, all
+against the same class counts. The counts are then taken afresh from all bigrams.
+
+Bigrams and classes are tables with a row of packed arrays per shard. In a turn, the shards of words send their classes
+to the shards of bigrams that have those words, and get back how often each word stands before and after each class.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metercast.llm.batches import Batches, map_batches, map_groups
+from metercast.llm.batches import Batches, map_batches, map_cogroups, map_groups
+from metercast.session import shuffle_width
 from metercast.sources.scratch import written
 
-WORDS_PER_SHARD = 128
+BOUNDARY = 0
+BIGRAMS_PER_SHARD = 1_500_000
+# A task hands on its bigram counts when it has read this many.
+PENDING_BIGRAMS = 1_000_000
 # Words that move at once cannot see each other's moves, so a sweep lets them go in this many turns.
 TURNS_PER_SWEEP = 3
-BIGRAM = np.dtype([("left", "<i4"), ("right", "<i4"), ("n", "<i8")])
+WORDS_PER_BLOCK = 256
+# Gains that differ by less than this are equal but for rounding.
+TIE = 1e-6
+PARCELS = "shard int, sender int, arrays binary"
+# The sender of the parcel that holds a shard's own state.
+OWN = -1
+
+Arrays = list[np.ndarray]
+Parcel = tuple[int, int, Arrays]
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """Each word's class, and how often each class is followed by each. The last word has the last class to itself."""
+    """The table of the words' classes, and how often each class is followed by each. The last is the boundary's."""
 
-    classes: np.ndarray
+    classes: DataFrame
     transitions: np.ndarray
 
     def likelihood(self) -> float:
@@ -35,107 +54,271 @@ class Clustering:
         return float(_n_log_n(self.transitions).sum() - 2 * _n_log_n(self.transitions.sum(axis=1)).sum())
 
 
-def exchange_clustering(bigrams: DataFrame, n_words: int, n_classes: int, sweeps: int) -> Clustering:
-    """Cluster the words 0 to `n_words - 1` of `bigrams` (`left`, `right`, `n`); word `n_words` is the text boundary.
+def exchange_clustering(
+    texts: DataFrame, sequences: Callable[[Batches], Iterable[np.ndarray]], n_tokens: int, n_classes: int, sweeps: int
+) -> Clustering:
+    """Cluster every word of `texts`, about `n_tokens` long in all. The result has each `key` with its `word_class`.
 
-    A shard holds at most 2 × (`WORDS_PER_SHARD` + 1) × (`n_words` + 1) bigrams, however large the corpus is.
+    `sequences` turns texts into positive keys, with a `BOUNDARY` before, between and after them. Frequent words should
+    have low keys: a bigram lies in the shard of its higher key, so theirs are spread over all shards.
     """
-    n_shards = TURNS_PER_SWEEP * math.ceil(n_words / WORDS_PER_SHARD / TURNS_PER_SWEEP)
-    shard = F.explode(F.array_distinct(F.array(F.col("left") % n_shards, F.col("right") % n_shards)))
-    shards = written(map_groups(bigrams.withColumn("shard", shard), ["shard"], _packed, "shard int, rows binary"))
-
-    current = best = _counted(shards, n_shards, np.append(np.arange(n_words) % n_classes, n_classes))
-    for step in range(sweeps * TURNS_PER_SWEEP):
-        moving = shards.where(F.col("shard") % TURNS_PER_SWEEP == step % TURNS_PER_SWEEP)
-        moves = map_batches(moving, _Exchange(current, n_shards), "word long, target long").collect()
-        if moves:
-            words, targets = np.array([tuple(move) for move in moves]).T
-            classes = current.classes.copy()
-            classes[words] = targets
-            current = _counted(shards, n_shards, classes)
-            best = max(best, current, key=Clustering.likelihood)
-    return best
-
-
-def _counted(shards: DataFrame, n_shards: int, classes: np.ndarray) -> Clustering:
-    size = int(classes[-1]) + 1
-
-    def class_bigrams(batches: Batches) -> Batches:
-        counts = np.zeros(size * size, np.int64)
-        for shard, rows in _unpacked(batches):
-            own = rows[rows["left"] % n_shards == shard]
-            np.add.at(counts, classes[own["left"]] * size + classes[own["right"]], own["n"])
+    n_shards = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(n_tokens / BIGRAMS_PER_SHARD))
+    shards = _Shards(n_shards, n_classes + 1)
+    tallies = map_batches(texts, lambda batches: shards.tallies(sequences(batches)), PARCELS)
+    bigrams = _gathered(tallies, shards.bigrams)
+    rosters = _gathered(map_batches(bigrams, shards.requests, PARCELS), shards.roster)
+    try:
+        classes, best = written(map_batches(rosters, shards.first_classes, PARCELS)), None
+        for step in range(sweeps * TURNS_PER_SWEEP + 1):
+            announced = written(_delivered(classes, rosters, shards.announcements))
+            current = Clustering(classes, _transitions(bigrams, announced, shards.size))
+            best = max(best or current, current, key=Clustering.likelihood)
+            if step < sweeps * TURNS_PER_SWEEP:
+                contexts = _delivered(announced, bigrams, partial(shards.contexts, step % TURNS_PER_SWEEP))
+                classes = written(_delivered(classes.union(contexts), rosters, partial(_moved, current.transitions)))
+        return replace(best, classes=written(_listed(rosters, best.classes)))
+    finally:
+        rosters.unpersist()
+        bigrams.unpersist()
+
+
+@dataclass(frozen=True)
+class _Shards:
+    """What each of `count` shards does. `size` is the number of classes, the boundary's included."""
+
+    count: int
+    size: int
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        return (keys // TURNS_PER_SWEEP % self.count).astype(np.min_scalar_type(self.count))
+
+    def tallies(self, sequences: Iterable[np.ndarray]) -> Batches:
+        for sequence in _joined(sequences):
+            keys, codes = _encoded(sequence)
+            pairs, n = np.unique(codes[:-1] * len(keys) + codes[1:], return_counts=True)
+            left, right = (keys[side] for side in np.divmod(pairs, len(keys)))
+            homes = self.of(np.maximum(left, right))
+            order = np.argsort(homes, kind="stable")
+            yield from _table(
+                (home, OWN, [column[order[run]] for column in (left, right, n)]) for home, run in _runs(homes[order])
+            ).to_batches()
+
+    def bigrams(self, tallies: list[tuple[int, Arrays]]) -> Arrays:
+        """The words that a shard's bigrams have, by their own shards; then each bigram's two places there and count."""
+        left, right, n = (np.concatenate(column) for column in zip(*(arrays for _, arrays in tallies), strict=True))
+        tallies.clear()
+        keys, codes = _encoded(np.concatenate([left, right]))
+        order = np.lexsort((keys, self.of(keys)))
+        left, right = np.split(np.argsort(order)[codes], 2)
+        pairs, n = _summed(left * len(keys) + right, n)
+        left, right = np.divmod(pairs, len(keys))
+        return [keys[order], np.diff(left, prepend=0), right, n]
+
+    def requests(self, bigrams: Batches) -> Batches:
+        for shard, keys in _keys_by_shard(bigrams):
+            yield from _table((home, shard, [keys[run]]) for home, run in _runs(self.of(keys))).to_batches()
+
+    def roster(self, requests: list[tuple[int, Arrays]]) -> Arrays:
+        """A shard's words; then the shards of bigrams that have some of them, how many each has, and which."""
+        senders, asked = zip(*((sender, keys) for sender, (keys,) in requests), strict=True)
+        keys, places = np.unique(np.concatenate(asked), return_inverse=True)
+        return [keys, np.array(senders), np.array([len(some) for some in asked]), places]
+
+    def first_classes(self, rosters: Batches) -> Batches:
+        for shard, keys in _keys_by_shard(rosters):
+            classes = np.where(keys == BOUNDARY, self.size - 1, keys % (self.size - 1))
+            yield from _table([(shard, OWN, [classes])]).to_batches()
+
+    def announcements(self, shard: int, roster: Arrays, received: dict[int, Arrays]) -> Iterator[Parcel]:
+        (classes,) = received[OWN]
+        return ((asking, shard, [classes[places]]) for asking, places in _routes(roster).items())
+
+    def contexts(self, turn: int, shard: int, bigrams: Arrays, received: dict[int, Arrays]) -> Iterator[Parcel]:
+        """Per word whose turn it is, the filled cells of: followers by class, leaders by class, and itself twice."""
+        keys, classes, left, right, n = _classified(bigrams, received)
+        moves = (keys % TURNS_PER_SWEEP == turn) & (keys != BOUNDARY)
+        is_doubled, width = left == right, 2 * self.size + 1
+        leads, follows = np.flatnonzero(moves[left]), np.flatnonzero(moves[right] & ~is_doubled)
+        after = left[leads] * width + np.where(is_doubled[leads], width - 1, classes[right[leads]])
+        before = right[follows] * width + self.size + classes[left[follows]]
+        cells, counts = _summed(np.concatenate([after, before]), np.concatenate([n[leads], n[follows]]))
+        for home, run in _runs(self.of(keys)):
+            start, end = np.searchsorted(cells, [run.start * width, run.stop * width])
+            if start < end:
+                yield home, shard, [np.diff(cells[start:end], prepend=run.start * width), counts[start:end]]
+
+
+def _moved(transitions: np.ndarray, shard: int, roster: Arrays, received: dict[int, Arrays]) -> Iterator[Parcel]:
+    """One turn: every word starts from the same clustering, so the moves do not depend on who shares a shard."""
+    (classes,), routes, size = received.pop(OWN), _routes(roster), len(transitions)
+    width, parts = 2 * size + 1, []
+    for sender, (gaps, n) in received.items():
+        places, columns = np.divmod(np.cumsum(gaps), width)
+        parts.append((routes[sender][places] * width + columns, n))
+    if parts:
+        cells, n = _summed(*map(np.concatenate, zip(*parts, strict=True)))
+        words, rows = np.unique(cells // width, return_inverse=True)
+        for block, run in _runs(rows // WORDS_PER_BLOCK):
+            moving = words[block * WORDS_PER_BLOCK :][:WORDS_PER_BLOCK]
+            counts = np.zeros((len(moving), width))
+            counts[rows[run] % WORDS_PER_BLOCK, cells[run] % width] = n[run]
+            gains = _gains(transitions, classes[moving], counts[:, :size], counts[:, size:-1], counts[:, -1])
+            classes[moving] = _targets(gains[:, :-1], classes[moving], transitions[:-1].sum(axis=1))
+    yield shard, OWN, [classes]
+
+
+def _targets(gains: np.ndarray, own: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Of equally good classes a word keeps its own or takes the largest, lest unlike words meet in an empty one."""
+    is_best = gains >= gains.max(axis=1, keepdims=True) - TIE
+    return np.where(is_best[np.arange(len(own)), own], own, np.argmax(is_best * (sizes + 1), axis=1))
+
+
+def _gains(
+    transitions: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """A row per word: by how much the likelihood rises if it alone, taken out of its `own` class, joins each class."""
+    is_own, n = own[:, None] == np.arange(len(transitions)), (after.sum(axis=1) + doubled)[:, None]
+    within = after + before + doubled[:, None]
+    diagonal, totals = transitions.diagonal() - is_own * within, transitions.sum(axis=1) - is_own * n
+    in_row = _side_gains(transitions.T, own, after, before, doubled)
+    in_column = _side_gains(transitions, own, before, after, doubled)
+    apart = _n_log_n(diagonal + after) + _n_log_n(diagonal + before) - _n_log_n(diagonal)
+    return in_row + in_column + _n_log_n(diagonal + within) - apart - 2 * (_n_log_n(totals + n) - _n_log_n(totals))
+
+
+def _side_gains(
+    by_neighbour: np.ndarray, own: np.ndarray, side: np.ndarray, other_side: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """The part of the gains that the neighbours on one side bring. Every word has one there, if only the boundary."""
+    words, neighbours = np.nonzero(side)
+    n, present = side[words, neighbours], by_neighbour[neighbours]
+    present[np.arange(len(words)), own[words]] -= n
+    alike = np.flatnonzero(neighbours == own[words])
+    present[alike] -= other_side[words[alike]]
+    present[alike, neighbours[alike]] -= doubled[words[alike]]
+    rises = _n_log_n(present + n[:, None]) - _n_log_n(present)
+    return np.add.reduceat(rises, np.searchsorted(words, np.arange(len(own))))
+
+
+def _n_log_n(counts: np.ndarray) -> np.ndarray:
+    values = np.maximum(counts, 1.0)
+    return np.multiply(np.log(values, out=values), counts, out=values)
+
+
+def _transitions(bigrams: DataFrame, announced: DataFrame, size: int) -> np.ndarray:
+    def class_bigrams(own: pa.Table, received: pa.Table) -> pa.Table:
+        _, classes, left, right, n = _classified(_state(own), dict(_opened(received)))
+        counts = np.bincount(classes[left] * size + classes[right], n).astype(np.int64)
         cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "n": counts[cells]})
+        return pa.table({"cell": cells, "n": counts[cells]})
 
     transitions = np.zeros((size, size))
-    for cell, n in map_batches(shards, class_bigrams, "cell long, n long").groupBy("cell").sum("n").collect():
+    tallies = map_cogroups(bigrams, announced, ["shard"], class_bigrams, "cell long, n long")
+    for cell, n in tallies.groupBy("cell").sum("n").collect():
         transitions.flat[cell] = n
-    return Clustering(classes, transitions)
+    return transitions
 
 
-@dataclass(frozen=True)
-class _Exchange:
-    """One turn: every shard starts from the same clustering, so the moves do not depend on who shares a task."""
-
-    start: Clustering
-    n_shards: int
-
-    def __call__(self, batches: Batches) -> Batches:
-        for shard, rows in _unpacked(batches):
-            classes = self._improved(shard, rows)
-            moved = np.flatnonzero(classes != self.start.classes)
-            yield pa.record_batch({"word": moved, "target": classes[moved]})
-
-    def _improved(self, shard: int, rows: np.ndarray) -> np.ndarray:
-        classes, transitions = self.start.classes.copy(), self.start.transitions.copy()
-        followers = self._neighbours(shard, rows, "left", "right")
-        leaders = self._neighbours(shard, rows, "right", "left")
-        for place, word in enumerate(range(shard, len(classes) - 1, self.n_shards)):
-            if not followers[place].any():
-                continue
-            doubled = followers[place, word]
-            followers[place, word] = leaders[place, word] = 0
-            after, before = (np.bincount(classes, side[place], len(transitions)) for side in (followers, leaders))
-            _add_word(transitions, classes[word], -after, -before, -doubled)
-            classes[word] = np.argmax(_gains(transitions, after, before, doubled)[:-1])
-            _add_word(transitions, classes[word], after, before, doubled)
-        return classes
-
-    def _neighbours(self, shard: int, rows: np.ndarray, own_side: str, other_side: str) -> np.ndarray:
-        """A row for each of the shard's words, with how often every word stands on its other side."""
-        own = rows[rows[own_side] % self.n_shards == shard]
-        counts = np.zeros((len(self.start.classes) // self.n_shards + 1, len(self.start.classes)))
-        counts[own[own_side] // self.n_shards, own[other_side]] = own["n"]
-        return counts
-
-
-def _gains(transitions: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: float) -> np.ndarray:
-    """By how much the likelihood rises if a word that is in no class joins each class."""
-    present, diagonal, totals = _n_log_n(transitions), transitions.diagonal(), transitions.sum(axis=1) + before
-    in_row = (_n_log_n(transitions + after[None, :]) - present).sum(axis=1)
-    in_column = (_n_log_n(transitions + before[:, None]) - present).sum(axis=0)
-    apart = _n_log_n(diagonal + after) + _n_log_n(diagonal + before) - _n_log_n(diagonal)
-    on_diagonal = _n_log_n(diagonal + after + before + doubled) - apart
-    return in_row + in_column + on_diagonal - 2 * (_n_log_n(totals + after.sum() + doubled) - _n_log_n(totals))
+def _listed(rosters: DataFrame, classes: DataFrame) -> DataFrame:
+    def rows(roster: pa.Table, own: pa.Table) -> pa.Table:
+        return pa.table({"key": _state(roster)[0], "word_class": _state(own)[0].astype(np.int32)})
 
+    return map_cogroups(rosters, classes, ["shard"], rows, "key long, word_class int")
 
-def _add_word(transitions: np.ndarray, target: int, after: np.ndarray, before: np.ndarray, doubled: float) -> None:
-    transitions[target, :] += after
-    transitions[:, target] += before
-    transitions[target, target] += doubled
 
+def _classified(bigrams: Arrays, announced: dict[int, Arrays]) -> Arrays:
+    keys, left_gaps, right, n = bigrams
+    return [keys, np.concatenate([classes for (classes,) in announced.values()]), np.cumsum(left_gaps), right, n]
 
-def _n_log_n(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+
+def _routes(roster: Arrays) -> dict[int, np.ndarray]:
+    _, senders, counts, places = roster
+    return dict(zip(senders.tolist(), np.split(places, np.cumsum(counts)[:-1]), strict=True))
+
+
+def _gathered(parcels: DataFrame, merge: Callable[[list[tuple[int, Arrays]]], Arrays]) -> DataFrame:
+    """Each shard's parcels merged into one, which stays in its partition so that no turn has to shuffle it."""
+
+    def merged(received: pa.Table) -> pa.Table:
+        return _table([(received["shard"][0].as_py(), OWN, merge(_opened(received)))])
+
+    states = map_groups(parcels, ["shard"], merged, PARCELS)
+    placed = states.repartition(shuffle_width(parcels.sparkSession), F.col("shard")).persist(StorageLevel.DISK_ONLY)
+    placed.count()
+    return placed
+
+
+def _delivered(
+    parcels: DataFrame, states: DataFrame, answer: Callable[[int, Arrays, dict[int, Arrays]], Iterable[Parcel]]
+) -> DataFrame:
+    def answers(own: pa.Table, received: pa.Table) -> pa.Table:
+        return _table(answer(own["shard"][0].as_py(), _state(own), dict(_opened(received))))
+
+    return map_cogroups(states, parcels, ["shard"], answers, PARCELS)
+
+
+def _joined(sequences: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    pending: Arrays = []
+    for sequence in sequences:
+        pending.append(sequence[1:] if pending else sequence)
+        if sum(map(len, pending)) >= PENDING_BIGRAMS:
+            yield np.concatenate(pending)
+            pending = []
+    if pending:
+        yield np.concatenate(pending)
+
+
+def _encoded(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    encoded = pa.array(keys).dictionary_encode()
+    pa.default_memory_pool().release_unused()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+
+
+def _summed(cells: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(cells)
+    cells = cells[order]
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    return cells[starts], np.add.reduceat(n[order], starts)
+
+
+def _runs(in_order: np.ndarray) -> Iterator[tuple[int, slice]]:
+    starts = np.flatnonzero(in_order[1:] != in_order[:-1]) + 1
+    for start, end in pairwise([0, *starts.tolist(), len(in_order)]):
+        yield int(in_order[start]), slice(start, end)
+
+
+def _table(parcels: Iterable[Parcel]) -> pa.Table:
+    rows = [
+        {"shard": shard, "sender": sender, "arrays": pickle.dumps([_packed(values) for values in arrays])}
+        for shard, sender, arrays in parcels
+    ]
+    return pa.Table.from_pylist(rows, pa.schema({"shard": pa.int32(), "sender": pa.int32(), "arrays": pa.binary()}))
+
+
+def _opened(parcels: pa.Table) -> list[tuple[int, Arrays]]:
+    """Each parcel's sender and arrays, in the order of the senders."""
+    rows = sorted(zip(parcels["sender"].to_pylist(), parcels["arrays"].to_pylist(), strict=True))
+    return [(sender, [_unpacked(*packed) for packed in pickle.loads(arrays)]) for sender, arrays in rows]
+
+
+def _state(own: pa.Table) -> Arrays:
+    ((_, arrays),) = _opened(own)
+    return arrays
+
+
+def _keys_by_shard(states: Batches) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in states:
+        for shard, arrays in zip(batch["shard"], batch["arrays"], strict=True):
+            yield shard.as_py(), _unpacked(*pickle.loads(arrays.as_buffer())[0])
 
 
-def _packed(shard: pa.Table) -> pa.Table:
-    rows = np.rec.fromarrays([shard[name].to_numpy() for name in BIGRAM.names], dtype=BIGRAM)
-    return pa.table({"shard": shard["shard"][:1], "rows": [rows.tobytes()]})
+def _packed(values: np.ndarray) -> tuple[int, int, bytes]:
+    """Numbers from 0 up, as narrow as they can be. Bytes of the same rank go together, which compresses better."""
+    width = np.min_scalar_type(values.max()).itemsize
+    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return width, len(values), pa.compress(np.ascontiguousarray(planes).ravel(), "zstd", asbytes=True)
 
 
-def _unpacked(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
-    for batch in batches:
-        for shard, rows in zip(batch["shard"], batch["rows"], strict=True):
-            yield shard.as_py(), np.frombuffer(rows.as_buffer(), BIGRAM)
+def _unpacked(width: int, length: int, packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, width * length, "zstd", asbytes=True), np.uint8)
+    return np.stack(list(planes.reshape(width, length)), axis=1).view(f"<u{width}").ravel().astype(np.int64)

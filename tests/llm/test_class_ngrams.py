@@ -44,7 +44,7 @@ def test_base_scores_equal_a_plain_count_and_classes_beat_them_on_held_out_text(
 def test_exchange_finds_the_parts_of_speech_and_scores_follow_the_formula(strained_spark):
     draw = random.Random(0)
     texts = [" ".join(draw.choice(part) for _ in range(3) for part in GRAMMAR) for _ in range(60)]
-    settings = ClassModelSettings(classes=3, own_words=10, ending_groups=1, sweeps=3, held_words=4)
+    settings = ClassModelSettings(classes=3, ending_groups=1, sweeps=3, held_words=4)
     model = fit_class_model(documents(strained_spark, texts), settings)
     assert sorted(sorted(set(model.classes_of(part))) for part in GRAMMAR) == [[0], [1], [2]]
 
@@ -74,15 +74,26 @@ def test_gains_are_the_changes_in_likelihood():
     bigrams = np.zeros((8, 8))
     np.add.at(bigrams, (np.roll(path, 1), path), 1)
 
-    def transitions(own_class: int) -> np.ndarray:
-        members = np.eye(4)[[own_class, *classes[1:]]]
+    def transitions(word: int, own_class: int) -> np.ndarray:
+        members = np.eye(4)[np.where(np.arange(8) == word, own_class, classes)]
         return members.T @ bigrams @ members
 
-    after, before = (np.bincount(classes[1:], side[1:]) for side in (bigrams[0], bigrams[:, 0]))
-    without = transitions(0)
-    exchange._add_word(without, 0, -after, -before, -bigrams[0, 0])
-    likelihoods = [exchange.Clustering(classes, transitions(target)).likelihood() for target in range(3)]
-    assert np.diff(exchange._gains(without, after, before, bigrams[0, 0])[:3]) == pytest.approx(np.diff(likelihoods))
+    doubled = bigrams.diagonal()
+    after, before = ((side - np.diag(doubled))[:7] @ np.eye(4)[classes] for side in (bigrams, bigrams.T))
+    gains = exchange._gains(transitions(0, 0), classes[:7], after, before, doubled[:7])
+    for word in range(7):
+        likelihoods = [exchange.Clustering(classes, transitions(word, target)).likelihood() for target in range(3)]
+        assert np.diff(gains[word, :3]) == pytest.approx(np.diff(likelihoods))
+
+
+def test_rare_words_with_one_ending_are_classed_by_their_own_neighbours(spark):
+    nouns, verbs = ([f"{stem}{number}ing" for number in range(2000)] for stem in ("n", "v"))
+    texts = [*(f"the {noun} sleeps" for noun in nouns), *(f"we {verb} often" for verb in verbs)]
+    model = fit_class_model(documents(spark, texts), ClassModelSettings(held_words=4))
+    assert not set(model.classes_of(nouns)) & set(model.classes_of(verbs))
+    scores = model.score(documents(spark, [f"the {nouns[-1]} sleeps", f"the {verbs[-1]} sleeps"]))
+    (_, fitting), (_, misplaced) = values(scores, "doc_id", "score")
+    assert fitting > misplaced + 1
 
 
 def test_a_model_of_no_text_still_scores(spark):
