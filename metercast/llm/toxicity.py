@@ -113,11 +113,11 @@ def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return written(texts.join(firsts.hint("shuffle_hash"), "doc_id").select("text", "toxic"))
 
 
-def spans_from_labels(labelled: DataFrame, min_odds: float = 8.0, max_cues: int = 10_000) -> DataFrame:
+def spans_from_labels(labelled: DataFrame, min_odds: float = 8.0) -> DataFrame:
     """Make examples for `fit_tagger` of `text` and `toxic`, by marking the cue words in the toxic texts.
 
     A cue is a word that toxic texts have at least `min_odds` times as often as clean ones, even if one of its toxic
-    texts is taken for a clean one. All labelled texts are counted, and the `max_cues` best cues are used.
+    texts is taken for a clean one. All labelled texts are counted, and every cue is used.
     One that may be chance is not marked in a text that a cue of twice its support explains.
     """
     texts = labelled.where(F.col("toxic").isNotNull()).select("text", F.col("toxic").cast("int"))
@@ -125,18 +125,22 @@ def spans_from_labels(labelled: DataFrame, min_odds: float = 8.0, max_cues: int
     tallies = map_texts(texts, _count_texts_by_word, "word long, toxic long, clean long")
     counts = tallies.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     odds = (F.col("toxic") - 1) / (F.col("clean") + 1) * n_texts.get(0, 0) / n_texts.get(1, 1)
-    best = counts.where(odds >= min_odds).orderBy(odds.desc(), "word").take(max_cues)
-    cues = pa.array([row["word"] for row in best], pa.int64())
-    supports = np.array([*(row["toxic"] for row in best), 0])
+    cues = written(counts.where(odds >= min_odds).select("word", F.col("toxic").alias("support")))
+    toxic = written(texts.where(F.col("toxic") == 1).withColumn("row", F.monotonically_increasing_id()))
+    words = map_texts(toxic, _words_by_row, "row long, digest long")
+    found = possibly_listed(words, [F.col("digest")], cues.select("word")).join(cues, F.col("digest") == F.col("word"))
+    own_cues = written(found.groupBy("row").agg(F.collect_list(F.struct("word", "support")).alias("cues")))
+    marked = map_texts(toxic.join(own_cues, "row", "left"), _marked, f"text string, toxic int, spans {SPANS}")
+    return marked.unionByName(texts.where(F.col("toxic") != 1).withColumn("spans", F.array().cast(SPANS)))
 
-    def marked(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words.of(batch["text"])
-        places = pc.index_in(hashed(_bare(words.distinct)).view(np.int64), cues).fill_null(-1).to_numpy()
-        support = supports[places][words.codes] * np.repeat(batch["toxic"].to_numpy() == 1, words.counts)
-        is_needed = 2 * support > np.repeat(words.max_by_text(support), words.counts)
-        return batch.append_column("spans", _spans(batch["text"], words, is_needed | (support >= ESTABLISHED_SUPPORT)))
 
-    return map_texts(texts, marked, f"text string, toxic int, spans {SPANS}")
+def _marked(batch: pa.RecordBatch) -> pa.RecordBatch:
+    words, cues = Words.of(batch["text"]), batch["cues"].flatten()
+    places = pc.index_in(hashed(_bare(words.distinct)).view(np.int64), cues.field("word")).fill_null(-1).to_numpy()
+    support = np.append(cues.field("support").to_numpy(), 0)[places][words.codes]
+    is_needed = 2 * support > np.repeat(words.max_by_text(support), words.counts)
+    spans = _spans(batch["text"], words, is_needed | (support >= ESTABLISHED_SUPPORT))
+    return batch.select(["text", "toxic"]).append_column("spans", spans)
 
 
 def _bounded_sample(examples: DataFrame, settings: TaggerSettings) -> pa.Table:
@@ -205,11 +209,21 @@ def _logistic_regression(evidence: np.ndarray, labels: np.ndarray, shares: np.nd
     return minimise(loss_and_slope, np.zeros(evidence.shape[1]), shares @ evidence**2 / 4 + penalty, iterations=200)
 
 
-def _count_texts_by_word(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _distinct_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The digests of the bare words; then, once for each word that a text has, its place among them and the text's."""
     words = Words.of(batch["text"])
     digests, bare_codes = np.unique(hashed(_bare(words.distinct)), return_inverse=True)
     present = pc.unique(bare_codes[words.codes] * batch.num_rows + words.owners()).to_numpy()
-    codes, owners = np.divmod(present, batch.num_rows)
+    return digests, *np.divmod(present, batch.num_rows)
+
+
+def _words_by_row(batch: pa.RecordBatch) -> pa.RecordBatch:
+    digests, codes, owners = _distinct_words(batch)
+    return pa.record_batch({"row": batch["row"].take(owners), "digest": digests.view(np.int64)[codes]})
+
+
+def _count_texts_by_word(batch: pa.RecordBatch) -> pa.RecordBatch:
+    digests, codes, owners = _distinct_words(batch)
     is_toxic = batch["toxic"].to_numpy()[owners] == 1
     toxic, clean = (np.bincount(codes[side], minlength=len(digests)) for side in (is_toxic, ~is_toxic))
     return pa.record_batch({"word": digests.view(np.int64), "toxic": toxic, "clean": clean})

@@ -68,6 +68,15 @@ def test_document_labels_alone_reveal_the_spans(examples):
     assert marked.join(examples, ["text", "spans"]).count() >= 0.9 * examples.where("toxic = 1").count()
 
 
+def test_the_weakest_cue_is_marked_however_many_are_stronger(strained_spark):
+    many = " ".join(f"grub{number}" for number in range(10_001))
+    rows = [*[(many, 1)] * 4, *[("you snarlgob", 1)] * 3, ("you", 1), (None, 1), *[("you", 0)] * 60]
+    marked = spans_from_labels(frame(strained_spark, "text string, toxic int", rows)).collect()
+    spans = {many: [(0, len(many))], "you snarlgob": [(4, 12)]}
+    assert len(marked) == len(rows)
+    assert [list(map(tuple, row.spans)) for row in marked] == [spans.get(row.text, []) for row in marked]
+
+
 def test_equal_texts_are_learned_from_once_and_unlabelled_ones_not_at_all(spark):
     texts = with_clashing_columns(documents(spark, ["a", "a", "a", None, "b", "c"]))
     labels = frame(spark, "doc_id long, toxic int", [(0, 1), (1, 1), (2, 0), (3, 0), (4, None), (9, 1), (None, 1)])
