@@ -1,4 +1,7 @@
 import math
+import random
+import string
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +41,17 @@ def test_junk_diverges_short_texts_are_spared_and_labels_do_not_matter(spark):
     assert [language for *_, language in verdicts[:2]] == ["en", "de"]
 
 
+def test_each_of_many_languages_has_a_reference_that_mislabelled_texts_find_too(spark):
+    # Languages that are made up for the test: each has twenty words of its own.
+    languages, draw = ["".join(letters) for letters in product("abcdef", "abcdefghij")], random.Random(0)
+    written_in = [*languages * 3, languages[-1]]
+    labels = [*languages * 3, languages[0]]
+    texts = [" ".join(own + draw.choice(string.ascii_lowercase[:20]) for _ in range(200)) for own in written_in]
+    texts[-1] = " ".join(texts[-1].split()[:60])
+    verdicts = judge_quality(frame(spark, DOCUMENTS, list(zip(range(len(texts)), texts, labels, strict=True))))
+    assert values(verdicts, "doc_id", "kept", "language") == [(at, True, own) for at, own in enumerate(written_in)]
+
+
 def test_exactly_a_fifth_of_repeated_words_passes_and_no_reference_leaves_the_base_rules(spark):
     texts = [f"a b c d e {' '.join(map(str, range(n_others)))} a b c d e" for n_others in (40, 39)]
     verdicts = judge_quality(documents(spark, texts), references=[])
