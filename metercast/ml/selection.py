@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metercast.domains import Domain
-from metercast.ml.fleet_models import N_TREES, FleetModel, MeterStatistics, fit_pipeline, random_forest
+from metercast.ml.fleet_models import N_TREES, FleetModel, MeterStatistics, fit_regressor, random_forest
 from metercast.ml.split import SEED, rows_of_split, with_random_split
 from metercast.operators.accuracy import regression_metrics
 from metercast.session import concurrently
@@ -51,7 +51,8 @@ def try_candidates(split: DataFrame, domain: Domain, space: SearchSpace = SEARCH
     n_rows = statistics.n_rows + held_out.count()
 
     def tried(family: str, settings: dict) -> Candidate:
-        model = FleetModel(statistics, fit_pipeline(examples, statistics.features, _estimator(family, settings)))
+        pipeline = fit_regressor(examples, statistics.features, _estimator(family, settings), statistics.n_rows)
+        model = FleetModel(statistics, pipeline)
         results = regression_metrics(model.predict_featured(held_out), ["split_name"], "valeur")
         scores = {row.split_name: (row.rmse, row.r2) for row in results.collect()}
         (validation_rmse, _), test = (scores.get(name, (math.inf, -math.inf)) for name in ("validation", "test"))
