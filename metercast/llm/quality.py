@@ -32,8 +32,6 @@ CHARACTER_BINS = ("small_letters", "spaces", *CHARACTER_CLASSES, "others")
 N_CHARACTER_BINS = len(CHARACTER_BINS)
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WINDOW_WORDS = 5
-# The words that can count as common. Function words are short, and most distinct words are not.
-SHORT_WORD = r"(?:^|\s)(\S{1,5}+)(?!\S)"
 UNDETERMINED = "und"
 
 
@@ -120,8 +118,11 @@ def _learned(documents: DataFrame, rules: QualityRules) -> tuple[list[LanguageRe
 
 
 def _common_words(texts: DataFrame, per_language: int) -> dict[str, list[str]]:
-    """Each language's most frequent short words. Spark cuts each task's counts to the top before they meet."""
-    word = F.explode(F.regexp_extract_all("text", F.lit(SHORT_WORD))).alias("word")
+    """The words that get a bin of their own: each language's most frequent, by exact counts of all its words.
+
+    Every other word is counted in the histogram's last bin. Spark cuts each task's counts to the top before they meet.
+    """
+    word = F.explode(words_of("text")).alias("word")
     counts = spread_if_small(texts).select("lang", word).groupBy("lang", "word").count()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     vocabulary: dict[str, list[str]] = {}
