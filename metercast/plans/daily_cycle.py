@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from metercast.domains import CONSUMPTION, Domain
 from metercast.functions.times import wall_clock
 from metercast.functions.values import finite
+from metercast.operators.by_day import join_by_day
 from metercast.operators.columns import with_standard_names
 from metercast.operators.drift_verdicts import DEFAULT_LIMITS, DriftLimits
 from metercast.operators.features import meter_sites
@@ -170,7 +171,7 @@ class DailyCycle:
         if is_first:
             current, limits = snapshot.where(F.col("origin") == "new"), DEFAULT_LIMITS
         else:
-            current, limits = written(snapshot.join(reference, ["entity_id", "horodate"], "anti")), NEXT_DAY_LIMITS
+            current, limits = written(join_by_day(snapshot, reference, [*METER, "horodate"], "anti")), NEXT_DAY_LIMITS
         return monitor_drift(self.workspace, reference, current, self.now, limits, self.domain, self.key)
 
     def _last_trained_on(self, versions: DataFrame) -> DataFrame | None:

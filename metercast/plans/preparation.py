@@ -21,7 +21,7 @@ from metercast.operators.weather import current_weather
 from metercast.plans.enrichment import calendar_of
 from metercast.session import concurrently
 from metercast.sources.files import clustered, write_parquet
-from metercast.sources.scratch import checkpointed
+from metercast.sources.scratch import checkpointed, written
 from metercast.sources.snapshots import date_span, first_and_last_date
 from metercast.sources.tables import Tables
 from metercast.sources.workspace import Workspace
@@ -54,7 +54,7 @@ def prepare_incremental_snapshot(
     sites = meter_sites(meters, domain)
     history = of_domain(with_standard_names(catalog.read(previous)), meters, domain) if previous else None
     values = values_from_store(store.read(), sites, history, run_date)
-    new_rows = checkpointed(training_features(values, weather, calendar_of(tables), domain))
+    new_rows = written(training_features(values, weather, calendar_of(tables), domain))
     new_span, old_span = concurrently(
         workspace.spark,
         lambda: _validated_span(workspace, new_rows, domain),
@@ -67,7 +67,8 @@ def prepare_incremental_snapshot(
         in_span = weather.where(F.to_date("horodate").between(*new_span))
         used = join_lookup(in_span, sites.select("location_id").distinct(), ["location_id"], "semi")
         write_parquet(used, workspace.new_folder("exports", "training_weather"))
-    return catalog.read(catalog.publish(clustered(merged, "entity_id"), (min(ends), max(ends)), run_key=run_key))
+    laid_out = merged if previous else clustered(merged, "entity_id")
+    return catalog.read(catalog.publish(laid_out, (min(ends), max(ends)), run_key=run_key))
 
 
 def _validated_span(workspace: Workspace, rows: DataFrame, domain: Domain) -> tuple[date, date] | None:
