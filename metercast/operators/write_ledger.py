@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metercast.functions.values import is_true, named
+from metercast.llm.sparse_joins import possibly_listed
 from metercast.operators.store_changes import KEYED_WRITES, WRITES_BY_ID, accepted_writes, keyed_changes
 from metercast.schemas import STORE_KEY
 
@@ -26,7 +27,8 @@ VALUES_BY_WRITE_ID = {
 def addressed_writes(writes: DataFrame, store: DataFrame, ledger: DataFrame) -> DataFrame:
     """The writes, reduced and given their meter and time. Those by id keep it as `addressed_id`.
 
-    Ids are looked up in the key columns of the store, and those of deleted rows in the ledger.
+    Ids are looked up in the key columns of the store, and those of deleted rows in the ledger. Rows that no write
+    names are dropped where they are read.
     """
     is_delete, write_id = F.col("write_kind") == "delete", F.col("write_id")
     by_id = accepted_writes(writes, *WRITES_BY_ID).groupBy(F.col("prediction_id").alias("addressed_id")).agg(
@@ -36,7 +38,8 @@ def addressed_writes(writes: DataFrame, store: DataFrame, ledger: DataFrame) ->
     )
     deleted = ledger.where(F.col("deleted_at").isNotNull()).select("original_id", *STORE_KEY)
     addresses = store.select("prediction_id", *STORE_KEY).union(deleted).toDF("addressed_id", *STORE_KEY)
-    located = by_id.join(addresses, "addressed_id")
+    wanted = accepted_writes(writes, *WRITES_BY_ID).select(F.col("prediction_id").cast("bigint"))
+    located = by_id.join(possibly_listed(addresses, [F.col("addressed_id")], wanted), "addressed_id")
     return keyed_changes(writes, *KEYED_WRITES).unionByName(located, allowMissingColumns=True)
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from metercast.operators.by_day import join_by_day
 from metercast.operators.features import merge_history
-from metercast.schemas import STORE_KEY
+from metercast.operators.frames import no_rows
+from metercast.operators.write_ledger import LEDGER_SCHEMA, addressed_writes
+from metercast.schemas import STORE_KEY, TABLE_SCHEMAS
 from tests.comparison import assert_same_rows, frame
 
 MONDAY = datetime(2024, 5, 6)
@@ -37,3 +39,14 @@ def test_a_merged_history_is_ready_for_writing_after_one_shuffle(strained_spark)
     merged = merge_history(old, new)
     assert plan_of(merged).count("Exchange") == 1
     assert [(row.horodate, row.origin) for row in merged.collect()] == list(zip(TIMES, ["new", "old"] * 24))
+
+
+def test_only_the_rows_that_writes_name_are_shuffled_to_look_ids_up(strained_spark, capsys):
+    store = strained_spark.range(5000).selectExpr(
+        "id AS prediction_id", "string(id) AS entity_id", "TIMESTAMP_NTZ '2024-05-06' AS target_timestamp"
+    )
+    writes = frame(strained_spark, TABLE_SCHEMAS["store_writes"], [(1, "delete", 7), (2, "delete", 5000)])
+    addressed = addressed_writes(writes, store, no_rows(strained_spark, LEDGER_SCHEMA))
+    assert [(row.entity_id, row.deleted_at) for row in addressed.collect()] == [("7", 1)]
+    addressed.explain("formatted")
+    assert max(map(float, re.findall(r"rowCount=([^)]+)", capsys.readouterr().out))) < 10
