@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from metercast.domains import BACKFILL_WEATHER, CONSUMPTION, Domain
 from metercast.functions.times import DAY, SLOT, next_half_hour, wall_clock
 from metercast.ml.registered import predictor_of
+from metercast.operators.by_day import join_by_day
 from metercast.operators.features import forecast_frame, meter_sites
 from metercast.operators.joins import join_lookup
 from metercast.operators.scoring import (
@@ -137,7 +138,7 @@ def _upsert(workspace: Workspace, forecasts: DataFrame, now: datetime, run_key:
     replaced = before.read(days).select(
         *STORE_KEY, F.col("prediction_id").alias("kept_id"), F.col("prediction").alias("old_prediction"), "actual_value"
     )
-    met = written(forecasts.join(replaced, list(STORE_KEY), "left"))
+    met = written(join_by_day(forecasts, replaced, STORE_KEY, "left"))
     if not before.includes("inference", run_key):
         is_new = F.col("kept_id").isNull()
         updates, inserts = (met.where(side).select(*FORECAST_COLUMNS) for side in (~is_new, is_new))

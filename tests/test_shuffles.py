@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from metercast.operators.by_day import join_by_day
 from metercast.operators.features import merge_history
 from metercast.operators.frames import no_rows
+from metercast.operators.quality import quality_check
 from metercast.operators.write_ledger import LEDGER_SCHEMA, addressed_writes
 from metercast.schemas import STORE_KEY, TABLE_SCHEMAS
-from tests.comparison import assert_same_rows, frame
+from tests.comparison import assert_same_rows, frame, values
 
 MONDAY = datetime(2024, 5, 6)
 TIMES = [MONDAY + timedelta(minutes=30 * slot) for slot in range(48)]
@@ -50,3 +51,11 @@ def test_only_the_rows_that_writes_name_are_shuffled_to_look_ids_up(strained_spa
     assert [(row.entity_id, row.deleted_at) for row in addressed.collect()] == [("7", 1)]
     addressed.explain("formatted")
     assert max(map(float, re.findall(r"rowCount=([^)]+)", capsys.readouterr().out))) < 10
+
+
+def test_repeated_training_rows_are_found_day_by_day(strained_spark):
+    rows = [("a", time, 1.0) for time in (*TIMES[:47], MONDAY, None, None)]
+    history = frame(strained_spark, "entity_id string, horodate timestamp_ntz, valeur double", rows)
+    checked = quality_check(history, columns=["horodate", "valeur"])
+    assert not BY_SINGLE_TIME.search(plan_of(checked))
+    assert values(checked, "n_rows", "n_complete", "duplicate_ratio") == [(50, 48, 0.04)]
