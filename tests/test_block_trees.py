@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from metercast.domains import CONSUMPTION
 from metercast.ml import fleet_models
-from metercast.ml.fleet_models import fit_pipeline, fit_regressor
+from metercast.ml.fleet_models import FleetModel, fit_pipeline, fit_regressor, random_forest
 from metercast.ml.selection import VALIDATION_SHARE, try_candidates
 from metercast.ml.split import TEST_SHARE, with_random_split
 from metercast.operators.features import of_domain
 from metercast.operators.frames import complete_rows
 from metercast.sources.scratch import checkpointed
+from tests.comparison import assert_same_rows
 
 FEATURES = ("a", "b", "c")
 
@@ -53,3 +54,11 @@ def test_candidates_learn_from_many_examples_in_blocks(history, only_blocks):
     assert min(candidate.test_r2 for candidate in candidates) >= 0.85
     trees = candidates[0].model.pipeline.stages[-1].trees
     assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == 10
+
+
+def test_a_forest_from_blocks_is_repeatable_and_can_be_loaded_back(spark, history, only_blocks, tmp_path):
+    first, second = (FleetModel.fit(history, CONSUMPTION, random_forest(2, 5)) for _ in range(2))
+    first.save(str(tmp_path / "forest"))
+    loaded = FleetModel.load(spark, str(tmp_path / "forest"))
+    assert loaded.pipeline.stages[-1].getNumTrees == 5
+    assert_same_rows(*(model.predict(history).select("row_id", "prediction") for model in (loaded, second)))
