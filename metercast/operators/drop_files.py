@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from metercast.functions.documents import first_line, text_lines, tidy_name
 from metercast.functions.times import parse_full_time, parse_time, slot_start
 from metercast.functions.values import is_true, parse_number
+from metercast.operators.by_day import join_by_day
 from metercast.operators.frames import computed_once, latest_per_key, spread_if_small
 from metercast.schemas import DESCRIPTIVE_HEADER, REQUIRED_HEADER, STORE_KEY
 
@@ -51,6 +52,7 @@ def file_slots(files: DataFrame) -> DataFrame:
     """
     return (
         drop_readings(files)
+        .repartition(*FILE_KEY)
         .groupBy(*FILE_KEY, "earliest", slot_start(F.col("horodate")).alias("target_timestamp"))
         .agg(F.max_by("valeur", "line_no").alias("actual_value"), F.count("*").alias("n_readings"))
         .withColumn("is_eligible", F.col("target_timestamp") >= F.col("earliest"))
@@ -73,7 +75,7 @@ def file_status(files: DataFrame, slots: DataFrame, store: DataFrame, taken: Col
     stored = store.drop("file_id", "actual_value").withColumn("is_stored", F.lit(True))
     is_match = (F.col("is_eligible") if taken is None else taken) & F.col("is_stored")
     counts = (
-        slots.join(stored, list(STORE_KEY), "left")
+        join_by_day(slots, stored, STORE_KEY, "left")
         .groupBy(*FILE_KEY)
         .agg(F.sum("n_readings").alias("n_read"), F.sum(F.when(is_match, F.col("n_readings"))).alias("n_matched"))
     )

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from metercast.operators.by_day import join_by_day
+from metercast.operators.drop_files import file_slots, file_status
 from metercast.operators.features import merge_history
 from metercast.operators.frames import no_rows
 from metercast.operators.quality import quality_check
@@ -23,6 +24,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def forecasts(strained_spark):
+    rows = [(1, MONDAY, 5.0, "1", "a"), (2, TIMES[1], 5.0, "1", "a"), (3, MONDAY, 5.0, "1", "b")]
+    return frame(strained_spark, TABLE_SCHEMAS["prediction_store"], rows)
+
+
+@pytest.fixture
+def files(strained_spark):
+    text = "Horodate;Valeur\n2024-05-06 00:00;7\n2024-05-06 01:00;8"
+    rows = [(1, "a", "a.csv", MONDAY, text), (2, "c", "c.csv", MONDAY, text)]
+    return frame(strained_spark, TABLE_SCHEMAS["drop_files"], rows)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_join_by_day_equals_a_plain_one(strained_spark, how):
     odd = [None, MONDAY + timedelta(microseconds=1), datetime(2024, 3, 31, 2, 30), datetime(2024, 3, 31, 3, 30)]
@@ -59,3 +73,9 @@ def test_repeated_training_rows_are_found_day_by_day(strained_spark):
     checked = quality_check(history, columns=["horodate", "valeur"])
     assert not BY_SINGLE_TIME.search(plan_of(checked))
     assert values(checked, "n_rows", "n_complete", "duplicate_ratio") == [(50, 48, 0.04)]
+
+
+def test_files_are_checked_against_the_store_day_by_day(files, forecasts):
+    status = file_status(files, file_slots(files), forecasts)
+    assert not BY_SINGLE_TIME.search(plan_of(status))
+    assert values(status, "file_id", "records_processed", "predictions_updated") == [(1, 2, 1), (2, 2, 0)]
