@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from metercast.functions.documents import first_line, text_lines, tidy_name
 from metercast.functions.times import parse_full_time, parse_time, slot_start
 from metercast.functions.values import is_true, parse_number
-from metercast.operators.by_day import join_by_day
-from metercast.operators.frames import computed_once, latest_per_key, spread_if_small
+from metercast.operators.by_day import join_by_day, latest_by_day
+from metercast.operators.frames import computed_once, spread_if_small
 from metercast.schemas import DESCRIPTIVE_HEADER, REQUIRED_HEADER, STORE_KEY
 
 FILE_KEY = ("file_id", "entity_id")
@@ -63,7 +63,7 @@ def file_slots(files: DataFrame) -> DataFrame:
 def last_values(slots: DataFrame) -> DataFrame:
     """Per meter and half hour, the value of the latest file and the number of files that have one."""
     values = slots.select(*STORE_KEY, "actual_value", "file_id")
-    return latest_per_key(values, STORE_KEY, "file_id", n_files=F.count("*"))
+    return latest_by_day(values, STORE_KEY, "file_id", n_files=F.count("*"))
 
 
 def file_status(files: DataFrame, slots: DataFrame, store: DataFrame, taken: Column | None = None) -> DataFrame:

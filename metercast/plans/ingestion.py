@@ -55,12 +55,12 @@ def ingest_files(workspace: Workspace, inbox: Inbox, files: DataFrame, batch_key
     days = store.days_of(slots)
 
     def update_store() -> None:
-        values, rules = last_values(slots.where("is_eligible")), newest_wins("file_id", "actual_value")
+        values, rules = written(last_values(slots.where("is_eligible"))), newest_wins("file_id", "actual_value")
         if batch_key is None:
             store.merge(version, days, values.drop("n_files"), rules=rules)
         elif not version.includes("drop_file_batch", batch_key):
             rules["n_files"] = F.coalesce("n_files", F.lit(0)) + incoming("n_files")
-            store.patch(written(values), rules=rules, drop_file_batch=batch_key)
+            store.patch(values, rules=rules, drop_file_batch=batch_key)
 
     def check_files() -> DataFrame:
         return written(file_status(files, slots, version.read(days)))

@@ -4,7 +4,7 @@ import re
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from metercast.operators.by_day import join_by_day
 from metercast.operators.drop_files import file_slots, file_status
@@ -12,7 +12,10 @@ from metercast.operators.features import merge_history
 from metercast.operators.frames import no_rows
 from metercast.operators.quality import quality_check
 from metercast.operators.write_ledger import LEDGER_SCHEMA, addressed_writes
+from metercast.plans import ingestion
 from metercast.schemas import STORE_KEY, TABLE_SCHEMAS
+from metercast.sources.tables import Tables
+from metercast.sources.workspace import Workspace
 from tests.comparison import assert_same_rows, frame, values
 
 MONDAY = datetime(2024, 5, 6)
@@ -37,6 +40,32 @@ def files(strained_spark):
     return frame(strained_spark, TABLE_SCHEMAS["drop_files"], rows)
 
 
+@pytest.fixture
+def inputs(strained_spark, forecasts, files, tmp_path):
+    tables = Tables(strained_spark, str(tmp_path))
+    forecasts.write.parquet(tables.path("prediction_store"))
+    files.write.parquet(tables.path("drop_files"))
+    return tables
+
+
+@pytest.fixture
+def stocked(strained_spark, inputs):
+    return Workspace(strained_spark).started_from(inputs)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of each table that is written from here on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_join_by_day_equals_a_plain_one(strained_spark, how):
     odd = [None, MONDAY + timedelta(microseconds=1), datetime(2024, 3, 31, 2, 30), datetime(2024, 3, 31, 3, 30)]
@@ -79,3 +108,9 @@ def test_files_are_checked_against_the_store_day_by_day(files, forecasts):
     status = file_status(files, file_slots(files), forecasts)
     assert not BY_SINGLE_TIME.search(plan_of(status))
     assert values(status, "file_id", "records_processed", "predictions_updated") == [(1, 2, 1), (2, 2, 0)]
+
+
+def test_ingestion_scatters_no_day(stocked, inputs, files, written_plans):
+    ingestion.ingest_files(stocked, ingestion.drop_table(stocked, inputs), files)
+    assert not any(map(BY_SINGLE_TIME.search, written_plans))
+    assert values(stocked.store.read(), "prediction_id", "actual_value") == [(1, 7.0), (2, None), (3, None)]
