@@ -114,3 +114,12 @@ def test_ingestion_scatters_no_day(stocked, inputs, files, written_plans):
     ingestion.ingest_files(stocked, ingestion.drop_table(stocked, inputs), files)
     assert not any(map(BY_SINGLE_TIME.search, written_plans))
     assert values(stocked.store.read(), "prediction_id", "actual_value") == [(1, 7.0), (2, None), (3, None)]
+
+
+def test_a_batch_of_updates_meets_the_store_once_and_writes_only_its_rows(strained_spark, stocked, written_plans):
+    schema = "entity_id string, target_timestamp timestamp_ntz, actual_value double"
+    before = stocked.store.version()
+    after = stocked.store.patch(frame(strained_spark, schema, [("a", MONDAY, 7.0), ("c", MONDAY, 8.0)]))
+    assert len(written_plans) == 1
+    assert values(after.patches_since(before)) == [("a", MONDAY)]
+    assert values(after.read(), "prediction_id", "actual_value") == [(1, 7.0), (2, None), (3, None)]
