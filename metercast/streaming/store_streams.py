@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metercast.functions.times import slot_start
-from metercast.operators.frames import latest_per_key
+from metercast.operators.by_day import latest_by_day
 from metercast.operators.readings import valid_readings
 from metercast.operators.store_changes import KEYED_WRITES, keyed_changes, latest_write_rules, newest_wins
 from metercast.plans.ingestion import ingest_files
@@ -44,7 +44,7 @@ def stream_actuals(workspace: Workspace, raw_readings: DataFrame, every: str | N
     )
 
     def apply(batch: DataFrame, _: str) -> None:
-        changes = written(latest_per_key(batch, STORE_KEY, "reading_id"))
+        changes = written(latest_by_day(batch, STORE_KEY, "reading_id"))
         workspace.store.patch(changes, rules=newest_wins("reading_id", "actual_value"))
 
     return start_stream(workspace, "actuals", values, apply, every)

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from metercast.operators.by_day import join_by_day
 from metercast.operators.drop_files import file_slots, file_status
@@ -16,6 +17,7 @@ from metercast.plans import ingestion
 from metercast.schemas import STORE_KEY, TABLE_SCHEMAS
 from metercast.sources.tables import Tables
 from metercast.sources.workspace import Workspace
+from metercast.streaming.store_streams import stream_actuals
 from tests.comparison import assert_same_rows, frame, values
 
 MONDAY = datetime(2024, 5, 6)
@@ -40,6 +42,13 @@ def files(strained_spark):
     return frame(strained_spark, TABLE_SCHEMAS["drop_files"], rows)
 
 
+@pytest.fixture
+def readings(strained_spark):
+    """A reading of the value 1 and its correction to 2."""
+    rows = frame(strained_spark, TABLE_SCHEMAS["meter_readings"], [(2, "a"), (1, "a")])
+    return rows.withColumns({"horodate": F.lit("2024-05-06 00:00"), "valeur": F.col("reading_id").cast("string")})
+
+
 @pytest.fixture
 def inputs(strained_spark, forecasts, files, tmp_path):
     tables = Tables(strained_spark, str(tmp_path))
@@ -123,3 +132,10 @@ def test_a_batch_of_updates_meets_the_store_once_and_writes_only_its_rows(strain
     assert len(written_plans) == 1
     assert values(after.patches_since(before)) == [("a", MONDAY)]
     assert values(after.read(), "prediction_id", "actual_value") == [(1, 7.0), (2, None), (3, None)]
+
+
+def test_streamed_readings_are_stored_and_read_back_day_by_day(stocked, inputs, readings, written_plans):
+    readings.write.parquet(inputs.path("meter_readings"))
+    stream_actuals(stocked, inputs.stream("meter_readings")).awaitTermination()
+    assert not any(map(BY_SINGLE_TIME.search, [*written_plans, plan_of(stocked.store.read())]))
+    assert values(stocked.store.read(), "prediction_id", "actual_value") == [(1, 2.0), (2, None), (3, None)]
