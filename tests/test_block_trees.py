@@ -10,6 +10,7 @@ from metercast.ml.selection import VALIDATION_SHARE, try_candidates
 from metercast.ml.split import TEST_SHARE, with_random_split
 from metercast.operators.features import of_domain
 from metercast.operators.frames import complete_rows
+from metercast.plans.experiments import train_forest
 from metercast.sources.scratch import checkpointed
 from tests.comparison import assert_same_rows
 
@@ -62,3 +63,9 @@ def test_a_forest_from_blocks_is_repeatable_and_can_be_loaded_back(spark, histor
     loaded = FleetModel.load(spark, str(tmp_path / "forest"))
     assert loaded.pipeline.stages[-1].getNumTrees == 5
     assert_same_rows(*(model.predict(history).select("row_id", "prediction") for model in (loaded, second)))
+
+
+def test_the_fleet_forest_is_accurate_when_grown_from_blocks(workspace, tables, history, only_blocks):
+    scored = train_forest(workspace, tables["train_history"], tables["meters"])
+    assert complete_rows(scored, ["prediction"]).count() == history.count()
+    assert workspace.read_run("consumption_forest")["metrics"]["r2"] >= 0.85
