@@ -88,8 +88,8 @@ def ingest_daily_actuals(
         version = store.merge(
             version,
             days,
-            last_values(slots.where("is_eligible")).drop("n_files"),
-            inserts=last_values(unforecast).drop("n_files"),
+            written(last_values(slots.where("is_eligible")).drop("n_files")),
+            inserts=written(last_values(unforecast).drop("n_files")),
             now=now,
             daily_actuals=run_key,
             daily_actuals_version=version.number + 1,

@@ -139,3 +139,11 @@ def test_streamed_readings_are_stored_and_read_back_day_by_day(stocked, inputs,
     stream_actuals(stocked, inputs.stream("meter_readings")).awaitTermination()
     assert not any(map(BY_SINGLE_TIME.search, [*written_plans, plan_of(stocked.store.read())]))
     assert values(stocked.store.read(), "prediction_id", "actual_value") == [(1, 2.0), (2, None), (3, None)]
+
+
+def test_daily_ingestion_scatters_no_day(stocked, files, written_plans):
+    yesterday = ingestion.ingest_daily_actuals(stocked, files, MONDAY + timedelta(days=1))
+    assert not any(map(BY_SINGLE_TIME.search, written_plans))
+    assert values(yesterday, "entity_id", "outcome") == [
+        ("a", "unchanged"), ("a", "updated"), ("b", "unchanged"), ("c", "inserted"), ("c", "inserted")
+    ]
