@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from metercast.domains import CONSUMPTION
 from metercast.ml import fleet_models
-from metercast.ml.fleet_models import FleetModel, fit_pipeline, fit_regressor, random_forest
+from metercast.ml.fleet_models import FleetModel, fit_pipeline, fit_regressor, random_forest, rank_features
 from metercast.ml.selection import VALIDATION_SHARE, try_candidates
 from metercast.ml.split import TEST_SHARE, with_random_split
 from metercast.operators.features import of_domain
@@ -69,3 +69,9 @@ def test_the_fleet_forest_is_accurate_when_grown_from_blocks(workspace, tables,
     scored = train_forest(workspace, tables["train_history"], tables["meters"])
     assert complete_rows(scored, ["prediction"]).count() == history.count()
     assert workspace.read_run("consumption_forest")["metrics"]["r2"] >= 0.85
+
+
+def test_a_forest_from_blocks_ranks_the_hour_first(history, only_blocks):
+    ranking = rank_features(history).orderBy("importance_rank").collect()
+    assert (len(ranking), ranking[0].feature) == (8, "heure")
+    assert sum(row.importance for row in ranking) == pytest.approx(1)
