@@ -15,6 +15,7 @@ from metercast.operators.quality import quality_check
 from metercast.operators.write_ledger import LEDGER_SCHEMA, addressed_writes
 from metercast.plans import ingestion
 from metercast.schemas import STORE_KEY, TABLE_SCHEMAS
+from metercast.sources.files import export_csv, read_meter_exports
 from metercast.sources.tables import Tables
 from metercast.sources.workspace import Workspace
 from metercast.streaming.store_streams import stream_actuals
@@ -147,3 +148,10 @@ def test_daily_ingestion_scatters_no_day(stocked, files, written_plans):
     assert values(yesterday, "entity_id", "outcome") == [
         ("a", "unchanged"), ("a", "updated"), ("b", "unchanged"), ("c", "inserted"), ("c", "inserted")
     ]
+
+
+def test_exports_can_be_written_and_read_compressed(strained_spark, readings, tmp_path):
+    lines = readings.selectExpr("horodate AS Horodate", "valeur AS Valeur")
+    export_csv(lines, str(tmp_path / "exports"), ";", compression="gzip")
+    assert {path.suffix for path in tmp_path.glob("exports/part-*")} == {".gz"}
+    assert values(read_meter_exports(strained_spark, str(tmp_path / "exports")), "valeur") == [("1",), ("2",)]
