@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from metercast.operators import joins
 from metercast.operators.by_day import join_by_day
 from metercast.operators.drop_files import file_slots, file_status
 from metercast.operators.features import merge_history
@@ -155,3 +156,10 @@ def test_exports_can_be_written_and_read_compressed(strained_spark, readings, tm
     export_csv(lines, str(tmp_path / "exports"), ";", compression="gzip")
     assert {path.suffix for path in tmp_path.glob("exports/part-*")} == {".gz"}
     assert values(read_meter_exports(strained_spark, str(tmp_path / "exports")), "valeur") == [("1",), ("2",)]
+
+
+def test_facts_are_sorted_only_for_a_lookup_that_is_too_large_to_hash(strained_spark, monkeypatch):
+    facts, lookup = strained_spark.range(1000).selectExpr("id % 10 AS key"), strained_spark.range(10).toDF("key")
+    assert "Sort" not in plan_of(joins.join_lookup(facts, lookup, ["key"]))
+    monkeypatch.setattr(joins, "MAX_HASHED_BYTES", 1)
+    assert "SortMergeJoin" in plan_of(joins.join_lookup(facts, lookup, ["key"]))
