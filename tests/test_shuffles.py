@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from metercast.domains import SERVING_WEATHER, TRAINING_WEATHER
 from metercast.operators import joins
 from metercast.operators.by_day import join_by_day
 from metercast.operators.drop_files import file_slots, file_status
 from metercast.operators.features import merge_history
 from metercast.operators.frames import no_rows
 from metercast.operators.quality import quality_check
+from metercast.operators.weather import with_weather
 from metercast.operators.write_ledger import LEDGER_SCHEMA, addressed_writes
 from metercast.plans import ingestion
 from metercast.schemas import STORE_KEY, TABLE_SCHEMAS
@@ -163,3 +165,11 @@ def test_facts_are_sorted_only_for_a_lookup_that_is_too_large_to_hash(strained_s
     assert "Sort" not in plan_of(joins.join_lookup(facts, lookup, ["key"]))
     monkeypatch.setattr(joins, "MAX_HASHED_BYTES", 1)
     assert "SortMergeJoin" in plan_of(joins.join_lookup(facts, lookup, ["key"]))
+
+
+@pytest.mark.parametrize(("rule", "expected"), [(TRAINING_WEATHER, [7, 15, 15]), (SERVING_WEATHER, [7, 7, 20])])
+def test_weather_is_looked_up_day_by_day(strained_spark, rule, expected):
+    rows = frame(strained_spark, "location_id bigint, horodate timestamp_ntz", [(1, time) for time in TIMES[:3]])
+    joined = with_weather(rows, frame(strained_spark, TABLE_SCHEMAS["weather_hours"], [(1, 1, MONDAY, 7.0)]), rule)
+    assert not BY_SINGLE_TIME.search(plan_of(joined))
+    assert values(joined, "horodate", "temperature_2m_mean") == list(zip(TIMES, expected))
