@@ -21,7 +21,7 @@ from metercast.operators.weather import current_weather
 from metercast.plans.enrichment import calendar_of
 from metercast.session import concurrently
 from metercast.sources.files import clustered, write_parquet
-from metercast.sources.scratch import checkpointed, written
+from metercast.sources.scratch import written
 from metercast.sources.snapshots import date_span, first_and_last_date
 from metercast.sources.tables import Tables
 from metercast.sources.workspace import Workspace
@@ -31,7 +31,7 @@ def prepare_first_snapshot(workspace: Workspace, tables: Tables, domain: Domain
     """Turn the domain's raw readings into a validated snapshot, publish it and return its rows."""
     values = values_from_readings(tables["meter_readings"], meter_sites(tables["meters"], domain))
     weather = current_weather(tables["weather_hours"])
-    rows = checkpointed(training_features(values, weather, calendar_of(tables), domain))
+    rows = written(training_features(values, weather, calendar_of(tables), domain))
     catalog = workspace.snapshots(domain.name)
     snapshot = catalog.publish(clustered(rows, "entity_id"), _validated_span(workspace, rows, domain))
     return catalog.read(snapshot) if snapshot else rows

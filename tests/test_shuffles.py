@@ -11,7 +11,7 @@ from metercast.domains import SERVING_WEATHER, TRAINING_WEATHER
 from metercast.operators import joins
 from metercast.operators.by_day import join_by_day
 from metercast.operators.drop_files import file_slots, file_status
-from metercast.operators.features import merge_history
+from metercast.operators.features import merge_history, values_from_readings
 from metercast.operators.frames import no_rows
 from metercast.operators.quality import quality_check
 from metercast.operators.weather import with_weather
@@ -173,3 +173,10 @@ def test_weather_is_looked_up_day_by_day(strained_spark, rule, expected):
     joined = with_weather(rows, frame(strained_spark, TABLE_SCHEMAS["weather_hours"], [(1, 1, MONDAY, 7.0)]), rule)
     assert not BY_SINGLE_TIME.search(plan_of(joined))
     assert values(joined, "horodate", "temperature_2m_mean") == list(zip(TIMES, expected))
+
+
+def test_readings_are_corrected_day_by_day(strained_spark, readings):
+    sites = frame(strained_spark, "entity_id string, location_id bigint, school_zone string", [("a", None, "C")])
+    corrected = values_from_readings(readings, sites)
+    assert not BY_SINGLE_TIME.search(plan_of(corrected))
+    assert values(corrected) == [("a", None, "C", MONDAY, 2.0)]
