@@ -25,7 +25,7 @@ from metercast.operators.joins import join_for_reuse
 from metercast.schemas import CORE_COLUMNS, FIVE_FEATURES, METER, SKY_FEATURES
 from metercast.session import concurrently
 from metercast.sources.files import write_parquet
-from metercast.sources.scratch import checkpointed
+from metercast.sources.scratch import checkpointed, written
 from metercast.sources.workspace import Workspace
 
 LEADERBOARD_SCHEMA = pa.schema(
@@ -67,7 +67,8 @@ def train_forest(
         return _outputs(rows.withColumn("prediction", F.lit(0.0)), "prediction")
     folder = workspace.new_folder("models", f"{domain.name}_forest")
     FleetModel.fit(training, domain, random_forest(max_depth)).save(folder)
-    scored = checkpointed(_outputs(FleetModel.load(workspace.spark, folder).predict(rows), "prediction"))
+    model = FleetModel.load(workspace.spark, folder)
+    scored = written(_outputs(model.predict(rows, sizes=model.statistics.table), "prediction"))
     _log_test_errors(workspace, f"{domain.name}_forest", scored, domain, folder, n_trees=N_TREES, max_depth=max_depth)
     return scored
 

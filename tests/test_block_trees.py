@@ -1,10 +1,10 @@
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from metercast.domains import CONSUMPTION
-from metercast.ml import fleet_models
+from metercast.ml import block_trees, fleet_models
 from metercast.ml.fleet_models import FleetModel, fit_pipeline, fit_regressor, random_forest, rank_features
 from metercast.ml.selection import VALIDATION_SHARE, try_candidates
 from metercast.ml.split import TEST_SHARE, with_random_split
@@ -12,6 +12,7 @@ from metercast.operators.features import of_domain
 from metercast.operators.frames import complete_rows
 from metercast.plans.experiments import train_forest
 from metercast.sources.scratch import checkpointed
+from metercast.sources.workspace import Workspace
 from tests.comparison import assert_same_rows
 
 FEATURES = ("a", "b", "c")
@@ -75,3 +76,59 @@ def test_a_forest_from_blocks_ranks_the_hour_first(history, only_blocks):
     ranking = rank_features(history).orderBy("importance_rank").collect()
     assert (len(ranking), ranking[0].feature) == (8, "heure")
     assert sum(row.importance for row in ranking) == pytest.approx(1)
+
+
+def test_a_large_fleet_is_scored_in_blocks_without_a_search_for_hot_meters(
+    strained_spark, only_blocks, monkeypatch, tmp_path
+):
+    # Made-up readings of five meters, of which the first has most rows.
+    rows = strained_spark.range(3000).selectExpr(
+        "id AS row_id",
+        "string(greatest(id % 10 - 5, 0)) AS entity_id",
+        "timestampadd(MINUTE, 30 * int(id / 10), TIMESTAMP_NTZ '2024-03-04 00:00:00') AS horodate",
+        "100 + 5D * (id % 17) + id % 3 AS valeur",
+        "double(id % 17) AS temperature_2m_mean",
+        "double(id % 89) AS relative_humidity_mean",
+        "0D AS precipitation_sum",
+        "int(id % 2) AS is_vacances",
+        "'Monday' AS jour_de_la_semaine",
+        "0 AS jour_ferie",
+    )
+    meters = strained_spark.range(5).selectExpr(
+        "string(id) AS entity_id", "'consumption' AS energy_domain", "id AS location_id", "'A' AS school_zone"
+    )
+    workspace = Workspace(strained_spark, str(tmp_path / "workspace"))
+    searches, search = [], type(rows).freqItems
+    with monkeypatch.context() as patch:
+        patch.setattr(RandomForestRegressionModel, "_transform", lambda *_: pytest.fail("Rows were scored one by one"))
+        patch.setattr(type(rows), "freqItems", lambda *arguments: searches.append(1) or search(*arguments))
+        scored = train_forest(workspace, rows, meters, max_depth=3)
+    assert len(searches) == 1, "Only the choice of the domain's rows comes before the meters are counted"
+    model = FleetModel.load(strained_spark, workspace.read_run("consumption_forest")["model"])
+    walked = model.pipeline.transform(model.statistics.with_features(rows)).selectExpr("row_id", "prediction * scale")
+    assert sorted(map(tuple, scored.select("row_id", "prediction").collect())) == sorted(map(tuple, walked.collect()))
+
+
+@pytest.mark.parametrize("seed", [None, 7])
+def test_joint_histograms_give_the_sums_of_each_feature_in_fewer_steps(seed):
+    random, widths, n_blocks, size = np.random.default_rng(0), [20, 2, 64, 1, 7], block_trees.HELD_BLOCKS + 1, 1003
+    bins = np.array([random.integers(width, size=n_blocks * size) for width in widths], np.uint8)
+    labels, weights = bins[0] * (bins[1] + 0.5) + bins[2] / 9 + random.random(n_blocks * size), np.ones(n_blocks * size)
+    if seed is not None:
+        draws = (np.random.SFC64([seed, 0, number]).random_raw(size) for number in range(n_blocks))
+        draws = np.concatenate([own.view(np.uint16)[:size] for own in draws])
+        weights = (draws[:, None] >= block_trees.POISSON_STEPS).sum(axis=1)
+    blocks = list(map(block_trees.Block, range(n_blocks), np.hsplit(bins, n_blocks), np.split(labels, n_blocks)))
+    levels, nodes, is_counted = [], np.zeros(len(labels), int), True
+    for depth in range(5):
+        sums = sum(part for _, part in block_trees._histograms({0: levels}, widths, 64, seed, iter(blocks)))
+        every = np.zeros((2**depth, len(widths), 64, 2))
+        expected, terms = np.zeros_like(sums), np.stack([weights, weights * labels], axis=1)
+        for feature, own in enumerate(bins):
+            np.add.at(every, (nodes, feature, own), terms)
+            np.add.at(expected, (nodes // 2, feature, own), (terms.T * is_counted).T)
+        np.testing.assert_allclose(sums, expected, rtol=1e-12)
+        levels.append(level := block_trees._best_splits(every, np.ones(every.shape[:2], bool)))
+        is_right = bins[level.feature[nodes], np.arange(len(labels))] > level.last_bin[nodes]
+        nodes, is_counted = 2 * nodes + is_right, is_right == level.right_is_smaller[nodes]
+    assert block_trees._bundles(widths, 2000) == [[2, 0, 3], [4, 1]]
